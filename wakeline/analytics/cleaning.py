@@ -17,12 +17,18 @@ from wakeline.functions.batches import differs_from_previous, haversine_m, in_ch
 from wakeline.functions.clock import DAY, slot_no, to_micros
 from wakeline.functions.geo import EARTH_RADIUS_M, KNOT_M_PER_S, TOP_SPEED_KN
 from wakeline.schemas import REPORT_KEY
-from wakeline.sources.table import Layout, Table, cached
+from wakeline.sources.scratch import cached
+from wakeline.sources.table import Layout, Table
 
 TRUSTED_FIXES = Layout(
-    "trusted_fixes", "user_id string, produced_at timestamp, latitude double, longitude double", REPORT_KEY, "produced_at"
+    "trusted_fixes",
+    "user_id string, produced_at timestamp, latitude double, longitude double",
+    REPORT_KEY,
+    "produced_at",
+)
+REJECTED_FIXES = Layout(
+    "rejected_fixes", "user_id string, produced_at timestamp, trusted_at timestamp, distance_m double", REPORT_KEY
 )
-REJECTED_FIXES = Layout("rejected_fixes", "user_id string, produced_at timestamp, trusted_at timestamp, distance_m double", REPORT_KEY)
 
 CHUNK_FIXES = 500_000
 
@@ -45,7 +51,9 @@ def judge_fixes(fixes: DataFrame) -> DataFrame:
         .repartition("user_id", "_day")
         .sortWithinPartitions("_day", "user_id", "produced_at")
     )
-    schema = StructType([*ordered.schema, StructField("trusted_at", LongType()), StructField("distance_m", DoubleType())])
+    schema = StructType(
+        [*ordered.schema, StructField("trusted_at", LongType()), StructField("distance_m", DoubleType())]
+    )
     chunk_fixes = CHUNK_FIXES
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,13 +66,17 @@ def judge_fixes(fixes: DataFrame) -> DataFrame:
             trusted = judge_of < 0
             distance = haversine_m(latitude[judge_of], longitude[judge_of], latitude, longitude)
             judged = rows.append_column("trusted_at", pa.array(time[judge_of], mask=trusted))
-            yield from judged.append_column("distance_m", pa.array(distance, mask=trusted)).slice(len(last_trusted)).to_batches()
+            yield from judged.append_column(
+                "distance_m", pa.array(distance, mask=trusted)
+            ).slice(len(last_trusted)).to_batches()
             last_trusted = [rows.slice(np.flatnonzero(trusted)[-1], 1)]
 
     return ordered.mapInArrow(judge, schema).withColumn("trusted_at", F.timestamp_micros("trusted_at")).drop("_day")
 
 
-def _rejecting_fixes(time: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, opens_day: np.ndarray) -> np.ndarray:
+def _rejecting_fixes(
+    time: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, opens_day: np.ndarray
+) -> np.ndarray:
     """For each fix, the index of the trusted fix that rules it out, or -1."""
 
     def acceptable(anchors, candidates: slice) -> np.ndarray:
@@ -116,7 +128,7 @@ def simplify(fixes: DataFrame, tolerance_m: float = 100) -> DataFrame:
 def _kept_fixes(
     time: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, opens_track: np.ndarray, tolerance_m: float
 ) -> np.ndarray:
-    """From each kept fix, go on to the farthest one that a steady course reaches without straying from those between."""
+    """From each kept fix, go on to the farthest that a steady course reaches without straying from those between."""
     tolerance = np.degrees(tolerance_m / EARTH_RADIUS_M)
     track_ends = np.append(np.flatnonzero(opens_track)[1:], len(time))
     end_of_track = track_ends[np.cumsum(opens_track) - 1]

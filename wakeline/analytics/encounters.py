@@ -10,9 +10,9 @@ from wakeline.functions.codes import UNDER_WAY_KN
 from wakeline.functions.geo import clamp, offset_m, point, velocity_m_per_s
 from wakeline.operators.graph import connected_components
 from wakeline.operators.joins import lookup_join
+from wakeline.operators.periods import in_period
 from wakeline.operators.proximity import near_pairs, nearest_neighbours
 from wakeline.sources.scratch import materialize
-from wakeline.sources.table import in_period
 
 MEETING_TIME = timedelta(seconds=60)
 MEETING_DISTANCE_M = 500
@@ -30,8 +30,16 @@ def daily_encounters(fixes: DataFrame, distance_m: float = MEETING_DISTANCE_M) -
     vessels = ("a_user_id", "b_user_id")
     return (
         meetings(materialize(moving), distance_m)
-        .groupBy(F.least(*vessels).alias("user_a"), F.greatest(*vessels).alias("user_b"), utc_day("a_produced_at").alias("day"))
-        .agg(F.count("*").alias("meetings"), F.min("a_produced_at").alias("first_at"), F.min("distance_m").alias("min_distance_m"))
+        .groupBy(
+            F.least(*vessels).alias("user_a"),
+            F.greatest(*vessels).alias("user_b"),
+            utc_day("a_produced_at").alias("day"),
+        )
+        .agg(
+            F.count("*").alias("meetings"),
+            F.min("a_produced_at").alias("first_at"),
+            F.min("distance_m").alias("min_distance_m"),
+        )
     )
 
 
@@ -58,7 +66,7 @@ def collision_courses(
     search_m: float = 3000,
     danger_m: float = 500,
 ) -> DataFrame:
-    """The pairs whose closest point of approach, if both hold course and speed from a slot's end, is dangerously near."""
+    """The pairs that would pass dangerously near if both held course and speed from a slot's end."""
     motion = ("latitude", "longitude", "sog", "cog")
     latest = materialize(
         fixes.where((F.col("sog") >= UNDER_WAY_KN) & (F.col("cog") < 360))
@@ -90,7 +98,9 @@ def collision_courses(
     )
 
 
-def nearest_at_sea(fixes: DataFrame, heard_since: datetime, count: int = 3, max_distance_m: float = 50_000) -> DataFrame:
+def nearest_at_sea(
+    fixes: DataFrame, heard_since: datetime, count: int = 3, max_distance_m: float = 50_000
+) -> DataFrame:
     """For each vessel heard since `heard_since`, the nearest others, each standing at its newest fix."""
     places = (
         in_period(fixes, "produced_at", heard_since)

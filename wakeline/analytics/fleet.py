@@ -20,7 +20,7 @@ def _type_or_unknown() -> Column:
 
 
 def with_vessel_type(rows: DataFrame, registry: DataFrame, spread_by: str) -> DataFrame:
-    """Add each row's `vessel_type`, 'unknown' if the registry doesn't say. `spread_by` is a column that varies per vessel."""
+    """Add `vessel_type`, 'unknown' if the registry doesn't say. `spread_by` is a column that varies within a vessel."""
     typed = lookup_join(rows, registry.select("user_id", "vessel_type"), VESSEL, "left", spread_by=[spread_by])
     return typed.withColumn("vessel_type", _type_or_unknown())
 
@@ -30,7 +30,9 @@ def weekly_pattern(reports: DataFrame, registry: DataFrame) -> DataFrame:
     vessel_hours = reports.select("user_id", floor_to("produced_at", HOUR).alias("hour")).distinct()
     return (
         with_vessel_type(vessel_hours, registry, spread_by="hour")
-        .groupBy("vessel_type", (F.weekday(utc_day("hour")) + 1).alias("weekday"), hour_of_day("hour").alias("hour_of_day"))
+        .groupBy(
+            "vessel_type", (F.weekday(utc_day("hour")) + 1).alias("weekday"), hour_of_day("hour").alias("hour_of_day")
+        )
         .agg(F.count("*").alias("vessel_hours"), F.count_distinct("user_id").alias("vessels"))
         .withColumn("type_share", F.col("vessel_hours") / F.sum("vessel_hours").over(Window.partitionBy("vessel_type")))
     )
@@ -38,7 +40,9 @@ def weekly_pattern(reports: DataFrame, registry: DataFrame) -> DataFrame:
 
 def type_profile(reports: DataFrame, registry: DataFrame) -> DataFrame:
     """For each vessel type, how many vessels are listed and heard, how much they move, and how fast."""
-    counts = with_vessel_type(reports.groupBy("user_id", "sog").agg(F.count("*").alias("reports")), registry, spread_by="sog")
+    counts = with_vessel_type(
+        reports.groupBy("user_id", "sog").agg(F.count("*").alias("reports")), registry, spread_by="sog"
+    )
     moving = F.col("sog") >= IDLE_BELOW_KN
 
     def reports_where(condition: Column) -> Column:
@@ -55,11 +59,13 @@ def type_profile(reports: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("vessel_type")
         .agg(percentile("sog", 50).alias("median_speed"), percentile("sog", 95).alias("p95_speed"))
     )
-    return listed.join(heard, "vessel_type", "full").join(speeds, "vessel_type", "left").fillna(0, ["listed", "heard", "reports"])
+    return listed.join(heard, "vessel_type", "full").join(speeds, "vessel_type", "left").fillna(
+        0, ["listed", "heard", "reports"]
+    )
 
 
 def emissions(reports: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each vessel's monthly engine energy and carbon dioxide. By the propeller law, load grows with the cube of speed."""
+    """Each vessel's monthly engine energy and carbon dioxide. By the propeller law, load grows with speed cubed."""
     design_speed = F.col("design_speed_kn")
     engines = registry.where((F.col("engine_kw") > 0) & (design_speed > 0) & is_finite(design_speed))
     timed = with_next(reports, VESSEL, "produced_at").where(continues_track() & F.col("sog").isNotNull())

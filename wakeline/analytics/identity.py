@@ -45,12 +45,20 @@ def split_shared_ids(fixes: DataFrame) -> DataFrame:
 
     links = suspects.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     for max_gap in LINKING_PASSES:
-        tails, heads = (suspects.join(links.select(F.col(end).alias("node")), "node", "left_anti") for end in ("a", "b"))
+        tails, heads = (
+            suspects.join(links.select(F.col(end).alias("node")), "node", "left_anti") for end in ("a", "b")
+        )
         links = links.unionByName(materialize(_mutual_best(tails, heads, max_gap)))
 
-    chained = suspects.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    ships = chained.groupBy("component").agg(F.min_by("node", "produced_at").alias("ship_id"), F.count("*").alias("ship_fixes"))
-    return chained.join(ships, "component").select("user_id", "produced_at", "latitude", "longitude", "ship_id", "ship_fixes")
+    chained = suspects.join(connected_components(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    ships = chained.groupBy("component").agg(
+        F.min_by("node", "produced_at").alias("ship_id"), F.count("*").alias("ship_fixes")
+    )
+    return chained.join(ships, "component").select(
+        "user_id", "produced_at", "latitude", "longitude", "ship_id", "ship_fixes"
+    )
 
 
 def _mutual_best(tails: DataFrame, heads: DataFrame, max_gap: timedelta) -> DataFrame:

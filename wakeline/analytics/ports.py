@@ -32,7 +32,7 @@ MIN_CALL = timedelta(minutes=10)
 
 
 def _of_call_before(name: str) -> Column:
-    """Calls last ten minutes and never overlap, so even a shared id has at most 144 a day: few enough for a plain window."""
+    """Calls last ten minutes and never overlap, so an id has at most 144 a day: few enough for a plain window."""
     return F.lag(name).over(Window.partitionBy("user_id").orderBy("arrived_at"))
 
 
@@ -97,7 +97,9 @@ def flows(port_calls: DataFrame, at_most: timedelta = DAY) -> DataFrame:
     pair = ["from_port_id", "to_port_id"]
     passages = materialize(voyages(port_calls, at_most).withColumn("seconds", seconds_between("left_at", "arrived_at")))
     counts = passages.groupBy(*pair).agg(F.count("*").alias("voyages"), F.count_distinct("user_id").alias("vessels"))
-    medians = distribution(passages, pair, "seconds").groupBy(*pair).agg(percentile("seconds", 50).alias("median_seconds"))
+    medians = distribution(passages, pair, "seconds").groupBy(*pair).agg(
+        percentile("seconds", 50).alias("median_seconds")
+    )
     return counts.join(medians, pair)
 
 
@@ -106,7 +108,10 @@ def throughput(port_calls: DataFrame, registry: DataFrame) -> DataFrame:
     months = (
         with_vessel_type(port_calls, registry, spread_by="arrived_at")
         .groupBy("port_id", "vessel_type", yyyymm("arrived_at").alias("yyyymm"))
-        .agg(F.count("*").alias("calls"), (F.avg(seconds_between("arrived_at", "departed_at")) / 60).alias("avg_dwell_minutes"))
+        .agg(
+            F.count("*").alias("calls"),
+            (F.avg(seconds_between("arrived_at", "departed_at")) / 60).alias("avg_dwell_minutes"),
+        )
     )
     month_no = F.floor(F.col("yyyymm") / 100) * 12 + F.col("yyyymm") % 100
     month_before = Window.partitionBy("port_id", "vessel_type").orderBy(month_no).rangeBetween(-1, -1)
@@ -125,7 +130,9 @@ def waits(fixes: DataFrame, port_calls: DataFrame, look_back: timedelta = DAY) -
     )
     on_approach = (F.col("produced_at") >= F.col("since")) & (F.col("produced_at") < F.col("arrived_at"))
     waited = F.when(on_approach, micros_between("produced_at", "next_produced_at")).otherwise(0)
-    return approaches.join(anchored, ["user_id", "slot"], "left").groupBy(*call).agg((F.sum(waited) / 1e6).alias("wait_seconds"))
+    return approaches.join(anchored, ["user_id", "slot"], "left").groupBy(*call).agg(
+        (F.sum(waited) / 1e6).alias("wait_seconds")
+    )
 
 
 def importance(port_calls: DataFrame, ports: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:

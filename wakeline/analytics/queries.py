@@ -97,7 +97,9 @@ def anchorage_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sea_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest way to a port from every stretch of sailed water."""
-    return sea_routes.distances_to_port(sea_routes.open_water(_fixes(spark, data_dir), read_input(spark, data_dir, "ports")))
+    return sea_routes.distances_to_port(
+        sea_routes.open_water(_fixes(spark, data_dir), read_input(spark, data_dir, "ports"))
+    )
 
 
 def traffic_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

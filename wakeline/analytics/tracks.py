@@ -5,7 +5,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import MICROSECOND, micros_between, seconds_between, shifted, slot_no, slot_start, utc_day, within
+from wakeline.functions.clock import (
+    HOUR,
+    MICROSECOND,
+    micros_between,
+    seconds_between,
+    shifted,
+    slot_no,
+    slot_start,
+    utc_day,
+    within,
+)
 from wakeline.functions.codes import UNDER_WAY_KN
 from wakeline.functions.geo import KNOT_M_PER_S, TOP_SPEED_KN, between, distance_m, point
 from wakeline.operators.sequence import runs, with_next, with_previous, with_running
@@ -19,10 +29,18 @@ POSITION_SLACK_M = 1000
 VESSEL = ["user_id"]
 
 
+def with_hour_no(rows: DataFrame) -> DataFrame:
+    """Add `hour_no`. Sequence operators that take it as their block, and joins on it, share one shuffle."""
+    return rows.withColumn("hour_no", slot_no("produced_at", HOUR))
+
+
 def with_steps(fixes: DataFrame) -> DataFrame:
-    """Add the step to each fix's successor: its `next_*` time and position, `step_seconds` and `step_m`."""
-    return with_next(fixes, VESSEL, "produced_at", ["latitude", "longitude"]).withColumns(
-        {"step_seconds": seconds_between("produced_at", "next_produced_at"), "step_m": distance_m(point(), point("next_"))}
+    """Add `hour_no` and the step to each fix's successor: `next_*` time and position, `step_seconds` and `step_m`."""
+    return with_next(with_hour_no(fixes), VESSEL, "produced_at", ["latitude", "longitude"], "hour_no").withColumns(
+        {
+            "step_seconds": seconds_between("produced_at", "next_produced_at"),
+            "step_m": distance_m(point(), point("next_")),
+        }
     )
 
 
@@ -43,7 +61,8 @@ def is_jump() -> Column:
 def with_track_start(rows: DataFrame, *previous: str) -> DataFrame:
     """Add `started_at`, the time of the first fix of each row's track, and the `previous_*` time and columns."""
     opens = F.when(within("previous_produced_at", "produced_at", MAX_GAP), None).otherwise(F.col("produced_at"))
-    return with_running(with_previous(rows, VESSEL, "produced_at", previous), VESSEL, "produced_at", "started_at", F.max, opens)
+    linked = with_previous(with_hour_no(rows), VESSEL, "produced_at", previous, "hour_no")
+    return with_running(linked, VESSEL, "produced_at", "started_at", F.max, opens, block="hour_no").drop("hour_no")
 
 
 def episodes(reports: DataFrame) -> DataFrame:
@@ -69,7 +88,7 @@ def segments(fixes: DataFrame) -> DataFrame:
     }
     # The gaps between them limit a vessel to 48 tracks a day, which one task can number.
     track_no = F.row_number().over(Window.partitionBy("user_id").orderBy("started_at"))
-    return runs(with_steps(fixes), VESSEL, "produced_at", MAX_GAP, totals=totals).select(
+    return runs(with_steps(fixes), VESSEL, "produced_at", MAX_GAP, totals=totals, block="hour_no").select(
         "user_id",
         track_no.cast("bigint").alias("track_no"),
         "started_at",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics.fleet import with_vessel_type
-from wakeline.analytics.tracks import MAX_GAP, VESSEL, continues_track
+from wakeline.analytics.tracks import MAX_GAP, VESSEL, continues_track, with_hour_no
 from wakeline.functions.clock import micros_between, utc_day
 from wakeline.functions.codes import is_finite
 from wakeline.operators.areas import index_polygons, inside_polygons
@@ -17,8 +17,10 @@ FISHING_SPEEDS_KN = (2, 5)
 
 def visits(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     """Each unbroken stay of a vessel inside a zone. Overlapping zones are visited separately."""
-    inside = inside_polygons(with_previous(fixes, VESSEL, "produced_at"), index_polygons(zones, "zone_id", "zone_kind"))
-    stays = runs(inside, ["user_id", "zone_id", "zone_kind"], "produced_at", MAX_GAP, follows="previous_produced_at")
+    linked = with_previous(with_hour_no(fixes), VESSEL, "produced_at", block="hour_no")
+    inside = inside_polygons(linked, index_polygons(zones, "zone_id", "zone_kind"))
+    visitor = ["user_id", "zone_id", "zone_kind"]
+    stays = runs(inside, visitor, "produced_at", MAX_GAP, follows="previous_produced_at", block="hour_no")
     return stays.withColumnsRenamed({"started_at": "entered_at", "ended_at": "left_at", "rows": "fixes"})
 
 
@@ -33,7 +35,11 @@ def fishing_effort(fixes: DataFrame, zones: DataFrame, registry: DataFrame) -> D
         with_vessel_type(inside, registry, spread_by="produced_at")
         .where(declared | (F.col("vessel_type") == "fishing"))
         .groupBy("zone_id", "user_id", utc_day("produced_at").alias("day"))
-        .agg(F.count("*").alias("fixes"), F.count_if(declared).alias("declared_fixes"), (F.sum(lasts) / 3.6e9).alias("fishing_hours"))
+        .agg(
+            F.count("*").alias("fixes"),
+            F.count_if(declared).alias("declared_fixes"),
+            (F.sum(lasts) / 3.6e9).alias("fishing_hours"),
+        )
     )
 
 

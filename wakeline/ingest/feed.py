@@ -36,7 +36,7 @@ _MESSAGE_FIELDS = {
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the report fields, the `message_type`, and the `reason` to reject a message, which is null if there is none."""
+    """Add the report fields, the `message_type`, and the `reason` to reject a message, if there is one."""
     is_report = F.col("message_type") == POSITION_REPORT
     any_unusable = reduce(or_, (F.col(name).isNull() for name in REPORT_COLUMNS))
     reason = (

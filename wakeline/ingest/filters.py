@@ -24,4 +24,6 @@ def collapse_repeats(reports: DataFrame, max_gap: timedelta = timedelta(seconds=
     twins, at most `max_gap` apart, becomes its earliest report with the number of its `repeats`.
     """
     bursts = runs(reports, REPORT_COLUMNS, "produced_at", max_gap)
-    return bursts.select(F.col("started_at").alias("produced_at"), *REPORT_COLUMNS, (F.col("rows") - 1).alias("repeats"))
+    return bursts.select(
+        F.col("started_at").alias("produced_at"), *REPORT_COLUMNS, (F.col("rows") - 1).alias("repeats")
+    )

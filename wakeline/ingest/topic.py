@@ -10,8 +10,9 @@ from wakeline.functions.clock import RECORD_TIME_FORMAT
 from wakeline.operators.decode import decode_json
 from wakeline.plans.history import compact
 from wakeline.schemas import RAW_COLUMNS, REPORT_FIELDS, Field
+from wakeline.sources.scratch import cached
 from wakeline.sources.streams import start_batches
-from wakeline.sources.table import Marks, Table, cached
+from wakeline.sources.table import Marks, Table
 
 RECORD_FIELDS = {field.name: field for field in (*REPORT_FIELDS, Field("produced_at", "", "time", "timestamp"))}
 

@@ -50,13 +50,18 @@ def observations(fixes: DataFrame) -> DataFrame:
     in_track = F.col("produced_at") > F.col("started_at")
     seconds = F.when(in_track, seconds_between("previous_produced_at", "produced_at"))
     under_way = F.least(speed, "previous_sog") >= UNDER_WAY_KN
-    unexplained_m = distance_m(point("previous_"), point()) - seconds * KNOT_M_PER_S * (speed + F.col("previous_sog")) / 2
+    unexplained_m = distance_m(point("previous_"), point()) - seconds * KNOT_M_PER_S * (
+        speed + F.col("previous_sog")
+    ) / 2
     aspects = {
         "place": (_cell(1), _cell(16)),
         "speed": (_cell(32), F.floor(F.sqrt(speed) * 1.5)),
         "course": (_cell(32), F.when(speed >= UNDER_WAY_KN, F.floor(course / 45))),
         "acceleration": (_band(speed), F.when(in_track, _band(speed - F.col("previous_sog")))),
-        "turning": (_band(speed), F.when(in_track & under_way, _band(wrap_degrees(course - F.col("previous_cog")) / 10))),
+        "turning": (
+            _band(speed),
+            F.when(in_track & under_way, _band(wrap_degrees(course - F.col("previous_cog")) / 10)),
+        ),
         "jumps": (F.lit(0), _band(unexplained_m / 250)),
         "silence": (_band(speed), F.floor(seconds / 300)),
     }
@@ -80,7 +85,9 @@ def train(observed: DataFrame) -> DataFrame:
     share = F.col("fixes") / F.sum("fixes").over(Window.partitionBy("user_id", *_CONTEXT))
     weights = own.withColumn("share", share).groupBy(*_CONTEXT, "value").agg(F.sum("share").alias("weight"))
     vessels = F.sum("weight").over(Window.partitionBy(*_CONTEXT))
-    return weights.select(*_CONTEXT, "value", (-F.log((F.col("weight") + 1 / _PRIOR_VALUES) / (vessels + 1))).alias("surprise"))
+    return weights.select(
+        *_CONTEXT, "value", (-F.log((F.col("weight") + 1 / _PRIOR_VALUES) / (vessels + 1))).alias("surprise")
+    )
 
 
 def score_tracks(observed: DataFrame, model: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ def arrival_cases(fixes: DataFrame, ports: DataFrame) -> DataFrame:
 
 def with_features(cases: DataFrame, ports: DataFrame) -> DataFrame:
     """Describe each fix relative to the `port_id` that it is bound for. Nothing later than the fix is used."""
-    targets = ports.select("port_id", *(F.col(name).alias(f"port_{name}") for name in ("latitude", "longitude", "radius_m")))
+    targets = ports.select(
+        "port_id", *(F.col(name).alias(f"port_{name}") for name in ("latitude", "longitude", "radius_m"))
+    )
     to_go_m = distance_m(point(), point("port_")) - F.col("port_radius_m")
     speed = F.col("sog")
     features = {
@@ -56,7 +58,13 @@ def train(cases: DataFrame, folder: str) -> PipelineModel | None:
         if rows is None:
             return None
         forest = RandomForestRegressor(
-            labelCol="actual_minutes", numTrees=8, maxDepth=7, maxBins=64, minInstancesPerNode=10, featureSubsetStrategy="0.8", seed=SEED
+            labelCol="actual_minutes",
+            numTrees=8,
+            maxDepth=7,
+            maxBins=64,
+            minInstancesPerNode=10,
+            featureSubsetStrategy="0.8",
+            seed=SEED,
         )
         model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(rows)
     model.save(f"{folder}/model")

@@ -40,7 +40,9 @@ def learn_clusters(reports: DataFrame, folder: str, clusters: int = 6) -> Outcom
     )
     spreads = {name: spread if (spread := scale[f"sd_{name}"] or 0) > _NO_SPREAD else 0 for name in MEASURES}
     standardised = [
-        feature((F.col(name) - scale[f"mean_{name}"]) / spread) if spread else F.lit(0.0) for name, spread in spreads.items()
+        feature(
+            (F.col(name) - scale[f"mean_{name}"]) / spread
+        ) if spread else F.lit(0.0) for name, spread in spreads.items()
     ]
     points = profiles.withColumn("point", F.array(*standardised))
     as_vector = array_to_vector(F.col("point"))
@@ -50,19 +52,35 @@ def learn_clusters(reports: DataFrame, folder: str, clusters: int = 6) -> Outcom
             return report(profiles.withColumn("cluster_no", F.lit(0)), {"vessels": 0}, folder)
         # A run may leave a cluster empty; another start then usually fills it.
         for attempt in range(_ATTEMPTS):
-            kmeans = KMeans(k=clusters, maxIter=100, tol=1e-3, initSteps=3, predictionCol="cluster_no", seed=SEED + attempt)
+            kmeans = KMeans(
+                k=clusters, maxIter=100, tol=1e-3, initSteps=3, predictionCol="cluster_no", seed=SEED + attempt
+            )
             model = kmeans.fit(rows.select(as_vector.alias("features")))
             sizes = model.summary.clusterSizes[: len(model.clusterCenters())]
             if all(sizes):
                 break
 
     centres = [
-        (number, size, *(scale[f"mean_{name}"] + spreads[name] * float(value) for name, value in zip(MEASURES, centre, strict=True)))
+        (
+            number,
+            size,
+            *(
+                scale[f"mean_{name}"] + spreads[name] * float(value)
+                for name, value in zip(MEASURES, centre, strict=True)
+            ),
+        )
         for number, (size, centre) in enumerate(zip(sizes, model.clusterCenters(), strict=True))
     ]
     schema = "cluster_no int, vessels bigint, " + ", ".join(f"{name} double" for name in MEASURES)
     reports.sparkSession.createDataFrame(centres, schema).coalesce(1).write.parquet(f"{folder}/centres")
 
     total_spread = sum(sizes) * sum(map(bool, spreads.values()))
-    scores = {"vessels": sum(sizes), "unexplained_share": model.summary.trainingCost / total_spread if total_spread else 0.0}
-    return report(model.transform(points.withColumn("features", as_vector)).select(*profiles.columns, "cluster_no"), scores, folder)
+    scores = {
+        "vessels": sum(sizes),
+        "unexplained_share": model.summary.trainingCost / total_spread if total_spread else 0.0,
+    }
+    return report(
+        model.transform(points.withColumn("features", as_vector)).select(*profiles.columns, "cluster_no"),
+        scores,
+        folder,
+    )

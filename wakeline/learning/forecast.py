@@ -32,7 +32,10 @@ _MIN_CORRECTION = 0.1
 def forecast_cases(fixes: DataFrame) -> DataFrame:
     """The fixes under way whose vessel is heard again 10 to 15 minutes later, with the first such fix as `target_*`."""
     steps = with_previous(fixes, VESSEL, "produced_at", ["latitude", "longitude"]).withColumns(
-        {"step_seconds": seconds_between("previous_produced_at", "produced_at"), "step_m": distance_m(point("previous_"), point())}
+        {
+            "step_seconds": seconds_between("previous_produced_at", "produced_at"),
+            "step_m": distance_m(point("previous_"), point()),
+        }
     )
     last_step_course = F.when(~is_jump(), bearing(point("previous_"), point()))
     starts = steps.where(F.col("sog") >= UNDER_WAY_KN).select(
@@ -74,19 +77,24 @@ def train(cases: DataFrame) -> DataFrame:
         # A target far beyond the reckoned distance is a bad position or another ship under the same id.
         made.where(F.hypot("ahead", "starboard") < 3)
         .groupBy(*_SITUATION)
-        .agg(F.count("*").alias("cases"), *(F.percentile_approx(name, 0.5, 100).alias(name) for name in ("ahead", "starboard")))
+        .agg(
+            F.count("*").alias("cases"),
+            *(F.percentile_approx(name, 0.5, 100).alias(name) for name in ("ahead", "starboard")),
+        )
         .where(F.col("cases") >= _MIN_CASES)
     )
 
 
 def predict(cases: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the predicted position at `target_at`: by the model where it differs clearly from dead reckoning, else by that."""
+    """Add the predicted position at `target_at`: by dead reckoning, except where the model clearly differs."""
     known = model.where(F.hypot(F.col("ahead") - 1, "starboard") >= _MIN_CORRECTION).drop("cases")
     situated = lookup_join(_with_situation(cases), known, _SITUATION, "left", spread_by=["produced_at"])
     way = F.when(F.col("course").isNotNull(), F.col("reckoned_m")).otherwise(0.0)
     ahead, starboard = way * F.coalesce("ahead", F.lit(1.0)), way * F.coalesce("starboard", F.lit(0.0))
     predicted = displaced(point(), *_turned(ahead, starboard, F.coalesce("course", F.lit(0.0))))
-    return situated.select(*cases.columns, predicted.latitude.alias("predicted_latitude"), predicted.longitude.alias("predicted_longitude"))
+    return situated.select(
+        *cases.columns, predicted.latitude.alias("predicted_latitude"), predicted.longitude.alias("predicted_longitude")
+    )
 
 
 def learn_forecasts(fixes: DataFrame, train_until: datetime, folder: str) -> Outcome:
@@ -101,4 +109,8 @@ def learn_forecasts(fixes: DataFrame, train_until: datetime, folder: str) -> Out
         median_error_m=F.percentile_approx(distance_m(point("predicted_"), point("target_")), 0.5),
         baseline_error_m=F.percentile_approx(distance_m(point(), point("target_")), 0.5),
     )
-    return report(forecasts.select("user_id", "produced_at", "target_at", "predicted_latitude", "predicted_longitude"), scores, folder)
+    return report(
+        forecasts.select("user_id", "produced_at", "target_at", "predicted_latitude", "predicted_longitude"),
+        scores,
+        folder,
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.ports import calls, voyages
 from wakeline.analytics.tracks import is_jump, with_steps
-from wakeline.functions.clock import DAY, HOUR, slot_no
+from wakeline.functions.clock import DAY
 from wakeline.functions.codes import IDLE_BELOW_KN
 from wakeline.functions.geo import KNOT_M_PER_S, between, displaced, offset_m, point
 from wakeline.operators.graph import connected_components
@@ -35,13 +35,12 @@ _SHAPE = {"quarter": LEGS // 4, "half": LEGS // 2, "three_quarters": 3 * LEGS //
 
 def voyage_waypoints(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     """The waypoints of each voyage of at most a day, in metres `north` and `east` of its port of departure."""
-    passages = by_slot(voyages(calls(fixes, ports), DAY), "left_at", "arrived_at")
+    passages = by_slot(voyages(calls(fixes, ports), DAY), "left_at", "arrived_at").withColumnRenamed("slot", "hour_no")
     makes_way = F.col("step_m") >= F.col("step_seconds") * IDLE_BELOW_KN * KNOT_M_PER_S
     steps = (
         with_steps(fixes)
         .where(makes_way & ~is_jump())
-        .withColumn("slot", slot_no("produced_at", HOUR))
-        .join(passages, ["user_id", "slot"])
+        .join(passages, ["user_id", "hour_no"])
         .where((F.col("produced_at") >= F.col("left_at")) & (F.col("produced_at") < F.col("arrived_at")))
         .select(*_VOYAGE, *_PAIR, "produced_at", "latitude", "longitude", "next_latitude", "next_longitude", "step_m")
     )
@@ -61,7 +60,9 @@ def voyage_waypoints(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     )
 
     for side in ("from", "to"):
-        centres = ports.select("port_id", "latitude", "longitude").toDF(f"{side}_port_id", f"{side}_latitude", f"{side}_longitude")
+        centres = ports.select("port_id", "latitude", "longitude").toDF(
+            f"{side}_port_id", f"{side}_latitude", f"{side}_longitude"
+        )
         waypoints = lookup_join(waypoints, centres, [f"{side}_port_id"], spread_by=_VOYAGE)
     offsets = (*offset_m(point("from_"), point()), *offset_m(point("from_"), point("to_")))
     return waypoints.withColumns(dict(zip(("north", "east", "to_north", "to_east"), offsets, strict=True)))
@@ -71,7 +72,9 @@ def assign_lanes(waypoints: DataFrame) -> DataFrame:
     """Give each voyage the `lane` that its shape belongs to."""
     direct_m = F.hypot("to_north", "to_east")
     sideways_m = F.try_divide(F.col("east") * F.col("to_north") - F.col("north") * F.col("to_east"), direct_m)
-    steps_aside = F.coalesce(F.round(sideways_m / F.greatest(direct_m * _WIDTH_SHARE, F.lit(_MIN_WIDTH_M))), F.lit(0)).cast("int")
+    steps_aside = F.coalesce(
+        F.round(sideways_m / F.greatest(direct_m * _WIDTH_SHARE, F.lit(_MIN_WIDTH_M))), F.lit(0)
+    ).cast("int")
     shaped = waypoints.groupBy(*_VOYAGE, *_PAIR).agg(
         *(F.max(F.when(F.col("waypoint_no") == number, steps_aside)).alias(name) for name, number in _SHAPE.items())
     )
@@ -82,7 +85,9 @@ def assign_lanes(waypoints: DataFrame) -> DataFrame:
     counts = shaped.groupBy(*_PAIR, *_SHAPE).count()
     around = counts.select(node().alias("a"), F.explode(F.array(*map(node, product((-1, 0, 1), repeat=3)))).alias("b"))
     uphill = (
-        around.join(counts.select(node().alias("b"), "count"), "b").groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        around.join(counts.select(node().alias("b"), "count"), "b").groupBy("a").agg(
+            F.max_by("b", F.struct("count", "b")).alias("b")
+        )
     )
     lanes = connected_components(uphill).toDF("node", "lane")
     return lookup_join(shaped.withColumn("node", node()), lanes, ["node"], spread_by=_VOYAGE).select(*_VOYAGE, "lane")

@@ -7,7 +7,15 @@ from wakeline.analytics.tracks import MAX_GAP, POSITION_SLACK_M
 from wakeline.functions.clock import HOUR, slot_no, within
 from wakeline.functions.codes import IDLE_BELOW_KN
 from wakeline.functions.geo import distance_m, point, wrap_degrees
-from wakeline.learning.training import Outcome, classifier_scores, classify, feature, is_held_out, report, train_classifier
+from wakeline.learning.training import (
+    Outcome,
+    classifier_scores,
+    classify,
+    feature,
+    is_held_out,
+    report,
+    train_classifier,
+)
 from wakeline.operators.joins import lookup_join
 from wakeline.sources.scratch import materialize
 
@@ -40,7 +48,9 @@ def motion_features(reports: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "drift_m": F.when(follows_on & (speed < IDLE_BELOW_KN), step_m),
-            "turn": F.when(follows_on & (speed >= IDLE_BELOW_KN), F.abs(wrap_degrees(F.col("cog") - F.col("previous_cog")))),
+            "turn": F.when(
+                follows_on & (speed >= IDLE_BELOW_KN), F.abs(wrap_degrees(F.col("cog") - F.col("previous_cog")))
+            ),
         }
     )
     described = steps.withColumns(
@@ -59,7 +69,9 @@ def learn_statuses(reports: DataFrame, folder: str) -> Outcome:
     """Train on the vessels that aren't held out, store the model in `folder`, and predict a status for every report."""
     status = F.col("navigational_status")
     label = F.when(status.isin(*LEARNED_STATUSES), status).alias("label")
-    rows = materialize(motion_features(reports).select("user_id", "produced_at", label, is_held_out().alias("held_out"), *FEATURES))
+    rows = materialize(
+        motion_features(reports).select("user_id", "produced_at", label, is_held_out().alias("held_out"), *FEATURES)
+    )
     examples = rows.where(F.col("label").isNotNull() & ~F.col("held_out"))
     model = train_classifier(examples, FEATURES, folder, numTrees=8, maxDepth=6, featureSubsetStrategy="0.7")
     predictions = classify(rows, model).select(

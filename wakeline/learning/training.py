@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import clamp
 from wakeline.sources.files import Folder
-from wakeline.sources.table import cached
+from wakeline.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ class Outcome(NamedTuple):
 
 
 def is_held_out() -> Column:
-    """Three vessels in ten, by the last digit of their id. Splitting by vessel keeps a track from being on both sides."""
+    """Three vessels in ten, by the last digit of their id. Splitting by vessel keeps each track on one side."""
     return F.substring("user_id", -1, 1).isin("0", "1", "2")
 
 
@@ -59,12 +59,14 @@ def training_rows(rows: DataFrame) -> Iterator[DataFrame | None]:
 
 
 def train_classifier(examples: DataFrame, features: Sequence[str], folder: str, **forest) -> PipelineModel | None:
-    """Fit a random forest to the `label` of `examples` and store it in `folder`. None if there is nothing to learn from."""
+    """Fit a random forest to the `label` of `examples` and store it in `folder`. None if there are no examples."""
     with training_rows(examples.select(*features, F.col("label").cast("string").alias("label_text"))) as rows:
         if rows is None:
             return None
         # Keeping a spare class lets a forest be fitted even to a single label.
-        indexer = StringIndexer(inputCol="label_text", outputCol="label_no", stringOrderType="alphabetAsc", handleInvalid="keep")
+        indexer = StringIndexer(
+            inputCol="label_text", outputCol="label_no", stringOrderType="alphabetAsc", handleInvalid="keep"
+        )
         numbering = indexer.fit(rows)
         stages = [
             VectorAssembler(inputCols=list(features), outputCol="features"),

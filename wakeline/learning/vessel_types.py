@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.codes import IDLE_BELOW_KN
-from wakeline.learning.training import Outcome, classifier_scores, classify, feature, is_held_out, report, train_classifier
+from wakeline.learning.training import (
+    Outcome,
+    classifier_scores,
+    classify,
+    feature,
+    is_held_out,
+    report,
+    train_classifier,
+)
 from wakeline.sources.scratch import materialize
 
 INPUT_COLUMNS = ("sog", "true_heading", "rate_of_turn", "navigational_status")
@@ -34,18 +42,23 @@ def movement_profiles(reports: DataFrame) -> DataFrame:
         "idle": share(speed < IDLE_BELOW_KN),
         "no_heading": share(F.col("true_heading").isNull()),
         "no_turn": share(F.col("rate_of_turn").isNull()),
-        **{f"below_{high}_kn": share((moving_speed >= low) & (moving_speed < high)) for low, high in pairwise(_SPEED_BANDS_KN)},
+        **{
+            f"below_{high}_kn": share((moving_speed >= low) & (moving_speed < high))
+            for low, high in pairwise(_SPEED_BANDS_KN)
+        },
         **{f"status_{code}": share(F.col("navigational_status") == code) for code in _TELLING_STATUSES},
     }
     return reports.groupBy("user_id").agg(*(feature(value).alias(name) for name, value in features.items()))
 
 
 def learn_vessel_types(reports: DataFrame, registry: DataFrame, folder: str) -> Outcome:
-    """Train on the listed vessels that aren't held out, store the model in `folder`, and predict a type for every vessel."""
+    """Train on the listed vessels that aren't held out, store the model in `folder`, and predict every type."""
     profiles = movement_profiles(reports)
     labels = registry.select("user_id", F.col("vessel_type").alias("label"))
     vessels = materialize(profiles.join(labels, "user_id", "left").withColumn("held_out", is_held_out()))
     examples = vessels.where(F.col("label").isNotNull() & ~F.col("held_out"))
     model = train_classifier(examples, profiles.columns[1:], folder, numTrees=60, maxDepth=7)
-    predictions = classify(vessels, model).select("user_id", "label", "held_out", F.col("predicted").alias("predicted_type"))
+    predictions = classify(vessels, model).select(
+        "user_id", "label", "held_out", F.col("predicted").alias("predicted_type")
+    )
     return report(predictions, classifier_scores(predictions, "predicted_type"), folder)

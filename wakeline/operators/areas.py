@@ -1,4 +1,4 @@
-"""Matching positions to boxes, discs and polygons through a grid, with one equi-join and no shuffle of the positions."""
+"""Matching positions to boxes, discs and polygons through a grid, with one equi-join."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -35,7 +35,9 @@ class AreaIndex:
         """
         weight = F.lit(1) if weight is None else weight
 
-        south_west, north_east = (_on_globe(Point(F.col(y), F.col(x))) for y, x in (("south", "west"), ("north", "east")))
+        south_west, north_east = (
+            _on_globe(Point(F.col(y), F.col(x))) for y, x in (("south", "west"), ("north", "east"))
+        )
         height, width = (high - low for low, high in zip(south_west, north_east, strict=True))
         sums = areas.agg(F.sum(weight), F.sum(weight * (height + width)), F.sum(weight * height * width)).collect()[0]
         total, girth, extent = (value or 0 for value in sums)

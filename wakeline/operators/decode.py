@@ -38,7 +38,9 @@ def decode_json(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> Da
     decoded = _evaluated_once(typed, "_values", F.struct(*(value.alias(name) for name, value in values.items())))
 
     complete = reduce(and_, (F.col(f"_values.{name}").isNotNull() for name in values))
-    second_look = F.struct(parsed("struct<unused: string>").alias("shape"), parsed(_schema(fields, lambda _: "string")).alias("text"))
+    second_look = F.struct(
+        parsed("struct<unused: string>").alias("shape"), parsed(_schema(fields, lambda _: "string")).alias("text")
+    )
     examined = _evaluated_once(decoded, "_second", F.when(~(is_whole(F.col("_typed")) & complete), second_look))
 
     in_order = F.col("_second").isNull()

@@ -21,7 +21,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join `rows` to `lookup`: by broadcast if it measures small, otherwise salted. `how` is inner, left, semi or anti."""
+    """An inner, left, semi or anti join to `lookup`: by broadcast if that measures small, otherwise salted."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, spread_by=spread_by)

@@ -65,7 +65,9 @@ def near_pairs(
     if not homes.groupBy("_bucket").count().where(F.col("count") > CROWD).isEmpty():
         homes, probes = _in_lanes(homes, probes, different)
         on.append("_lane")
-    return probes.join(homes, on).drop(*on).withColumn("distance_m", distance_m(point("a_"), point("b_"))).where(matches)
+    return probes.join(homes, on).drop(*on).withColumn(
+        "distance_m", distance_m(point("a_"), point("b_"))
+    ).where(matches)
 
 
 def _in_lanes(homes: DataFrame, probes: DataFrame, owner: str | None) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +76,9 @@ def _in_lanes(homes: DataFrame, probes: DataFrame, owner: str | None) -> tuple[D
     The bucket's busiest owner gets lanes of its own, which its probes skip. An id that floods one spot
     is therefore never compared with itself.
     """
-    home_owner, probe_owner = (F.col(prefix + owner) if owner else F.lit(None).cast("string") for prefix in ("b_", "a_"))
+    home_owner, probe_owner = (
+        F.col(prefix + owner) if owner else F.lit(None).cast("string") for prefix in ("b_", "a_")
+    )
     own_rows = F.when(F.col("busiest.owner").isNotNull(), F.col("busiest.count")).otherwise(0)
     crowds = materialize(
         homes.groupBy("_bucket", home_owner.alias("owner"))
@@ -95,7 +99,9 @@ def _in_lanes(homes: DataFrame, probes: DataFrame, owner: str | None) -> tuple[D
     lanes_to_probe = F.when(probe_owner == F.col("_busiest"), common).otherwise(common + own)
     probe_lane = F.explode(F.sequence(F.lit(0), lanes_to_probe - 1))
     return tuple(
-        lookup_join(rows, crowds, ["_bucket"], "left", spread_by=rows.columns).select(*rows.columns, lane.alias("_lane"))
+        lookup_join(
+            rows, crowds, ["_bucket"], "left", spread_by=rows.columns
+        ).select(*rows.columns, lane.alias("_lane"))
         for rows, lane in ((homes, home_lane), (probes, probe_lane))
     )
 

@@ -19,7 +19,9 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, weight: str |
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("count"))
     number = F.col(value).cast("double")
     band = F.signum(number) * F.floor(F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
-    return with_running(counts, keys, value, "at_or_below", F.sum, F.col("count"), block=band.cast("int"), overall="total")
+    return with_running(
+        counts, keys, value, "at_or_below", F.sum, F.col("count"), block=band.cast("int"), overall="total"
+    )
 
 
 def percentile(value: str, percent: int) -> Column:

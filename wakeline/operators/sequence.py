@@ -2,9 +2,10 @@
 
 A plain window puts all rows of a key into one task. These operators cut each key's sequence into
 *blocks*, by default its clock hours, and run the window per block. A second window, over one or two
-rows per block, then carries what crosses the cuts. Results equal those of the plain window.
+rows per block, carries what crosses the cuts. Results equal those of the plain window.
 
-`order` must be unique within a key, and `block` must not decrease as `order` grows.
+`order` must be unique within a key, and `block` must not decrease as `order` grows. Operators that
+are given the name of the same column as their `block` share one shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,46 +13,52 @@ from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR, floor_div, shifted, slot_no, to_micros, within
+from wakeline.functions.clock import HOUR, shifted, slot_no, to_micros, within
 
 Aggregate = Callable[[Column | str], Column]
+Block = Column | str | None
+
+_COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = (), block: Column | None = None
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = (), block: Block = None
 ) -> DataFrame:
     """Add `previous_<name>` for `order` and each of `columns`, from the key's row before; null on its first."""
-    return _with_neighbour(rows, keys, order, columns, block, "previous_", F.lag, F.lead)
+    return _with_neighbour(rows, keys, order, columns, block, "previous_", step=-1)
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = (), block: Column | None = None
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = (), block: Block = None
 ) -> DataFrame:
     """Add `next_<name>` for `order` and each of `columns`, from the key's row after; null on its last."""
-    return _with_neighbour(rows, keys, order, columns, block, "next_", F.lead, F.lag)
+    return _with_neighbour(rows, keys, order, columns, block, "next_", step=1)
 
 
-def _with_neighbour(rows, keys, order, columns, block, prefix, towards, away) -> DataFrame:
-    def neighbour(window: WindowSpec) -> dict[str, Column]:
-        return {prefix + name: towards(name).over(window) for name in (order, *columns)}
-
-    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
-    marked = _in_blocks(rows, order, block).withColumns(
-        {
-            **neighbour(in_block),
-            "_seeks": towards(order).over(in_block).isNull(),
-            "_offers": away(order).over(in_block).isNull(),
-        }
+def _with_neighbour(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], block: Block, prefix: str, step: int
+) -> DataFrame:
+    """Each block lends the row at its edge, as a guest, to the block that looks across that edge."""
+    offered = (order, *columns)
+    blocks = _in_blocks(rows, order, block)
+    at_edge = F.min_by if step > 0 else F.max_by
+    guests = (
+        blocks.groupBy(*keys, "_block")
+        .agg(*(at_edge(name, order).alias(name) for name in offered))
+        .withColumn("_host", F.lag("_block", step).over(Window.partitionBy(*keys).orderBy("_block")))
+        .where(F.col("_host").isNotNull())
+        .select(*keys, *offered, F.col("_host").alias("_block"), F.lit(True).alias("_is_guest"))
     )
-    across_blocks = (
-        marked.where(F.col("_seeks") | F.col("_offers"))
-        .withColumns(neighbour(Window.partitionBy(*keys).orderBy(order)))
-        .where("_seeks")
+    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
+    joined = (
+        blocks.unionByName(guests, allowMissingColumns=True)
+        .withColumns({prefix + name: F.lead(name, step).over(in_block) for name in offered})
+        .where(F.col("_is_guest").isNull())
     )
-    return marked.where(~F.col("_seeks")).unionByName(across_blocks).drop("_block", "_seeks", "_offers")
+    return _out_of_blocks(joined.drop("_is_guest"), block)
 
 
 def with_running(
@@ -63,7 +70,7 @@ def with_running(
     value: Column,
     *,
     backwards: bool = False,
-    block: Column | None = None,
+    block: Block = None,
     overall: str | None = None,
 ) -> DataFrame:
     """Add `name`: the `F.sum`, `F.min` or `F.max` of `value` from the key's first row up to this one.
@@ -83,34 +90,37 @@ def with_running(
         .drop("_own")
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    running = (
         blocks.withColumn(name, aggregate(name).over(so_far))
         .join(carried, [*keys, "_block"])
         .withColumn(name, _COMBINE[aggregate](F.col(name), F.col("_carried")))
-        .drop("_block", "_carried")
     )
-
-
-_COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
+    return _out_of_blocks(running.drop("_carried"), block)
 
 
 def join_next(
     rows: DataFrame, targets: DataFrame, keys: Sequence[str], time: str, target_time: str, tolerance: timedelta
 ) -> DataFrame:
-    """As-of join: give each row the first of its key's `targets` from `time` to `tolerance` later; drop it if there is none.
+    """As-of join: give each row the first of its key's `targets` from `time` to `tolerance` later, or drop it.
 
     Both sides are sorted together block by block. A target just after a cut is copied into the block before it.
     """
     width = max(HOUR, 4 * tolerance)
-    target_columns = [name for name in targets.columns if name not in keys]
-    blocks = F.sequence(slot_no(shifted(target_time, -tolerance), width), slot_no(target_time, width))
-    offered = targets.select(*keys, F.col(target_time).alias("_time"), F.struct(*target_columns).alias("_target"), F.explode(blocks).alias("_block"))
+    offered = targets.select(
+        *keys,
+        F.col(target_time).alias("_time"),
+        F.struct(*(name for name in targets.columns if name not in keys)).alias("_target"),
+        F.explode(
+            F.sequence(slot_no(shifted(target_time, -tolerance), width), slot_no(target_time, width))
+        ).alias("_block"),
+    )
     asking = rows.withColumns({"_time": F.col(time), "_block": slot_no(time, width)})
-    from_the_end = Window.partitionBy(*keys, "_block").orderBy(F.desc("_time"), "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    from_the_end = Window.partitionBy(*keys, "_block").orderBy(F.desc("_time"), "_asks")
+    nearest_target = F.last("_target", ignorenulls=True).over(from_the_end.rowsBetween(Window.unboundedPreceding, 0))
     return (
         asking.unionByName(offered, allowMissingColumns=True)
         .withColumn("_asks", F.col("_target").isNull())
-        .withColumn("_target", F.last("_target", ignorenulls=True).over(from_the_end))
+        .withColumn("_target", nearest_target)
         .where(F.col("_asks") & within(time, f"_target.{target_time}", tolerance))
         .select(*rows.columns, "_target.*")
     )
@@ -125,7 +135,7 @@ def runs(
     same: Sequence[str] = (),
     follows: str | None = None,
     totals: Mapping[str, tuple[Aggregate, Column]] | None = None,
-    block: timedelta = HOUR,
+    block: Block = None,
 ) -> DataFrame:
     """Collapse each key's rows into maximal runs: `started_at`, `ended_at`, `rows` and any `totals`.
 
@@ -135,15 +145,15 @@ def runs(
     `totals` maps a result column to `F.sum`, `F.min` or `F.max` and the value to apply it to.
     """
     totals = {"rows": (F.sum, F.lit(1)), **(totals or {})}
-    gap, width = to_micros(max_gap), to_micros(block)
     micros = F.unix_micros(time)
-    reach = F.greatest(micros - gap, F.unix_micros(follows)) if follows else micros - gap
+    reach = micros - to_micros(max_gap)
     in_block = Window.partitionBy(*keys, "_block").orderBy("_end")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    end_before = F.lag("_end").over(in_block)
 
     def gathered(parts: DataFrame, may_continue: Column, *extra: Column) -> DataFrame:
         unchanged = (F.col(name).eqNullSafe(F.lag(name).over(in_block)) for name in same)
-        continues = reduce(and_, unchanged, may_continue & (F.lag("_end").over(in_block) >= F.col("_reach")))
+        continues = reduce(and_, unchanged, may_continue & (end_before >= F.col("_reach")))
         return (
             parts.withColumn("_continues", F.coalesce(continues, F.lit(False)))
             .withColumn("_start", F.max(F.when(~F.col("_continues"), F.col("_start"))).over(so_far))
@@ -151,29 +161,31 @@ def runs(
             .agg(F.max("_end").alias("_end"), *(how(name).alias(name) for name, (how, _) in totals.items()), *extra)
         )
 
-    singles = rows.select(
+    singles = _in_blocks(rows, time, block).select(
         *keys,
         *same,
+        "_block",
         micros.alias("_start"),
         micros.alias("_end"),
-        reach.alias("_reach"),
-        floor_div(micros, width).alias("_block"),
+        (F.greatest(reach, F.unix_micros(follows)) if follows else reach).alias("_reach"),
         *(value.alias(name) for name, (_, value) in totals.items()),
-    ).withColumns(
-        {
-            "_open_start": F.lag("_end").over(in_block).isNull() & (F.col("_reach") < F.col("_block") * width),
-            "_open_end": F.lead("_end").over(in_block).isNull() & (F.col("_end") + gap >= (F.col("_block") + 1) * width),
-        }
     )
-    ends = [F.min("_reach").alias("_reach"), *(F.max(name).alias(name) for name in ("_open_start", "_open_end"))]
-    pieces = gathered(singles, F.lit(True), *ends)
+    edges = {"_opens_block": end_before.isNull(), "_closes_block": F.lead("_end").over(in_block).isNull()}
+    carried = [F.min("_reach").alias("_reach"), *(F.max(name).alias(name) for name in edges)]
+    pieces = gathered(singles.withColumns(edges), F.lit(True), *carried)
 
     # Only a block's first and last piece can run on into another block. They leave their block; the rest stay in it.
-    pieces = pieces.withColumn("_block", F.when(~(F.col("_open_start") | F.col("_open_end")), F.col("_block")))
-    whole = gathered(pieces, F.col("_open_start") & F.lag("_open_end").over(in_block))
+    pieces = pieces.withColumn("_block", F.when(~(F.col("_opens_block") | F.col("_closes_block")), F.col("_block")))
+    whole = gathered(pieces, F.col("_opens_block") & F.lag("_closes_block").over(in_block))
     times = (F.timestamp_micros("_start").alias("started_at"), F.timestamp_micros("_end").alias("ended_at"))
     return whole.select(*keys, *same, *times, *totals)
 
 
-def _in_blocks(rows: DataFrame, order: str, block: Column | None) -> DataFrame:
+def _in_blocks(rows: DataFrame, order: str, block: Block) -> DataFrame:
+    if isinstance(block, str):
+        return rows.withColumnRenamed(block, "_block")
     return rows.withColumn("_block", slot_no(order, HOUR) if block is None else block)
+
+
+def _out_of_blocks(rows: DataFrame, block: Block) -> DataFrame:
+    return rows.withColumnRenamed("_block", block) if isinstance(block, str) else rows.drop("_block")

@@ -2,25 +2,31 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, floor_to, hour_of_day, hour_start, instant, utc_day
-from wakeline.sources.table import Marks, Table, days_of, produced_on, produced_since
+from wakeline.operators.periods import days_of
+from wakeline.sources.table import Marks, Table, produced_on, produced_since
 
 _KEY = ["user_id", "hour"]
 
 
+def activity_measures() -> list[Column]:
+    """Aggregates over staged reports. The count includes those without a speed; the speeds skip them."""
+    return [
+        F.count("*").alias("messages_count"),
+        F.avg("sog").alias("avg_speed"),
+        F.min("sog").alias("min_speed"),
+        F.max("sog").alias("max_speed"),
+    ]
+
+
 def hourly_activity(staged: DataFrame, as_of: datetime) -> DataFrame:
     """One row per vessel and clock hour with reports. An hour is complete if it had ended by `as_of`."""
     return (
         staged.groupBy("user_id", floor_to("produced_at", HOUR).alias("hour"))
-        .agg(
-            F.count("*").alias("messages_count"),
-            F.avg("sog").alias("avg_speed"),
-            F.min("sog").alias("min_speed"),
-            F.max("sog").alias("max_speed"),
-        )
+        .agg(*activity_measures())
         .withColumn("is_complete", F.col("hour") < instant(hour_start(as_of)))
     )
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import instant, one_year_later
 from wakeline.operators.joins import lookup_join
+from wakeline.operators.periods import days_of, in_period
 from wakeline.operators.sequence import with_running
 from wakeline.plans.staging import fixes, latest_versions
-from wakeline.sources.table import Table, days_of, in_period
+from wakeline.sources.table import Table
 
 _COMPACTED = "compacted"
 
@@ -72,7 +73,9 @@ def month_sizes(table: Table) -> DataFrame:
 def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare the `month_sizes` from before and after a retention run."""
     kept = after.toDF("yyyymm", "rows_kept", "oldest_kept")
-    return before.select("yyyymm", F.col("rows").alias("rows_before")).join(kept, "yyyymm", "left").fillna({"rows_kept": 0})
+    return before.select(
+        "yyyymm", F.col("rows").alias("rows_before")
+    ).join(kept, "yyyymm", "left").fillna({"rows_kept": 0})
 
 
 def catalogue(raw: Table) -> DataFrame:
@@ -80,7 +83,11 @@ def catalogue(raw: Table) -> DataFrame:
     return (
         with_month(raw)
         .groupBy("yyyymm", "user_id")
-        .agg(F.count("*").alias("stored_rows"), F.min("produced_at").alias("first_at"), F.max("produced_at").alias("last_at"))
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.min("produced_at").alias("first_at"),
+            F.max("produced_at").alias("last_at"),
+        )
     )
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import lookup_join
+from wakeline.operators.periods import latest
 from wakeline.operators.versions import newest_known
 from wakeline.plans.staging import stage
-from wakeline.sources.table import Marks, Table, latest, produced_since
+from wakeline.sources.table import Marks, Table, produced_since
 
 STATE_COLUMNS = ("latitude", "longitude", "sog", "cog", "navigational_status", "true_heading")
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import from_micros, instant, lag_ms, to_micros
 from wakeline.functions.codes import not_available_code, reading
 from wakeline.functions.geo import has_position
+from wakeline.operators.periods import latest
 from wakeline.operators.versions import keep_greatest
 from wakeline.plans.warehouse import STAGING
 from wakeline.schemas import NOT_AVAILABLE, RAW_COLUMNS, REPORT_KEY
-from wakeline.sources.table import Marks, Table, cached, latest, produced_since
+from wakeline.sources.scratch import cached
+from wakeline.sources.table import Marks, Table, produced_since
 
 # Among the versions of a report the last one stored wins; the other columns only settle ties.
 VERSION_ORDER = tuple(name for name in RAW_COLUMNS if name not in REPORT_KEY)
@@ -108,7 +110,10 @@ def merge_arrivals(raw: DataFrame, staging: Table, log: Table, run_no: int) -> N
     changed = stage(arrivals, "consumed_at", "sog")
     replaced = staging.read_around(arrivals).select(*REPORT_KEY, F.col("consumed_at").alias("previous_consumed_at"))
     entries = changed.join(replaced, list(REPORT_KEY), "left").withColumns(
-        {"run_no": F.lit(run_no), "action": F.when(F.col("previous_consumed_at").isNull(), "insert").otherwise("update")}
+        {
+            "run_no": F.lit(run_no),
+            "action": F.when(F.col("previous_consumed_at").isNull(), "insert").otherwise("update"),
+        }
     )
     log.append(entries, {"run": run_no, "consumed_until": to_micros(until)})
     _apply_logged(raw, staging, log)
@@ -117,7 +122,9 @@ def merge_arrivals(raw: DataFrame, staging: Table, log: Table, run_no: int) -> N
 def _apply_logged(raw: DataFrame, staging: Table, log: Table) -> None:
     until = log.mark("consumed_until")
     if until is not None:
-        merge_versions(_consumed_between(raw, staging.mark("consumed_until"), until), staging, {"consumed_until": until})
+        merge_versions(
+            _consumed_between(raw, staging.mark("consumed_until"), until), staging, {"consumed_until": until}
+        )
 
 
 def _consumed_between(raw: DataFrame, after: int | None, until: int | None) -> DataFrame:

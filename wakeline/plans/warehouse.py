@@ -35,10 +35,13 @@ STAGING_LOG = Layout(
     "previous_consumed_at timestamp, sog float",
     ("run_no", *REPORT_KEY),
 )
-FEED_QUARANTINE = Layout("feed_quarantine", "received_at timestamp, payload string, reason string", ("received_at",), "received_at")
+FEED_QUARANTINE = Layout(
+    "feed_quarantine", "received_at timestamp, payload string, reason string", ("received_at",), "received_at"
+)
 TOPIC_QUARANTINE = Layout(
     "topic_quarantine",
-    "topic_partition int, record_offset bigint, consumed_at timestamp, reason string, field_name string, payload string",
+    "topic_partition int, record_offset bigint, consumed_at timestamp, reason string, field_name string, "
+    "payload string",
     ("topic_partition", "record_offset", "consumed_at"),
     "consumed_at",
 )

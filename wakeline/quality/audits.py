@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, HOUR, MICROSECOND, floor_to, instant, shifted, slot_no, slot_start
 from wakeline.operators.joins import by_slot, lookup_join
+from wakeline.operators.periods import earliest
 from wakeline.operators.sequence import with_previous, with_running
 from wakeline.schemas import REPORT_KEY
 from wakeline.sources.scratch import materialize
-from wakeline.sources.table import earliest
 
 
 def _first_arrivals(raw: DataFrame) -> DataFrame:
@@ -30,10 +30,14 @@ def missed_reports(raw: DataFrame, refresh_runs: DataFrame) -> DataFrame:
     def with_first_run(rows: DataFrame, candidates: DataFrame) -> DataFrame:
         visible_at = F.greatest("consumed_at", instant(first_start)) if first_start else F.col("consumed_at")
         slotted = rows.withColumn("slot", slot_no(visible_at, HOUR))
-        matched = lookup_join(slotted, by_slot(candidates, "new_from", "started_at"), ["slot"], spread_by=["produced_at"])
+        matched = lookup_join(
+            slotted, by_slot(candidates, "new_from", "started_at"), ["slot"], spread_by=["produced_at"]
+        )
         return matched.where(visible_at.between(F.col("new_from"), F.col("started_at")))
 
-    newest = with_first_run(raw, runs).groupBy("run_id", "new_from", "started_at").agg(F.max("produced_at").alias("newest"))
+    newest = with_first_run(raw, runs).groupBy("run_id", "new_from", "started_at").agg(
+        F.max("produced_at").alias("newest")
+    )
     reached = with_running(materialize(newest), [], "started_at", "reached", F.max, F.col("newest"), block=by_day)
     marks = with_previous(reached, [], "started_at", ["reached"], block=by_day).select(
         "run_id", "new_from", "started_at", F.col("previous_reached").alias("mark_at")

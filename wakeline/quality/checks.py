@@ -8,7 +8,8 @@ from wakeline.ingest.topic import RECORD_FIELDS
 from wakeline.operators.decode import decode_json
 from wakeline.plans.warehouse import STAGING
 from wakeline.schemas import ACCEPTED_CODES, FIRST_NO_CLOCK_CODE, NO_LATITUDE, NO_LONGITUDE, RAW_COLUMNS
-from wakeline.sources.table import Layout, Table, cached
+from wakeline.sources.scratch import cached
+from wakeline.sources.table import Layout, Table
 
 VALID_REPORTS = Layout("valid_reports", STAGING.schema, STAGING.key, STAGING.time)
 POSITION_QUARANTINE = Layout("position_quarantine", f"{STAGING.schema}, reason string", STAGING.key, STAGING.time)
@@ -40,7 +41,9 @@ def run_source_tests(raw: DataFrame) -> DataFrame:
     outcomes = [outcome("not_null", name, F.sum(f"null_{name}"), F.sum(f"null_{name}")) for name in RAW_COLUMNS]
     for name in ACCEPTED_CODES:
         bad = F.col(f"bad_{name}")
-        outcomes.append(outcome("accepted_values", name, F.size(F.collect_set(bad)), F.sum(F.when(bad.isNotNull(), F.col("rows")))))
+        outcomes.append(
+            outcome("accepted_values", name, F.size(F.collect_set(bad)), F.sum(F.when(bad.isNotNull(), F.col("rows"))))
+        )
     results = by_bad_codes.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     return results.withColumn("passed", F.col("failures") == 0)
 
@@ -72,7 +75,9 @@ def missing_record_fields(records: DataFrame) -> DataFrame:
     """For each record field, how many of the payloads that are JSON objects lack it or hold null there."""
     objects = decode_json(records.select("payload"), "payload", RECORD_FIELDS).where("is_object")
     counts = objects.agg(
-        F.count("*").alias("checked_rows"), *(F.count_if(F.array_contains("absent", name)).alias(name) for name in RECORD_FIELDS)
+        F.count("*").alias("checked_rows"), *(
+            F.count_if(F.array_contains("absent", name)).alias(name) for name in RECORD_FIELDS
+        )
     )
     per_field = counts.unpivot("checked_rows", list(RECORD_FIELDS), "field_name", "null_rows")
     return per_field.select("field_name", "checked_rows", "null_rows", (F.col("null_rows") == 0).alias("passed"))

@@ -47,7 +47,9 @@ def daily_redeliveries(raw: DataFrame) -> DataFrame:
     """Per day, how many reports were stored more than once, and how many of those have versions that disagree."""
     # A 64-bit digest stands in for the 13 fields, which keeps the shuffle narrow.
     content = F.xxhash64(*REPORT_COLUMNS)
-    reports = raw.groupBy(*REPORT_KEY).agg(F.count("*").alias("versions"), (F.min(content) != F.max(content)).alias("conflicts"))
+    reports = raw.groupBy(*REPORT_KEY).agg(
+        F.count("*").alias("versions"), (F.min(content) != F.max(content)).alias("conflicts")
+    )
     return reports.groupBy(utc_day("produced_at").alias("day")).agg(
         F.sum("versions").alias("stored_rows"),
         F.count("*").alias("reports"),

@@ -9,7 +9,11 @@ from wakeline.sources.table import Layout
 
 VESSEL_SKETCHES = Layout(
     "vessel_sketches",
-    "cell_y int, cell_x int, day_start timestamp, stored_rows bigint, sketch binary", ("cell_y", "cell_x", "day_start"), "day_start"
+    "cell_y int, cell_x int, day_start timestamp, stored_rows bigint, sketch binary", (
+        "cell_y",
+        "cell_x",
+        "day_start",
+    ), "day_start"
 )
 
 # 2^14 registers: at most 16 KB, with a standard error of 0.8 percent.
@@ -43,7 +47,9 @@ def vessels_by_period(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("period_name", periods)
         .groupBy("cell_y", "cell_x", "period_name")
-        .agg(F.sum("stored_rows").alias("stored_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vessels"))
+        .agg(
+            F.sum("stored_rows").alias("stored_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vessels")
+        )
     )
 
 
@@ -70,7 +76,9 @@ def heavy_senders(raw: DataFrame, share: float = 0.0075) -> DataFrame:
     The default finds every id with one percent of the rows and none with less than half a percent.
     """
     most_possible = int(2 / share) + 1
-    top = F.call_function("approx_top_k", F.col("user_id"), F.lit(most_possible), F.lit(max(_COUNTERS, 16 * most_possible)))
+    top = F.call_function(
+        "approx_top_k", F.col("user_id"), F.lit(most_possible), F.lit(max(_COUNTERS, 16 * most_possible))
+    )
     months = raw.groupBy(yyyymm("produced_at").alias("yyyymm")).agg(F.count("*").alias("month_rows"), top.alias("top"))
     return (
         months.select("yyyymm", "month_rows", F.inline("top"))

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,3 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` at hand for several actions. Their lineage stays, so a lost executor only costs time."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.functions.clock import from_micros, instant
+from wakeline.operators.periods import in_period
 from wakeline.schemas import INPUT_SCHEMAS
 from wakeline.sources.scratch import scratch_folder
-from wakeline.sources.table import Marks, Table, in_period, sweep_all
+from wakeline.sources.table import Marks, Table
 
 KAFKA_SCHEME = "kafka://"
 
@@ -49,7 +50,9 @@ def topic_stream(spark: SparkSession, topic: str, consumed_at: datetime | None =
         options = {"subscribe": name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": MAX_RECORDS_PER_BATCH}
         lines = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).options(**options).load()
     else:
-        lines = file_stream(spark, topic, "value string", "text").withColumns({"offset": F.lit(None), "partition": F.lit(None)})
+        lines = file_stream(spark, topic, "value string", "text").withColumns(
+            {"offset": F.lit(None), "partition": F.lit(None)}
+        )
     return as_topic_records(lines, consumed_at)
 
 
@@ -91,7 +94,8 @@ def start_batches(
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(batch, {f"stream {query_id}": batch_id})
-        sweep_all(tables, _CHANGES_KEPT_FOR_READERS)
+        for table in tables:
+            table.sweep(_CHANGES_KEPT_FOR_READERS)
 
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, every)
 
@@ -111,7 +115,9 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 def replay(
-    history: DataFrame, start: Callable[[DataFrame, str], StreamingQuery], arrival: str = "consumed_at", deliveries: int = 2
+    history: DataFrame, start: Callable[
+        [DataFrame, str], StreamingQuery
+    ], arrival: str = "consumed_at", deliveries: int = 2
 ) -> None:
     """Play stored rows to a streaming job in order of `arrival`, in deliveries of about equal size.
 

@@ -11,18 +11,19 @@ written, which turn a repeated write into a no-op.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.functions.clock import from_micros, instant, utc_day, yyyymm
+from wakeline.functions.clock import utc_day, yyyymm
+from wakeline.operators.periods import days_of, in_period, latest
 from wakeline.sources.files import Folder
+from wakeline.sources.scratch import cached
 
 Marks = Mapping[str, int]
 
@@ -165,7 +166,9 @@ class Table:
             self.append(delta, marks)
             return
         with cached(delta) as delta:
-            self.merge(delta, lambda stored, new: stored.join(new, list(self.layout.key), "left_anti").unionByName(new), marks)
+            self.merge(
+                delta, lambda stored, new: stored.join(new, list(self.layout.key), "left_anti").unionByName(new), marks
+            )
 
     def sweep(self, keep: int = 0) -> None:
         """Free the replaced folders that this object wrote, sparing the last `keep` changes for running readers."""
@@ -214,7 +217,9 @@ class Table:
         rows = rows.to(self.layout.struct).withColumns(partitions)
         if self.layout.clustered:
             # The source partition splits a range even where all its rows share one key.
-            rows = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+            rows = rows.withColumn(
+                "_source", F.spark_partition_id()
+            ).repartitionByRange(*order, "_source").drop("_source")
         else:
             rows = rows.hint("rebalance", *(partitions or self.layout.key))
         name = self._root.reserve(f"write={label}")
@@ -255,15 +260,6 @@ def _day(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("day=")[2])
 
 
-def in_period(rows: DataFrame, time: str, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-    """The rows from `since` up to, but not including, `until`; a missing limit excludes nothing."""
-    if since:
-        rows = rows.where(F.col(time) >= instant(since))
-    if until:
-        rows = rows.where(F.col(time) < instant(until))
-    return rows
-
-
 def produced_since(source: Table | DataFrame, since: datetime | None) -> DataFrame:
     """The reports of a table or frame produced at or after `since`; all of them if it is None."""
     return source.read(since) if isinstance(source, Table) else in_period(source, "produced_at", since)
@@ -271,40 +267,6 @@ def produced_since(source: Table | DataFrame, since: datetime | None) -> DataFra
 
 def produced_on(source: Table | DataFrame, days: Collection[date]) -> DataFrame:
     """The reports of a table or frame produced on the given UTC days."""
-    return source.read_days(days) if isinstance(source, Table) else source.where(utc_day("produced_at").isin(list(days)))
-
-
-def latest(rows: DataFrame, time: str) -> datetime | None:
-    """The greatest value of a time column; None without rows."""
-    return _moment(rows, F.max(time))
-
-
-def earliest(rows: DataFrame, time: str) -> datetime | None:
-    return _moment(rows, F.min(time))
-
-
-def _moment(rows: DataFrame, aggregate: Column) -> datetime | None:
-    micros = rows.agg(F.unix_micros(aggregate)).collect()[0][0]
-    return None if micros is None else from_micros(micros)
-
-
-def days_of(rows: DataFrame, time: str) -> list[date]:
-    """The distinct UTC days in a time column."""
-    return [day for (day,) in rows.select(utc_day(time)).distinct().collect()]
-
-
-def sweep_all(tables: Iterable[Table], keep: int = 0) -> None:
-    for table in tables:
-        table.sweep(keep)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` at hand for several actions. Their lineage stays, so a lost executor only costs time."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    return source.read_days(days) if isinstance(source, Table) else source.where(
+        utc_day("produced_at").isin(list(days))
+    )

@@ -16,15 +16,20 @@ from wakeline.operators.areas import index_polygons, inside_polygons
 from wakeline.operators.sequence import with_previous, with_running
 from wakeline.plans.warehouse import Warehouse
 from wakeline.schemas import DISTRESS_STATUSES, REPORT_KEY
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import cached, materialize
 from wakeline.sources.streams import start_batches
-from wakeline.sources.table import Layout, Marks, Table, cached
+from wakeline.sources.table import Layout, Marks, Table
 from wakeline.streaming.recent import start_with_recent
 
 APPROACH_DISTANCE_M = 300
 APPROACH_MAX_DELAY = timedelta(minutes=10)
 
-ZONE_ALERTS = Layout("zone_alerts", "zone_id bigint, user_id string, hour timestamp, alerted_at timestamp", ("zone_id", "user_id", "hour"), "hour")
+ZONE_ALERTS = Layout(
+    "zone_alerts",
+    "zone_id bigint, user_id string, hour timestamp, alerted_at timestamp",
+    ("zone_id", "user_id", "hour"),
+    "hour",
+)
 STATUS_CHANGES = Layout(
     "status_changes",
     "user_id string, changed_at timestamp, old_status smallint, new_status smallint, distress boolean",
@@ -40,7 +45,9 @@ CLOSE_APPROACHES = Layout(
 
 _LONG_AGO = datetime.min.replace(tzinfo=UTC)
 _LAST_ACCEPTED = Layout("state/status_changes", "user_id string, produced_at timestamp, status smallint", ("user_id",))
-_POSITIONS = Layout("state/close_approaches", "user_id string, produced_at timestamp, latitude double, longitude double", REPORT_KEY)
+_POSITIONS = Layout(
+    "state/close_approaches", "user_id string, produced_at timestamp, latitude double, longitude double", REPORT_KEY
+)
 
 
 def start_zone_alerts(
@@ -53,7 +60,9 @@ def start_zone_alerts(
 
     def store(batch: DataFrame, marks: Marks) -> None:
         inside = inside_polygons(batch, index)
-        found = inside.select("zone_id", "user_id", floor_to("produced_at", HOUR).alias("hour"), F.col("consumed_at").alias("alerted_at"))
+        found = inside.select(
+            "zone_id", "user_id", floor_to("produced_at", HOUR).alias("hour"), F.col("consumed_at").alias("alerted_at")
+        )
         _keep_least(alerts, found, "alerted_at", marks)
 
     positions = good_rows(decode_records(records)).where(has_position()).select(*_POSITIONS.columns, "consumed_at")

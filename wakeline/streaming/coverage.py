@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import HOUR, floor_to, instant, within
 from wakeline.functions.geo import grid_cell, has_position
+from wakeline.operators.periods import earliest
 from wakeline.operators.sequence import runs
 from wakeline.plans.warehouse import Warehouse
 from wakeline.schemas import REPORT_KEY
-from wakeline.sources.table import Layout, Marks, earliest
+from wakeline.sources.table import Layout, Marks
 from wakeline.streaming.recent import start_with_recent
 
 MAX_DELAY = HOUR
@@ -27,9 +28,16 @@ SLIDING_TRAFFIC = Layout(
 )
 
 # Sessions are filed by their end, so those that can still grow lie in the newest days.
-SESSIONS = Layout("vessel_sessions", "user_id string, started_at timestamp, ended_at timestamp, reports bigint", ("user_id", "started_at"), "ended_at")
+SESSIONS = Layout(
+    "vessel_sessions",
+    "user_id string, started_at timestamp, ended_at timestamp, reports bigint",
+    ("user_id", "started_at"),
+    "ended_at",
+)
 
-_SIGHTINGS = Layout("state/sliding_traffic", "user_id string, produced_at timestamp, cell_y int, cell_x int", REPORT_KEY)
+_SIGHTINGS = Layout(
+    "state/sliding_traffic", "user_id string, produced_at timestamp, cell_y int, cell_x int", REPORT_KEY
+)
 _STAMPS = Layout("state/vessel_sessions", "user_id string, produced_at timestamp", REPORT_KEY)
 
 
@@ -66,7 +74,9 @@ def _changed_windows(sightings: DataFrame) -> DataFrame:
     )
 
 
-def start_sessions(raw: DataFrame, warehouse: Warehouse, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+def start_sessions(
+    raw: DataFrame, warehouse: Warehouse, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep each vessel's sessions, open ones included, in `vessel_sessions`. A late row can extend one or join two."""
     sessions = warehouse.table(SESSIONS)
 

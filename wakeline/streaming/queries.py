@@ -1,6 +1,6 @@
 """Ready-made streaming queries. Each takes a session and the folder of input tables.
 
-They replay an input table to their job in arrival order, stopping and resuming it halfway, and return the table it kept.
+They replay an input table to their job in arrival order, stop and resume it halfway, and return the table it kept.
 """
 
 from collections.abc import Callable
@@ -32,6 +32,11 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(read_raw(spark, data_dir), tables.start_activity).activity.read().drop("is_complete")
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly activity, each hour written once, when the watermark has passed it."""
+    return _replayed(read_raw(spark, data_dir), tables.start_closed_hours).table(tables.CLOSED_HOURS).read()
+
+
 def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's last known position and motion, for a live map."""
     return _replayed(read_raw(spark, data_dir), tables.start_positions).table(tables.LIVE_POSITIONS).read()
@@ -39,7 +44,9 @@ def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessels heard in the past hour, per sea area, every quarter of an hour."""
-    warehouse = _replayed(read_raw(spark, data_dir).select(*_TIMES, "latitude", "longitude"), coverage.start_sliding_traffic)
+    warehouse = _replayed(
+        read_raw(spark, data_dir).select(*_TIMES, "latitude", "longitude"), coverage.start_sliding_traffic
+    )
     return warehouse.table(coverage.SLIDING_TRAFFIC).read()
 
 
@@ -52,7 +59,9 @@ def stream_zone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert per hour for each vessel that the topic shows inside a protected area."""
     zones = read_input(spark, data_dir, "sea_zones")
     warehouse = _replayed(
-        read_input(spark, data_dir, "topic_records"), lambda records, *rest: alerts.start_zone_alerts(records, zones, *rest)
+        read_input(
+            spark, data_dir, "topic_records"
+        ), lambda records, *rest: alerts.start_zone_alerts(records, zones, *rest)
     )
     return warehouse.table(alerts.ZONE_ALERTS).read()
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import within
+from wakeline.operators.periods import in_period, latest
+from wakeline.sources.scratch import cached
 from wakeline.sources.streams import start_batches
-from wakeline.sources.table import Marks, Table, cached, in_period, latest
+from wakeline.sources.table import Marks, Table
 
 
 def start_with_recent(
@@ -36,7 +38,9 @@ def start_with_recent(
         now = latest(batch, "consumed_at")
         if now is None or recent.has_reached(marks):
             return
-        both = batch.select(*columns, F.lit(True).alias("is_new")).unionByName(recent.read().withColumn("is_new", F.lit(False)))
+        both = batch.select(*columns, F.lit(True).alias("is_new")).unionByName(
+            recent.read().withColumn("is_new", F.lit(False))
+        )
         with cached(both.groupBy(*columns).agg(F.min("is_new").alias("is_new"))) as rows:
             store(rows, marks)
             # The state moves on last, so a repeated batch starts from the same rows.

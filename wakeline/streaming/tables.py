@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.codes import not_available_code
+from wakeline.functions.clock import HOUR, MINUTE, within
+from wakeline.functions.codes import not_available_code, reading
 from wakeline.ingest.topic import decode_batch, good_rows, rejected_rows
 from wakeline.operators.versions import keep_greatest
-from wakeline.plans.activity import recompute_hours
+from wakeline.plans.activity import activity_measures, recompute_hours
 from wakeline.plans.last_position import STATE_COLUMNS
 from wakeline.plans.staging import VERSION_ORDER, merge_versions
 from wakeline.plans.warehouse import Warehouse
 from wakeline.schemas import NOT_AVAILABLE
+from wakeline.sources.scratch import cached
 from wakeline.sources.streams import start_batches
-from wakeline.sources.table import Layout, Marks, cached
+from wakeline.sources.table import Layout, Marks
 
 LIVE_POSITIONS = Layout(
     "live_positions",
@@ -24,9 +26,17 @@ LIVE_POSITIONS = Layout(
     "true_heading int, last_seen_at timestamp, rows_received bigint",
     ("user_id",),
 )
+CLOSED_HOURS = Layout(
+    "closed_hours",
+    "user_id string, hour timestamp, messages_count bigint, avg_speed double, min_speed float, max_speed float",
+    ("user_id", "hour"),
+    "hour",
+)
 
 
-def start_staging(records: DataFrame, warehouse: Warehouse, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+def start_staging(
+    records: DataFrame, warehouse: Warehouse, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Merge a stream of topic records straight into the staging table, however late, and set bad ones aside."""
     staging, quarantine = warehouse.staging, warehouse.topic_quarantine
 
@@ -59,6 +69,33 @@ def start_activity(
     return start_batches(raw, store, [staging, activity], checkpoint, every)
 
 
+def closed_hours(raw: DataFrame, max_delay: timedelta = HOUR, max_lead: timedelta = 5 * MINUTE) -> DataFrame:
+    """Hourly activity as an append-only stream: each hour appears once, when the watermark has passed it.
+
+    Only rows consumed from `max_lead` before to `max_delay` after they were produced count, in their latest
+    version. Turning the others away first keeps a producer whose clock runs ahead from moving the watermark,
+    so as long as `raw` arrives in `consumed_at` order, batch boundaries don't change the result.
+    """
+    timely = within("produced_at", "consumed_at", max_delay) & within("consumed_at", "produced_at", max_lead)
+    tie_breakers = VERSION_ORDER[: VERSION_ORDER.index("sog") + 1]
+    reports = (
+        raw.where(timely)
+        .withWatermark("produced_at", f"{(max_delay + max_lead).total_seconds()} seconds")
+        .groupBy(F.window("produced_at", "1 hour"), "user_id", F.unix_micros("produced_at"))
+        .agg(F.max(F.struct(*tie_breakers))["sog"].alias("sog"))
+    )
+    hours = reports.withColumn("sog", reading("sog")).groupBy("window", "user_id").agg(*activity_measures())
+    return hours.withColumn("hour", F.col("window.start")).select(CLOSED_HOURS.columns)
+
+
+def start_closed_hours(
+    raw: DataFrame, warehouse: Warehouse, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
+    """Append each vessel's finished hours to `closed_hours`. Unlike `start_activity`, this never rewrites a row."""
+    table = warehouse.table(CLOSED_HOURS)
+    return start_batches(closed_hours(raw), table.append, [table], checkpoint, every)
+
+
 def live_positions(raw: DataFrame) -> DataFrame:
     """Each vessel's newest known values over all its rows, superseded versions too; on a stream or in batch.
 
@@ -79,12 +116,16 @@ def live_positions(raw: DataFrame) -> DataFrame:
     )
 
 
-def start_positions(raw: DataFrame, warehouse: Warehouse, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+def start_positions(
+    raw: DataFrame, warehouse: Warehouse, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep the `live_positions` table current from a stream of raw rows."""
     table = warehouse.table(LIVE_POSITIONS)
 
     def store(changed: DataFrame, marks: Marks) -> None:
         # A vessel's count only grows, so its newer row has the greater one. This reads the stateful batch just once.
-        table.merge(changed, lambda stored, new: keep_greatest(stored.unionByName(new), ["user_id"], ["rows_received"]), marks)
+        table.merge(
+            changed, lambda stored, new: keep_greatest(stored.unionByName(new), ["user_id"], ["rows_received"]), marks
+        )
 
     return start_batches(live_positions(raw), store, [table], checkpoint, every, output_mode="update")
