@@ -30,7 +30,7 @@ def _as_in_feed(field: Field) -> Field:
 
 
 _MESSAGE_FIELDS = {
-    "MessageType": Field("message_type", "MessageType", "string", "string"),
+    "MessageType": Field("message_type", "MessageType", "any", "string"),
     **{f"Message.{POSITION_REPORT}.{field.feed_key}": _as_in_feed(field) for field in REPORT_FIELDS},
 }
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,15 @@ from wakeline.schemas import Field
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
-# Spark would accept any JSON value for a string column, whereas a variant remembers what it was.
-_PARSED_AS = {"integer": "bigint", "number": "double", "boolean": "boolean", "string": "variant", "time": "variant"}
+# Spark reads any JSON value into a string column, as its text, whereas a variant remembers what it was.
+_PARSED_AS = {
+    "integer": "bigint",
+    "number": "double",
+    "boolean": "boolean",
+    "string": "variant",
+    "time": "string",
+    "any": "string",
+}
 
 
 def decode_json(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> DataFrame:
@@ -24,39 +31,50 @@ def decode_json(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> Da
     and `absent`, the names of the fields that are missing or null, in the order given. A payload
     in good order is parsed once; only the others are parsed again to find out why.
     """
-    # Spark stops reading after a payload's first value. A key placed behind it exposes trailing text.
-    text = F.concat(F.lit('{"document":'), F.col(column), F.lit(',"whole":true}'))
+    typed = _evaluated_once(rows, "_typed", _parsed(column, _schema(fields, lambda field: _PARSED_AS[field.json_type])))
+    values = [_checked(field, _value_at("_typed", path)).alias(field.name) for path, field in fields.items()]
+    decoded = _evaluated_once(typed, "_values", F.struct(*values))
 
-    def parsed(schema: str) -> Column:
-        return F.from_json(text, f"document {schema}, whole boolean, fault string", _STRICT)
-
-    def is_whole(result: Column) -> Column:
-        return F.coalesce(result["fault"].isNull() & result["whole"] & result["document"].isNotNull(), F.lit(False))
-
-    typed = _evaluated_once(rows, "_typed", parsed(_schema(fields, lambda field: _PARSED_AS[field.json_type])))
-    values = {field.name: _checked(field, F.col(f"_typed.document.{path}")) for path, field in fields.items()}
-    decoded = _evaluated_once(typed, "_values", F.struct(*(value.alias(name) for name, value in values.items())))
-
-    complete = reduce(and_, (F.col(f"_values.{name}").isNotNull() for name in values))
+    in_order = reduce(
+        and_, (F.col(f"_values.{field.name}").isNotNull() for field in fields.values()), _is_one_object("_typed")
+    )
     second_look = F.struct(
-        parsed("struct<unused: string>").alias("shape"), parsed(_schema(fields, lambda _: "string")).alias("text")
+        _parsed(column, "struct<unused: string>").alias("shape"),
+        _parsed(column, _schema(fields, lambda _: "string")).alias("text"),
     )
-    examined = _evaluated_once(decoded, "_second", F.when(~(is_whole(F.col("_typed")) & complete), second_look))
+    examined = _evaluated_once(decoded, "_second", F.when(~in_order, second_look))
 
-    in_order = F.col("_second").isNull()
-    absent = (F.when(F.col(f"_second.text.document.{path}").isNull(), field.name) for path, field in fields.items())
+    was_in_order = F.col("_second").isNull()
+    absent = (F.when(_value_at("_second.text", path).isNull(), field.name) for path, field in fields.items())
     return examined.select(
         *rows.columns,
         "_values.*",
-        (in_order | is_whole(F.col("_second.shape"))).alias("is_object"),
-        F.when(in_order, F.array()).otherwise(F.array_compact(F.array(*absent))).alias("absent"),
+        (was_in_order | _is_one_object("_second.shape")).alias("is_object"),
+        F.when(was_in_order, F.array()).otherwise(F.array_compact(F.array(*absent))).alias("absent"),
     )
 
 
+def _parsed(column: str, schema: str) -> Column:
+    """Spark stops reading after a payload's first value. Wrapping the payload exposes whatever trails it."""
+    wrapped = F.concat(F.lit('{"documents":['), F.col(column), F.lit('],"whole":true}'))
+    return F.from_json(wrapped, f"documents array<{schema}>, whole boolean, fault string", _STRICT)
+
+
+def _value_at(parsed: str, path: str) -> Column:
+    return reduce(getitem, path.split("."), F.get(f"{parsed}.documents", 0))
+
+
+def _is_one_object(parsed: str) -> Column:
+    result = F.col(parsed)
+    is_sound = result["fault"].isNull() & result["whole"] & (F.size(result["documents"]) == 1)
+    return F.coalesce(is_sound & F.get(result["documents"], 0).isNotNull(), F.lit(False))
+
+
 def _checked(field: Field, value: Column) -> Column:
-    if field.json_type in ("string", "time"):
-        text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-        return parse_record_time(text) if field.json_type == "time" else text
+    if field.json_type == "time":
+        return parse_record_time(value)
+    if field.json_type == "string":
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
     if field.bounds:
         value = F.when(value.between(*field.bounds), value)
     stored = value.cast(field.stored_type)

@@ -93,7 +93,12 @@ def start_batches(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, {f"stream {query_id}": batch_id})
+        marks = {f"stream {query_id}": batch_id}
+        if all(table.has_reached(marks) for table in tables):
+            # Nothing is left to write, but stateful operators only move on once their batch has been read.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            store(batch, marks)
         for table in tables:
             table.sweep(_CHANGES_KEPT_FOR_READERS)
 

@@ -175,6 +175,8 @@ class Table:
         while len(self._retired) > keep:
             for folder in self._retired.pop(0):
                 self._root.discard(folder)
+                while (folder := folder.rpartition("/")[0]) and not self._root.glob(f"{folder}/*=*"):
+                    self._root.discard(folder)
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer lists. They can go once no job is reading or writing it."""
@@ -224,7 +226,10 @@ class Table:
             rows = rows.hint("rebalance", *(partitions or self.layout.key))
         name = self._root.reserve(f"write={label}")
         rows.sortWithinPartitions(*order).write.partitionBy(*partitions).parquet(self._root / name)
-        return self._root.glob(f"{name}/yyyymm=*/day=*") if time else [name]
+        folders = self._root.glob(f"{name}/yyyymm=*/day=*") if time else [name]
+        if not folders:
+            self._root.discard(name)
+        return folders
 
     def _publish(self, old_folders: list[str], new_folders: list[str], marks: Marks | None) -> None:
         """Swap folders in the newest list, keeping whatever other jobs appended meanwhile."""
