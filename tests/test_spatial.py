@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, fix, frame_of, metres, minutes, moved, port
 from tests.compare import assert_same_rows, run_sql
 from wakeline.catalogue import QUERIES
-from wakeline.operators import areas, joins, proximity
+from wakeline.operators import areas, joins, neighbours, proximity
 from wakeline.schemas import INPUT_SCHEMAS
 from wakeline.statements import reference_sql
 
@@ -49,7 +49,7 @@ def test_near_pairs(spark, scattered, monkeypatch, crowd):
 
 
 def test_nearest_neighbours(spark, scattered):
-    found = proximity.nearest_neighbours(frame_of(spark, scattered), "message_id", 3, 700).collect()
+    found = neighbours.nearest_neighbours(frame_of(spark, scattered), "message_id", 3, 700).collect()
     distances = {(row.message_id, row.place): row.distance_m for row in found}
     expected = {}
     for a in scattered:

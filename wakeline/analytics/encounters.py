@@ -2,16 +2,18 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import floor_to, seconds_between, shifted, utc_day
 from wakeline.functions.codes import UNDER_WAY_KN
-from wakeline.functions.geo import clamp, offset_m, point, velocity_m_per_s
+from wakeline.functions.geo import offset_m, point, velocity_m_per_s
+from wakeline.operators.columns import with_costly_column
 from wakeline.operators.graph import connected_components
 from wakeline.operators.joins import lookup_join
+from wakeline.operators.neighbours import nearest_neighbours
 from wakeline.operators.periods import in_period
-from wakeline.operators.proximity import near_pairs, nearest_neighbours
+from wakeline.operators.proximity import near_pairs
 from wakeline.sources.scratch import materialize
 
 MEETING_TIME = timedelta(seconds=60)
@@ -20,8 +22,8 @@ MEETING_DISTANCE_M = 500
 
 def meetings(positions: DataFrame, distance_m: float) -> DataFrame:
     """Each two rows of different vessels within a minute and `distance_m` of each other, once; `a_*` is the earlier."""
-    pairs = near_pairs(positions, positions, distance_m, within=MEETING_TIME, different="user_id")
-    return pairs.where((F.col("a_produced_at") < F.col("b_produced_at")) | (F.col("a_user_id") < F.col("b_user_id")))
+    once = (F.col("a_produced_at") < F.col("b_produced_at")) | (F.col("a_user_id") < F.col("b_user_id"))
+    return near_pairs(positions, positions, distance_m, within=MEETING_TIME, different="user_id", only=once)
 
 
 def daily_encounters(fixes: DataFrame, distance_m: float = MEETING_DISTANCE_M) -> DataFrame:
@@ -67,35 +69,41 @@ def collision_courses(
     danger_m: float = 500,
 ) -> DataFrame:
     """The pairs that would pass dangerously near if both held course and speed from a slot's end."""
-    motion = ("latitude", "longitude", "sog", "cog")
-    latest = materialize(
+    slot_end = shifted(floor_to("produced_at", slot), slot).alias("slot_end")
+    newest = (F.max_by(name, "produced_at").alias(name) for name in ("latitude", "longitude", "sog", "cog"))
+    northward, eastward = velocity_m_per_s(F.col("sog"), F.col("cog"))
+    moving = materialize(
         fixes.where((F.col("sog") >= UNDER_WAY_KN) & (F.col("cog") < 360))
-        .groupBy("user_id", shifted(floor_to("produced_at", slot), slot).alias("slot_end"))
-        .agg(F.max("produced_at").alias("produced_at"), *(F.max_by(name, "produced_at").alias(name) for name in motion))
-    )
-    pairs = near_pairs(latest, latest, search_m, same=["slot_end"]).where(F.col("a_user_id") < F.col("b_user_id"))
-
-    # Where b stands and how it moves, as seen from a at the slot's end.
-    speed_a, speed_b = (velocity_m_per_s(F.col(f"{side}_sog"), F.col(f"{side}_cog")) for side in "ab")
-    age_a, age_b = (seconds_between(f"{side}_produced_at", "a_slot_end") for side in "ab")
-    relative = {}
-    for axis, offset, a, b in zip(("north", "east"), offset_m(point("a_"), point("b_")), speed_a, speed_b, strict=True):
-        relative |= {axis: offset + b * age_b - a * age_a, f"{axis}ward": b - a}
-    north, northward, east, eastward = map(F.col, relative)
-    soonest = F.try_divide(-(north * northward + east * eastward), northward * northward + eastward * eastward)
-    closest_in = F.col("closest_in_s")
-    return (
-        pairs.withColumns(relative)
-        .withColumn("closest_in_s", F.when(soonest > 0, clamp(soonest, 0, horizon.total_seconds())).otherwise(0.0))
-        .select(
-            F.col("a_slot_end").alias("slot_end"),
-            F.col("a_user_id").alias("user_a"),
-            F.col("b_user_id").alias("user_b"),
-            F.hypot(north + northward * closest_in, east + eastward * closest_in).alias("closest_m"),
-            closest_in,
+        .groupBy("user_id", slot_end)
+        .agg(*newest, F.max("produced_at").alias("produced_at"))
+        .withColumns(
+            {"northward": northward, "eastward": eastward, "age_s": seconds_between("produced_at", "slot_end")}
         )
-        .where(F.col("closest_m") < danger_m)
+        .drop("produced_at", "sog", "cog")
+    )
+    pairs = near_pairs(moving, moving, search_m, same=["slot_end"], only=F.col("a_user_id") < F.col("b_user_id"))
+    approaches = with_costly_column(pairs, "b_from_a", _relative_motion())
+    north, northward, east, eastward = (
+        F.col(f"b_from_a.{part}") for part in ("north", "northward", "east", "eastward")
     )
+    soonest = F.try_divide(-(north * northward + east * eastward), northward * northward + eastward * eastward)
+    closest_in = F.when(soonest > 0, F.least(soonest, F.lit(horizon.total_seconds()))).otherwise(0.0)
+    return approaches.select(
+        F.col("a_slot_end").alias("slot_end"),
+        F.col("a_user_id").alias("user_a"),
+        F.col("b_user_id").alias("user_b"),
+        F.hypot(north + northward * closest_in, east + eastward * closest_in).alias("closest_m"),
+        closest_in.alias("closest_in_s"),
+    ).where(F.col("closest_m") < danger_m)
+
+
+def _relative_motion() -> Column:
+    """Where b stands at the slot's end, in metres from a, and how fast that changes."""
+    parts = []
+    for axis, offset in zip(("north", "east"), offset_m(point("a_"), point("b_")), strict=True):
+        a, b = F.col(f"a_{axis}ward"), F.col(f"b_{axis}ward")
+        parts += [(offset + b * F.col("b_age_s") - a * F.col("a_age_s")).alias(axis), (b - a).alias(f"{axis}ward")]
+    return F.struct(*parts)
 
 
 def nearest_at_sea(

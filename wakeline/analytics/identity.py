@@ -1,16 +1,21 @@
-"""Telling apart the ships behind a vessel id that several transponders share."""
+"""Telling apart the ships behind a vessel id that several transponders share.
+
+Dead-reckoned to a common moment, the fixes of one ship land on almost the same spot. So fixes are sorted into cells
+by where they land, and each is compared with the one before it in its cell. The work grows in step with the fixes,
+however many ships share an id or a harbour.
+"""
 
 from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.tracks import MAX_GAP, daily_jumps
-from wakeline.functions.clock import seconds_between
-from wakeline.functions.geo import KNOT_M_PER_S, offset_m, point, velocity_m_per_s
+from wakeline.functions.clock import seconds_between, slot_no, slot_start, within
+from wakeline.functions.geo import KNOT_M_PER_S, displaced, earth_centred, offset_m, point, velocity_m_per_s
 from wakeline.operators.graph import connected_components
 from wakeline.operators.joins import lookup_join
-from wakeline.operators.proximity import near_pairs
 from wakeline.sources.scratch import materialize
 
 # A bad position makes two jumps, whereas ships that take turns make most of a day's steps jump.
@@ -20,12 +25,21 @@ MIN_JUMP_SHARE = 0.3
 # Short gaps are linked first. Later passes only see the loose ends, so they can afford to look farther.
 LINKING_PASSES = (timedelta(minutes=5), timedelta(minutes=12), MAX_GAP)
 
+# Cell sizes, as the way made at these speeds in a pass's gap. Small cells tell close ships apart, and large
+# ones hold on to a ship that turns or sends no course.
+_CELL_SPEEDS_KN = (4, 40)
+
+# A second grid, shifted by half a cell, mends what the first one cuts.
+_GRID_SHIFTS = (0, 0.5)
+
 _FASTEST_SHIP_KN = 35
 _POSITION_NOISE_M = 250
 
 # Waiting a second weighs as much as missing by this far, so a ship's next fix beats its next but one.
 _METRES_PER_SECOND_WAITED = 1.5
 
+_FIX = ("node", "produced_at", "latitude", "longitude", "sog", "northward", "eastward")
+
 
 def shared_ids(fixes: DataFrame) -> DataFrame:
     """The ids whose positions, on some day, jump back and forth too often for a single ship."""
@@ -38,58 +52,84 @@ def split_shared_ids(fixes: DataFrame) -> DataFrame:
 
     Two fixes are linked if each is the other's best match by dead reckoning, and each chain of links is a ship,
     named by the id and the time of its first fix. A ship that stays silent for over half an hour starts a new
-    chain, and a stray position stays alone. The work is split by place and time, never by id.
+    chain, and a stray position stays alone.
     """
-    suspects = lookup_join(fixes, materialize(shared_ids(fixes)), ["user_id"], "left_semi", spread_by=["produced_at"])
-    suspects = materialize(suspects.withColumn("node", F.concat_ws("@", "user_id", F.unix_micros("produced_at"))))
+    northward, eastward = velocity_m_per_s(F.col("sog"), F.when(F.col("cog") < 360, F.col("cog")))
+    node = F.concat_ws("@", "user_id", F.unix_micros("produced_at"))
+    suspects = materialize(
+        lookup_join(fixes, materialize(shared_ids(fixes)), ["user_id"], "left_semi", spread_by=["produced_at"])
+        .withColumns({"node": node, "northward": northward, "eastward": eastward})
+        .select("user_id", *_FIX)
+    )
 
-    links = suspects.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    for max_gap in LINKING_PASSES:
-        tails, heads = (
-            suspects.join(links.select(F.col(end).alias("node")), "node", "left_anti") for end in ("a", "b")
-        )
-        links = links.unionByName(materialize(_mutual_best(tails, heads, max_gap)))
+    loose = suspects.withColumns({"lacks_next": F.lit(True), "lacks_previous": F.lit(True)})
+    links = materialize(_mutual_best(_candidates(loose, LINKING_PASSES[0])))
+    for max_gap in LINKING_PASSES[1:]:
+        links = links.unionByName(materialize(_mutual_best(_candidates(_loose_ends(suspects, links), max_gap))))
 
-    chained = suspects.join(connected_components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    ships = chained.groupBy("component").agg(
+    chained = suspects.join(connected_components(links), "node", "left")
+    chained = materialize(chained.select("user_id", *_FIX[:4], F.coalesce("component", "node").alias("chain")))
+    ships = chained.groupBy("chain").agg(
         F.min_by("node", "produced_at").alias("ship_id"), F.count("*").alias("ship_fixes")
     )
-    return chained.join(ships, "component").select(
-        "user_id", "produced_at", "latitude", "longitude", "ship_id", "ship_fixes"
+    return chained.join(ships, "chain").drop("chain", "node")
+
+
+def _loose_ends(suspects: DataFrame, links: DataFrame) -> DataFrame:
+    for end, flag in (("a", "lacks_next"), ("b", "lacks_previous")):
+        linked = links.select(F.col(end).alias("node"), F.lit(False).alias(flag))
+        suspects = suspects.join(linked, "node", "left").fillna({flag: True})
+    return suspects.where(F.col("lacks_next") | F.col("lacks_previous"))
+
+
+def _candidates(loose: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Pair each fix that lacks a predecessor, `b_*`, with the last one in each of its cells that lacks a successor."""
+    own_slot = slot_no("produced_at", max_gap)
+    seconds = seconds_between("produced_at", slot_start("tick", max_gap))
+    landing = displaced(point(), *(seconds * F.coalesce(speed, F.lit(0.0)) for speed in ("northward", "eastward")))
+    landed = (
+        loose.withColumn("tick", F.explode(F.sequence(own_slot, own_slot + 1)))
+        .withColumns({"landing_latitude": landing.latitude, "landing_longitude": landing.longitude})
+        .withColumns(dict(zip("xyz", earth_centred(point("landing_")), strict=True)))
+    )
+
+    def cell(grid_no: int, knots: float, shift: float) -> Column:
+        edge_m = knots * KNOT_M_PER_S * max_gap.total_seconds()
+        return F.xxhash64("tick", F.lit(grid_no), *(F.floor(F.col(axis) / edge_m + shift) for axis in "xyz"))
+
+    cells = [cell(grid_no, *grid) for grid_no, grid in enumerate(product(_CELL_SPEEDS_KN, _GRID_SHIFTS))]
+    earlier = Window.partitionBy("cell", "user_id").orderBy("produced_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        landed.select(*loose.columns, F.explode(F.array(*cells)).alias("cell"))
+        .withColumn("a", F.last(F.when(F.col("lacks_next"), F.struct(*_FIX)), ignorenulls=True).over(earlier))
+        .where(F.col("lacks_previous") & within("a.produced_at", "produced_at", max_gap))
+        .select(
+            *(F.col(f"a.{name}").alias(f"a_{name}") for name in _FIX),
+            *(F.col(name).alias(f"b_{name}") for name in _FIX),
+        )
     )
 
 
-def _mutual_best(tails: DataFrame, heads: DataFrame, max_gap: timedelta) -> DataFrame:
-    reach_m = _POSITION_NOISE_M + max_gap.total_seconds() * _FASTEST_SHIP_KN * KNOT_M_PER_S
+def _mutual_best(candidates: DataFrame) -> DataFrame:
     seconds = seconds_between("a_produced_at", "b_produced_at")
     miss_m, allowed_m = _dead_reckoning_miss(seconds)
-    candidates = (
-        near_pairs(tails, heads, reach_m, within=max_gap, same=["user_id"])
-        .select(
-            F.col("a_node").alias("a"),
-            F.col("b_node").alias("b"),
-            seconds.alias("seconds"),
-            miss_m.alias("miss_m"),
-            allowed_m.alias("allowed_m"),
-        )
-        .where((F.col("seconds") > 0) & (F.col("miss_m") <= F.col("allowed_m")))
-        .select("a", "b", (F.col("miss_m") + _METRES_PER_SECOND_WAITED * F.col("seconds")).alias("cost"))
+    links = candidates.where(miss_m <= allowed_m).select(
+        F.col("a_node").alias("a"), F.col("b_node").alias("b"), (
+            miss_m + _METRES_PER_SECOND_WAITED * seconds
+        ).alias("cost")
     )
     # Each fix proposes to its best successor, which takes the best proposal.
     for chooser, other in (("a", "b"), ("b", "a")):
         rank = F.row_number().over(Window.partitionBy(chooser).orderBy("cost", other))
-        candidates = candidates.withColumn("rank", rank).where(F.col("rank") == 1)
-    return candidates.select("a", "b")
+        links = links.withColumn("rank", rank).where(F.col("rank") == 1)
+    return links.select("a", "b")
 
 
 def _dead_reckoning_miss(seconds: Column) -> tuple[Column, Column]:
     """How far `b` lies from where the mean of both fixes' motions would take `a`, and how far it may."""
-    motions = [velocity_m_per_s(F.col(f"{side}_sog"), F.col(f"{side}_cog")) for side in "ab"]
-    misses = [
-        moved - seconds * F.coalesce((a + b) / 2, a, b, F.lit(0.0))
-        for moved, a, b in zip(offset_m(point("a_"), point("b_")), *motions, strict=True)
-    ]
+    misses = []
+    for moved, speed in zip(offset_m(point("a_"), point("b_")), ("northward", "eastward"), strict=True):
+        a, b = F.col(f"a_{speed}"), F.col(f"b_{speed}")
+        misses.append(moved - seconds * F.coalesce((a + b) / 2, a, b, F.lit(0.0)))
     speed_kn = F.coalesce(F.greatest("a_sog", "b_sog"), F.lit(_FASTEST_SHIP_KN))
     return F.hypot(*misses), _POSITION_NOISE_M + seconds * speed_kn * KNOT_M_PER_S

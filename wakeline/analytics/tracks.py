@@ -19,6 +19,7 @@ from wakeline.functions.clock import (
 from wakeline.functions.codes import UNDER_WAY_KN
 from wakeline.functions.geo import KNOT_M_PER_S, TOP_SPEED_KN, between, distance_m, point
 from wakeline.operators.sequence import runs, with_next, with_previous, with_running
+from wakeline.sources.scratch import materialize
 
 # A longer silence ends a track, a stay or an episode.
 MAX_GAP = timedelta(minutes=30)
@@ -67,7 +68,7 @@ def with_track_start(rows: DataFrame, *previous: str) -> DataFrame:
 
 def episodes(reports: DataFrame) -> DataFrame:
     """The periods in which a vessel kept one navigational status, each with the status of the period before."""
-    periods = runs(reports, VESSEL, "produced_at", MAX_GAP, same=["navigational_status"])
+    periods = materialize(runs(reports, VESSEL, "produced_at", MAX_GAP, same=["navigational_status"]))
     return with_previous(periods, VESSEL, "started_at", ["navigational_status"]).select(
         "user_id",
         "started_at",

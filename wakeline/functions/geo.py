@@ -49,6 +49,14 @@ def distance_m(a: Point, b: Point) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def reach_in_degrees(latitude: Column, radius_m: Column) -> tuple[Column, Column]:
+    """Half the height and half the width of the box around a circle. A circle that holds a pole goes all round."""
+    # The slack covers rounding, which could otherwise leave a position on the very rim outside the box.
+    north = F.least(F.degrees(radius_m / EARTH_RADIUS_M) + 1e-7, F.lit(180.0))
+    east = F.degrees(F.asin(F.least(F.sin(F.radians(north)) / F.cos(F.radians(latitude)), F.lit(1.0))))
+    return north, F.when(F.abs(latitude) + north >= 90, 180.0).otherwise(east)
+
+
 def wrap_degrees(angle: Column) -> Column:
     """Bring an angle from within ±540 to within ±180, leaving ±180 themselves alone."""
     return F.when(angle > 180, angle - 360).when(angle < -180, angle + 360).otherwise(angle)

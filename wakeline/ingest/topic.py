@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,19 +79,22 @@ def catch_up(backlog: DataFrame, raw: Table, quarantine: Table) -> None:
         compact(raw, good_rows(decoded))
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of topic records that are known to be sound, read with the record schema."""
+    schema = ", ".join(f"{field.name} {field.stored_type}" for field in RECORD_FIELDS.values())
+    return spark.read.schema(schema).options(timeZone="UTC", allowNonNumericNumbers=False).json(path)
+
+
 def export_records(reports: DataFrame, path: str) -> DataFrame:
-    """Write `reports` to a new folder as JSON lines, check that they decode to the same values, and return them.
+    """Write `reports` to a new folder as JSON lines, check that they read back the same, and return the lines.
 
     The check compares row counts and an order-independent digest, so it needs no join.
     """
-    with cached(reports.select(*RECORD_FIELDS)) as reports:
-        reports.select(record_payload()).write.text(path)
-        lines = reports.sparkSession.read.text(path).toDF("payload")
-        expected, found = _digest(reports), _digest(decode_records(lines).where(F.col("reason").isNull()))
-    if expected != found:
-        raise ExportMismatch(f"{path}: wrote {expected}, read back {found}")
-    return lines
-
-
-def _digest(reports: DataFrame) -> tuple:
-    return tuple(reports.agg(F.count("*"), F.sum(F.xxhash64(*RECORD_FIELDS).cast("decimal(28, 0)"))).collect()[0])
+    spark = reports.sparkSession
+    digest = (F.count("*").alias("rows"), F.sum(F.xxhash64(*RECORD_FIELDS).cast("decimal(28, 0)")).alias("digest"))
+    written = Observation()
+    reports.observe(written, *digest).select(record_payload()).write.text(path)
+    found = read_records(spark, path).agg(*digest).collect()[0].asDict()
+    if found != written.get:
+        raise ExportMismatch(f"{path}: wrote {written.get}, read back {found}")
+    return spark.read.text(path).toDF("payload")

@@ -125,5 +125,5 @@ def learn_anomalies(fixes: DataFrame, folder: str) -> Outcome:
     """Learn what is normal from all `fixes`, store the model in `folder`, and score every track against it."""
     observed = materialize(observations(fixes))
     train(observed).write.parquet(f"{folder}/model")
-    scored = score_tracks(observed, fixes.sparkSession.read.parquet(f"{folder}/model"))
+    scored = materialize(score_tracks(observed, fixes.sparkSession.read.parquet(f"{folder}/model")))
     return report(scored, summary(scored, tracks=F.count("*"), anomalous_tracks=F.count_if("is_anomalous")), folder)

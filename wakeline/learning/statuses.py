@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.analytics.tracks import MAX_GAP, POSITION_SLACK_M
-from wakeline.functions.clock import HOUR, slot_no, within
+from wakeline.analytics.tracks import MAX_GAP, POSITION_SLACK_M, with_hour_no
+from wakeline.functions.clock import within
 from wakeline.functions.codes import IDLE_BELOW_KN
 from wakeline.functions.geo import distance_m, point, wrap_degrees
 from wakeline.learning.training import (
     Outcome,
     classifier_scores,
     classify,
+    cruising_speed,
     feature,
     is_held_out,
     report,
@@ -31,50 +32,52 @@ _NEIGHBOURS = 4
 
 def motion_features(reports: DataFrame) -> DataFrame:
     """Describe each report by its own motion, that of the reports around it in its hour, and its vessel's habits."""
-    in_hour = Window.partitionBy("user_id", slot_no("produced_at", HOUR)).orderBy("produced_at")
+    described = materialize(_local_motion(reports))
+    moving_speed = F.when(F.col("sog") >= IDLE_BELOW_KN, F.col("sog"))
+    habits = described.groupBy("user_id").agg(
+        cruising_speed(moving_speed).alias("cruising_speed"), F.avg((moving_speed < 5).cast("int")).alias("slow_share")
+    )
+    return lookup_join(described, materialize(habits), ["user_id"], spread_by=["produced_at"]).select(
+        "user_id", "produced_at", "navigational_status", *(feature(F.col(name)).alias(name) for name in FEATURES)
+    )
+
+
+def _local_motion(reports: DataFrame) -> DataFrame:
+    in_hour = Window.partitionBy("user_id", "hour_no").orderBy("produced_at")
     nearby = in_hour.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
     speed = F.col("sog")
-    moving_speed = F.when(speed >= IDLE_BELOW_KN, speed)
-    habits = reports.groupBy("user_id").agg(
-        F.try_divide(F.sum(F.pow(moving_speed, 4)), F.sum(F.pow(moving_speed, 3))).alias("cruising_speed"),
-        F.avg((moving_speed < 5).cast("int")).alias("slow_share"),
-    )
+    before = {f"previous_{name}": F.lag(name).over(in_hour) for name in ("produced_at", "latitude", "longitude", "cog")}
 
     # A vessel at anchor swings round it, whereas a moored one stays put. Longer steps say nothing about that.
     step_m = distance_m(point(), point("previous_"))
     follows_on = within("previous_produced_at", "produced_at", MAX_GAP) & (step_m < 5 * POSITION_SLACK_M)
-    steps = reports.withColumns(
-        {f"previous_{name}": F.lag(name).over(in_hour) for name in ("produced_at", "latitude", "longitude", "cog")}
-    ).withColumns(
-        {
-            "drift_m": F.when(follows_on & (speed < IDLE_BELOW_KN), step_m),
-            "turn": F.when(
-                follows_on & (speed >= IDLE_BELOW_KN), F.abs(wrap_degrees(F.col("cog") - F.col("previous_cog")))
-            ),
-        }
-    )
-    described = steps.withColumns(
-        {
-            "nearby_speed": F.avg(speed).over(nearby),
-            "nearby_drift_m": F.avg("drift_m").over(nearby),
-            "nearby_turn": F.avg("turn").over(nearby),
-        }
-    ).withColumn("speed", F.coalesce(speed, "nearby_speed"))
-    return lookup_join(described, materialize(habits), ["user_id"], spread_by=["produced_at"]).select(
-        *reports.columns, *(feature(F.col(name)).alias(name) for name in FEATURES)
+    turn = F.abs(wrap_degrees(F.col("cog") - F.col("previous_cog")))
+    return (
+        with_hour_no(reports)
+        .withColumns(before)
+        .withColumn("drift_m", F.when((speed < IDLE_BELOW_KN) & follows_on, step_m))
+        .withColumn("turn", F.when((speed >= IDLE_BELOW_KN) & follows_on, turn))
+        .select(
+            "user_id",
+            "produced_at",
+            "navigational_status",
+            "sog",
+            "drift_m",
+            F.avg(speed).over(nearby).alias("nearby_speed"),
+            F.avg("drift_m").over(nearby).alias("nearby_drift_m"),
+            F.avg("turn").over(nearby).alias("nearby_turn"),
+        )
+        .withColumn("speed", F.coalesce(speed, "nearby_speed"))
     )
 
 
 def learn_statuses(reports: DataFrame, folder: str) -> Outcome:
     """Train on the vessels that aren't held out, store the model in `folder`, and predict a status for every report."""
     status = F.col("navigational_status")
-    label = F.when(status.isin(*LEARNED_STATUSES), status).alias("label")
-    rows = materialize(
-        motion_features(reports).select("user_id", "produced_at", label, is_held_out().alias("held_out"), *FEATURES)
-    )
+    label = F.when(status.isin(*LEARNED_STATUSES), status)
+    rows = motion_features(reports).withColumns({"label": label, "held_out": is_held_out()})
     examples = rows.where(F.col("label").isNotNull() & ~F.col("held_out"))
     model = train_classifier(examples, FEATURES, folder, numTrees=8, maxDepth=6, featureSubsetStrategy="0.7")
-    predictions = classify(rows, model).select(
-        "user_id", "produced_at", "label", "held_out", F.col("predicted").cast("smallint").alias("predicted_status")
-    )
+    predicted = F.col("predicted").cast("smallint").alias("predicted_status")
+    predictions = materialize(classify(rows, model).select("user_id", "produced_at", "label", "held_out", predicted))
     return report(predictions, classifier_scores(predictions, "predicted_status"), folder)

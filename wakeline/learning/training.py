@@ -46,6 +46,11 @@ def feature(value: Column) -> Column:
     return F.coalesce(F.rint(bounded * 1e4) / 1e4, F.lit(UNKNOWN))
 
 
+def cruising_speed(moving_speed: Column) -> Column:
+    """Aggregate: a mean that leans towards the high speeds without hanging on one reading, as a maximum would."""
+    return F.try_divide(F.sum(F.pow(moving_speed, 4)), F.sum(F.pow(moving_speed, 3)))
+
+
 @contextmanager
 def training_rows(rows: DataFrame) -> Iterator[DataFrame | None]:
     """`rows`, cached in an order that depends only on their values, which makes training repeatable; None if empty."""

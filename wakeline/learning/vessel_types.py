@@ -10,6 +10,7 @@ from wakeline.learning.training import (
     Outcome,
     classifier_scores,
     classify,
+    cruising_speed,
     feature,
     is_held_out,
     report,
@@ -36,8 +37,7 @@ def movement_profiles(reports: DataFrame) -> DataFrame:
     features = {
         "moving_speed": F.avg(moving_speed),
         "moving_speed_sd": F.stddev_pop(moving_speed),
-        # Weighting by speed leans towards the cruising speed without hanging on a single reading as a maximum would.
-        "cruising_speed": F.try_divide(F.sum(F.pow(moving_speed, 4)), F.sum(F.pow(moving_speed, 3))),
+        "cruising_speed": cruising_speed(moving_speed),
         "top_speed": F.max(speed),
         "idle": share(speed < IDLE_BELOW_KN),
         "no_heading": share(F.col("true_heading").isNull()),

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import EARTH_RADIUS_M, Point, clamp, distance_m, point
+from wakeline.functions.geo import Point, clamp, distance_m, point, reach_in_degrees
 from wakeline.operators.joins import salted_join
 
 # An index of at most this many entries, of about 50 bytes each, is broadcast.
 BROADCAST_ENTRIES = 400_000
 _CELLS_PER_AREA = 16
-_CELLS_PER_DEGREE = (32, 16, 8, 4, 2, 1, 1 / 4, 1 / 16, 1 / 256)
+_CELLS_PER_DEGREE = (64, 32, 16, 8, 4, 2, 1, 1 / 4, 1 / 16, 1 / 256)
 
 
 @dataclass(frozen=True)
@@ -97,13 +97,8 @@ def with_boxes(rows: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def with_nearest_disc(rows: DataFrame, discs: DataFrame, disc_id: str) -> DataFrame:
     """Add `disc_id` of the nearest disc whose `radius_m` reaches the row, the least id on ties, or null."""
-    # The slack covers rounding, which could otherwise leave a position on the very rim outside the box.
-    reach = F.least(F.degrees(F.col("radius_m") / EARTH_RADIUS_M) + 1e-7, F.lit(180.0))
     centre = point()
-    holds_pole = F.abs(centre.latitude) + reach >= 90
-    half_width = F.when(holds_pole, 180.0).otherwise(
-        F.degrees(F.asin(F.least(F.sin(F.radians(reach)) / F.cos(F.radians(centre.latitude)), F.lit(1.0))))
-    )
+    reach, half_width = reach_in_degrees(centre.latitude, F.col("radius_m"))
     # A disc that crosses the 180th meridian is listed on both sides of it.
     bounds = (
         discs.where(F.col("radius_m") >= 0)
@@ -120,12 +115,20 @@ def with_nearest_disc(rows: DataFrame, discs: DataFrame, disc_id: str) -> DataFr
     )
     index = AreaIndex.build(bounds, lambda *_: F.struct(disc_id, "latitude", "longitude", "radius_m"))
 
+    def distance_to(disc: Column) -> Column:
+        return distance_m(point(), Point(disc.latitude, disc.longitude))
+
     def measured(disc: Column) -> Column:
-        distance = distance_m(point(), Point(disc.latitude, disc.longitude))
-        return F.struct(distance.alias("distance_m"), disc[disc_id].alias("id"), disc.radius_m.alias("radius_m"))
+        return F.struct(
+            distance_to(disc).alias("distance_m"), disc[disc_id].alias("id"), disc.radius_m.alias("radius_m")
+        )
 
+    # Array functions are interpreted, so the usual cell with a single disc does without them.
+    only = F.get("nearby", 0)
     reaching = F.filter(F.transform("nearby", measured), lambda disc: disc.distance_m <= disc.radius_m)
-    nearest = F.explode(F.array(F.array_min(reaching)["id"]))
+    nearest = F.when(
+        F.size("nearby") > 1, F.array_min(reaching)["id"]
+    ).when(distance_to(only) <= only.radius_m, only[disc_id])
     return index.with_nearby(rows, "left").select(*rows.columns, nearest.alias(disc_id))
 
 

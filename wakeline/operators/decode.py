@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import parse_record_time
 from wakeline.functions.codes import is_finite
+from wakeline.operators.columns import with_costly_column
 from wakeline.schemas import Field
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
@@ -31,9 +32,11 @@ def decode_json(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> Da
     and `absent`, the names of the fields that are missing or null, in the order given. A payload
     in good order is parsed once; only the others are parsed again to find out why.
     """
-    typed = _evaluated_once(rows, "_typed", _parsed(column, _schema(fields, lambda field: _PARSED_AS[field.json_type])))
+    typed = with_costly_column(
+        rows, "_typed", _parsed(column, _schema(fields, lambda field: _PARSED_AS[field.json_type]))
+    )
     values = [_checked(field, _value_at("_typed", path)).alias(field.name) for path, field in fields.items()]
-    decoded = _evaluated_once(typed, "_values", F.struct(*values))
+    decoded = with_costly_column(typed, "_values", F.struct(*values))
 
     in_order = reduce(
         and_, (F.col(f"_values.{field.name}").isNotNull() for field in fields.values()), _is_one_object("_typed")
@@ -42,7 +45,7 @@ def decode_json(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> Da
         _parsed(column, "struct<unused: string>").alias("shape"),
         _parsed(column, _schema(fields, lambda _: "string")).alias("text"),
     )
-    examined = _evaluated_once(decoded, "_second", F.when(~in_order, second_look))
+    examined = with_costly_column(decoded, "_second", F.when(~in_order, second_look))
 
     was_in_order = F.col("_second").isNull()
     absent = (F.when(_value_at("_second.text", path).isNull(), field.name) for path, field in fields.items())
@@ -88,8 +91,3 @@ def _schema(fields: Mapping[str, Field], leaf_type: Callable[[Field], str]) -> s
         members.setdefault(key, {})[rest] = field
     types = {key: leaf_type(below[""]) if "" in below else _schema(below, leaf_type) for key, below in members.items()}
     return "struct<" + ", ".join(f"`{key}`: {data_type}" for key, data_type in types.items()) + ">"
-
-
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters read it instead of each computing it anew."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,15 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 SALTS = 32
 
 
+def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in which no key is null.
+
+    A join adds this filter to its own branch of a plan. Stating it before the plan forks keeps the branches
+    alike, so that Spark runs their common shuffles once.
+    """
+    return rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows`. Their JSON text stands in for their size in memory, whatever the column types."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))).collect()[0][0]

@@ -1,28 +1,29 @@
-"""Finding rows that lie near each other, by equi-joins on a grid of cubes around the Earth's centre.
+"""Pairing rows that lie near each other in space and time, by an equi-join on grid cells.
 
-The straight line between two positions is never longer than the great circle, so looking into the
-cubes that a ball touches misses nothing, at the poles and the 180th meridian as anywhere else.
+The grid has bands of equal height, each cut into as many cells as fit round the globe there. Cells are therefore
+about square at any latitude, and a band's last cell borders on its first across the 180th meridian.
 """
 
 import math
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import micros_between, shifted, slot_no, to_micros
-from wakeline.functions.geo import distance_m, earth_centred, point
+from wakeline.functions.geo import EARTH_RADIUS_M, distance_m, point, reach_in_degrees, wrap_degrees
 from wakeline.operators.joins import lookup_join
 from wakeline.sources.scratch import materialize
 
 # A bucket with more rows than this is dealt out to several tasks.
 CROWD = 2_000
 
-_AXES = ("_x", "_y", "_z")
-_ROUNDING_SLACK_M = 1e-3
-_CUBE_EDGE_IN_RADII = 3
-_FINEST_LEVEL = -4
+# Larger cells and slots mean fewer copies of each row, but more candidates to check.
+_CELL_IN_RADII = 4
+_SLOT_IN_SPANS = 3
 
 
 def near_pairs(
@@ -33,29 +34,38 @@ def near_pairs(
     within: timedelta | None = None,
     same: Sequence[str] = (),
     different: str | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
     """Pair rows of `a` with the rows of `b` at most `radius_m` away: columns `a_*`, `b_*` and `distance_m`.
 
     With `within`, the `b` row's `produced_at` must lie from zero to that long after the `a` row's.
-    Partners agree in the `same` columns and differ in the `different` one. `b` is read twice, to find
-    crowded buckets first, so it should be stored or cached.
+    Partners agree in the `same` columns, differ in the `different` one, and meet the condition `only`.
+    `b` is read twice, to find crowded buckets first, so it should be stored or cached.
     """
-    edge = F.lit(radius_m * _CUBE_EDGE_IN_RADII)
-    homes = _in_own_cube(_prefixed(b, "b_"), "b_", edge)
-    probes = _in_touched_cubes(_prefixed(a, "a_"), "a_", edge, F.lit(radius_m))
-    matches = F.col("distance_m") <= radius_m
-    parts = list(_AXES)
+    cell_degrees = math.degrees(max(radius_m, 1) * _CELL_IN_RADII / EARTH_RADIUS_M)
+    here, there = point("a_"), point("b_")
+    north_reach, east_reach = reach_in_degrees(here.latitude, F.lit(radius_m))
+    homes = _in_own_cell(_prefixed(b, "b_"), cell_degrees)
+    probes = _in_reached_cells(_prefixed(a, "a_").withColumn("_east_reach", east_reach), north_reach, cell_degrees)
+    parts = ["_band", "_cell"]
+
+    # Most candidates fail one of these, which spares them the trigonometry.
+    checks = [
+        F.abs(there.latitude - here.latitude) <= north_reach,
+        F.abs(wrap_degrees(there.longitude - here.longitude)) <= F.col("_east_reach"),
+        *(F.col(f"a_{name}") == F.col(f"b_{name}") for name in same),
+    ]
     if within:
-        width = 2 * within
+        width = _SLOT_IN_SPANS * within
         homes = homes.withColumn("_slot", slot_no("b_produced_at", width))
         slots = F.sequence(slot_no("a_produced_at", width), slot_no(shifted("a_produced_at", within), width))
         probes = probes.withColumn("_slot", F.explode(slots))
-        matches &= micros_between("a_produced_at", "b_produced_at").between(0, to_micros(within))
+        checks.insert(0, micros_between("a_produced_at", "b_produced_at").between(0, to_micros(within)))
         parts.append("_slot")
-    for name in same:
-        matches &= F.col(f"a_{name}") == F.col(f"b_{name}")
     if different:
-        matches &= F.col(f"a_{different}") != F.col(f"b_{different}")
+        checks.append(F.col(f"a_{different}") != F.col(f"b_{different}"))
+    if only is not None:
+        checks.append(only)
 
     homes, probes = (
         rows.withColumn("_bucket", F.xxhash64(*parts, *(prefix + name for name in same))).drop(*parts)
@@ -65,9 +75,49 @@ def near_pairs(
     if not homes.groupBy("_bucket").count().where(F.col("count") > CROWD).isEmpty():
         homes, probes = _in_lanes(homes, probes, different)
         on.append("_lane")
-    return probes.join(homes, on).drop(*on).withColumn(
-        "distance_m", distance_m(point("a_"), point("b_"))
-    ).where(matches)
+    return (
+        probes.join(homes, on)
+        .withColumn("distance_m", distance_m(here, there))
+        .where(reduce(and_, checks) & (F.col("distance_m") <= radius_m))
+        .drop(*on, "_east_reach")
+    )
+
+
+def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.toDF(*(prefix + name for name in rows.columns))
+
+
+def _cells_in_band(cell_degrees: float) -> Column:
+    middle = (F.col("_band") + 0.5) * cell_degrees
+    return F.greatest(F.floor(360 / cell_degrees * F.cos(F.radians(middle))), F.lit(1))
+
+
+def _cell_at(longitude: Column) -> Column:
+    return F.floor(longitude / 360 * F.col("_cells"))
+
+
+def _in_own_cell(rows: DataFrame, cell_degrees: float) -> DataFrame:
+    place = point("b_")
+    return (
+        rows.withColumn("_band", F.floor(place.latitude / cell_degrees))
+        .withColumn("_cells", _cells_in_band(cell_degrees))
+        .withColumn("_cell", F.pmod(_cell_at(place.longitude), "_cells"))
+        .drop("_cells")
+    )
+
+
+def _in_reached_cells(rows: DataFrame, north_reach: Column, cell_degrees: float) -> DataFrame:
+    """Repeat each row for every cell that the box around its circle touches."""
+    place = point("a_")
+    bands = (F.floor((place.latitude + side * north_reach) / cell_degrees) for side in (-1, 1))
+    west, east = (_cell_at(place.longitude + side * F.col("_east_reach")) for side in (-1, 1))
+    return (
+        rows.withColumn("_band", F.explode(F.sequence(*bands)))
+        .withColumn("_cells", _cells_in_band(cell_degrees))
+        .withColumn("_cell", F.explode(F.sequence(west, F.least(east, west + F.col("_cells") - 1))))
+        .withColumn("_cell", F.pmod("_cell", "_cells"))
+        .drop("_cells")
+    )
 
 
 def _in_lanes(homes: DataFrame, probes: DataFrame, owner: str | None) -> tuple[DataFrame, DataFrame]:
@@ -104,75 +154,3 @@ def _in_lanes(homes: DataFrame, probes: DataFrame, owner: str | None) -> tuple[D
         ).select(*rows.columns, lane.alias("_lane"))
         for rows, lane in ((homes, home_lane), (probes, probe_lane))
     )
-
-
-def nearest_neighbours(places: DataFrame, key: str, count: int, max_distance_m: float) -> DataFrame:
-    """For each row, its `count` nearest others within reach: `place`, `neighbour_id` and `distance_m`.
-
-    Ties go to the least key. Each position searches only as far as it must: the smallest cube around it
-    that holds enough rows bounds the distance to its neighbours. So a packed harbour costs no more per
-    vessel than the open sea. `places` is read several times and should be stored or cached.
-    """
-    spot = ["latitude", "longitude"]
-    wanted = count + 1
-    top_level = max(math.ceil(math.log2(max(max_distance_m, 1))), _FINEST_LEVEL + 1)
-    edge = F.pow(2, "_level")
-    cube = ["_level", *_AXES]
-
-    # Of the rows on one spot only the first few can be anyone's neighbour.
-    candidates = (
-        places.select(key, *spot, F.row_number().over(Window.partitionBy(*spot).orderBy(key)).alias("_rank"))
-        .where(F.col("_rank") <= wanted)
-        .withColumn("_level", F.explode(F.sequence(F.lit(_FINEST_LEVEL), F.lit(top_level))))
-        .transform(_in_own_cube, "", edge)
-    )
-    full_cubes = candidates.groupBy(*cube).count().where(F.col("count") >= wanted)
-
-    # A full cube's diagonal is shorter than the edge of the cubes one level up.
-    searches = (
-        candidates.where(F.col("_rank") == 1)
-        .join(full_cubes, cube, "left")
-        .groupBy(*spot)
-        .agg(F.min(F.when(F.col("count").isNotNull(), F.col("_level"))).alias("_full"))
-        .select(
-            *(F.col(name).alias(f"a_{name}") for name in spot),
-            F.least(F.col("_full") + 1, F.lit(top_level)).alias("_level"),
-            F.least(F.pow(2, "_full") * math.sqrt(3), F.lit(float(max_distance_m))).alias("_reach"),
-        )
-        .transform(_in_touched_cubes, "a_", edge, F.col("_reach"))
-    )
-    nearest_first = Window.partitionBy("a_latitude", "a_longitude").orderBy("distance_m", key)
-    found = (
-        searches.join(candidates.drop("_rank"), cube)
-        .select("a_latitude", "a_longitude", key, distance_m(point("a_"), point()).alias("distance_m"))
-        .where(F.col("distance_m") <= max_distance_m)
-        .withColumn("_rank", F.row_number().over(nearest_first))
-        .where(F.col("_rank") <= wanted)
-        .groupBy(*(F.col(f"a_{name}").alias(name) for name in spot))
-        .agg(F.array_sort(F.collect_list(F.struct("distance_m", F.col(key).alias("id")))).alias("_found"))
-    )
-    others = F.slice(F.filter("_found", lambda entry: entry.id != F.col(key)), 1, count)
-    return (
-        lookup_join(places, materialize(found), spot, spread_by=[key])
-        .select(key, F.posexplode(others))
-        .select(key, (F.col("pos") + 1).alias("place"), F.col("col.id").alias("neighbour_id"), "col.distance_m")
-    )
-
-
-def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
-    return rows.toDF(*(prefix + name for name in rows.columns))
-
-
-def _in_own_cube(rows: DataFrame, prefix: str, edge: Column) -> DataFrame:
-    coordinates = earth_centred(point(prefix))
-    return rows.withColumns({axis: F.floor(value / edge) for axis, value in zip(_AXES, coordinates, strict=True)})
-
-
-def _in_touched_cubes(rows: DataFrame, prefix: str, edge: Column, radius: Column) -> DataFrame:
-    """Repeat each row for every cube that reaches to within `radius` of it along all three axes."""
-    reach = radius + _ROUNDING_SLACK_M
-    rows = rows.withColumns(dict(zip(_AXES, earth_centred(point(prefix)), strict=True)))
-    for axis in _AXES:
-        cubes = F.sequence(F.floor((F.col(axis) - reach) / edge), F.floor((F.col(axis) + reach) / edge))
-        rows = rows.withColumn(axis, F.explode(cubes))
-    return rows

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, shifted, slot_no, to_micros, within
+from wakeline.operators.joins import with_keys
 
 Aggregate = Callable[[Column | str], Column]
 Block = Column | str | None
@@ -79,7 +80,7 @@ def with_running(
     column for the same aggregate over all rows of the key. Keys must not be null.
     """
     direction = F.desc if backwards else F.asc
-    blocks = _in_blocks(rows, order, block).withColumn(name, value)
+    blocks = with_keys(_in_blocks(rows, order, block), [*keys, "_block"]).withColumn(name, value)
     by_key = Window.partitionBy(*keys)
     earlier_blocks = by_key.orderBy(direction("_block")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import from_micros, instant, lag_ms, to_micros
 from wakeline.functions.codes import not_available_code, reading
 from wakeline.functions.geo import has_position
+from wakeline.operators.joins import with_keys
 from wakeline.operators.periods import latest
 from wakeline.operators.versions import keep_greatest
 from wakeline.plans.warehouse import STAGING
@@ -30,6 +31,7 @@ def latest_versions(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Dat
     """
     depth = max((place for place, name in enumerate(VERSION_ORDER, 1) if name in columns), default=1)
     order = VERSION_ORDER[:depth]
+    raw = with_keys(raw, REPORT_KEY)
     if depth == 1:
         return raw.groupBy(*REPORT_KEY).agg(F.max("consumed_at").alias("consumed_at")).select(*columns)
     return keep_greatest(raw.select(*REPORT_KEY, *order), ("produced_at", "user_id"), order).select(*columns)
