@@ -96,8 +96,10 @@ def test_as_of_join(spark, rows, events):
 
 def test_exact_percentiles(rows):
     percents = (1, 50, 95, 100)
-    found = distribution(rows, ["key"], "value").groupBy("key").agg(
-        *(percentile("value", p).alias(f"p{p}") for p in percents)
+    found = (
+        distribution(rows, ["key"], "value")
+        .groupBy("key")
+        .agg(*(percentile("value", p).alias(f"p{p}") for p in percents))
     )
     plain = [
         F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY value)").cast("bigint").alias(f"p{p}")

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, run_sql
 from wakeline.catalogue import QUERIES
 from wakeline.operators import areas, joins, neighbours, proximity
 from wakeline.schemas import INPUT_SCHEMAS
-from wakeline.statements import reference_sql
+from wakeline.statements import plain_sql
 
 CENTRES = ((41.0, 28.9), (0.0, 0.0), (-17.0, 180.0), (90.0, 0.0), (-89.995, -120.0), (75.0, -179.999))
 
@@ -90,4 +90,4 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, odd_dir, monke
     monkeypatch.setattr(areas, "BROADCAST_ENTRIES", 0)
     result = QUERIES[name](spark, odd_dir)
     assert "strategy=broadcast" not in result._jdf.queryExecution().analyzed().toString()
-    assert_same_rows(result, run_sql(odd_dir, reference_sql(QUERIES[name])))
+    assert_same_rows(result, run_sql(odd_dir, plain_sql(QUERIES[name])))

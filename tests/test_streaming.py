@@ -16,7 +16,7 @@ from wakeline.plans.warehouse import Warehouse
 from wakeline.sources.inputs import read_input
 from wakeline.sources.streams import replay, wait_for
 from wakeline.sources.table import Layout, Table
-from wakeline.statements import reference_sql
+from wakeline.statements import plain_sql
 from wakeline.streaming import alerts, coverage, tables
 
 DELIVERIES = 4
@@ -103,4 +103,4 @@ def results(spark, odd_dir) -> Iterator[dict[str, Future]]:
 
 @pytest.mark.parametrize("name", NAMES)
 def test_crashes_and_batch_boundaries_leave_no_trace(results, odd_dir, name):
-    assert_same_rows(results[name].result(), run_sql(odd_dir, reference_sql(QUERIES[name])))
+    assert_same_rows(results[name].result(), run_sql(odd_dir, plain_sql(QUERIES[name])))

@@ -66,9 +66,8 @@ def judge_fixes(fixes: DataFrame) -> DataFrame:
             trusted = judge_of < 0
             distance = haversine_m(latitude[judge_of], longitude[judge_of], latitude, longitude)
             judged = rows.append_column("trusted_at", pa.array(time[judge_of], mask=trusted))
-            yield from judged.append_column(
-                "distance_m", pa.array(distance, mask=trusted)
-            ).slice(len(last_trusted)).to_batches()
+            judged = judged.append_column("distance_m", pa.array(distance, mask=trusted))
+            yield from judged.slice(len(last_trusted)).to_batches()
             last_trusted = [rows.slice(np.flatnonzero(trusted)[-1], 1)]
 
     return ordered.mapInArrow(judge, schema).withColumn("trusted_at", F.timestamp_micros("trusted_at")).drop("_day")

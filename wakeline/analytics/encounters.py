@@ -88,13 +88,16 @@ def collision_courses(
     )
     soonest = F.try_divide(-(north * northward + east * eastward), northward * northward + eastward * eastward)
     closest_in = F.when(soonest > 0, F.least(soonest, F.lit(horizon.total_seconds()))).otherwise(0.0)
-    return approaches.select(
-        F.col("a_slot_end").alias("slot_end"),
-        F.col("a_user_id").alias("user_a"),
-        F.col("b_user_id").alias("user_b"),
-        F.hypot(north + northward * closest_in, east + eastward * closest_in).alias("closest_m"),
-        closest_in.alias("closest_in_s"),
-    ).where(F.col("closest_m") < danger_m)
+    return (
+        approaches.select(
+            F.col("a_slot_end").alias("slot_end"),
+            F.col("a_user_id").alias("user_a"),
+            F.col("b_user_id").alias("user_b"),
+            F.hypot(north + northward * closest_in, east + eastward * closest_in).alias("closest_m"),
+            closest_in.alias("closest_in_s"),
+        )
+        .where(F.col("closest_m") < danger_m)
+    )
 
 
 def _relative_motion() -> Column:

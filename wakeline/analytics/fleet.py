@@ -59,8 +59,10 @@ def type_profile(reports: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("vessel_type")
         .agg(percentile("sog", 50).alias("median_speed"), percentile("sog", 95).alias("p95_speed"))
     )
-    return listed.join(heard, "vessel_type", "full").join(speeds, "vessel_type", "left").fillna(
-        0, ["listed", "heard", "reports"]
+    return (
+        listed.join(heard, "vessel_type", "full")
+        .join(speeds, "vessel_type", "left")
+        .fillna(0, ["listed", "heard", "reports"])
     )
 
 

@@ -113,10 +113,13 @@ def _candidates(loose: DataFrame, max_gap: timedelta) -> DataFrame:
 def _mutual_best(candidates: DataFrame) -> DataFrame:
     seconds = seconds_between("a_produced_at", "b_produced_at")
     miss_m, allowed_m = _dead_reckoning_miss(seconds)
-    links = candidates.where(miss_m <= allowed_m).select(
-        F.col("a_node").alias("a"), F.col("b_node").alias("b"), (
-            miss_m + _METRES_PER_SECOND_WAITED * seconds
-        ).alias("cost")
+    links = (
+        candidates.where(miss_m <= allowed_m)
+        .select(
+            F.col("a_node").alias("a"),
+            F.col("b_node").alias("b"),
+            (miss_m + _METRES_PER_SECOND_WAITED * seconds).alias("cost"),
+        )
     )
     # Each fix proposes to its best successor, which takes the best proposal.
     for chooser, other in (("a", "b"), ("b", "a")):

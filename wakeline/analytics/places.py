@@ -25,11 +25,14 @@ def density(fixes: DataFrame, cells_per_degree: int = MILE_GRID) -> DataFrame:
     ).agg(
         F.count("*").alias("fixes"), F.sum("sog").alias("speed_sum"), F.count("sog").alias("speeds")
     )
-    return vessel_hours.groupBy(yyyymm(slot_start("hour", HOUR)).alias("yyyymm"), *CELL).agg(
-        F.sum("fixes").alias("fixes"),
-        F.count_distinct("user_id").alias("vessels"),
-        F.count("*").alias("vessel_hours"),
-        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_speed"),
+    return (
+        vessel_hours.groupBy(yyyymm(slot_start("hour", HOUR)).alias("yyyymm"), *CELL)
+        .agg(
+            F.sum("fixes").alias("fixes"),
+            F.count_distinct("user_id").alias("vessels"),
+            F.count("*").alias("vessel_hours"),
+            F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_speed"),
+        )
     )
 
 
@@ -41,10 +44,13 @@ def unusual_speeds(fixes: DataFrame, min_peers: int = 20, max_z: float = 3, min_
     speeds = fixes.where(F.col("sog").isNotNull()).select("user_id", "produced_at", "sog", *grid_cell(MILE_GRID))
     speed = F.col("sog").cast("double")
     moments = {"count": F.lit(1), "sum": speed, "squares": speed * speed}
-    own = speeds.groupBy(*CELL, "user_id").agg(
-        *(
-            F.sum(value).alias(name) for name, value in moments.items()
-        ), F.min("sog").alias("slowest"), F.max("sog").alias("fastest")
+    own = (
+        speeds.groupBy(*CELL, "user_id")
+        .agg(
+            *(F.sum(value).alias(name) for name, value in moments.items()),
+            F.min("sog").alias("slowest"),
+            F.max("sog").alias("fastest"),
+        )
     )
     cells = own.groupBy(*CELL).agg(*(F.sum(name).alias(f"all_{name}") for name in moments))
     peers, peer_sum, peer_squares = (F.col(f"all_{name}") - F.col(name) for name in moments)
@@ -83,9 +89,9 @@ def idle_sites(fixes: DataFrame, min_fixes: int = 5) -> DataFrame:
 
     # Each cell links to itself, so that a lone one makes a site, and to the dense ones of four of its neighbours.
     steps = F.explode(F.array(*map(F.lit, (0, 1, _ROW - 1, _ROW, _ROW + 1))))
-    links = dense.select(
-        F.col("node").alias("a"), steps.alias("step")
-    ).select("a", (F.col("a") + F.col("step")).alias("b"))
+    links = (
+        dense.select(F.col("node").alias("a"), steps.alias("step")).select("a", (F.col("a") + F.col("step")).alias("b"))
+    )
     sites = connected_components(links.join(dense.toDF("b"), "b", "left_semi"))
 
     in_sites = lookup_join(stays, sites, ["node"], spread_by=["user_id"])

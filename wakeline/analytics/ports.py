@@ -55,13 +55,16 @@ def calls(fixes: DataFrame, ports: DataFrame) -> DataFrame:
 
 def voyages(port_calls: DataFrame, at_most: timedelta | None = None) -> DataFrame:
     """Each passage between two successive calls at different ports, from leaving one to reaching the other."""
-    passages = port_calls.select(
-        "user_id",
-        _of_call_before("port_id").alias("from_port_id"),
-        F.col("port_id").alias("to_port_id"),
-        _of_call_before("departed_at").alias("left_at"),
-        "arrived_at",
-    ).where(F.col("from_port_id") != F.col("to_port_id"))
+    passages = (
+        port_calls.select(
+            "user_id",
+            _of_call_before("port_id").alias("from_port_id"),
+            F.col("port_id").alias("to_port_id"),
+            _of_call_before("departed_at").alias("left_at"),
+            "arrived_at",
+        )
+        .where(F.col("from_port_id") != F.col("to_port_id"))
+    )
     return passages.where(within("left_at", "arrived_at", at_most)) if at_most else passages
 
 
@@ -97,8 +100,8 @@ def flows(port_calls: DataFrame, at_most: timedelta = DAY) -> DataFrame:
     pair = ["from_port_id", "to_port_id"]
     passages = materialize(voyages(port_calls, at_most).withColumn("seconds", seconds_between("left_at", "arrived_at")))
     counts = passages.groupBy(*pair).agg(F.count("*").alias("voyages"), F.count_distinct("user_id").alias("vessels"))
-    medians = distribution(passages, pair, "seconds").groupBy(*pair).agg(
-        percentile("seconds", 50).alias("median_seconds")
+    medians = (
+        distribution(passages, pair, "seconds").groupBy(*pair).agg(percentile("seconds", 50).alias("median_seconds"))
     )
     return counts.join(medians, pair)
 
@@ -130,8 +133,10 @@ def waits(fixes: DataFrame, port_calls: DataFrame, look_back: timedelta = DAY) -
     )
     on_approach = (F.col("produced_at") >= F.col("since")) & (F.col("produced_at") < F.col("arrived_at"))
     waited = F.when(on_approach, micros_between("produced_at", "next_produced_at")).otherwise(0)
-    return approaches.join(anchored, ["user_id", "slot"], "left").groupBy(*call).agg(
-        (F.sum(waited) / 1e6).alias("wait_seconds")
+    return (
+        approaches.join(anchored, ["user_id", "slot"], "left")
+        .groupBy(*call)
+        .agg((F.sum(waited) / 1e6).alias("wait_seconds"))
     )
 
 

@@ -25,8 +25,8 @@ def open_water(fixes: DataFrame, ports: DataFrame, min_fixes: int = 3) -> DataFr
     """The cells with enough `fixes` to count as navigable, and those that hold a port."""
     sailed = fixes.select(*grid_cell(MILE_GRID), F.lit(1).alias("fixes"), F.lit(False).alias("has_port"))
     harbours = ports.select(*grid_cell(MILE_GRID), F.lit(0), F.lit(True))
-    cells = sailed.union(harbours).groupBy(*CELL).agg(
-        F.sum("fixes").alias("fixes"), F.max("has_port").alias("has_port")
+    cells = (
+        sailed.union(harbours).groupBy(*CELL).agg(F.sum("fixes").alias("fixes"), F.max("has_port").alias("has_port"))
     )
     return cells.where((F.col("fixes") >= min_fixes) | F.col("has_port"))
 

@@ -50,9 +50,8 @@ def observations(fixes: DataFrame) -> DataFrame:
     in_track = F.col("produced_at") > F.col("started_at")
     seconds = F.when(in_track, seconds_between("previous_produced_at", "produced_at"))
     under_way = F.least(speed, "previous_sog") >= UNDER_WAY_KN
-    unexplained_m = distance_m(point("previous_"), point()) - seconds * KNOT_M_PER_S * (
-        speed + F.col("previous_sog")
-    ) / 2
+    reckoned_m = seconds * KNOT_M_PER_S * (speed + F.col("previous_sog")) / 2
+    unexplained_m = distance_m(point("previous_"), point()) - reckoned_m
     aspects = {
         "place": (_cell(1), _cell(16)),
         "speed": (_cell(32), F.floor(F.sqrt(speed) * 1.5)),

@@ -40,9 +40,8 @@ def learn_clusters(reports: DataFrame, folder: str, clusters: int = 6) -> Outcom
     )
     spreads = {name: spread if (spread := scale[f"sd_{name}"] or 0) > _NO_SPREAD else 0 for name in MEASURES}
     standardised = [
-        feature(
-            (F.col(name) - scale[f"mean_{name}"]) / spread
-        ) if spread else F.lit(0.0) for name, spread in spreads.items()
+        feature((F.col(name) - scale[f"mean_{name}"]) / spread) if spread else F.lit(0.0)
+        for name, spread in spreads.items()
     ]
     points = profiles.withColumn("point", F.array(*standardised))
     as_vector = array_to_vector(F.col("point"))

@@ -70,8 +70,13 @@ def _turned(ahead: Column, sideways: Column, degrees: Column) -> tuple[Column, C
 def train(cases: DataFrame) -> DataFrame:
     """Per cell and heading, the median way made `ahead` and to `starboard`, as shares of the dead-reckoned distance."""
     ahead, starboard = _turned(*offset_m(point(), point("target_")), -F.col("course"))
-    made = _with_situation(cases.where(F.col("course").isNotNull())).select(
-        *_SITUATION, (ahead / F.col("reckoned_m")).alias("ahead"), (starboard / F.col("reckoned_m")).alias("starboard")
+    made = (
+        _with_situation(cases.where(F.col("course").isNotNull()))
+        .select(
+            *_SITUATION,
+            (ahead / F.col("reckoned_m")).alias("ahead"),
+            (starboard / F.col("reckoned_m")).alias("starboard"),
+        )
     )
     return (
         # A target far beyond the reckoned distance is a bad position or another ship under the same id.

@@ -72,9 +72,9 @@ def assign_lanes(waypoints: DataFrame) -> DataFrame:
     """Give each voyage the `lane` that its shape belongs to."""
     direct_m = F.hypot("to_north", "to_east")
     sideways_m = F.try_divide(F.col("east") * F.col("to_north") - F.col("north") * F.col("to_east"), direct_m)
-    steps_aside = F.coalesce(
-        F.round(sideways_m / F.greatest(direct_m * _WIDTH_SHARE, F.lit(_MIN_WIDTH_M))), F.lit(0)
-    ).cast("int")
+    steps_aside = (
+        F.coalesce(F.round(sideways_m / F.greatest(direct_m * _WIDTH_SHARE, F.lit(_MIN_WIDTH_M))), F.lit(0)).cast("int")
+    )
     shaped = waypoints.groupBy(*_VOYAGE, *_PAIR).agg(
         *(F.max(F.when(F.col("waypoint_no") == number, steps_aside)).alias(name) for name, number in _SHAPE.items())
     )
@@ -85,9 +85,9 @@ def assign_lanes(waypoints: DataFrame) -> DataFrame:
     counts = shaped.groupBy(*_PAIR, *_SHAPE).count()
     around = counts.select(node().alias("a"), F.explode(F.array(*map(node, product((-1, 0, 1), repeat=3)))).alias("b"))
     uphill = (
-        around.join(counts.select(node().alias("b"), "count"), "b").groupBy("a").agg(
-            F.max_by("b", F.struct("count", "b")).alias("b")
-        )
+        around.join(counts.select(node().alias("b"), "count"), "b")
+        .groupBy("a")
+        .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
     lanes = connected_components(uphill).toDF("node", "lane")
     return lookup_join(shaped.withColumn("node", node()), lanes, ["node"], spread_by=_VOYAGE).select(*_VOYAGE, "lane")

@@ -126,9 +126,10 @@ def with_nearest_disc(rows: DataFrame, discs: DataFrame, disc_id: str) -> DataFr
     # Array functions are interpreted, so the usual cell with a single disc does without them.
     only = F.get("nearby", 0)
     reaching = F.filter(F.transform("nearby", measured), lambda disc: disc.distance_m <= disc.radius_m)
-    nearest = F.when(
-        F.size("nearby") > 1, F.array_min(reaching)["id"]
-    ).when(distance_to(only) <= only.radius_m, only[disc_id])
+    nearest = (
+        F.when(F.size("nearby") > 1, F.array_min(reaching)["id"])
+        .when(distance_to(only) <= only.radius_m, only[disc_id])
+    )
     return index.with_nearby(rows, "left").select(*rows.columns, nearest.alias(disc_id))
 
 

@@ -103,17 +103,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -
         .select("source", everyone, F.when(F.col("outgoing").isNull(), share).otherwise((1 - damping) * share))
     )
     from_nodes = along_edges.union(to_everyone)
-    from_everyone = from_nodes.groupBy("target").agg(
-        F.sum("weight").alias("weight")
-    ).select(everyone, "target", "weight")
+    from_everyone = (
+        from_nodes.groupBy("target").agg(F.sum("weight").alias("weight")).select(everyone, "target", "weight")
+    )
     links = materialize(from_nodes.union(from_everyone))
     if fits_broadcast(links):
         links = F.broadcast(links)
 
     def handed_on(scores: DataFrame, ways: DataFrame) -> DataFrame:
         received = scores.join(ways, F.col("node").eqNullSafe(F.col("source")))
-        return received.groupBy(F.col("target").alias("node")).agg(
-            F.sum(F.col("score") * F.col("weight")).alias("score")
+        return (
+            received.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("score") * F.col("weight")).alias("score"))
         )
 
     scores = nodes.sparkSession.range(1).select(everyone.alias("node"), F.lit(share).alias("score"))

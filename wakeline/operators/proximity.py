@@ -149,8 +149,7 @@ def _in_lanes(homes: DataFrame, probes: DataFrame, owner: str | None) -> tuple[D
     lanes_to_probe = F.when(probe_owner == F.col("_busiest"), common).otherwise(common + own)
     probe_lane = F.explode(F.sequence(F.lit(0), lanes_to_probe - 1))
     return tuple(
-        lookup_join(
-            rows, crowds, ["_bucket"], "left", spread_by=rows.columns
-        ).select(*rows.columns, lane.alias("_lane"))
+        lookup_join(rows, crowds, ["_bucket"], "left", spread_by=rows.columns)
+        .select(*rows.columns, lane.alias("_lane"))
         for rows, lane in ((homes, home_lane), (probes, probe_lane))
     )

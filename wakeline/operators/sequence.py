@@ -111,9 +111,8 @@ def join_next(
         *keys,
         F.col(target_time).alias("_time"),
         F.struct(*(name for name in targets.columns if name not in keys)).alias("_target"),
-        F.explode(
-            F.sequence(slot_no(shifted(target_time, -tolerance), width), slot_no(target_time, width))
-        ).alias("_block"),
+        F.explode(F.sequence(slot_no(shifted(target_time, -tolerance), width), slot_no(target_time, width)))
+        .alias("_block"),
     )
     asking = rows.withColumns({"_time": F.col(time), "_block": slot_no(time, width)})
     from_the_end = Window.partitionBy(*keys, "_block").orderBy(F.desc("_time"), "_asks")

@@ -73,9 +73,11 @@ def month_sizes(table: Table) -> DataFrame:
 def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare the `month_sizes` from before and after a retention run."""
     kept = after.toDF("yyyymm", "rows_kept", "oldest_kept")
-    return before.select(
-        "yyyymm", F.col("rows").alias("rows_before")
-    ).join(kept, "yyyymm", "left").fillna({"rows_kept": 0})
+    return (
+        before.select("yyyymm", F.col("rows").alias("rows_before"))
+        .join(kept, "yyyymm", "left")
+        .fillna({"rows_kept": 0})
+    )
 
 
 def catalogue(raw: Table) -> DataFrame:

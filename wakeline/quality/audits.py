@@ -35,8 +35,8 @@ def missed_reports(raw: DataFrame, refresh_runs: DataFrame) -> DataFrame:
         )
         return matched.where(visible_at.between(F.col("new_from"), F.col("started_at")))
 
-    newest = with_first_run(raw, runs).groupBy("run_id", "new_from", "started_at").agg(
-        F.max("produced_at").alias("newest")
+    newest = (
+        with_first_run(raw, runs).groupBy("run_id", "new_from", "started_at").agg(F.max("produced_at").alias("newest"))
     )
     reached = with_running(materialize(newest), [], "started_at", "reached", F.max, F.col("newest"), block=by_day)
     marks = with_previous(reached, [], "started_at", ["reached"], block=by_day).select(

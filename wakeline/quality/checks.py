@@ -26,8 +26,12 @@ def run_source_tests(raw: DataFrame) -> DataFrame:
     All tests share one scan. A code test's `failures` are its distinct bad values.
     """
     # Clean rows all fall into one group, so hardly anything is left to shuffle.
-    by_bad_codes = raw.groupBy(*(_unaccepted(name).alias(f"bad_{name}") for name in ACCEPTED_CODES)).agg(
-        F.count("*").alias("rows"), *(F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in RAW_COLUMNS)
+    by_bad_codes = (
+        raw.groupBy(*(_unaccepted(name).alias(f"bad_{name}") for name in ACCEPTED_CODES))
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in RAW_COLUMNS),
+        )
     )
 
     def outcome(test: str, name: str, failures: Column, failing_rows: Column) -> Column:
@@ -75,9 +79,8 @@ def missing_record_fields(records: DataFrame) -> DataFrame:
     """For each record field, how many of the payloads that are JSON objects lack it or hold null there."""
     objects = decode_json(records.select("payload"), "payload", RECORD_FIELDS).where("is_object")
     counts = objects.agg(
-        F.count("*").alias("checked_rows"), *(
-            F.count_if(F.array_contains("absent", name)).alias(name) for name in RECORD_FIELDS
-        )
+        F.count("*").alias("checked_rows"),
+        *(F.count_if(F.array_contains("absent", name)).alias(name) for name in RECORD_FIELDS),
     )
     per_field = counts.unpivot("checked_rows", list(RECORD_FIELDS), "field_name", "null_rows")
     return per_field.select("field_name", "checked_rows", "null_rows", (F.col("null_rows") == 0).alias("passed"))

@@ -50,12 +50,15 @@ def daily_redeliveries(raw: DataFrame) -> DataFrame:
     reports = raw.groupBy(*REPORT_KEY).agg(
         F.count("*").alias("versions"), (F.min(content) != F.max(content)).alias("conflicts")
     )
-    return reports.groupBy(utc_day("produced_at").alias("day")).agg(
-        F.sum("versions").alias("stored_rows"),
-        F.count("*").alias("reports"),
-        F.count_if(F.col("versions") > 1).alias("repeated_reports"),
-        F.count_if("conflicts").alias("conflicting_reports"),
-        F.max("versions").alias("max_versions"),
+    return (
+        reports.groupBy(utc_day("produced_at").alias("day"))
+        .agg(
+            F.sum("versions").alias("stored_rows"),
+            F.count("*").alias("reports"),
+            F.count_if(F.col("versions") > 1).alias("repeated_reports"),
+            F.count_if("conflicts").alias("conflicting_reports"),
+            F.max("versions").alias("max_versions"),
+        )
     )
 
 

@@ -9,11 +9,9 @@ from wakeline.sources.table import Layout
 
 VESSEL_SKETCHES = Layout(
     "vessel_sketches",
-    "cell_y int, cell_x int, day_start timestamp, stored_rows bigint, sketch binary", (
-        "cell_y",
-        "cell_x",
-        "day_start",
-    ), "day_start"
+    "cell_y int, cell_x int, day_start timestamp, stored_rows bigint, sketch binary",
+    ("cell_y", "cell_x", "day_start"),
+    "day_start",
 )
 
 # 2^14 registers: at most 16 KB, with a standard error of 0.8 percent.

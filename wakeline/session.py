@@ -12,8 +12,21 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Stored tables and cached batches depend on these, so jobs set them on whichever session they run in.
+_REQUIRED = {
+    # Spark's default timestamp encoding has no statistics to skip row groups by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise a small cached batch keeps as many partitions as the largest shuffle has.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("wakeline").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def apply_required_settings(spark: SparkSession) -> None:
+    for name, value in _REQUIRED.items():
+        spark.conf.set(name, value)

@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.session import apply_required_settings
 from wakeline.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,6 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into shared storage, and return them without their lineage."""
     spark = rows.sparkSession
+    apply_required_settings(spark)
     path = f"{scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -49,6 +51,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    apply_required_settings(rows.sparkSession)
     try:
         yield rows.persist()
     finally:

@@ -120,9 +120,10 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 def replay(
-    history: DataFrame, start: Callable[
-        [DataFrame, str], StreamingQuery
-    ], arrival: str = "consumed_at", deliveries: int = 2
+    history: DataFrame,
+    start: Callable[[DataFrame, str], StreamingQuery],
+    arrival: str = "consumed_at",
+    deliveries: int = 2,
 ) -> None:
     """Play stored rows to a streaming job in order of `arrival`, in deliveries of about equal size.
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.functions.clock import utc_day, yyyymm
 from wakeline.operators.periods import days_of, in_period, latest
+from wakeline.session import apply_required_settings
 from wakeline.sources.files import Folder
 from wakeline.sources.scratch import cached
 
@@ -211,17 +212,16 @@ class Table:
 
     def _write(self, rows: DataFrame, label: str) -> list[str]:
         """Write `rows` to a new folder, in files of even size that are sorted by key, and list its partitions."""
-        # Spark's default timestamp encoding has no statistics to skip row groups by.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        apply_required_settings(rows.sparkSession)
         time = self.layout.time
         partitions = {"yyyymm": yyyymm(time), "day": utc_day(time)} if time else {}
         order = [*partitions, *self.layout.key]
         rows = rows.to(self.layout.struct).withColumns(partitions)
         if self.layout.clustered:
             # The source partition splits a range even where all its rows share one key.
-            rows = rows.withColumn(
-                "_source", F.spark_partition_id()
-            ).repartitionByRange(*order, "_source").drop("_source")
+            rows = (
+                rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+            )
         else:
             rows = rows.hint("rebalance", *(partitions or self.layout.key))
         name = self._root.reserve(f"write={label}")
@@ -272,6 +272,6 @@ def produced_since(source: Table | DataFrame, since: datetime | None) -> DataFra
 
 def produced_on(source: Table | DataFrame, days: Collection[date]) -> DataFrame:
     """The reports of a table or frame produced on the given UTC days."""
-    return source.read_days(days) if isinstance(source, Table) else source.where(
-        utc_day("produced_at").isin(list(days))
-    )
+    if isinstance(source, Table):
+        return source.read_days(days)
+    return source.where(utc_day("produced_at").isin(list(days)))

@@ -1,4 +1,4 @@
-"""Reference SQL: what a ready-made query returns, stated plainly in DuckDB's dialect and with no regard for scale.
+"""Plain SQL: what a ready-made query returns, stated in DuckDB's dialect and with no regard for scale.
 
 A query's statement is `sql/<query name>.sql` in its package. A first line `-- uses: a, b` names the shared
 definitions, in `wakeline/sql`, that it builds on. The tests compare each query with its statement.
@@ -11,7 +11,7 @@ from importlib.resources import files
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def reference_sql(query: Callable) -> str | None:
+def plain_sql(query: Callable) -> str | None:
     """The whole statement for a ready-made query, over views named after the input tables; None if it has none."""
     source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
     return with_definitions(source.read_text()) if source.is_file() else None

@@ -59,9 +59,8 @@ def stream_zone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert per hour for each vessel that the topic shows inside a protected area."""
     zones = read_input(spark, data_dir, "sea_zones")
     warehouse = _replayed(
-        read_input(
-            spark, data_dir, "topic_records"
-        ), lambda records, *rest: alerts.start_zone_alerts(records, zones, *rest)
+        read_input(spark, data_dir, "topic_records"),
+        lambda records, *rest: alerts.start_zone_alerts(records, zones, *rest),
     )
     return warehouse.table(alerts.ZONE_ALERTS).read()
 

@@ -38,8 +38,9 @@ def start_with_recent(
         now = latest(batch, "consumed_at")
         if now is None or recent.has_reached(marks):
             return
-        both = batch.select(*columns, F.lit(True).alias("is_new")).unionByName(
-            recent.read().withColumn("is_new", F.lit(False))
+        both = (
+            batch.select(*columns, F.lit(True).alias("is_new"))
+            .unionByName(recent.read().withColumn("is_new", F.lit(False)))
         )
         with cached(both.groupBy(*columns).agg(F.min("is_new").alias("is_new"))) as rows:
             store(rows, marks)
