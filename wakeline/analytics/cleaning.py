@@ -33,7 +33,8 @@ REJECTED_FIXES = Layout(
 CHUNK_FIXES = 500_000
 
 _MAX_GAP_MICROS = to_micros(MAX_GAP)
-_FIRST_LOOK_AHEAD = 32
+_FIRST_LOOK_AHEAD = 16
+_FIXES_IN_VIEW = 4096
 
 # A polygon with this many sides, drawn inside the circle of tolerance, gives up half a percent of it.
 _SIDES = 32
@@ -127,42 +128,50 @@ def simplify(fixes: DataFrame, tolerance_m: float = 100) -> DataFrame:
 def _kept_fixes(
     time: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, opens_track: np.ndarray, tolerance_m: float
 ) -> np.ndarray:
-    """From each kept fix, go on to the farthest that a steady course reaches without straying from those between."""
+    """From each kept fix, go on to the farthest that a steady course reaches without straying from those between.
+
+    All tracks of the chunk take their steps together.
+    """
     tolerance = np.degrees(tolerance_m / EARTH_RADIUS_M)
-    track_ends = np.append(np.flatnonzero(opens_track)[1:], len(time))
-    end_of_track = track_ends[np.cumsum(opens_track) - 1]
+    reached = np.flatnonzero(opens_track)
+    last_of_track = np.append(reached[1:] - 1, len(time) - 1)[np.cumsum(opens_track) - 1]
     # Measuring longitude at a track's widest parallel can only overstate a distance.
     east_scale = np.cos(np.radians(np.maximum(np.abs(latitude) - tolerance, 0)))
 
-    def farthest_reach(anchor: int) -> int:
-        width = _FIRST_LOOK_AHEAD
-        while True:
-            ahead = slice(anchor + 1, min(anchor + 1 + width, end_of_track[anchor]))
-            elapsed = (time[ahead] - time[anchor])[:, None]
-            east = (longitude[ahead] - longitude[anchor] + 180) % 360 - 180
-            moved = np.stack([latitude[ahead] - latitude[anchor], east * east_scale[ahead].max()], axis=1)
-            velocity = moved @ _NORMALS / elapsed
-            # Each fix passed on the way narrows the velocities that would still come close enough to it.
-            limits = np.minimum.accumulate(velocity + tolerance * np.cos(np.pi / _SIDES) / elapsed)
-            open_ended = (limits[-1] + np.roll(limits[-1], _SIDES // 2) >= 0).all()
-            if not open_ended or ahead.stop == end_of_track[anchor]:
-                reachable = (velocity[1:] <= limits[:-1]).all(axis=1) & (np.abs(east[1:]) < 179.999)
-                return anchor + 1 + (np.flatnonzero(reachable)[-1] + 1 if reachable.any() else 0)
-            width *= 4
+    def farthest_reach(anchors: np.ndarray, width: int) -> np.ndarray:
+        if len(anchors) > 1 and len(anchors) * width > _FIXES_IN_VIEW:
+            return np.concatenate([farthest_reach(half, width) for half in np.array_split(anchors, 2)])
+        here = anchors[:, None]
+        ahead = np.minimum(here + np.arange(1, width + 1), last_of_track[here])
+        elapsed = (time[ahead] - time[here])[:, :, None]
+        east = (longitude[ahead] - longitude[here] + 180) % 360 - 180
+        moved = np.stack([latitude[ahead] - latitude[here], east * east_scale[ahead].max(axis=1)[:, None]], axis=2)
+        velocity = moved / elapsed @ _NORMALS
+        # Each fix passed on the way narrows the velocities that would still come close enough to it.
+        limits = np.minimum.accumulate(velocity + tolerance * np.cos(np.pi / _SIDES) / elapsed, axis=1)
+        reachable = (velocity[:, 1:] <= limits[:, :-1]).all(axis=2) & (np.abs(east[:, 1:]) < 179.999)
+        farthest = np.where(reachable, ahead[:, 1:], here + 1).max(axis=1)
+
+        leaves_room = (limits[:, -1, : _SIDES // 2] + limits[:, -1, _SIDES // 2 :] >= 0).all(axis=1)
+        if (goes_on := leaves_room & (ahead[:, -1] < last_of_track[anchors])).any():
+            farthest[goes_on] = farthest_reach(anchors[goes_on], 4 * width)
+        return farthest
 
     # A fix whose next two successors already contradict each other in latitude needs no search.
     north_1, north_2 = latitude[1:-1] - latitude[:-2], latitude[2:] - latitude[:-2]
     share = (time[1:-1] - time[:-2]) / np.maximum(time[2:] - time[:-2], 1)
     may_skip = (np.abs(north_1 - north_2 * share) <= 2 * tolerance) & ~opens_track[1:-1] & ~opens_track[2:]
-    worth_searching = np.flatnonzero(may_skip)
-
-    kept = np.ones(len(time), dtype=bool)
-    reached = 0
-    while (place := np.searchsorted(worth_searching, reached)) < len(worth_searching):
-        anchor = worth_searching[place]
-        reached = farthest_reach(anchor)
-        kept[anchor + 1 : reached] = False
-    return kept
+    worth_searching = np.append(np.flatnonzero(may_skip), len(time))
+
+    skips = np.zeros(len(time), dtype=np.int8)
+    while True:
+        anchors = worth_searching[np.searchsorted(worth_searching, reached)]
+        anchors = anchors[anchors < last_of_track[reached]]
+        if not len(anchors):
+            return np.cumsum(skips) == 0
+        reached = farthest_reach(anchors, _FIRST_LOOK_AHEAD)
+        skips[anchors + 1] += 1
+        skips[reached] -= 1
 
 
 def _coordinates(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

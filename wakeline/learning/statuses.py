@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.analytics.tracks import MAX_GAP, POSITION_SLACK_M, with_hour_no
-from wakeline.functions.clock import within
+from wakeline.analytics.tracks import with_hour_no
 from wakeline.functions.codes import IDLE_BELOW_KN
-from wakeline.functions.geo import distance_m, point, wrap_degrees
+from wakeline.functions.geo import EARTH_RADIUS_M, grid_cell, has_position, point, wrap_degrees
 from wakeline.learning.training import (
     Outcome,
     classifier_scores,
@@ -25,49 +24,44 @@ INPUT_COLUMNS = ("latitude", "longitude", "sog", "cog", "navigational_status")
 # The statuses that motion can reveal: under engine, at anchor, moored, fishing and sailing.
 LEARNED_STATUSES = (0, 1, 5, 7, 8)
 
-FEATURES = ("speed", "drift_m", "nearby_speed", "nearby_drift_m", "nearby_turn", "cruising_speed", "slow_share")
+FEATURES = ("speed", "swing_m", "nearby_speed", "nearby_turn", "cruising_speed", "slow_share")
 
 _NEIGHBOURS = 4
 
+# A vessel is looked at region by region, which keeps most of the ships behind a shared id apart.
+_REGION = ["user_id", "cell_y", "cell_x"]
+_REGIONS_PER_DEGREE = 4
+_SPOTS_PER_DEGREE = 128
+
 
 def motion_features(reports: DataFrame) -> DataFrame:
     """Describe each report by its own motion, that of the reports around it in its hour, and its vessel's habits."""
     described = materialize(_local_motion(reports))
     moving_speed = F.when(F.col("sog") >= IDLE_BELOW_KN, F.col("sog"))
-    habits = described.groupBy("user_id").agg(
+    habits = described.groupBy(*_REGION).agg(
         cruising_speed(moving_speed).alias("cruising_speed"), F.avg((moving_speed < 5).cast("int")).alias("slow_share")
     )
-    return lookup_join(described, materialize(habits), ["user_id"], spread_by=["produced_at"]).select(
+    return lookup_join(described, materialize(habits), _REGION, "left", spread_by=["produced_at"]).select(
         "user_id", "produced_at", "navigational_status", *(feature(F.col(name)).alias(name) for name in FEATURES)
     )
 
 
 def _local_motion(reports: DataFrame) -> DataFrame:
-    in_hour = Window.partitionBy("user_id", "hour_no").orderBy("produced_at")
+    known_position = {name: F.when(has_position(), F.col(name)) for name in ("latitude", "longitude")}
+    located = with_hour_no(reports).withColumns(known_position).select("*", *grid_cell(_REGIONS_PER_DEGREE))
+    in_hour = Window.partitionBy(*_REGION, "hour_no").orderBy("produced_at")
     nearby = in_hour.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
     speed = F.col("sog")
-    before = {f"previous_{name}": F.lag(name).over(in_hour) for name in ("produced_at", "latitude", "longitude", "cog")}
+    turn = F.when(speed >= IDLE_BELOW_KN, F.abs(wrap_degrees(F.col("cog") - F.lag("cog").over(in_hour))))
 
-    # A vessel at anchor swings round it, whereas a moored one stays put. Longer steps say nothing about that.
-    step_m = distance_m(point(), point("previous_"))
-    follows_on = within("previous_produced_at", "produced_at", MAX_GAP) & (step_m < 5 * POSITION_SLACK_M)
-    turn = F.abs(wrap_degrees(F.col("cog") - F.col("previous_cog")))
+    # A vessel at anchor swings round it, whereas a moored one stays put.
+    idle_north_m = F.when(~F.coalesce(speed >= IDLE_BELOW_KN, F.lit(False)), F.radians("latitude") * EARTH_RADIUS_M)
+    on_spot = Window.partitionBy(*_REGION, "hour_no", *(F.floor(degrees * _SPOTS_PER_DEGREE) for degrees in point()))
     return (
-        with_hour_no(reports)
-        .withColumns(before)
-        .withColumn("drift_m", F.when((speed < IDLE_BELOW_KN) & follows_on, step_m))
-        .withColumn("turn", F.when((speed >= IDLE_BELOW_KN) & follows_on, turn))
-        .select(
-            "user_id",
-            "produced_at",
-            "navigational_status",
-            "sog",
-            "drift_m",
-            F.avg(speed).over(nearby).alias("nearby_speed"),
-            F.avg("drift_m").over(nearby).alias("nearby_drift_m"),
-            F.avg("turn").over(nearby).alias("nearby_turn"),
-        )
-        .withColumn("speed", F.coalesce(speed, "nearby_speed"))
+        located.withColumn("turn", turn)
+        .withColumns({"nearby_speed": F.avg(speed).over(nearby), "nearby_turn": F.avg("turn").over(nearby)})
+        .withColumns({"swing_m": F.stddev(idle_north_m).over(on_spot), "speed": F.coalesce(speed, "nearby_speed")})
+        .select(*_REGION, "produced_at", "navigational_status", "sog", *FEATURES[:4])
     )
 
 

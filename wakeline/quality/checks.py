@@ -7,7 +7,7 @@ from wakeline.functions.geo import has_position
 from wakeline.ingest.topic import RECORD_FIELDS
 from wakeline.operators.decode import decode_json
 from wakeline.plans.warehouse import STAGING
-from wakeline.schemas import ACCEPTED_CODES, FIRST_NO_CLOCK_CODE, NO_LATITUDE, NO_LONGITUDE, RAW_COLUMNS
+from wakeline.schemas import ACCEPTED_CODES, FIRST_NO_CLOCK_CODE, NO_LATITUDE, NO_LONGITUDE, RAW_COLUMNS, Field
 from wakeline.sources.scratch import cached
 from wakeline.sources.table import Layout, Table
 
@@ -77,7 +77,8 @@ def unaccepted_codes(raw: DataFrame) -> DataFrame:
 
 def missing_record_fields(records: DataFrame) -> DataFrame:
     """For each record field, how many of the payloads that are JSON objects lack it or hold null there."""
-    objects = decode_json(records.select("payload"), "payload", RECORD_FIELDS).where("is_object")
+    any_value = {name: Field(name, "", "any", "string") for name in RECORD_FIELDS}
+    objects = decode_json(records.select("payload"), "payload", any_value).where("is_object")
     counts = objects.agg(
         F.count("*").alias("checked_rows"),
         *(F.count_if(F.array_contains("absent", name)).alias(name) for name in RECORD_FIELDS),
