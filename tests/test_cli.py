@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, at, message_text, report
+from tests.builders import arrow_table, at, message_text, minutes, record_text, report
 from wakeline.catalogue import QUERIES
 from wakeline.cli import main
 from wakeline.schemas import RAW_SCHEMA
@@ -43,6 +43,21 @@ def test_from_feed_to_dashboard_and_on_to_expiry(tmp_path, capsys):
     assert "stg_position_reports" in capsys.readouterr().out
 
 
+def test_continuous_jobs_follow_the_topic(tmp_path, odd_dir):
+    topic, warehouse, output = tmp_path / "topic", str(tmp_path / "warehouse"), str(tmp_path / "result")
+    topic.mkdir()
+    for minute, status in enumerate((0, 6)):
+        row = report("1", at("2025-03-01 00:10") + minutes(minute), navigational_status=status)
+        (topic / f"{minute}.json").write_text(f"{record_text(row)}\n{{cut off")
+        assert main(["watch", "status-changes", warehouse, "--topic", str(topic)]) == 0
+    zones = f"{odd_dir}/sea_zones.parquet"
+    assert main(["watch", "zone-alerts", warehouse, "--topic", str(topic), "--zones", zones]) == 0
+
+    statement = "SELECT zone_id, new_status, distress FROM zone_alerts JOIN status_changes USING (user_id)"
+    assert main(["sql", warehouse, statement, "--output", output]) == 0
+    assert pq.read_table(output).to_pylist() == [{"zone_id": 1, "new_status": 6, "distress": True}]
+
+
 def test_a_failed_data_test_shows_in_the_exit_status(tmp_path):
     history, warehouse = tmp_path / "history.parquet", str(tmp_path / "warehouse")
     pq.write_table(arrow_table([report("1", at("2025-03-01 00:10"), message_id=18)], RAW_SCHEMA), history)

@@ -12,6 +12,7 @@ from wakeline.plans import activity, dashboard, history, last_position, staging
 from wakeline.plans.refresh import refresh
 from wakeline.plans.warehouse import Warehouse
 from wakeline.quality import checks
+from wakeline.schemas import INPUT_SCHEMAS
 from wakeline.sources.table import Table
 
 AS_OF = at("2024-02-01 00:30")
@@ -91,6 +92,15 @@ def test_all_four_tables_answer_sql_by_name(spark, built):
     assert [spark.sql(f"SELECT count(*) FROM {name}").first()[0] for name in names] == [7, 6, 5, 4]
 
 
+def test_tracks_can_be_extracted_from_the_stored_history(spark, built):
+    listing = [
+        {"user_id": user_id, "vessel_type": kind} for user_id, kind in (("1", "tug"), ("2", "cargo"), ("3", "tug"))
+    ]
+    registry = frame_of(spark, listing, INPUT_SCHEMAS["vessel_registry"])
+    tracks = history.fleet_tracks(built.raw, registry, ["tug"], at("2024-01-31 23:30"), AS_OF)
+    assert listed(tracks, "user_id", "fix_no", "sog") == [("1", 1, 14.0), ("1", 2, None)]
+
+
 def test_source_tests_count_nulls_and_distinct_bad_codes(spark):
     assert checks.all_passed(checks.run_source_tests(frame_of(spark, ROWS)))
     faults = [{"sog": None}, {"message_id": None}, {"message_id": 9}, {"message_id": 9}, {"message_id": 0}]

@@ -15,12 +15,13 @@ from wakeline.ingest.topic import start_ingest
 from wakeline.plans import dashboard, history
 from wakeline.plans.chain import run_chain
 from wakeline.plans.refresh import refresh
-from wakeline.plans.warehouse import Warehouse
+from wakeline.plans.warehouse import FEED_QUARANTINE, MAIN_TABLES, TOPIC_QUARANTINE, Warehouse
 from wakeline.quality import checks, health
-from wakeline.schemas import FEED_SCHEMA, RAW_SCHEMA
+from wakeline.schemas import FEED_SCHEMA, INPUT_SCHEMAS, RAW_SCHEMA
 from wakeline.session import get_session
 from wakeline.sources.scratch import materialize
 from wakeline.sources.streams import file_stream, topic_stream, wait_for
+from wakeline.streaming.jobs import JOB_NAMES, RESULT_TABLES, start_job
 
 
 def _relay(args: Namespace) -> None:
@@ -37,6 +38,14 @@ def _ingest(args: Namespace) -> None:
     wait_for(start_ingest(records, warehouse.raw, warehouse.topic_quarantine, checkpoint, args.every))
 
 
+def _watch(args: Namespace) -> None:
+    """Keep a table of positions, activity, coverage or alerts current straight from the topic."""
+    warehouse = _warehouse(args)
+    records = topic_stream(warehouse.spark, args.topic or warehouse.topic)
+    zones = warehouse.spark.read.schema(INPUT_SCHEMAS["sea_zones"]).parquet(args.zones) if args.zones else None
+    wait_for(start_job(args.job, records, warehouse, args.every, zones))
+
+
 def _load(args: Namespace) -> None:
     """Append existing history, in Parquet files with the raw table's columns, to the raw table."""
     warehouse = _warehouse(args)
@@ -66,10 +75,10 @@ def _expire(args: Namespace) -> None:
 
 
 def _unused(args: Namespace) -> None:
-    """List the folders that the main tables no longer use, for removal while no job is running."""
+    """List the folders that the tables no longer use, for removal while no job is running."""
     warehouse = _warehouse(args)
-    for table in (warehouse.raw, warehouse.staging, warehouse.activity, warehouse.last_position):
-        for folder in table.unused_folders():
+    for layout in (*MAIN_TABLES, *RESULT_TABLES):
+        for folder in warehouse.table(layout).unused_folders():
             print(folder)
 
 
@@ -96,9 +105,9 @@ def _status(args: Namespace) -> None:
 
 
 def _sql(args: Namespace) -> None:
-    """Run SQL over the raw table and the three derived tables."""
+    """Run SQL over the main tables, the quarantines and the tables that `watch` keeps."""
     warehouse = _warehouse(args)
-    warehouse.register_views()
+    warehouse.register_views(others=(FEED_QUARANTINE, TOPIC_QUARANTINE, *RESULT_TABLES))
     _emit(warehouse.spark.sql(args.statement), args)
 
 
@@ -145,6 +154,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "the folder that holds the tables"},
     "feed": {"help": "the folder in which feed messages land, with received_at and payload"},
     "source": {"help": "a Parquet file or folder"},
+    "job": {"choices": JOB_NAMES},
     "statement": {"help": "a Spark SQL query"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that `list` shows"},
     "data": {"help": "the folder of input tables"},
@@ -157,6 +167,7 @@ _ARGUMENTS = {
         "metavar": ("LAT", "LON", "LAT", "LON"),
         "help": "two opposite corners of an area to keep; may be repeated",
     },
+    "--zones": {"help": "a Parquet table of sea zones, for zone-alerts"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running instead of stopping when caught up"},
     "--as-of": {"type": _moment, "help": "an ISO time, UTC unless it says otherwise; by default now"},
     "--full": {"action": "store_true", "help": "rebuild the tables from all history"},
@@ -166,6 +177,7 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], Sequence[str]]] = {
     "relay": (_relay, ("feed", "warehouse", "--feed-format", "--topic", "--area", "--every")),
     "ingest": (_ingest, ("warehouse", "--topic", "--every")),
+    "watch": (_watch, ("job", "warehouse", "--topic", "--zones", "--every")),
     "load": (_load, ("source", "warehouse")),
     "refresh": (_refresh, ("warehouse", "--as-of", "--full")),
     "chain": (_chain, ("feed", "warehouse", "--feed-format", "--area", "--as-of")),

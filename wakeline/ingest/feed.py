@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.geo import Box, point
 from wakeline.ingest.topic import record_payload
+from wakeline.operators.columns import with_costly_column
 from wakeline.operators.decode import decode_json
 from wakeline.schemas import REPORT_COLUMNS, REPORT_FIELDS, Field
 from wakeline.sources.streams import start_batches, start_publishing
@@ -45,7 +46,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(is_report & (F.size("absent") > 0), "incomplete")
         .when(is_report & any_unusable, "bad_value")
     )
-    return decode_json(messages, "payload", _MESSAGE_FIELDS).withColumn("reason", reason)
+    return with_costly_column(decode_json(messages, "payload", _MESSAGE_FIELDS), "reason", reason)
 
 
 def position_reports(messages: DataFrame, areas: Sequence[Box] = (HOME_AREA,)) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import RECORD_TIME_FORMAT
+from wakeline.operators.columns import with_costly_column
 from wakeline.operators.decode import decode_json
 from wakeline.plans.history import compact
 from wakeline.schemas import RAW_COLUMNS, REPORT_FIELDS, Field
@@ -37,7 +38,8 @@ def decode_records(records: DataFrame) -> DataFrame:
         .when(first_unusable.isNotNull(), "bad_value")
     )
     field_name = F.when(F.col("is_object"), F.coalesce(first_absent, first_unusable))
-    return decode_json(records, "payload", RECORD_FIELDS).withColumns({"reason": reason, "field_name": field_name})
+    judged = with_costly_column(decode_json(records, "payload", RECORD_FIELDS), "reason", reason)
+    return judged.withColumn("field_name", field_name)
 
 
 def good_rows(decoded: DataFrame) -> DataFrame:

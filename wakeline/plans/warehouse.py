@@ -1,5 +1,7 @@
 """The stored tables of one installation, under one folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schemas import RAW_SCHEMA, REPORT_KEY
@@ -29,6 +31,8 @@ LAST_POSITION = Layout(
     "true_heading int, last_seen_at timestamp, total_messages bigint",
     ("user_id",),
 )
+MAIN_TABLES = (RAW, STAGING, ACTIVITY, LAST_POSITION)
+
 STAGING_LOG = Layout(
     "staging_log",
     "run_no int, user_id string, produced_at timestamp, action string, consumed_at timestamp, "
@@ -101,17 +105,12 @@ class Warehouse:
     def topic_quarantine(self) -> Table:
         return self.table(TOPIC_QUARANTINE)
 
-    def register_views(self, raw: DataFrame | None = None) -> None:
-        """Make the four main tables, as they are now, available to `spark.sql` by name.
+    def register_views(self, raw: DataFrame | None = None, others: Sequence[Layout] = ()) -> None:
+        """Make the four main tables and any `others`, as they are now, available to `spark.sql` by name.
 
-        Views of stored tables include the partition columns `yyyymm` and `day`; filter on them to skip
-        whole folders. Pass `raw` if the raw history is kept outside this warehouse.
+        Views of tables that are split by time include the partition columns `yyyymm` and `day`; filter on
+        them to skip whole folders. Pass `raw` if the raw history is kept outside this warehouse.
         """
-        views = {
-            RAW.name: self.raw.read_partitioned() if raw is None else raw,
-            STAGING.name: self.staging.read_partitioned(),
-            ACTIVITY.name: self.activity.read_partitioned(),
-            LAST_POSITION.name: self.last_position.read(),
-        }
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
+        for layout in (*MAIN_TABLES, *others):
+            rows = raw if layout is RAW and raw is not None else self.table(layout).read_partitioned()
+            rows.createOrReplaceTempView(layout.name)

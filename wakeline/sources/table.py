@@ -114,7 +114,7 @@ class Table:
         return self.read_days(days_of(rows, self.layout.time) if self.days() else [])
 
     def read_partitioned(self) -> DataFrame:
-        """All rows with the partition columns `yyyymm` and `day`, which Spark prunes by."""
+        """All rows, with `yyyymm` and `day`, which Spark prunes by, if the table is split by time."""
         return self._scan(self._current().folders).drop("write")
 
     def high_water_mark(self) -> datetime | None:
