@@ -10,6 +10,7 @@ from wakeline.functions.geo import clamp
 from wakeline.operators.joins import lookup_join
 from wakeline.operators.quantiles import distribution, percentile
 from wakeline.operators.sequence import with_next
+from wakeline.sources.scratch import materialize
 
 UNKNOWN_TYPE = "unknown"
 CO2_KG_PER_KWH = 0.6
@@ -40,9 +41,8 @@ def weekly_pattern(reports: DataFrame, registry: DataFrame) -> DataFrame:
 
 def type_profile(reports: DataFrame, registry: DataFrame) -> DataFrame:
     """For each vessel type, how many vessels are listed and heard, how much they move, and how fast."""
-    counts = with_vessel_type(
-        reports.groupBy("user_id", "sog").agg(F.count("*").alias("reports")), registry, spread_by="sog"
-    )
+    per_speed = materialize(reports.groupBy("user_id", "sog").agg(F.count("*").alias("reports")))
+    counts = with_vessel_type(per_speed, registry, spread_by="sog")
     moving = F.col("sog") >= IDLE_BELOW_KN
 
     def reports_where(condition: Column) -> Column:

@@ -92,7 +92,7 @@ def update_staging(
 
 def merge_versions(raw: DataFrame, staging: Table, marks: Marks | None = None) -> None:
     """Fold raw rows of any age, in any order, into the staging table: the better version of each report stays."""
-    staging.merge(raw.select(*RAW_COLUMNS), lambda stored, new: stage(unstage(stored).unionByName(new)), marks)
+    staging.merge(raw, lambda stored, new: stage(unstage(stored).unionByName(new.select(*RAW_COLUMNS))), marks)
 
 
 def merge_arrivals(raw: DataFrame, staging: Table, log: Table, run_no: int) -> None:

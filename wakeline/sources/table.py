@@ -192,7 +192,8 @@ class Table:
         candidates = self._folders_of(days_of(delta, self.layout.time))
         if not candidates:
             return []
-        hits = self._scan(candidates).join(delta, list(self.layout.key), "left_semi").select("write", "day")
+        keys = delta.select(*self.layout.key).distinct()
+        hits = self._scan(candidates).join(keys, keys.columns, "left_semi").select("write", "day")
         found = {(f"write={write}", day) for write, day in hits.distinct().collect()}
         return [folder for folder in candidates if (folder.split("/")[0], _day(folder)) in found]
 

@@ -35,17 +35,16 @@ def start_with_recent(
     columns = recent.layout.columns
 
     def run(batch: DataFrame, marks: Marks) -> None:
-        now = latest(batch, "consumed_at")
-        if now is None or recent.has_reached(marks):
-            return
-        both = (
-            batch.select(*columns, F.lit(True).alias("is_new"))
-            .unionByName(recent.read().withColumn("is_new", F.lit(False)))
+        remembered = recent.read().withColumn("is_new", F.lit(False))
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(remembered, allowMissingColumns=True)
+        distinct = both.groupBy(*columns).agg(
+            F.min("is_new").alias("is_new"), F.max("consumed_at").alias("consumed_at")
         )
-        with cached(both.groupBy(*columns).agg(F.min("is_new").alias("is_new"))) as rows:
-            store(rows, marks)
-            # The state moves on last, so a repeated batch starts from the same rows.
-            recent.replace(in_period(rows, "produced_at", since=now - max_delay - reach), marks)
+        with cached(distinct) as rows:
+            if now := latest(rows, "consumed_at"):
+                store(rows.drop("consumed_at"), marks)
+                # The state moves on last, so a repeated batch starts from the same rows.
+                recent.replace(in_period(rows, "produced_at", since=now - max_delay - reach), marks)
 
     on_time = raw.where(within("produced_at", "consumed_at", max_delay))
     return start_batches(on_time, run, [*results, recent], checkpoint, every)

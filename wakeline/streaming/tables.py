@@ -63,8 +63,9 @@ def start_activity(
     staging, activity = warehouse.staging, warehouse.activity
 
     def store(batch: DataFrame, marks: Marks) -> None:
-        merge_versions(batch, staging, marks)
-        recompute_hours(batch, staging, activity, clock(), marks)
+        with cached(batch) as rows:
+            merge_versions(rows, staging, marks)
+            recompute_hours(rows, staging, activity, clock(), marks)
 
     return start_batches(raw, store, [staging, activity], checkpoint, every)
 
