@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.builders import at, frame_of, minutes, report
+from wakeline.analytics.tracks import with_steps
 from wakeline.catalogue import QUERIES
+from wakeline.operators import proximity
 from wakeline.plans.staging import latest_versions
 from wakeline.sources.inputs import read_raw
 
@@ -71,3 +74,22 @@ def test_chained_sequence_operators_share_their_shuffle(session, odd_dir, name):
     # The plan is printed from the top down: the pieces of runs, then the rows themselves, then the guests' source.
     by_block = re.findall(r"Exchange hashpartitioning\(user_id[^)]*_block", plan_of(QUERIES[name](session, odd_dir)))
     assert len(by_block) == 3
+
+
+def largest_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_one_vessel_and_one_spot_are_shared_out_between_tasks(session, monkeypatch):
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(proximity, "CROWD", 20)
+    start = at("2025-02-28 00:00")
+
+    flood = frame_of(session, [report("hot", start + minutes(5 * n)) for n in range(2000)])
+    assert largest_share(with_steps(flood).where("step_m IS NOT NULL")) < 0.25
+
+    crowd = frame_of(session, [report("hot" if n else "other", start, message_id=n) for n in range(2000)])
+    assert largest_share(proximity.near_pairs(crowd, crowd, 100, different="user_id").where("a_message_id = 0")) < 0.25

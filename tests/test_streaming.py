@@ -4,17 +4,20 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tests.builders import arrow_table, at, minutes, report
 from tests.compare import assert_same_rows, run_sql
 from wakeline.catalogue import QUERIES
 from wakeline.ingest.topic import start_ingest
 from wakeline.plans.history import with_month
 from wakeline.plans.warehouse import Warehouse
+from wakeline.schemas import RAW_SCHEMA
 from wakeline.sources.inputs import read_input
-from wakeline.sources.streams import replay, wait_for
+from wakeline.sources.streams import file_stream, replay, wait_for
 from wakeline.sources.table import Layout, Table
 from wakeline.statements import plain_sql
 from wakeline.streaming import alerts, coverage, tables
@@ -104,3 +107,23 @@ def results(spark, odd_dir) -> Iterator[dict[str, Future]]:
 @pytest.mark.parametrize("name", NAMES)
 def test_crashes_and_batch_boundaries_leave_no_trace(results, odd_dir, name):
     assert_same_rows(results[name].result(), run_sql(odd_dir, plain_sql(QUERIES[name])))
+
+
+def test_a_repeated_batch_of_mere_copies_is_not_counted_as_new(spark, warehouse, tmp_path):
+    landing, checkpoint = tmp_path / "landing", warehouse.checkpoint("sessions")
+    landing.mkdir()
+    early = report("1", at("2025-02-28 10:00"))
+    ahead = report("2", at("2025-02-28 12:00"), early["consumed_at"])
+
+    def run(target: Warehouse) -> None:
+        wait_for(coverage.start_sessions(file_stream(spark, landing, RAW_SCHEMA), target, checkpoint))
+
+    pq.write_table(arrow_table([early, ahead], RAW_SCHEMA), landing / "0.parquet")
+    run(warehouse)
+    # The second copy moves the clock far enough for the first report to be forgotten.
+    copies = [row | {"consumed_at": row["produced_at"] + minutes(5)} for row in (early, ahead)]
+    pq.write_table(arrow_table(copies, RAW_SCHEMA), landing / "1.parquet")
+    with pytest.raises(StreamingQueryException):
+        run(CrashingWarehouse(spark, warehouse.path, changes=1))
+    run(warehouse)
+    assert [row.reports for row in coverage.read_sessions(warehouse).collect()] == [1, 1]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NO_READINGS, at, frame_of, minutes, report
 from tests.compare import assert_same_rows
+from wakeline.functions.clock import instant
 from wakeline.plans import activity, dashboard, history, last_position, staging
 from wakeline.plans.refresh import refresh
 from wakeline.plans.warehouse import Warehouse
@@ -122,6 +123,23 @@ def test_a_late_row_is_staged_only_within_the_lookback(spark, warehouse):
     assert_same_rows(warehouse.staging.read(), staging.stage(with_late_row))
 
 
+def test_without_late_rows_or_missed_hours_refreshes_add_up_to_a_full_build(spark, warehouse):
+    start = at("2024-01-31 22:10")
+    raw = frame_of(spark, [report(str(n % 3), start + minutes(n), sog=n % 11) for n in range(140)])
+    for as_of in (at("2024-01-31 22:50"), at("2024-01-31 23:40"), AS_OF):
+        refresh(warehouse, as_of, raw=raw.where(F.col("consumed_at") <= instant(as_of)))
+    staging.update_staging(raw, warehouse.staging)
+    assert_same_rows(warehouse.staging.read(), staging.stage(raw))
+    assert_same_rows(warehouse.activity.read(), activity.hourly_activity(staging.stage(raw), AS_OF))
+
+
+def test_a_correction_at_the_high_water_mark_replaces_the_staged_row(spark, warehouse):
+    corrected = frame_of(spark, [*ROWS, ROWS[5] | {"consumed_at": AS_OF, "sog": 6.0}])
+    for raw in (frame_of(spark, ROWS), corrected):
+        staging.update_staging(raw, warehouse.staging)
+    assert_same_rows(warehouse.staging.read(), staging.stage(corrected))
+
+
 def test_a_failed_stage_is_tried_once_more(spark, warehouse, built, monkeypatch):
     fail_once(monkeypatch, warehouse.staging, "replace")
     fail_once(monkeypatch, warehouse.activity, "replace")

@@ -53,7 +53,7 @@ def rejected_rows(decoded: DataFrame) -> DataFrame:
     return rejected.select("topic_partition", "record_offset", "consumed_at", "reason", "field_name", "payload")
 
 
-def decode_batch(records: DataFrame) -> DataFrame:
+def decode_compactly(records: DataFrame) -> DataFrame:
     """Decode records for caching: only rejects keep their payload."""
     return decode_records(records).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
@@ -64,11 +64,11 @@ def start_ingest(
     """Append a stream of topic records to the raw table as they are, repeats included, and set bad ones aside."""
 
     def store(batch: DataFrame, marks: Marks) -> None:
-        with cached(decode_batch(batch)) as decoded:
+        with cached(batch) as decoded:
             raw.append(good_rows(decoded), marks)
             quarantine.append(rejected_rows(decoded), marks)
 
-    return start_batches(records, store, [raw, quarantine], checkpoint, every)
+    return start_batches(decode_compactly(records), store, [raw, quarantine], checkpoint, every)
 
 
 def catch_up(backlog: DataFrame, raw: Table, quarantine: Table) -> None:
@@ -76,7 +76,7 @@ def catch_up(backlog: DataFrame, raw: Table, quarantine: Table) -> None:
 
     Both tables are written by key, so merging the same backlog again changes nothing.
     """
-    with cached(decode_batch(backlog)) as decoded:
+    with cached(decode_compactly(backlog)) as decoded:
         quarantine.upsert(rejected_rows(decoded))
         compact(raw, good_rows(decoded))
 

@@ -16,6 +16,7 @@ from wakeline.plans.activity import build_activity, update_activity
 from wakeline.plans.last_position import build_last_positions, update_last_positions
 from wakeline.plans.staging import build_staging, update_staging
 from wakeline.plans.warehouse import Warehouse
+from wakeline.sources.table import CHANGES_KEPT_FOR_READERS
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +56,8 @@ def refresh(
         ]
     for mart in running:
         mart.result()
+    for table in (warehouse.staging, warehouse.activity, warehouse.last_position):
+        table.sweep(CHANGES_KEPT_FOR_READERS)
 
 
 def _with_retry(name: str, job: Callable[[], None], delay: timedelta) -> None:

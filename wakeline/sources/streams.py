@@ -15,8 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wakeline.functions.clock import from_micros, instant
 from wakeline.operators.periods import in_period
 from wakeline.schemas import INPUT_SCHEMAS
+from wakeline.sources.files import Folder
 from wakeline.sources.scratch import scratch_folder
-from wakeline.sources.table import Marks, Table
+from wakeline.sources.table import CHANGES_KEPT_FOR_READERS, Marks, Table
 
 KAFKA_SCHEME = "kafka://"
 
@@ -24,9 +25,6 @@ KAFKA_SCHEME = "kafka://"
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 MAX_RECORDS_PER_BATCH = 100_000_000
 
-# Replaced files stay for this many further changes, so that queries that are reading them can finish.
-_CHANGES_KEPT_FOR_READERS = 20
-
 
 def file_stream(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """The files that land in a folder, or match a pattern, as a stream."""
@@ -100,7 +98,7 @@ def start_batches(
         else:
             store(batch, marks)
         for table in tables:
-            table.sweep(_CHANGES_KEPT_FOR_READERS)
+            table.sweep(CHANGES_KEPT_FOR_READERS)
 
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, every)
 
@@ -130,14 +128,16 @@ def replay(
     `start(stream, checkpoint)` starts the job. It stops after each delivery and resumes from its checkpoint.
     """
     spark = history.sparkSession
-    folder = scratch_folder(spark, "replay")
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    landing = folder.reserve("landing")
     shares = [step / deliveries for step in range(1, deliveries)]
     cuts = history.agg(F.percentile_approx(F.unix_micros(arrival), shares, 1000)).collect()[0][0] if shares else None
     for since, until in pairwise([None, *map(from_micros, cuts or []), None]):
-        in_period(history, arrival, since, until).write.mode("append").parquet(f"{folder}/landing")
+        in_period(history, arrival, since, until).write.mode("append").parquet(folder / landing)
         # One delivery is one batch: the files within it are in no order.
-        stream = spark.readStream.schema(history.schema).parquet(f"{folder}/landing")
-        wait_for(start(stream, f"{folder}/checkpoint"))
+        stream = spark.readStream.schema(history.schema).parquet(folder / landing)
+        wait_for(start(stream, folder / "checkpoint"))
+    folder.discard(landing)
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:

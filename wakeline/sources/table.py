@@ -28,6 +28,9 @@ from wakeline.sources.scratch import cached
 
 Marks = Mapping[str, int]
 
+# Recurring jobs leave replaced files for this many further changes, so that queries that are reading them can finish.
+CHANGES_KEPT_FOR_READERS = 20
+
 
 class ConcurrentChange(RuntimeError):
     """Another job replaced the rows that this one was rewriting. Nothing was changed; run it again."""

@@ -35,6 +35,8 @@ def start_with_recent(
     columns = recent.layout.columns
 
     def run(batch: DataFrame, marks: Marks) -> None:
+        if recent.has_reached(marks):
+            return
         remembered = recent.read().withColumn("is_new", F.lit(False))
         both = batch.withColumn("is_new", F.lit(True)).unionByName(remembered, allowMissingColumns=True)
         distinct = both.groupBy(*columns).agg(

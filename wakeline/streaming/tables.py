@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import HOUR, MINUTE, utc_day, within
 from wakeline.functions.codes import not_available_code, reading
-from wakeline.ingest.topic import decode_batch, good_rows, rejected_rows
+from wakeline.ingest.topic import decode_compactly, good_rows, rejected_rows
 from wakeline.operators.versions import keep_greatest
 from wakeline.plans.activity import activity_measures, recompute_hours
 from wakeline.plans.last_position import STATE_COLUMNS
@@ -41,11 +41,11 @@ def start_staging(
     staging, quarantine = warehouse.staging, warehouse.topic_quarantine
 
     def store(batch: DataFrame, marks: Marks) -> None:
-        with cached(decode_batch(batch)) as decoded:
+        with cached(batch) as decoded:
             merge_versions(good_rows(decoded), staging, marks)
             quarantine.append(rejected_rows(decoded), marks)
 
-    return start_batches(records, store, [staging, quarantine], checkpoint, every)
+    return start_batches(decode_compactly(records), store, [staging, quarantine], checkpoint, every)
 
 
 def start_activity(
