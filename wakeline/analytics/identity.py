@@ -67,12 +67,15 @@ def split_shared_ids(fixes: DataFrame) -> DataFrame:
     for max_gap in LINKING_PASSES[1:]:
         links = links.unionByName(materialize(_mutual_best(_candidates(_loose_ends(suspects, links), max_gap))))
 
-    chained = suspects.join(connected_components(links), "node", "left")
-    chained = materialize(chained.select("user_id", *_FIX[:4], F.coalesce("component", "node").alias("chain")))
+    chained = materialize(
+        suspects.select("user_id", "produced_at", "latitude", "longitude", "node")
+        .join(connected_components(links), "node", "left")
+        .withColumn("chain", F.coalesce("component", "node"))
+    )
     ships = chained.groupBy("chain").agg(
         F.min_by("node", "produced_at").alias("ship_id"), F.count("*").alias("ship_fixes")
     )
-    return chained.join(ships, "chain").drop("chain", "node")
+    return chained.join(ships, "chain").drop("chain", "component", "node")
 
 
 def _loose_ends(suspects: DataFrame, links: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ def continues_track() -> Column:
 
 
 def exceeds_top_speed() -> Column:
+    """On a row with a step: whether it was made faster than a transponder can report."""
     return F.col("step_m") > F.col("step_seconds") * (TOP_SPEED_KN * KNOT_M_PER_S)
 
 

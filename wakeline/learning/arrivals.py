@@ -54,6 +54,7 @@ def with_features(cases: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 def train(cases: DataFrame, folder: str) -> PipelineModel | None:
+    """Fit a random forest to the cases and store it in `folder`. None if there are no cases."""
     with training_rows(cases.select(*FEATURES, "actual_minutes")) as rows:
         if rows is None:
             return None

@@ -24,7 +24,8 @@ INPUT_COLUMNS = ("latitude", "longitude", "sog", "cog", "navigational_status")
 # The statuses that motion can reveal: under engine, at anchor, moored, fishing and sailing.
 LEARNED_STATUSES = (0, 1, 5, 7, 8)
 
-FEATURES = ("speed", "swing_m", "nearby_speed", "nearby_turn", "cruising_speed", "slow_share")
+_LOCAL_FEATURES = ("speed", "swing_m", "nearby_speed", "nearby_turn")
+FEATURES = (*_LOCAL_FEATURES, "cruising_speed", "slow_share")
 
 _NEIGHBOURS = 4
 
@@ -61,7 +62,7 @@ def _local_motion(reports: DataFrame) -> DataFrame:
         located.withColumn("turn", turn)
         .withColumns({"nearby_speed": F.avg(speed).over(nearby), "nearby_turn": F.avg("turn").over(nearby)})
         .withColumns({"swing_m": F.stddev(idle_north_m).over(on_spot), "speed": F.coalesce(speed, "nearby_speed")})
-        .select(*_REGION, "produced_at", "navigational_status", "sog", *FEATURES[:4])
+        .select(*_REGION, "produced_at", "navigational_status", "sog", *_LOCAL_FEATURES)
     )
 
 

@@ -89,6 +89,7 @@ def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def load_model(folder: str) -> PipelineModel:
+    """The forest that a training run stored in `folder`."""
     return PipelineModel.load(f"{folder}/model")
 
 
@@ -113,6 +114,7 @@ def classifier_scores(predictions: DataFrame, predicted: str) -> dict[str, float
 
 
 def summary(rows: DataFrame, **aggregates: Column) -> dict[str, float | None]:
+    """The named aggregates over all of `rows`."""
     return rows.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0].asDict()
 
 

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import distance_m, earth_centred, point
+from wakeline.functions.geo import Point, distance_m, earth_centred, point
 from wakeline.operators.joins import lookup_join
 from wakeline.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def nearest_neighbours(places: DataFrame, key: str, count: int, max_distance_m:
         places.select(key, *spot, F.row_number().over(Window.partitionBy(*spot).orderBy(key)).alias("_rank"))
         .where(F.col("_rank") <= wanted)
         .withColumn("_level", F.explode(F.sequence(F.lit(_FINEST_LEVEL), F.lit(top_level))))
-        .transform(_in_own_cube, "", edge)
+        .transform(_in_own_cube, edge)
     )
     full_cubes = candidates.groupBy(*cube).count().where(F.col("count") >= wanted)
 
@@ -53,7 +53,7 @@ def nearest_neighbours(places: DataFrame, key: str, count: int, max_distance_m:
             F.least(F.col("_full") + 1, F.lit(top_level)).alias("_level"),
             F.least(F.pow(2, "_full") * math.sqrt(3), F.lit(float(max_distance_m))).alias("_reach"),
         )
-        .transform(_in_touched_cubes, "a_", edge, F.col("_reach"))
+        .transform(_in_touched_cubes, point("a_"), edge, F.col("_reach"))
     )
     nearest_first = Window.partitionBy("a_latitude", "a_longitude").orderBy("distance_m", key)
     found = (
@@ -73,15 +73,15 @@ def nearest_neighbours(places: DataFrame, key: str, count: int, max_distance_m:
     )
 
 
-def _in_own_cube(rows: DataFrame, prefix: str, edge: Column) -> DataFrame:
-    coordinates = earth_centred(point(prefix))
+def _in_own_cube(rows: DataFrame, edge: Column) -> DataFrame:
+    coordinates = earth_centred(point())
     return rows.withColumns({axis: F.floor(value / edge) for axis, value in zip(_AXES, coordinates, strict=True)})
 
 
-def _in_touched_cubes(rows: DataFrame, prefix: str, edge: Column, radius: Column) -> DataFrame:
-    """Repeat each row for every cube that reaches to within `radius` of it along all three axes."""
+def _in_touched_cubes(rows: DataFrame, centre: Point, edge: Column, radius: Column) -> DataFrame:
+    """Repeat each row for every cube that reaches to within `radius` of `centre` along all three axes."""
     reach = radius + _ROUNDING_SLACK_M
-    rows = rows.withColumns(dict(zip(_AXES, earth_centred(point(prefix)), strict=True)))
+    rows = rows.withColumns(dict(zip(_AXES, earth_centred(centre), strict=True)))
     for axis in _AXES:
         cubes = F.sequence(F.floor((F.col(axis) - reach) / edge), F.floor((F.col(axis) + reach) / edge))
         rows = rows.withColumn(axis, F.explode(cubes))

@@ -51,6 +51,7 @@ def update_activity(
 
 
 def touched_hours(arrivals: DataFrame) -> DataFrame:
+    """The vessel hours that the rows of `arrivals` fall into."""
     return arrivals.select("user_id", floor_to("produced_at", HOUR).alias("hour")).distinct()
 
 

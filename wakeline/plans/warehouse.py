@@ -65,11 +65,13 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, layout: Layout) -> Table:
+        """The warehouse's table with this layout, whether or not it has been written yet."""
         if layout not in self._tables:
             self._tables[layout] = Table(self.spark, f"{self.path}/{layout.name}", layout)
         return self._tables[layout]
 
     def checkpoint(self, job: str) -> str:
+        """The folder in which a streaming job keeps its progress."""
         return f"{self.path}/checkpoints/{job}"
 
     @property

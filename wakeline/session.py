@@ -28,5 +28,6 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 
 
 def apply_required_settings(spark: SparkSession) -> None:
+    """Set the few options without which these jobs would still be right, but slow."""
     for name, value in _REQUIRED.items():
         spark.conf.set(name, value)

@@ -90,9 +90,11 @@ class Table:
         return self._current().number > 0
 
     def mark(self, name: str) -> int | None:
+        """The value that the last write with a mark of this name left, if any."""
         return self._current().marks.get(name)
 
     def has_reached(self, marks: Marks | None) -> bool:
+        """Whether a write with these marks, or with later ones, has already been made."""
         return self._current().has_reached(marks)
 
     def days(self, unless_label: str | None = None) -> list[date]:
@@ -110,6 +112,7 @@ class Table:
         return in_period(self._rows(folders), self.layout.time, since, until)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of the given UTC days."""
         return self._rows(self._folders_of(days))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -126,6 +129,7 @@ class Table:
         return latest(self.read_days(newest_day), self.layout.time) if newest_day else None
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add `rows` as they are, whatever keys the table already holds."""
         self._change([], rows, "append", marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
