@@ -73,14 +73,18 @@ def _merge_chunk(edges: pa.Table) -> pa.Table:
     node_draws = np.empty(len(nodes), dtype=np.int64)
     node_draws[codes] = draws
 
-    a, b = np.split(codes, 2)
-    root = np.arange(len(nodes))
+    root = unite(np.arange(len(nodes)), *np.split(codes, 2))
+    return pa.table({"node": nodes, "component": nodes.take(root), "draw": node_draws[root]})
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the sets of each `a` and `b`. `root` names the least member of every element's set, before and after."""
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, above := root[root]):
             root = above
-    return pa.table({"node": nodes, "component": nodes.take(root), "draw": node_draws[root]})
+    return root
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
