@@ -18,8 +18,8 @@ from wakeline.llm.arrays import GOLDEN, offsets_of, tally
 from wakeline.llm.words import clean_text, split_words, text_slices
 from wakeline.sources.scratch import materialize
 
-# A word is also a term by its first bytes, which lets an unseen inflection stand for the known ones.
-STEM_BYTES = (4, 6)
+# A longer word is also a term by its first bytes, which lets an unseen inflection stand for the known ones.
+STEM_BYTES = 6
 
 
 class ToxicityModel(NamedTuple):
@@ -63,14 +63,14 @@ def fit_toxicity(
     max_examples: int = 20_000,
     max_terms: int = 2_048,
     rank: int = 8,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` labelled documents, up to half of them toxic, chosen by a hash of their ids.
 
     Spark counts the terms of those documents and picks `max_terms`: the ones that say most about the label, and the
-    most frequent ones, which may matter only in pairs. The fit needs `max_examples * max_terms * 4` bytes. `penalty`
-    is about how many documents a term must explain to keep its weight.
+    most frequent ones, which may matter only in pairs. The fit needs `max_examples * max_terms * 4` bytes. A higher
+    `penalty` leaves fewer terms in the model.
 
     Null labels and ids are ignored, an id that is labelled both ways counts as toxic, and repeated documents count
     once. Unless both classes occur, every text gets the same score: 0.25 if none is toxic, otherwise 0.75.
@@ -80,7 +80,7 @@ def fit_toxicity(
     if toxic in (0, total):
         return ToxicityModel(np.zeros(0, np.int64), np.log(3 if toxic else 1 / 3), np.zeros(0), np.zeros((0, rank)))
 
-    terms = _choose_terms(examples, total, toxic, max_terms)
+    terms, candidates = _choose_terms(examples, total, toxic, max_terms)
 
     def as_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +93,9 @@ def fit_toxicity(
     rows = sorted(examples.mapInArrow(as_bits, "toxic boolean, bits binary").collect())
     packed = np.frombuffer(b"".join(row.bits for row in rows), np.uint8).reshape(len(rows), -1)
     present = np.unpackbits(packed, axis=1, count=len(terms)).astype(np.float32)
-    used, bias, weights, factors = _fit_machine(present, np.array([row.toxic for row in rows]), rank, penalty, seed)
+    is_toxic = np.array([row.toxic for row in rows])
+    prior = _own_evidence(present, is_toxic, candidates)
+    used, bias, weights, factors = _fit_machine(present, is_toxic, prior, rank, penalty, seed)
     return ToxicityModel(terms[used], bias, weights, factors)
 
 
@@ -128,8 +130,9 @@ def _example_terms(
     return examples.groupBy("id", "toxic").agg(F.max("terms").alias("terms")).drop("id")
 
 
-def _choose_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> np.ndarray:
-    counts = (
+def _choose_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> tuple[np.ndarray, int]:
+    """The chosen terms, and among how many they were chosen."""
+    counts = materialize(
         examples.select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic"))
@@ -140,46 +143,61 @@ def _choose_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -
     information += _log_likelihood(hits, texts) + _log_likelihood(toxic - hits, total - texts)
     frequent = counts.orderBy(F.desc("texts"), "term").limit(max_terms // 4)
     telling = counts.orderBy(F.desc(information), "term").limit(max_terms - max_terms // 4)
-    return np.array(sorted({row.term for row in frequent.union(telling).collect()}), dtype=np.int64)
+    return np.array(sorted({row.term for row in frequent.union(telling).collect()}), dtype=np.int64), counts.count()
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
     return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in (hits, trials - hits))
 
 
+def _own_evidence(present: np.ndarray, toxic: np.ndarray, candidates: int) -> np.ndarray:
+    """Each term's log odds ratio, times the probability that it is more than the luckiest of `candidates` terms."""
+    with_term = np.stack([toxic, ~toxic]).astype(np.float32) @ present
+    table = np.stack([with_term, np.array([[toxic.sum()], [(~toxic).sum()]]) - with_term])
+    expected = table.sum(axis=0) * table.sum(axis=1, keepdims=True) / len(toxic)
+    information = (table * np.log((table + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
+    log_odds = np.log((table[:, 0] + 0.5) / (table[:, 1] + 0.5))
+    is_real = _sigmoid(information - np.log(candidates + 1))
+    return np.where(is_real > 0.5, is_real * (log_odds[0] - log_odds[1]), 0).astype(np.float32)
+
+
 def _fit_machine(
-    present: np.ndarray, toxic: np.ndarray, rank: int, penalty: float, seed: int, steps: int = 400
+    present: np.ndarray, toxic: np.ndarray, prior: np.ndarray, rank: int, penalty: float, seed: int, steps: int = 400
 ) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
     """Minimise the logistic loss by proximal Adam, with a lasso on weights and a group lasso on vectors.
 
-    The penalties take terms that explain nothing out of the model. Otherwise their noise would add up in long texts.
+    Weights are drawn towards `prior`, so an insult keeps its weight even if it never occurs without another. Terms that
+    explain nothing leave the model, or their noise would add up in long texts. Chance associations grow with the root
+    of a term's count, and so does its penalty.
     """
     used = np.arange(present.shape[1])
     terms = np.random.default_rng(seed).normal(0, 0.02, (len(used), 1 + rank)).astype(np.float32)
     terms[:, 0] = 0
     bias = float(np.log(toxic.mean() / (1 - toxic.mean())))
     momentum, scale = np.zeros_like(terms), np.zeros((len(used), 2), np.float32)
+    chance = penalty * np.sqrt(present.sum(axis=0) + 1)[:, None] * np.array([1, 2], np.float32)
     for step in range(1, steps + 1):
-        sums = present @ np.column_stack([terms[:, 0] - 0.5 * (terms[:, 1:] ** 2).sum(axis=1), terms[:, 1:]])
-        error = (_sigmoid(bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1)) - toxic).astype(np.float32)
-        sums[:, 0] = 1
+        own = prior + terms[:, 0] - 0.5 * (terms[:, 1:] ** 2).sum(axis=1)
+        sums = present @ np.column_stack([own, terms[:, 1:]])
+        predicted = _sigmoid(bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1))
+        error, sums[:, 0] = (predicted - toxic).astype(np.float32), 1
         gradient = ((error[:, None] * sums).T @ present).T
         gradient[:, 1:] -= gradient[:, :1] * terms[:, 1:]
+        bias -= 0.5 * float(error.sum() / (1 + np.abs(error).sum()))
 
         momentum += 0.2 * (gradient - momentum)
         scale += 0.1 * (_lengths(gradient) ** 2 - scale)
         pace = np.array([0.3, 0.1], np.float32) * min(1, 2 - 2 * step / (steps + 1))
-        pace = pace / (np.sqrt(scale / (1 - 0.9**step)) + penalty)
+        pace = pace / (np.sqrt(scale / (1 - 0.9**step)) + chance)
         terms -= np.repeat(pace, [1, rank], axis=1) * momentum
-        shrunk = np.maximum(0, 1 - pace * penalty * np.array([1, 2], np.float32) / (_lengths(terms) + 1e-12))
-        terms *= np.repeat(shrunk, [1, rank], axis=1)
-        bias -= 2 * float(error.mean())
+        shrinkage = pace * chance * min(1, step / 50) / (_lengths(terms) + 1e-12)
+        terms *= np.repeat(np.maximum(0, 1 - shrinkage), [1, rank], axis=1)
 
         if step % 100 == 0:
-            alive = terms.any(axis=1) | (np.abs(gradient[:, 0]) > penalty / 2)
-            used, terms, momentum, scale = used[alive], terms[alive], momentum[alive], scale[alive]
-            present = present[:, alive]
-    return used, bias, terms[:, 0].astype(float), terms[:, 1:].astype(float)
+            alive = (prior != 0) | terms.any(axis=1) | (np.abs(gradient[:, 0]) > chance[:, 0] / 2)
+            used, prior, terms, present = used[alive], prior[alive], terms[alive], present[:, alive]
+            momentum, scale, chance = momentum[alive], scale[alive], chance[alive]
+    return used, bias, (prior + terms[:, 0]).astype(float), terms[:, 1:].astype(float)
 
 
 def _lengths(terms: np.ndarray) -> np.ndarray:
@@ -194,8 +212,9 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each occurrence of a word or stem: the number of its text, and a 40-bit hash."""
     words = split_words(texts)
-    hashes = np.concatenate([words.hashes(), *(words.hashes(size) * GOLDEN for size in STEM_BYTES)])
-    return np.tile(words.text_numbers(), 1 + len(STEM_BYTES)), (hashes >> np.uint64(24)).view(np.int64)
+    text, has_stem = words.text_numbers(), words.lengths > STEM_BYTES
+    hashes = np.concatenate([words.hashes(), words.hashes(STEM_BYTES)[has_stem] * GOLDEN])
+    return np.concatenate([text, text[has_stem]]), (hashes >> np.uint64(24)).view(np.int64)
 
 
 def _distinct_pairs(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
