@@ -76,7 +76,9 @@ def test_nearest_disc(spark, scattered):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, how):
+@pytest.mark.parametrize("rows_per_salt", [20, 1000])
+def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how, rows_per_salt):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
     rows = spark.range(300).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20).alias("key"))
     lookup = spark.range(30).select((F.col("id") % 15).alias("key"), F.col("id").alias("value"))
     assert_same_rows(joins.salted_join(rows, lookup, ["key"], how, spread_by=["id"]), rows.join(lookup, "key", how))

@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, slot_no
+from wakeline.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-SALTS = 32
+
+# A key gets one salt for every so many of its rows.
+ROWS_PER_SALT = 500_000
+
+# At most this many keys are salted, which bounds their broadcast. Adaptive execution splits any further hot ones.
+HOT_KEYS = 10_000
 
 
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,12 +47,22 @@ def lookup_join(
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Shuffle join that deals each key's `rows` out to several tasks and gives each a copy of the key's `lookup` rows.
+    """Shuffle join that deals a hot key's `rows` out to several tasks, each with a copy of the key's `lookup` rows.
 
-    The salt is a hash of the `spread_by` columns, so a retried task deals its rows the same way.
+    Keys are measured on a sample, and the `lookup` rows of the others are shuffled once. The sample and the salt
+    are hashes of the `spread_by` columns, so a retried task deals its rows the same way.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    one_in = max(1, ROWS_PER_SALT // 1000)
+    sample = with_keys(rows, on).where(F.pmod(F.xxhash64(*on, *spread_by), F.lit(one_in)) == 0)
+    salts = sample.groupBy(*on).agg(F.ceil(F.count("*") * one_in / ROWS_PER_SALT).cast("int").alias("_salts"))
+    hot = materialize(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(HOT_KEYS))
+    if hot.isEmpty():
+        return rows.join(lookup, list(on), how)
+
+    rows, lookup = (side.join(F.broadcast(hot), list(on), "left") for side in (rows, lookup))
+    count = F.coalesce("_salts", F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), count)).drop("_salts")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))).drop("_salts")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
