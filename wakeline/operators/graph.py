@@ -24,18 +24,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round merges every node into a representative and keeps only the edges between different
     representatives. Tasks merge whatever their own chunk of edges connects, so nearby ids settle at
     once. Representatives are drawn by a new hash each round, which shrinks any graph, even one long
-    chain, in logarithmically many rounds (Bögeholz, Brand and Todor, ICDE 2020).
+    chain, in logarithmically many rounds (Bögeholz, Brand and Todor, ICDE 2020). Once the edges
+    that are left fit one chunk, a last round settles them without a shuffle.
     """
     edges = materialize(edges.select("a", "b"))
     merges = []
     for round_no in count():
-        merges.append(materialize(_representatives(edges, round_no)))
+        if edges.count() <= CHUNK_EDGES:
+            merges.append(materialize(_merged_chunks(edges.coalesce(1), round_no).drop("draw")))
+            break
+        merged = _merged_chunks(edges.repartitionByRange("a", "b"), round_no)
+        merges.append(materialize(merged.groupBy("node").agg(F.min_by("component", "draw").alias("component"))))
         for end in ("a", "b"):
             renaming = merges[-1].toDF(end, "_merged")
             edges = edges.join(renaming, end).withColumn(end, F.col("_merged")).drop("_merged")
         edges = materialize(edges.where(F.col("a") != F.col("b")).distinct())
-        if edges.isEmpty():
-            break
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -44,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _representatives(edges: DataFrame, round_no: int) -> DataFrame:
+def _merged_chunks(edges: DataFrame, round_no: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     chunk_edges = CHUNK_EDGES
 
@@ -52,13 +55,8 @@ def _representatives(edges: DataFrame, round_no: int) -> DataFrame:
         for chunk in in_chunks(batches, chunk_edges):
             yield from _merge_chunk(chunk).to_batches()
 
-    return (
-        edges.repartitionByRange("a", "b")
-        .select("a", "b", *(F.xxhash64(end, F.lit(round_no)).alias(f"draw_{end}") for end in ("a", "b")))
-        .mapInArrow(merge_chunks, f"node {node_type}, component {node_type}, draw bigint")
-        .groupBy("node")
-        .agg(F.min_by("component", "draw").alias("component"))
-    )
+    draws = (F.xxhash64(end, F.lit(round_no)).alias(f"draw_{end}") for end in ("a", "b"))
+    return edges.select("a", "b", *draws).mapInArrow(merge_chunks, f"node {node_type}, component {node_type}, draw bigint")
 
 
 def _merge_chunk(edges: pa.Table) -> pa.Table:
