@@ -6,8 +6,8 @@
 3. Proposed pairs are aligned, and those that are similar enough merge their classes.
 
 Steps 2 and 3 run in up to three sweeps. The first two propose one partner per text, which settles a large group of
-copies in linear work. The last aligns every pair that is still open. So the classes are the ones that aligning all
-pairs of every bucket would give, and no bucket is capped or has to fit one task.
+copies in linear work. The last aligns every pair that is still open after a look at much finer parity maps. So the
+classes are the ones that aligning all pairs of every bucket would give, and no bucket is capped or has to fit one task.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,14 @@ from wakeline.operators.graph import connected_components
 from wakeline.operators.joins import lookup_join
 from wakeline.sources.scratch import materialize
 
+# Bits per shingle in the parity maps of all texts, and in those of the few that reach the last sweep.
+_COARSE_BITS, _FINE_BITS = 2, 64
+
+# In the first sweep a text proposes the last partner with this margin, so that copies gather round the same one.
+_SAFE_MARGIN = 0.2
+
+_PAIRS_PER_TASK = 20_000
+
 
 class Settings(NamedTuple):
     """A pair of similarity s shares one of `sketches` sketches with probability 1 - (1 - s ** sampled) ** sketches.
@@ -101,7 +109,7 @@ def _sketch(texts: DataFrame, settings: Settings) -> DataFrame:
             if len(shingles):
                 labelled = order_minhash.label_occurrences(shingles)
                 samples[row] = shingles[order_minhash.ordered_minima(labelled, multipliers, settings.sampled)]
-                lengths[row], maps[row] = len(shingles), order_minhash.parity_map(labelled)
+                lengths[row], maps[row] = len(shingles), order_minhash.parity_map(labelled, _COARSE_BITS)
         keys = multipliers.astype(np.uint64)
         for place in range(settings.sampled):
             keys = mix(keys + samples[lengths > 0, :, place])
@@ -128,22 +136,32 @@ def _link(rows: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
 
     links = texts.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     components = links.toDF("node", "component")
-    for all_tiles, all_partners in ((False, False), (True, False), (True, True)):
+    for sweep, enough_margin in enumerate((_SAFE_MARGIN, 1.0, None)):
         members = suspects.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = materialize(_propose(_tiles(members, settings.block_texts, all_tiles), settings.threshold, all_partners))
-        if pairs.isEmpty():
-            if all_tiles:
-                break
-            continue
-        found = materialize(_aligned(pairs, bodies, settings))
+        tiles = _tiles(members, settings.block_texts, all_tiles=sweep > 0)
+        pairs = materialize(_propose(tiles, settings.threshold, enough_margin))
+        if pairs.isEmpty() and sweep > 0:
+            break
+        paired = materialize(bodies.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi"))
+        found = materialize(_aligned(pairs, paired, settings))
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links)
-        if all_tiles:
-            suspects = suspects.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
+        if sweep == 1:
+            # This sweep saw every tile, so a text that it didn't pair has no open pair left.
+            suspects = materialize(suspects.drop("parity").join(_fine_parity(paired, settings), "node"))
     return components
 
 
+def _fine_parity(bodies: DataFrame, settings: Settings) -> DataFrame:
+    @F.arrow_udf("binary")
+    def parity(texts: pa.Array) -> pa.Array:
+        labelled = map(order_minhash.label_occurrences, order_minhash.shingle_sequences(texts, settings.words_per_shingle))
+        return pa.array([order_minhash.parity_map(shingles, _FINE_BITS) for shingles in labelled], pa.binary())
+
+    return bodies.select("node", parity("text").alias("parity"))
+
+
 def _tiles(members: DataFrame, block_texts: int, all_tiles: bool) -> DataFrame:
     """Copy the members of each bucket that holds several classes to the `tile`s, pairs of blocks, that they are in.
 
@@ -179,8 +197,11 @@ def _tiles(members: DataFrame, block_texts: int, all_tiles: bool) -> DataFrame:
     )
 
 
-def _propose(tiles: DataFrame, threshold: float, all_partners: bool) -> DataFrame:
-    """Plausible pairs (`a`, `b`) of different classes: all of them, or only each text with its last partner."""
+def _propose(tiles: DataFrame, threshold: float, enough_margin: float | None) -> DataFrame:
+    """Plausible pairs (`a`, `b`) of different classes: all of them if `enough_margin` is None.
+
+    Otherwise each text has one partner: that with the widest margin up to `enough_margin`, and of those the last.
+    """
 
     def within_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
@@ -189,19 +210,23 @@ def _propose(tiles: DataFrame, threshold: float, all_partners: bool) -> DataFram
             class_bounds = np.union1d(tile_bounds, run_bounds(component))
             class_end, tile_end = (np.repeat(bounds[1:], np.diff(bounds)) for bounds in (class_bounds, tile_bounds))
             data, bounds = binary_parts(batch["parity"])
-            last_partner = np.full(len(node), -1)
-            for a, b in order_minhash.plausible_pairs(
-                class_end, tile_end, length, data.copy().view(np.uint64), bounds // 8, threshold
-            ):
-                if not all_partners:
-                    np.maximum.at(last_partner, np.concatenate([a, b]), node[np.concatenate([b, a])])
+            by_node = np.argsort(node)
+            place, best = np.argsort(by_node), np.full(len(node), -1)
+            maps = data.copy().view(np.uint64)
+            for a, b, margin in order_minhash.plausible_pairs(class_end, tile_end, length, maps, bounds // 8, threshold):
+                percent = (100 * np.minimum(margin, enough_margin or 1)).astype(np.int64)
+                if enough_margin:
+                    np.maximum.at(best, a, percent * len(node) + place[b])
+                    np.maximum.at(best, b, percent * len(node) + place[a])
                 elif len(a):
-                    yield pa.record_batch({"a": node[a], "b": node[b]})
-            yield pa.record_batch({"a": node[last_partner >= 0], "b": last_partner[last_partner >= 0]})
-
-    pairs = tiles.repartition("tile").sortWithinPartitions("tile", "component").mapInArrow(within_tiles, "a long, b long")
-    if not all_partners:
-        pairs = pairs.groupBy("a").agg(F.max("b").alias("b"))
+                    yield pa.record_batch({"a": node[a], "b": node[b], "percent": percent})
+            percent, partner = np.divmod(best[best >= 0], len(node))
+            yield pa.record_batch({"a": node[best >= 0], "b": node[by_node[partner]], "percent": percent})
+
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "component")
+    pairs = ordered.mapInArrow(within_tiles, "a long, b long, percent long")
+    if enough_margin:
+        pairs = pairs.groupBy("a").agg(F.max(F.struct("percent", "b"))["b"].alias("b"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -214,8 +239,8 @@ def _aligned(pairs: DataFrame, bodies: DataFrame, settings: Settings) -> DataFra
             similar = [order_minhash.aligns(a, b, settings.threshold) for a, b in zip(*sides)]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    needed = materialize(bodies.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi"))
-    pairs = pairs.repartition("a", "b")
+    # Adaptive execution would size partitions by these short rows, and not by the texts that they stand for.
+    pairs = pairs.repartition(max(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // _PAIRS_PER_TASK))
     for end, other in ("ab", "ba"):
-        pairs = lookup_join(pairs, needed.toDF(end, f"text_{end}"), [end], spread_by=[other])
+        pairs = lookup_join(pairs, bodies.toDF(end, f"text_{end}"), [end], spread_by=[other])
     return pairs.mapInArrow(align, "a long, b long")

@@ -56,15 +56,15 @@ def ordered_minima(labelled: np.ndarray, multipliers: np.ndarray, sampled: int)
     return np.sort(np.concatenate(smallest), axis=1)
 
 
-def parity_map(labelled: np.ndarray) -> bytes:
-    """A power of two of bits, two to four per shingle, each flipped by every shingle that hashes to it.
+def parity_map(labelled: np.ndarray, bits_per_shingle: int) -> bytes:
+    """At least so many bits per shingle, a power of two, each flipped by every shingle that hashes to it.
 
     Two maps differ in at most as many bits as their texts have unshared shingles, also after the larger is folded in
     half. That rules out most dissimilar pairs, and never a similar one.
     """
-    bits = max(64, 2 << (len(labelled) - 1).bit_length())
-    flips = np.bincount((labelled & np.uint64(bits - 1)).view(np.int64), minlength=bits)
-    return np.packbits(flips.astype(np.uint8) & 1).tobytes()
+    flipped = np.zeros(max(64, 1 << (bits_per_shingle * len(labelled) - 1).bit_length()), np.uint8)
+    np.add.at(flipped, (labelled & np.uint64(len(flipped) - 1)).view(np.int64), np.uint8(1))
+    return np.packbits(flipped & 1).tobytes()
 
 
 def matches_needed(length_a, length_b, threshold: float):
@@ -74,10 +74,11 @@ def matches_needed(length_a, length_b, threshold: float):
 
 def plausible_pairs(
     first_partner: np.ndarray, end: np.ndarray, lengths: np.ndarray, maps: np.ndarray, bounds: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Of each text `i` and the texts from `first_partner[i]` up to `end[i]`, the pairs that might reach `threshold`.
 
-    The parity map of text `i` is `maps[bounds[i]:bounds[i + 1]]`, in 64-bit words.
+    Each comes with its margin: the share of the allowed differences that the maps leave unused. The parity map of text
+    `i` is `maps[bounds[i]:bounds[i + 1]]`, in 64-bit words.
     """
     sizes = np.diff(bounds)
     largest_first = np.argsort(-sizes, kind="stable")
@@ -97,8 +98,9 @@ def plausible_pairs(
         for size, level in folded.items():
             pairs = np.flatnonzero(common == size)
             unshared = np.bitwise_count(level[place[a[pairs]]] ^ level[place[b[pairs]]]).sum(axis=1, dtype=np.int64)
-            pairs = pairs[unshared <= allowed[pairs]]
-            yield a[pairs], b[pairs]
+            plausible = unshared <= allowed[pairs]
+            pairs = pairs[plausible]
+            yield a[pairs], b[pairs], 1 - unshared[plausible] / np.maximum(allowed[pairs], 1)
 
 
 def aligns(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
