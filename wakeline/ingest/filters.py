@@ -23,10 +23,9 @@ def collapse_repeats(reports: DataFrame, max_gap: timedelta = timedelta(seconds=
     These agree in every field but got different stamps, so their keys differ. Each burst of such
     twins, at most `max_gap` apart, becomes its earliest report with the number of its `repeats`.
     """
-    # Among one vessel's reports a 64-bit digest stands in for the other fields, which sorts much faster.
+    # The fields decide who is a twin. Their digest goes first only because it sorts much faster.
     twins = reports.withColumn("content", F.xxhash64(*REPORT_COLUMNS))
-    fields = {name: (F.min, F.col(name)) for name in REPORT_COLUMNS if name != "user_id"}
-    bursts = runs(twins, ["content", "user_id"], "produced_at", max_gap, totals=fields)
+    bursts = runs(twins, ["content", *REPORT_COLUMNS], "produced_at", max_gap)
     return bursts.select(
         F.col("started_at").alias("produced_at"), *REPORT_COLUMNS, (F.col("rows") - 1).alias("repeats")
     )

@@ -1,5 +1,6 @@
 """Strict decoding of JSON payloads that says what is wrong with those that fail."""
 
+import secrets
 from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_, getitem
@@ -14,6 +15,9 @@ from wakeline.schemas import Field
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+# Keys that no payload can know.
+_DOCUMENTS, _END = f"documents_{secrets.token_hex(8)}", f"end_{secrets.token_hex(8)}"
+
 # Spark reads any JSON value into a string column, as its text, whereas a variant remembers what it was.
 _PARSED_AS = {
     "integer": "bigint",
@@ -58,19 +62,23 @@ def decode_json(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> Da
 
 
 def _parsed(column: str, schema: str) -> Column:
-    """Spark stops reading after a payload's first value. Wrapping the payload exposes whatever trails it."""
-    wrapped = F.concat(F.lit('{"documents":['), F.col(column), F.lit('],"whole":true}'))
-    return F.from_json(wrapped, f"documents array<{schema}>, whole boolean, fault string", _STRICT)
+    """Spark stops reading after a payload's first value, so the payload is put in a list, before an end mark.
+
+    The mark is that list's second element only if the payload is one value and closes nothing around it.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_DOCUMENTS}":['), F.col(column), F.lit(f',{{"{_END}":true}}]}}'))
+    marked = schema.replace("struct<", f"struct<{_END}: boolean, ", 1)
+    return F.from_json(wrapped, f"{_DOCUMENTS} array<{marked}>, fault string", _STRICT)
 
 
 def _value_at(parsed: str, path: str) -> Column:
-    return reduce(getitem, path.split("."), F.get(f"{parsed}.documents", 0))
+    return reduce(getitem, path.split("."), F.get(f"{parsed}.{_DOCUMENTS}", 0))
 
 
 def _is_one_object(parsed: str) -> Column:
-    result = F.col(parsed)
-    is_sound = result["fault"].isNull() & result["whole"] & (F.size(result["documents"]) == 1)
-    return F.coalesce(is_sound & F.get(result["documents"], 0).isNotNull(), F.lit(False))
+    documents = F.col(parsed)[_DOCUMENTS]
+    is_sound = F.col(parsed)["fault"].isNull() & (F.size(documents) == 2) & F.get(documents, 1)[_END]
+    return F.coalesce(is_sound & F.get(documents, 0).isNotNull(), F.lit(False))
 
 
 def _checked(field: Field, value: Column) -> Column:

@@ -1,6 +1,8 @@
 """Is ingest working? Volume, delay, redeliveries and gaps."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +47,8 @@ def hourly_lag(staged: DataFrame) -> DataFrame:
 
 def daily_redeliveries(raw: DataFrame) -> DataFrame:
     """Per day, how many reports were stored more than once, and how many of those have versions that disagree."""
-    # A 64-bit digest stands in for the 13 fields, which keeps the shuffle narrow.
-    content = F.xxhash64(*REPORT_COLUMNS)
-    reports = raw.groupBy(*REPORT_KEY).agg(
-        F.count("*").alias("versions"), (F.min(content) != F.max(content)).alias("conflicts")
-    )
+    differs = reduce(or_, (F.min(name) != F.max(name) for name in REPORT_COLUMNS if name not in REPORT_KEY))
+    reports = raw.groupBy(*REPORT_KEY).agg(F.count("*").alias("versions"), differs.alias("conflicts"))
     return (
         reports.groupBy(utc_day("produced_at").alias("day"))
         .agg(
