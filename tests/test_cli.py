@@ -1,14 +1,20 @@
 """The command line, run from feed files to the dashboard. The messages are made up."""
 
 import json
+import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.builders import arrow_table, at, message_text, minutes, record_text, report
+from tests.compare import assert_same_rows
 from wakeline.catalogue import QUERIES
 from wakeline.cli import main
+from wakeline.plans.warehouse import Warehouse
 from wakeline.schemas import RAW_SCHEMA
+from wakeline.streaming import alerts, coverage, tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -58,6 +64,36 @@ def test_continuous_jobs_follow_the_topic(tmp_path, odd_dir):
     assert pq.read_table(output).to_pylist() == [{"zone_id": 1, "new_status": 6, "distress": True}]
 
 
+def test_a_job_started_long_after_its_records_landed_gets_what_a_running_one_got(spark: SparkSession, tmp_path):
+    results = {
+        "close-approaches": lambda warehouse: warehouse.table(alerts.CLOSE_APPROACHES).read(),
+        "closed-hours": lambda warehouse: warehouse.table(tables.CLOSED_HOURS).read(),
+        "sessions": coverage.read_sessions,
+        "status-changes": lambda warehouse: warehouse.table(alerts.STATUS_CHANGES).read(),
+        "traffic": lambda warehouse: warehouse.table(coverage.SLIDING_TRAFFIC).read(),
+    }
+    topic = tmp_path / "topic"
+    topic.mkdir()
+
+    def watch(name: str) -> None:
+        def run(job: str) -> int:
+            return main(["watch", job, str(tmp_path / name), "--topic", str(topic)])
+
+        with ThreadPoolExecutor(len(results)) as pool:
+            assert not any(pool.map(run, results))
+
+    for number, sent in enumerate((at("2025-03-01 00:10"), at("2025-03-01 03:10"))):
+        landed = topic / f"{number}.json"
+        landed.write_text("\n".join(record_text(report(user_id, sent, navigational_status=number)) for user_id in "12"))
+        os.utime(landed, (sent.timestamp() + 2,) * 2)
+        watch("running")
+    watch("stopped")
+    for result in results.values():
+        caught_up = result(Warehouse(spark, tmp_path / "stopped"))
+        assert not caught_up.isEmpty()
+        assert_same_rows(caught_up, result(Warehouse(spark, tmp_path / "running")))
+
+
 def test_a_failed_data_test_shows_in_the_exit_status(tmp_path):
     history, warehouse = tmp_path / "history.parquet", str(tmp_path / "warehouse")
     pq.write_table(arrow_table([report("1", at("2025-03-01 00:10"), message_id=18)], RAW_SCHEMA), history)

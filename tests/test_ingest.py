@@ -13,7 +13,7 @@ from wakeline.functions.geo import Box
 from wakeline.ingest import feed, queries, topic
 from wakeline.plans.chain import run_chain
 from wakeline.schemas import FEED_SCHEMA, TOPIC_SCHEMA
-from wakeline.sources.streams import as_topic_records, file_stream, wait_for
+from wakeline.sources.streams import as_topic_records, file_stream, kafka_options, wait_for
 from wakeline.statements import with_definitions
 
 NOW = at("2025-03-01 00:30")
@@ -27,6 +27,34 @@ def messages(*payloads: str | None, first_second: int = 0) -> list[dict]:
     ]
 
 
+def escapes(good: str) -> list[str]:
+    """Payloads that try to close a list or object that a parser may have put around them."""
+    return [
+        f'{good}],"whole":true}} junk',
+        f'{good}],"x":[',
+        f'{good}],"x":[1',
+        f'],"documents":[{good}',
+        f"{good},{{}}]}} junk",
+    ]
+
+
+def test_messages_that_close_their_surroundings_are_malformed(spark):
+    crafted = frame_of(spark, messages(*escapes(message_text(SOUND))), FEED_SCHEMA)
+    assert [row.reason for row in feed.rejected_messages(crafted).collect()] == ["malformed"] * 5
+
+
+def test_a_kafka_address_carries_further_options():
+    address = "kafka://one:9092,two:9092/reports?kafka.group.id=loader&startingOffsets=latest"
+    options = kafka_options(address, reading=True)
+    assert options["kafka.bootstrap.servers"] == "one:9092,two:9092" and options["subscribe"] == "reports"
+    assert options["kafka.group.id"] == "loader" and options["startingOffsets"] == "latest"
+    assert kafka_options("kafka://one:9092/reports?kafka.acks=all", reading=False) == {
+        "kafka.bootstrap.servers": "one:9092",
+        "topic": "reports",
+        "kafka.acks": "all",
+    }
+
+
 def test_records_get_the_first_reason_that_applies_and_the_first_field_at_fault(spark):
     text = record_text(SOUND)
     expected = {
@@ -38,6 +66,7 @@ def test_records_get_the_first_reason_that_applies_and_the_first_field_at_fault(
         "": ("malformed", None),
         text[:-1]: ("malformed", None),
         f"[{text}]": ("malformed", None),
+        **dict.fromkeys(escapes(text), ("malformed", None)),
         f"{text}{text}": ("malformed", None),
         f'{text},"whole":true}}': ("malformed", None),
         f'{text},"other":1': ("malformed", None),

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame_of, minutes, report
 from wakeline.analytics.tracks import with_steps
 from wakeline.catalogue import QUERIES
-from wakeline.operators import proximity
+from wakeline.operators import joins, proximity
+from wakeline.plans.activity import reports_in_hours, touched_hours
+from wakeline.plans.last_position import rows_after_marks
 from wakeline.plans.staging import latest_versions
 from wakeline.sources.inputs import read_raw
+from wakeline.sources.scratch import materialize
 
 # These write nothing on the way, so the returned plan is the whole job.
 ONE_PLAN = (
@@ -93,3 +96,51 @@ def test_one_vessel_and_one_spot_are_shared_out_between_tasks(session, monkeypat
 
     crowd = frame_of(session, [report("hot" if n else "other", start, message_id=n) for n in range(2000)])
     assert largest_share(proximity.near_pairs(crowd, crowd, 100, different="user_id").where("a_message_id = 0")) < 0.25
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run a query, and return how many rows each of its shuffles wrote. The session must not be adaptive."""
+    rows.collect()
+    pending, counts = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return sorted(counts)
+
+
+@pytest.fixture
+def shuffling_session(session):
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def test_only_the_lookup_rows_of_hot_keys_are_copied(shuffling_session, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    rows = shuffling_session.range(3000).select(
+        "id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    )
+    lookup = shuffling_session.range(500).toDF("key")
+    assert shuffled_rows(joins.salted_join(rows, lookup, ["key"], spread_by=["id"])) == [499 + 10, 3000]
+
+
+def test_old_raw_rows_are_not_shuffled_when_the_marks_are_too_many_to_broadcast(shuffling_session, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    start = at("2025-02-01 00:00")
+    raw = [report(str(n % 2), start + minutes(10 * n)) for n in range(600)] + [report("new", start)]
+    marks = [{"user_id": user_id, "last_seen_at": start + minutes(5965)} for user_id in "01"]
+    marks = frame_of(shuffling_session, marks, "user_id string, last_seen_at timestamp")
+    accepted = rows_after_marks(frame_of(shuffling_session, raw), marks)
+    assert max(shuffled_rows(accepted)) <= 13
+    assert sorted(row.user_id for row in accepted.collect()) == ["0", "1", "1", "new"]
+
+
+def test_hours_are_recomputed_from_their_own_reports_alone(session, odd_dir):
+    raw = read_raw(session, odd_dir)
+    hours = materialize(touched_hours(raw.orderBy("produced_at", "user_id").limit(1)))
+    plan = plan_of(reports_in_hours(raw, hours, is_raw=True))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(produced_at.*LessThan\(produced_at", plan)
+    # The plan is printed from the top down.
+    assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi")

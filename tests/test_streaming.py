@@ -71,8 +71,8 @@ class CrashingWarehouse(Warehouse):
     def table(self, layout: Layout) -> Table:
         table = super().table(layout)
 
-        def publish_and_crash(*arguments) -> None:
-            Table._publish(table, *arguments)
+        def publish_and_crash(*arguments, **options) -> None:
+            Table._publish(table, *arguments, **options)
             self.changes_left -= 1
             if not self.changes_left:
                 raise OSError("made to fail")

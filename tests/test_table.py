@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame_of, minutes, report
-from wakeline.plans.warehouse import RAW
+from tests.builders import NO_READINGS, at, frame_of, minutes, report
+from wakeline.plans.warehouse import RAW, Warehouse
+from wakeline.quality.queries import column_dictionary
 from wakeline.sources import scratch
 from wakeline.sources.files import Folder
-from wakeline.sources.table import ConcurrentChange, Table
+from wakeline.sources.table import PIECES_PER_DAY, ConcurrentChange, Table
 
 JANUARY = report("1", at("2024-01-31 23:59:59.999999"), sog=1.0)
 FEBRUARY = report("1", at("2024-02-01 00:00"), sog=2.0)
@@ -124,3 +125,54 @@ def test_working_files_go_to_the_folder_that_the_session_names(spark):
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(configured.removeprefix("file:") in path for path in files)
+
+
+def test_one_correction_rewrites_one_file(spark, tmp_path):
+    rows = [report(str(n), at("2024-02-01 12:00") + minutes(n), sog=1.0) for n in range(40)]
+    table = Table(spark, tmp_path, RAW)
+    table.append_batch(frame_of(spark, rows).repartition(2))
+    for corrected in (rows[7], rows[8], rows[9]):
+        before = set(table.read().inputFiles())
+        table.upsert(frame_of(spark, [corrected | {"sog": 2.0}]))
+        assert len(before) == 2 and len(before - set(table.read().inputFiles())) == 1
+    assert table.unused_folders()
+    table.sweep()
+    assert speeds(reopened(table)) == [1.0] * 37 + [2.0] * 3 and not table.unused_folders()
+
+
+def test_many_appends_fold_into_one_folder_per_day(spark, tmp_path):
+    table, batch = Table(spark, tmp_path, RAW), frame_of(spark, [JANUARY, FEBRUARY]).coalesce(1)
+    for _ in range(50):
+        table.append_batch(batch)
+        table.tidy()
+        assert table.writes() <= PIECES_PER_DAY
+    reopened(table).fold()
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert speeds(table) == [1.0] * 50 + [2.0] * 50
+
+
+def test_of_two_writers_that_race_for_a_version_one_wins(spark, tmp_path, monkeypatch):
+    # Neither sees the other's file when it looks.
+    monkeypatch.setattr(Folder, "exists", lambda *_: False)
+    assert [Folder(spark, tmp_path).publish_text("1.json", text) for text in ("first", "second")] == [True, False]
+    assert (tmp_path / "1.json").read_text() == "first"
+
+
+def test_an_open_reader_sees_each_change_and_the_stored_descriptions(spark, warehouse):
+    reader = Warehouse(spark.newSession(), warehouse.path)
+    for count, row in enumerate((JANUARY, FEBRUARY), 1):
+        warehouse.raw.append(frame_of(spark, [row]))
+        assert reader.sql("SELECT count(*) FROM position_reports").first()[0] == count
+        comments = {row.col_name: row.comment for row in reader.sql("DESCRIBE position_reports").collect()}
+        assert "knots" in comments["sog"] and "102.3" in comments["sog"]
+        assert all(comments[name] for name in RAW.columns)
+
+
+@pytest.mark.parametrize("rows", [[], [JANUARY, JANUARY, FEBRUARY | NO_READINGS | {"latitude": 95.0}]])
+def test_the_dictionary_counts_codes_and_spans_the_other_values(spark, tables, rows):
+    entries = {row.column_name: row for row in column_dictionary(spark, tables(position_reports=rows)).collect()}
+    assert [entries[name].column_no for name in RAW.columns] == list(range(1, 16))
+    assert all(entry.description for entry in entries.values())
+    assert entries["sog"][3:] == ("knots", 102.3, *((1, 1.0, 1.0) if rows else (0, None, None)))
+    assert entries["latitude"][3:] == ("degrees", 91.0, *((0, 41.0, 95.0) if rows else (0, None, None)))
+    assert entries["raim"][3:] == (None, None, 0, None, None)

@@ -15,14 +15,16 @@ from wakeline.ingest.topic import start_ingest
 from wakeline.plans import dashboard, history
 from wakeline.plans.chain import run_chain
 from wakeline.plans.refresh import refresh
-from wakeline.plans.warehouse import FEED_QUARANTINE, MAIN_TABLES, TOPIC_QUARANTINE, Warehouse
+from wakeline.plans.warehouse import FEED_QUARANTINE, MAIN_TABLES, RAW, TOPIC_QUARANTINE, Warehouse
 from wakeline.quality import checks, health
 from wakeline.schemas import FEED_SCHEMA, INPUT_SCHEMAS, RAW_SCHEMA
 from wakeline.session import get_session
 from wakeline.sources.scratch import materialize
-from wakeline.sources.streams import file_stream, topic_stream, wait_for
+from wakeline.sources.streams import arrival_stream, file_stream, topic_stream, wait_for
 from wakeline.streaming.jobs import JOB_NAMES, RESULT_TABLES, start_job
 
+_ALL_TABLES = (*MAIN_TABLES, FEED_QUARANTINE, TOPIC_QUARANTINE, *RESULT_TABLES)
+
 
 def _relay(args: Namespace) -> None:
     """Publish the feed's position reports in the subscribed areas to the topic."""
@@ -41,7 +43,7 @@ def _ingest(args: Namespace) -> None:
 def _watch(args: Namespace) -> None:
     """Keep a table of positions, activity, coverage or alerts current straight from the topic."""
     warehouse = _warehouse(args)
-    records = topic_stream(warehouse.spark, args.topic or warehouse.topic)
+    records = arrival_stream(warehouse.spark, args.topic or warehouse.topic)
     zones = warehouse.spark.read.schema(INPUT_SCHEMAS["sea_zones"]).parquet(args.zones) if args.zones else None
     wait_for(start_job(args.job, records, warehouse, args.every, zones))
 
@@ -63,8 +65,12 @@ def _chain(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Keep only the latest version of each report in the raw table."""
-    history.compact(_warehouse(args).raw)
+    """Keep only the latest version of each report in the raw table, and give every other table one folder per day."""
+    warehouse = _warehouse(args)
+    history.compact(warehouse.raw)
+    for layout in _ALL_TABLES:
+        if layout is not RAW:
+            warehouse.table(layout).fold()
 
 
 def _expire(args: Namespace) -> None:
@@ -77,7 +83,7 @@ def _expire(args: Namespace) -> None:
 def _unused(args: Namespace) -> None:
     """List the folders that the tables no longer use, for removal while no job is running."""
     warehouse = _warehouse(args)
-    for layout in (*MAIN_TABLES, *RESULT_TABLES):
+    for layout in _ALL_TABLES:
         for folder in warehouse.table(layout).unused_folders():
             print(folder)
 
@@ -106,9 +112,7 @@ def _status(args: Namespace) -> None:
 
 def _sql(args: Namespace) -> None:
     """Run SQL over the main tables, the quarantines and the tables that `watch` keeps."""
-    warehouse = _warehouse(args)
-    warehouse.register_views(others=(FEED_QUARANTINE, TOPIC_QUARANTINE, *RESULT_TABLES))
-    _emit(warehouse.spark.sql(args.statement), args)
+    _emit(_warehouse(args).sql(args.statement, _ALL_TABLES), args)
 
 
 def _list(args: Namespace) -> None:
@@ -159,7 +163,7 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that `list` shows"},
     "data": {"help": "the folder of input tables"},
     "--feed-format": {"choices": ("parquet", "json"), "default": "parquet"},
-    "--topic": {"help": "a folder or kafka://<servers>/<name>; by default the warehouse's topic folder"},
+    "--topic": {"help": "a folder or kafka://<servers>/<name>[?<option>=<value>]; by default the warehouse's"},
     "--area": {
         "action": "append",
         "nargs": 4,

@@ -65,8 +65,8 @@ def start_ingest(
 
     def store(batch: DataFrame, marks: Marks) -> None:
         with cached(batch) as decoded:
-            raw.append(good_rows(decoded), marks)
-            quarantine.append(rejected_rows(decoded), marks)
+            raw.append_batch(good_rows(decoded), marks)
+            quarantine.append_batch(rejected_rows(decoded), marks)
 
     return start_batches(decode_compactly(records), store, [raw, quarantine], checkpoint, every)
 

@@ -1,11 +1,21 @@
 """Selecting rows by time, and asking which times they cover."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import from_micros, instant, utc_day
+from wakeline.functions.clock import EPOCH, HOUR, from_micros, instant, slot_no, utc_day
+
+# From a start up to, but not including, an end. The last hour of the calendar has no end.
+Period = tuple[datetime, datetime | None]
+
+# A filter names at most this many periods.
+MAX_PERIODS = 48
 
 
 def in_period(rows: DataFrame, time: str, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
@@ -17,6 +27,28 @@ def in_period(rows: DataFrame, time: str, since: datetime | None = None, until:
     return rows
 
 
+def in_periods(rows: DataFrame, time: str, periods: Sequence[Period]) -> DataFrame:
+    """The rows in any of the `periods`, by plain comparisons that reach the Parquet scan."""
+    inside = [
+        (F.col(time) >= instant(since)) & (F.col(time) < instant(until) if until else F.lit(True))
+        for since, until in periods
+    ]
+    return rows.where(reduce(or_, inside, F.lit(False)))
+
+
+def periods_of(rows: DataFrame, time: str) -> list[Period]:
+    """Periods of whole hours that cover a time column. Only the widest gaps between its hours are left out."""
+    hours = sorted(hour for (hour,) in rows.select(slot_no(time, HOUR)).dropna().distinct().collect())
+    gaps = [(before, after) for before, after in pairwise(hours) if after - before > 1]
+    gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_PERIODS - 1])
+    firsts, lasts = hours[:1] + [after for _, after in gaps], [before for before, _ in gaps] + hours[-1:]
+    final_hour = (datetime.max.replace(tzinfo=EPOCH.tzinfo) - EPOCH) // HOUR
+    return [
+        (EPOCH + first * HOUR, EPOCH + (last + 1) * HOUR if last < final_hour else None)
+        for first, last in zip(firsts, lasts, strict=True)
+    ]
+
+
 def latest(rows: DataFrame, time: str) -> datetime | None:
     """The greatest value of a time column; None without rows."""
     return _moment(rows, F.max(time))

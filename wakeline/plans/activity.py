@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, floor_to, hour_of_day, hour_start, instant, utc_day
-from wakeline.operators.periods import days_of
-from wakeline.sources.table import Marks, Table, produced_on, produced_since
+from wakeline.operators.joins import lookup_join
+from wakeline.operators.periods import periods_of
+from wakeline.plans.staging import stage
+from wakeline.sources.scratch import cached
+from wakeline.sources.table import Marks, Table, produced_during, produced_since
 
 _KEY = ["user_id", "hour"]
 
@@ -55,21 +58,37 @@ def touched_hours(arrivals: DataFrame) -> DataFrame:
     return arrivals.select("user_id", floor_to("produced_at", HOUR).alias("hour")).distinct()
 
 
+def reports_in_hours(source: Table | DataFrame, hours: DataFrame, is_raw: bool = False) -> DataFrame:
+    """The staged reports of the given vessel `hours`. If the source `is_raw`, no other rows are staged.
+
+    Time bounds reach the scan.
+    """
+    rows = produced_during(source, periods_of(hours, "hour")).withColumn("hour", floor_to("produced_at", HOUR))
+    rows = lookup_join(rows, hours, _KEY, "left_semi", spread_by=["produced_at"]).drop("hour")
+    return stage(rows, "sog") if is_raw else rows
+
+
 def recompute_hours(
-    arrivals: DataFrame, staging: Table | DataFrame, activity: Table, as_of: datetime, marks: Marks | None = None
+    arrivals: DataFrame,
+    source: Table | DataFrame,
+    activity: Table,
+    as_of: datetime,
+    marks: Marks | None = None,
+    is_raw: bool = False,
 ) -> None:
-    """Recompute every vessel hour that has a row in `arrivals`, reading only the days concerned."""
-    reports = produced_on(staging, days_of(arrivals, "produced_at"))
-    # Aggregating before the join leaves one row per key on both sides, however busy a vessel is.
-    activity.upsert(hourly_activity(reports, as_of).join(touched_hours(arrivals), _KEY, "left_semi"), marks)
+    """Recompute every vessel hour that has a row in `arrivals`, and no other, from staged or from raw rows."""
+    with cached(touched_hours(arrivals)) as hours:
+        activity.upsert(hourly_activity(reports_in_hours(source, hours, is_raw), as_of), marks)
 
 
-def backfill_activity(arrivals: DataFrame, staging: Table | DataFrame, activity: Table, as_of: datetime) -> DataFrame:
+def backfill_activity(
+    arrivals: DataFrame, source: Table | DataFrame, activity: Table, as_of: datetime, is_raw: bool = False
+) -> DataFrame:
     """Repair the hours that late rows or corrections touched. Return them with the `previous_count` they had."""
-    days = days_of(arrivals, "produced_at")
-    before = activity.read_days(days).select(*_KEY, F.col("messages_count").alias("previous_count"))
-    recompute_hours(arrivals, staging, activity, as_of)
-    repaired = activity.read_days(days).join(touched_hours(arrivals), _KEY, "left_semi")
+    periods = periods_of(arrivals, "produced_at")
+    before = activity.read_periods(periods).select(*_KEY, F.col("messages_count").alias("previous_count"))
+    recompute_hours(arrivals, source, activity, as_of, is_raw=is_raw)
+    repaired = activity.read_periods(periods).join(touched_hours(arrivals), _KEY, "left_semi")
     return repaired.join(before, _KEY, "left").fillna({"previous_count": 0})
 
 

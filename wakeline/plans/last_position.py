@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.joins import lookup_join
-from wakeline.operators.periods import latest
+from wakeline.functions.clock import HOUR, floor_to
+from wakeline.operators.joins import fits_broadcast, lookup_join, salted_join
+from wakeline.operators.periods import in_periods, latest, periods_of
 from wakeline.operators.versions import newest_known
 from wakeline.plans.staging import stage
+from wakeline.sources.scratch import materialize
 from wakeline.sources.table import Marks, Table, produced_since
 
 STATE_COLUMNS = ("latitude", "longitude", "sog", "cog", "navigational_status", "true_heading")
@@ -40,15 +42,35 @@ def update_last_positions(staging: Table | DataFrame, table: Table, marks: Marks
     table.upsert(last_positions(produced_since(staging, mark)), marks)
 
 
+def recompute_last_positions(arrivals: DataFrame, staging: Table, table: Table, marks: Marks | None = None) -> None:
+    """Rebuild, from all their staged reports, the rows of the vessels that have a row in `arrivals`."""
+    vessels = arrivals.select("user_id").distinct()
+    reports = lookup_join(staging.read(), vessels, ["user_id"], "left_semi", spread_by=["produced_at"])
+    table.upsert(last_positions(reports), marks)
+
+
 def accumulate_last_positions(raw: DataFrame, table: Table) -> None:
     """Add each vessel's reports produced after its own `last_seen_at`, keeping running totals and known values.
 
     Accepted reports move the vessel's mark past themselves in the same write, so no run counts them twice.
-    Rows behind their vessel's mark drop out before anything is shuffled.
     """
     if table.exists():
-        marks = table.read().select("user_id", "last_seen_at")
-        raw = lookup_join(raw, marks, ["user_id"], "left", spread_by=["produced_at"]).where(
-            F.col("last_seen_at").isNull() | (F.col("produced_at") > F.col("last_seen_at"))
-        )
+        raw = rows_after_marks(raw, table.read().select("user_id", "last_seen_at"))
     table.merge(last_positions(stage(raw, *STATE_COLUMNS)), lambda stored, new: _newest(stored.unionByName(new)))
+
+
+def rows_after_marks(raw: DataFrame, marks: DataFrame) -> DataFrame:
+    """The raw rows produced after their vessel's `last_seen_at`, and all those of vessels without one.
+
+    Old rows are not shuffled. If the marks are too many to broadcast, one row per vessel and hour finds the hours
+    that hold anything new, and only those are joined.
+    """
+    is_new = F.col("last_seen_at").isNull() | (F.col("produced_at") > F.col("last_seen_at"))
+    if fits_broadcast(marks):
+        return raw.join(F.broadcast(marks), "user_id", "left").where(is_new).drop("last_seen_at")
+    hour = floor_to("produced_at", HOUR).alias("hour")
+    newest = raw.groupBy("user_id", hour).agg(F.max("produced_at").alias("produced_at"))
+    hours = materialize(newest.join(marks, "user_id", "left").where(is_new).drop("produced_at"))
+    recent = in_periods(raw, "produced_at", periods_of(hours, "hour")).select("*", hour)
+    joined = salted_join(recent, hours, ["user_id", "hour"], spread_by=["produced_at"])
+    return joined.where(is_new).drop("hour", "last_seen_at")

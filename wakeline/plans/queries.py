@@ -5,6 +5,7 @@ They run their job for real, in a temporary warehouse, and read the result back
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wakeline import defaults
 from wakeline.functions.clock import instant
 from wakeline.plans import activity, dashboard, history, last_position, overview, staging
-from wakeline.plans.refresh import refresh, vessel_summary
+from wakeline.plans.refresh import refresh, table_summary, take_in, vessel_summary
 from wakeline.plans.warehouse import Warehouse
 from wakeline.sources.inputs import read_input, read_raw
 from wakeline.sources.scratch import materialize
@@ -126,7 +127,7 @@ def activity_backfill(spark: SparkSession, data_dir: str, built_at: datetime = d
     table = Warehouse.temporary(spark).activity
     came_later = F.col("consumed_at") > instant(built_at)
     activity.build_activity(staging.stage(raw.where(~came_later), "sog"), table, built_at)
-    repaired = activity.backfill_activity(raw.where(came_later), staging.stage(raw, "sog"), table, defaults.AS_OF)
+    repaired = activity.backfill_activity(raw.where(came_later), raw, table, defaults.AS_OF, is_raw=True)
     return repaired.drop("is_complete")
 
 
@@ -166,6 +167,18 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return vessel_summary(warehouse)
 
 
+def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all four tables twice; return what a second, open session finds in them by name after each refresh."""
+    raw, warehouse = read_raw(spark, data_dir), Warehouse.temporary(spark)
+    reader = Warehouse(spark.newSession(), warehouse.path)
+    first, last = defaults.REFRESH_TIMES[0], defaults.AS_OF
+    came_first, seen = F.col("consumed_at") <= instant(first), []
+    for as_of, arrivals in ((first, raw.where(came_first)), (last, raw.where(~came_first))):
+        take_in(arrivals, warehouse, as_of)
+        seen.append(materialize(table_summary(reader, as_of)))
+    return reduce(DataFrame.union, seen)
+
+
 def vessel_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's last known position and motion, served from the last position table."""
     return dashboard.map_markers(_stored_last_positions(spark, data_dir))

@@ -11,12 +11,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import MINUTE, to_micros
-from wakeline.plans.activity import build_activity, update_activity
-from wakeline.plans.last_position import build_last_positions, update_last_positions
-from wakeline.plans.staging import build_staging, update_staging
-from wakeline.plans.warehouse import Warehouse
-from wakeline.sources.table import CHANGES_KEPT_FOR_READERS
+from wakeline.functions.clock import MINUTE, instant, to_micros
+from wakeline.plans.activity import build_activity, recompute_hours, update_activity
+from wakeline.plans.last_position import build_last_positions, recompute_last_positions, update_last_positions
+from wakeline.plans.staging import build_staging, merge_versions, update_staging
+from wakeline.plans.warehouse import MAIN_TABLES, Warehouse
+from wakeline.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +57,30 @@ def refresh(
     for mart in running:
         mart.result()
     for table in (warehouse.staging, warehouse.activity, warehouse.last_position):
-        table.sweep(CHANGES_KEPT_FOR_READERS)
+        table.tidy()
+
+
+def take_in(arrivals: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
+    """Store newly arrived raw rows and bring the other three tables up to date with them, however late they are.
+
+    Each table remembers the `as_of` that it has finished, so calling again after a stop does only what is left.
+    """
+    marks = {"taken_in_as_of": to_micros(as_of)}
+    with cached(arrivals) as rows:
+        warehouse.raw.append(rows, marks)
+        merge_versions(rows, warehouse.staging, marks)
+        recompute_hours(rows, warehouse.staging, warehouse.activity, as_of, marks)
+        recompute_last_positions(rows, warehouse.staging, warehouse.last_position, marks)
+
+
+def table_summary(reader: Warehouse, as_of: datetime) -> DataFrame:
+    """The rows, vessels and newest time of each main table, as SQL by name finds them now."""
+    statement = " UNION ALL ".join(
+        f"SELECT '{layout.name}' AS table_name, count(*) AS stored_rows, count(DISTINCT user_id) AS vessels, "
+        f"max({layout.time or 'last_seen_at'}) AS newest_at FROM {layout.name}"
+        for layout in MAIN_TABLES
+    )
+    return reader.sql(statement).select(instant(as_of).alias("refreshed_at"), "*")
 
 
 def _with_retry(name: str, job: Callable[[], None], delay: timedelta) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import from_micros, instant, lag_ms, to_micros
 from wakeline.functions.codes import not_available_code, reading
 from wakeline.functions.geo import has_position
-from wakeline.operators.joins import with_keys
+from wakeline.operators.joins import lookup_join, with_keys
 from wakeline.operators.periods import latest
 from wakeline.operators.versions import keep_greatest
 from wakeline.plans.warehouse import STAGING
@@ -110,7 +110,9 @@ def merge_arrivals(raw: DataFrame, staging: Table, log: Table, run_no: int) -> N
         return
     arrivals = _consumed_between(arrivals, None, to_micros(until))
     changed = stage(arrivals, "consumed_at", "sog")
-    replaced = staging.read_around(arrivals).select(*REPORT_KEY, F.col("consumed_at").alias("previous_consumed_at"))
+    replaced = _stored_versions(staging, arrivals).select(
+        *REPORT_KEY, F.col("consumed_at").alias("previous_consumed_at")
+    )
     entries = changed.join(replaced, list(REPORT_KEY), "left").withColumns(
         {
             "run_no": F.lit(run_no),
@@ -121,6 +123,14 @@ def merge_arrivals(raw: DataFrame, staging: Table, log: Table, run_no: int) -> N
     _apply_logged(raw, staging, log)
 
 
+def _stored_versions(staging: Table, arrivals: DataFrame) -> DataFrame:
+    """The staged rows of the reports in `arrivals`. Of a small change, the others are never shuffled."""
+    if not staging.exists():
+        return staging.read()
+    keys = arrivals.select(*REPORT_KEY).distinct()
+    return lookup_join(staging.read_around(arrivals), keys, REPORT_KEY, "left_semi", spread_by=["produced_at"])
+
+
 def _apply_logged(raw: DataFrame, staging: Table, log: Table) -> None:
     until = log.mark("consumed_until")
     if until is not None:

@@ -1,14 +1,22 @@
 """The stored tables of one installation, under one folder."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.schemas import RAW_SCHEMA, REPORT_KEY
+from wakeline.schemas import COLUMN_NOTES, RAW_SCHEMA, REPORT_KEY
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.table import Layout, Table
 
-RAW = Layout("position_reports", RAW_SCHEMA, REPORT_KEY, "produced_at", clustered=True)
+RAW = Layout(
+    "position_reports",
+    RAW_SCHEMA,
+    REPORT_KEY,
+    "produced_at",
+    clustered=True,
+    descriptions=tuple((name, note.description) for name, note in COLUMN_NOTES.items()),
+)
 STAGING = Layout(
     "stg_position_reports",
     "produced_at timestamp, consumed_at timestamp, lag_ms bigint, user_id string, longitude double, latitude double, "
@@ -107,9 +115,19 @@ class Warehouse:
     def topic_quarantine(self) -> Table:
         return self.table(TOPIC_QUARANTINE)
 
+    def sql(self, statement: str, tables: Sequence[Layout] = MAIN_TABLES) -> DataFrame:
+        """Run SQL on the `tables` by name, as they are at this moment, whichever session or process wrote them."""
+        for layout in tables:
+            if re.search(rf"\b{layout.name}\b", statement, re.IGNORECASE):
+                self.table(layout).read_partitioned().createOrReplaceTempView(layout.name)
+        return self.spark.sql(statement)
+
     def register_views(self, raw: DataFrame | None = None, others: Sequence[Layout] = ()) -> None:
         """Make the four main tables and any `others`, as they are now, available to `spark.sql` by name.
 
+        The views belong to this session and don't follow later changes; `sql` does. Don't read a table by its path,
+        which also holds replaced and expired files.
+
         Views of tables that are split by time include the partition columns `yyyymm` and `day`; filter on
         them to skip whole folders. Pass `raw` if the raw history is kept outside this warehouse.
         """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.staging import stage
 from wakeline.plans.warehouse import Warehouse
-from wakeline.quality import audits, checks, health, sketches
+from wakeline.quality import audits, checks, dictionary, health, sketches
 from wakeline.sources.inputs import read_input, read_raw
 
 
@@ -13,6 +13,13 @@ def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_source_tests(read_raw(spark, data_dir))
 
 
+def column_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table with its columns described; return each column's meaning, unit, code and range."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.raw.append(read_raw(spark, data_dir))
+    return dictionary.describe_raw(warehouse)
+
+
 def accepted_value_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code in the raw table that lies outside its accepted values."""
     return checks.unaccepted_codes(read_raw(spark, data_dir))

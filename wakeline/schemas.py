@@ -41,6 +41,38 @@ NO_LATITUDE = 91
 NO_LONGITUDE = 181
 FIRST_NO_CLOCK_CODE = 60
 
+
+class ColumnNote(NamedTuple):
+    """What a raw column means, its unit, and the code that stands for no reading."""
+
+    meaning: str
+    unit: str | None = None
+    not_available: float | None = None
+
+    @property
+    def description(self) -> str:
+        unit = f", in {self.unit}" if self.unit else ""
+        return self.meaning + unit + ("" if self.not_available is None else f"; {self.not_available} if not available")
+
+
+COLUMN_NOTES = {
+    "produced_at": ColumnNote("When the relay received the report, in UTC; with user_id it names the report"),
+    "consumed_at": ColumnNote("When this version was stored, in UTC; the latest version wins"),
+    "message_id": ColumnNote("The kind of AIS message, normally 1 to 3; not a row id"),
+    "user_id": ColumnNote("The sender's MMSI as text, without padding"),
+    "longitude": ColumnNote("Position east of Greenwich", "degrees", NO_LONGITUDE),
+    "latitude": ColumnNote("Position north of the equator", "degrees", NO_LATITUDE),
+    "position_accuracy": ColumnNote("Whether the position is good to ten metres"),
+    "raim": ColumnNote("Whether the satellite receiver checks its own integrity"),
+    "timestamp": ColumnNote("How far into the minute the position was taken", "seconds", FIRST_NO_CLOCK_CODE),
+    "cog": ColumnNote("Course over ground, clockwise from north", "degrees", NOT_AVAILABLE["cog"]),
+    "sog": ColumnNote("Speed over ground", "knots", NOT_AVAILABLE["sog"]),
+    "true_heading": ColumnNote("Where the bow points, clockwise from north", "degrees", NOT_AVAILABLE["true_heading"]),
+    "rate_of_turn": ColumnNote("Turning to starboard", "degrees per minute", NOT_AVAILABLE["rate_of_turn"]),
+    "navigational_status": ColumnNote("What the crew says the vessel is doing, as a code from 0 to 15"),
+    "special_manoeuvre_indicator": ColumnNote("1 outside and 2 during a special manoeuvre", None, 0),
+}
+
 # The lowest and highest code that the standard defines for each coded field.
 ACCEPTED_CODES = {"message_id": (1, 3), "navigational_status": (0, 15), "special_manoeuvre_indicator": (0, 2)}
 

@@ -1,5 +1,6 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,11 +41,29 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self.exists(name) and self._fs.rename(self._hadoop_path(self / draft), self._hadoop_path(self / name)):
+        try:
+            return self._claim(draft, name)
+        finally:
+            self.discard(draft)
             self._reserved.discard(draft)
-            return True
-        self.discard(draft)
-        return False
+
+    def _claim(self, draft: str, name: str) -> bool:
+        """HDFS refuses to rename onto an existing file. Local and mounted disks don't, but refuse such a hard link."""
+        if self.path.startswith("file:"):
+            try:
+                os.link((self / draft).removeprefix("file:"), (self / name).removeprefix("file:"))
+                return True
+            except FileExistsError:
+                return False
+            except OSError:
+                pass
+        return not self.exists(name) and self._fs.rename(self._own_path(draft), self._hadoop_path(self / name))
+
+    def move(self, name: str, target: str) -> None:
+        """Rename something within what this object reserved."""
+        self._fs.mkdirs(self._own_path(target).getParent())
+        if not self._fs.rename(self._own_path(name), self._own_path(target)):
+            raise OSError(f"Cannot move {self / name} to {self / target}")
 
     def reserve(self, prefix: str) -> str:
         """A new, unique name. Only such names can be discarded, and only through this object."""

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schemas import INPUT_SCHEMAS
 
+# Spark states a size that it doesn't know as a huge one.
+_UNKNOWN_SIZE = 1 << 60
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -13,3 +16,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history, with every version of every report."""
     return read_input(spark, data_dir, "position_reports")
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and cached data that `rows` are computed from, as far as it is known without a job."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)

@@ -4,20 +4,21 @@ Every streaming job takes `every`: how often to look for new input. With None it
 arrived and stops; started again with the same checkpoint, it carries on from there.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from itertools import pairwise
+from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wakeline.functions.clock import from_micros, instant
-from wakeline.operators.periods import in_period
+from wakeline.functions.clock import instant
 from wakeline.schemas import INPUT_SCHEMAS
 from wakeline.sources.files import Folder
+from wakeline.sources.inputs import input_bytes
 from wakeline.sources.scratch import scratch_folder
-from wakeline.sources.table import CHANGES_KEPT_FOR_READERS, Marks, Table
+from wakeline.sources.table import Marks, Table
 
 KAFKA_SCHEME = "kafka://"
 
@@ -39,27 +40,45 @@ def input_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, topic: str, consumed_at: datetime | None = None) -> DataFrame:
-    """A topic's records as a stream. `topic` is a folder of JSON lines or `kafka://<servers>/<name>`.
+    """A topic's records as a stream. `topic` is a folder of JSON lines or a Kafka address; see `kafka_options`.
 
     Records are stamped with the time of their batch, or with `consumed_at` if it is given.
     """
+    return as_topic_records(_topic_lines(spark, topic), consumed_at)
+
+
+def arrival_stream(spark: SparkSession, topic: str) -> DataFrame:
+    """Like `topic_stream`, but stamped with the time at which each record reached the topic.
+
+    That time doesn't depend on when a job runs, so a job that judges lateness loses nothing by having been stopped.
+    """
+    return as_topic_records(_topic_lines(spark, topic), F.col("timestamp"))
+
+
+def kafka_options(topic: str, reading: bool) -> dict[str, str]:
+    """Spark's options for `kafka://<servers>/<name>?<option>=<value>&...`, such as `kafka.group.id=loader`."""
+    address, _, further = topic.removeprefix(KAFKA_SCHEME).partition("?")
+    servers, _, name = address.partition("/")
+    source = {"subscribe": name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": str(MAX_RECORDS_PER_BATCH)}
+    return {"kafka.bootstrap.servers": servers} | (source if reading else {"topic": name}) | dict(parse_qsl(further))
+
+
+def _topic_lines(spark: SparkSession, topic: str) -> DataFrame:
     if topic.startswith(KAFKA_SCHEME):
-        servers, name = _kafka_address(topic)
-        options = {"subscribe": name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": MAX_RECORDS_PER_BATCH}
-        lines = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).options(**options).load()
-    else:
-        lines = file_stream(spark, topic, "value string", "text").withColumns(
-            {"offset": F.lit(None), "partition": F.lit(None)}
-        )
-    return as_topic_records(lines, consumed_at)
+        return spark.readStream.format("kafka").options(**kafka_options(topic, reading=True)).load()
+    return file_stream(spark, topic, "value string", "text").withColumns(
+        {"offset": F.lit(None), "partition": F.lit(None), "timestamp": F.col("_metadata.file_modification_time")}
+    )
 
 
-def as_topic_records(lines: DataFrame, consumed_at: datetime | None = None) -> DataFrame:
+def as_topic_records(lines: DataFrame, consumed_at: datetime | Column | None = None) -> DataFrame:
     """Turn Kafka's `offset`, `partition` and `value` into the columns of a topic record."""
+    if not isinstance(consumed_at, Column):
+        consumed_at = instant(consumed_at) if consumed_at else F.current_timestamp()
     return lines.select(
         F.col("offset").cast("bigint").alias("record_offset"),
         F.col("partition").cast("int").alias("topic_partition"),
-        (instant(consumed_at) if consumed_at else F.current_timestamp()).alias("consumed_at"),
+        consumed_at.alias("consumed_at"),
         F.col("value").cast("string").alias("payload"),
     )
 
@@ -68,8 +87,7 @@ def start_publishing(payloads: DataFrame, topic: str, checkpoint: str, every: ti
     """Publish a stream's `payload` column: exactly once to a folder, at least once to Kafka."""
     writer = payloads.select(F.col("payload").alias("value")).writeStream
     if topic.startswith(KAFKA_SCHEME):
-        servers, name = _kafka_address(topic)
-        writer = writer.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", name)
+        writer = writer.format("kafka").options(**kafka_options(topic, reading=False))
     else:
         writer = writer.format("text").option("path", topic)
     return _start(writer, checkpoint, every)
@@ -98,7 +116,7 @@ def start_batches(
         else:
             store(batch, marks)
         for table in tables:
-            table.sweep(CHANGES_KEPT_FOR_READERS)
+            table.tidy()
 
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, every)
 
@@ -123,19 +141,26 @@ def replay(
     arrival: str = "consumed_at",
     deliveries: int = 2,
 ) -> None:
-    """Play stored rows to a streaming job in order of `arrival`, in deliveries of about equal size.
+    """Play stored rows to a streaming job in order of `arrival`, in at least so many deliveries of about equal size.
 
-    `start(stream, checkpoint)` starts the job. It stops after each delivery and resumes from its checkpoint.
+    A large history gets as many more as keep each within a batch's bytes. `start(stream, checkpoint)` starts the job.
+    It stops after each delivery and resumes from its checkpoint.
     """
     spark = history.sparkSession
+    deliveries = max(deliveries, math.ceil(input_bytes(history) / MAX_BYTES_PER_BATCH))
+    shares, micros = [step / deliveries for step in range(1, deliveries)], F.unix_micros(arrival)
+    cuts = history.agg(F.percentile_approx(micros, shares, 500 * deliveries)).collect()[0][0] if shares else None
+    delivery = F.size(F.filter(F.lit(cuts), lambda cut: cut <= micros)) if cuts else F.lit(0)
+
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    landing = folder.reserve("landing")
-    shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = history.agg(F.percentile_approx(F.unix_micros(arrival), shares, 1000)).collect()[0][0] if shares else None
-    for since, until in pairwise([None, *map(from_micros, cuts or []), None]):
-        in_period(history, arrival, since, until).write.mode("append").parquet(folder / landing)
+    waiting, landing = folder.reserve("waiting"), folder.reserve("landing")
+    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder / waiting)
+    folder.create_until_exit(landing)
+    for number in range(deliveries):
+        if folder.exists(f"{waiting}/delivery={number}"):
+            folder.move(f"{waiting}/delivery={number}", f"{landing}/{number}")
         # One delivery is one batch: the files within it are in no order.
-        stream = spark.readStream.schema(history.schema).parquet(folder / landing)
+        stream = spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(folder / landing)
         wait_for(start(stream, folder / "checkpoint"))
     folder.discard(landing)
 
@@ -143,8 +168,3 @@ def replay(
 def _start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     return writer.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()
-
-
-def _kafka_address(topic: str) -> tuple[str, str]:
-    servers, _, name = topic.removeprefix(KAFKA_SCHEME).partition("/")
-    return servers, name

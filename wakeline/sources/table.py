@@ -6,12 +6,15 @@ stops halfway loses rows. Here each write goes to a new folder,
     <table>/write=<label>-<id>/yyyymm=202502/day=2025-02-28/part-*.parquet
 
 and then publishes a short list, `<table>/_versions/<n>.json`, of the folders that now make up the
-table. Readers follow the newest list. The list also carries *marks*, such as the last stream batch
-written, which turn a repeated write into a no-op.
+table; where only some files of a folder were replaced, it names the others. Readers follow the newest
+list. The list also carries *marks*, such as the last stream batch written, which turn a repeated write
+into a no-op.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import cached_property
@@ -20,17 +23,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.functions.clock import utc_day, yyyymm
-from wakeline.operators.periods import days_of, in_period, latest
+from wakeline.functions.clock import MICROSECOND, utc_day, yyyymm
+from wakeline.operators.periods import Period, in_period, in_periods, latest, periods_of
 from wakeline.session import apply_required_settings
 from wakeline.sources.files import Folder
+from wakeline.sources.inputs import input_bytes
 from wakeline.sources.scratch import cached
 
 Marks = Mapping[str, int]
+_Spread = Callable[[DataFrame, list[str]], DataFrame]
 
 # Recurring jobs leave replaced files for this many further changes, so that queries that are reading them can finish.
 CHANGES_KEPT_FOR_READERS = 20
 
+# Recurring jobs fold a day's pieces together when there are more than this.
+PIECES_PER_DAY = 32
+
+_FOLDED = "folded"
+_BYTES_PER_BUCKET = 256 * 1024**2
+_MOST_BUCKETS = 65_536
+
 
 class ConcurrentChange(RuntimeError):
     """Another job replaced the rows that this one was rewriting. Nothing was changed; run it again."""
@@ -40,7 +52,8 @@ class ConcurrentChange(RuntimeError):
 class Layout:
     """A table's name, its columns, the key that orders its files, and the time that splits it by month and day.
 
-    The files of a `clustered` table also cover separate ranges of the key, so reading one vessel opens few of them.
+    A `clustered` table keeps each vessel's rows of a day together. When its days are rewritten, their files also get
+    separate ranges of the key, so that reading one vessel opens few of them.
     """
 
     name: str
@@ -48,6 +61,7 @@ class Layout:
     key: tuple[str, ...]
     time: str | None = None
     clustered: bool = False
+    descriptions: tuple[tuple[str, str], ...] = ()
 
     @cached_property
     def struct(self) -> StructType:
@@ -63,6 +77,7 @@ class _Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    descriptions: dict[str, str] = field(default_factory=dict)
 
     def has_reached(self, marks: Marks | None) -> bool:
         return bool(marks) and all(name in self.marks and self.marks[name] >= mark for name, mark in marks.items())
@@ -97,6 +112,10 @@ class Table:
         """Whether a write with these marks, or with later ones, has already been made."""
         return self._current().has_reached(marks)
 
+    def writes(self) -> int:
+        """How many separate writes the table now consists of."""
+        return len({folder.split("/")[0] for folder in self._current().folders})
+
     def days(self, unless_label: str | None = None) -> list[date]:
         """The days with rows; optionally only those with rows that no write of that label produced."""
         folders = self._current().folders
@@ -115,13 +134,23 @@ class Table:
         """The rows of the given UTC days."""
         return self._rows(self._folders_of(days))
 
+    def read_periods(self, periods: Sequence[Period]) -> DataFrame:
+        """The rows of the given periods. Other days aren't listed, and other hours are filtered in the scan."""
+        return in_periods(self._rows(self._folders_during(periods)), self.layout.time, periods)
+
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that `rows` fall on."""
-        return self.read_days(days_of(rows, self.layout.time) if self.days() else [])
+        """The stored rows of the hours that `rows` fall into, and perhaps of some between them."""
+        return self.read_periods(periods_of(rows, self.layout.time) if self.days() else [])
 
     def read_partitioned(self) -> DataFrame:
-        """All rows, with `yyyymm` and `day`, which Spark prunes by, if the table is split by time."""
-        return self._scan(self._current().folders).drop("write")
+        """All rows, with `yyyymm` and `day`, which Spark prunes by, if the table is split by time.
+
+        Columns carry their stored descriptions as comments, which `DESCRIBE` shows.
+        """
+        version = self._current()
+        rows = self._scan(version.folders).drop("write")
+        comments = {name: {"comment": text} for name, text in version.descriptions.items()}
+        return rows.select(*(F.col(name).alias(name, metadata=comments.get(name, {})) for name in rows.columns))
 
     def high_water_mark(self) -> datetime | None:
         """The greatest value of the time column, read from the newest day alone."""
@@ -132,6 +161,11 @@ class Table:
         """Add `rows` as they are, whatever keys the table already holds."""
         self._change([], rows, "append", marks)
 
+    def append_batch(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Append a stream's batch without shuffling it: each task writes its own files. `fold` gathers them later."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        self._change([], rows, "append", marks, spread=lambda rows, partitions: rows.coalesce(tasks))
+
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self._change(self._current().folders, rows, "replace", marks)
@@ -145,7 +179,28 @@ class Table:
     ) -> None:
         """Replace the rows of `days` by what `change` makes of them."""
         folders = self._folders_of(days)
-        self._change(folders, change(self._rows(folders)), label, marks)
+        self._change(folders, change(self._rows(folders)), label, marks, spread=self._clustered)
+
+    def fold(self, most: int = 1) -> None:
+        """Write anew, as one folder, each day that lies in more than `most` writes. No row changes."""
+        writes = defaultdict(set)
+        for folder in self._current().folders:
+            writes[self.layout.time and _day(folder)].add(folder.split("/")[0])
+        crowded = {day for day, names in writes.items() if len(names) > most}
+        self._fold([folder for folder in self._current().folders if (self.layout.time and _day(folder)) in crowded])
+
+    def tidy(self) -> None:
+        """The upkeep of a recurring job: keep the list short, and free what this object wrote and has replaced.
+
+        A day's new pieces are folded without those folded before, so a row is rewritten only a few times.
+        """
+        pieces = defaultdict(list)
+        for folder in self._current().folders:
+            pieces[self.layout.time and _day(folder), folder.startswith(f"write={_FOLDED}-")].append(folder)
+        crowded = [own for own in pieces.values() if len({folder.split("/")[0] for folder in own}) > PIECES_PER_DAY]
+        with suppress(ConcurrentChange):
+            self._fold([folder for own in crowded for folder in own])
+        self.sweep(CHANGES_KEPT_FOR_READERS)
 
     def drop(self, days: Collection[date]) -> None:
         """Take whole days out of the table without reading them."""
@@ -156,7 +211,7 @@ class Table:
     ) -> None:
         """Fold `delta` in by key: `combine(stored, delta)` returns what takes the place of both.
 
-        Only folders that hold one of the delta's keys are rewritten, so a late but new row costs no rewrite.
+        Only files that hold one of the delta's keys are rewritten, so a late but new row costs no rewrite.
         """
         if self.has_reached(marks):
             return
@@ -165,8 +220,11 @@ class Table:
             self._change(folders, combine(self._rows(folders), delta), "merge", marks)
             return
         with cached(delta) as delta:
-            folders = self._folders_holding(delta)
-            self._change(folders, combine(self._rows(folders), delta), "merge", marks)
+            hit = self._files_holding(delta)
+            files = [file for own in hit.values() for file in own]
+            others = [file for folder, own in hit.items() for file in self._files_in(folder) if file not in own]
+            written = self._write(combine(self._rows(files), delta), "merge")
+            self._publish(list(hit), others + written, marks, retired=files)
 
     def upsert(self, delta: DataFrame, marks: Marks | None = None) -> None:
         """Replace the rows whose key is in `delta`, add those with new keys, and keep all others."""
@@ -183,26 +241,45 @@ class Table:
         while len(self._retired) > keep:
             for folder in self._retired.pop(0):
                 self._root.discard(folder)
-                while (folder := folder.rpartition("/")[0]) and not self._root.glob(f"{folder}/*=*"):
+                while (folder := folder.rpartition("/")[0]) and not self._root.glob(f"{folder}/{{*=*,part-*}}"):
                     self._root.discard(folder)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the table no longer lists. They can go once no job is reading or writing it."""
-        found = self._root.glob("write=*/yyyymm=*/day=*" if self.layout.time else "write=*")
-        return [self._root / folder for folder in sorted(set(found) - set(self._current().folders))]
+        """Folders and files that the table no longer lists. They can go once no job is reading or writing it."""
+        listed = set(self._current().folders)
+        partly_listed = {name.rpartition("/")[0] for name in listed if _is_file(name)}
+        found = set(self._root.glob("write=*/yyyymm=*/day=*" if self.layout.time else "write=*")) - partly_listed
+        found.update(file for folder in partly_listed for file in self._files_in(folder))
+        return [self._root / name for name in sorted(found - listed)]
+
+    def _fold(self, folders: list[str]) -> None:
+        if folders:
+            self._change(folders, self._rows(folders), _FOLDED, None, spread=self._clustered)
+
+    def _files_in(self, folder: str) -> list[str]:
+        return [folder] if _is_file(folder) else self._root.glob(f"{folder}/part-*")
+
+    def _folders_during(self, periods: Sequence[Period]) -> list[str]:
+        days = [(since.date(), (until - MICROSECOND).date() if until else date.max) for since, until in periods]
+        return [name for name in self._current().folders if any(first <= _day(name) <= last for first, last in days)]
 
     def _folders_of(self, days: Collection[date]) -> list[str]:
         days = set(days)
         return [folder for folder in self._current().folders if _day(folder) in days]
 
-    def _folders_holding(self, delta: DataFrame) -> list[str]:
-        candidates = self._folders_of(days_of(delta, self.layout.time))
+    def _files_holding(self, delta: DataFrame) -> dict[str, list[str]]:
+        """The files that hold a key of `delta`, by the entry of the list that they belong to."""
+        periods = periods_of(delta, self.layout.time)
+        candidates = set(self._folders_during(periods))
         if not candidates:
-            return []
+            return {}
         keys = delta.select(*self.layout.key).distinct()
-        hits = self._scan(candidates).join(keys, keys.columns, "left_semi").select("write", "day")
-        found = {(f"write={write}", day) for write, day in hits.distinct().collect()}
-        return [folder for folder in candidates if (folder.split("/")[0], _day(folder)) in found]
+        name = F.substring_index("_metadata.file_path", "/", -4).alias("file")
+        stored = in_periods(self._scan(sorted(candidates)), self.layout.time, periods).select(*keys.columns, name)
+        hit = defaultdict(list)
+        for (file,) in stored.join(keys, keys.columns, "left_semi").select("file").distinct().collect():
+            hit[file if file in candidates else file.rpartition("/")[0]].append(file)
+        return hit
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self.layout.schema + ", write string" + (", yyyymm int, day date" if self.layout.time else "")
@@ -214,24 +291,34 @@ class Table:
     def _rows(self, folders: list[str]) -> DataFrame:
         return self._scan(folders).select(self.layout.columns)
 
-    def _change(self, old_folders: list[str], rows: DataFrame, label: str, marks: Marks | None) -> None:
+    def _change(
+        self, old_folders: list[str], rows: DataFrame, label: str, marks: Marks | None, spread: _Spread | None = None
+    ) -> None:
         if not self.has_reached(marks):
-            self._publish(old_folders, self._write(rows, label), marks)
-
-    def _write(self, rows: DataFrame, label: str) -> list[str]:
-        """Write `rows` to a new folder, in files of even size that are sorted by key, and list its partitions."""
+            self._publish(old_folders, self._write(rows, label, spread), marks)
+
+    def _evenly(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
+        """By day and, if clustered, by a hash of the vessel. Adaptive execution evens out sizes without sampling."""
+        if not self.layout.clustered:
+            return rows.hint("rebalance", *(partitions or self.layout.key))
+        buckets = min(1 + input_bytes(rows) // _BYTES_PER_BUCKET, _MOST_BUCKETS)
+        bucketed = rows.withColumn("_bucket", F.pmod(F.hash(self.layout.key[0]), F.lit(buckets)))
+        return bucketed.hint("rebalance", *partitions, "_bucket").drop("_bucket")
+
+    def _clustered(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
+        if not self.layout.clustered:
+            return self._evenly(rows, partitions)
+        # The source partition splits a range even where all its rows share one key.
+        numbered = rows.withColumn("_source", F.spark_partition_id())
+        return numbered.repartitionByRange(*partitions, *self.layout.key, "_source").drop("_source")
+
+    def _write(self, rows: DataFrame, label: str, spread: _Spread | None = None) -> list[str]:
+        """Write `rows` to a new folder, in files that are sorted by key, and list its partitions."""
         apply_required_settings(rows.sparkSession)
         time = self.layout.time
         partitions = {"yyyymm": yyyymm(time), "day": utc_day(time)} if time else {}
         order = [*partitions, *self.layout.key]
-        rows = rows.to(self.layout.struct).withColumns(partitions)
-        if self.layout.clustered:
-            # The source partition splits a range even where all its rows share one key.
-            rows = (
-                rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
-            )
-        else:
-            rows = rows.hint("rebalance", *(partitions or self.layout.key))
+        rows = (spread or self._evenly)(rows.to(self.layout.struct).withColumns(partitions), list(partitions))
         name = self._root.reserve(f"write={label}")
         rows.sortWithinPartitions(*order).write.partitionBy(*partitions).parquet(self._root / name)
         folders = self._root.glob(f"{name}/yyyymm=*/day=*") if time else [name]
@@ -239,15 +326,18 @@ class Table:
             self._root.discard(name)
         return folders
 
-    def _publish(self, old_folders: list[str], new_folders: list[str], marks: Marks | None) -> None:
+    def _publish(
+        self, old_folders: list[str], new_folders: list[str], marks: Marks | None, retired: list[str] | None = None
+    ) -> None:
         """Swap folders in the newest list, keeping whatever other jobs appended meanwhile."""
         while not (base := self._current()).has_reached(marks):
             if not set(old_folders) <= set(base.folders):
                 raise ConcurrentChange(self.path)
             folders = sorted(set(base.folders) - set(old_folders)) + new_folders
-            content = {"folders": folders, "marks": {**base.marks, **(marks or {})}}
+            descriptions = base.descriptions | dict(self.layout.descriptions)
+            content = {"folders": folders, "marks": {**base.marks, **(marks or {})}, "descriptions": descriptions}
             if self._versions.publish_text(_version_file(base.number + 1), json.dumps(content, indent=1)):
-                self._retired.append([folder for folder in old_folders if self._root.is_own(folder)])
+                self._retired.append([name for name in retired or old_folders if self._root.is_own(name)])
                 return
             if self._current().number == base.number:
                 raise OSError(f"Cannot publish a new version of {self.path}")
@@ -270,7 +360,11 @@ def _version_file(number: int) -> str:
 
 
 def _day(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("day=")[2])
+    return date.fromisoformat(folder.rpartition("day=")[2].partition("/")[0])
+
+
+def _is_file(name: str) -> bool:
+    return name.endswith(".parquet")
 
 
 def produced_since(source: Table | DataFrame, since: datetime | None) -> DataFrame:
@@ -278,8 +372,6 @@ def produced_since(source: Table | DataFrame, since: datetime | None) -> DataFra
     return source.read(since) if isinstance(source, Table) else in_period(source, "produced_at", since)
 
 
-def produced_on(source: Table | DataFrame, days: Collection[date]) -> DataFrame:
-    """The reports of a table or frame produced on the given UTC days."""
-    if isinstance(source, Table):
-        return source.read_days(days)
-    return source.where(utc_day("produced_at").isin(list(days)))
+def produced_during(source: Table | DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The reports of a table or frame produced in the given periods."""
+    return source.read_periods(periods) if isinstance(source, Table) else in_periods(source, "produced_at", periods)

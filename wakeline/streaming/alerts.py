@@ -13,12 +13,13 @@ from wakeline.functions.codes import UNDER_WAY_KN, reading
 from wakeline.functions.geo import has_position
 from wakeline.ingest.topic import decode_records, good_rows
 from wakeline.operators.areas import index_polygons, inside_polygons
+from wakeline.operators.joins import lookup_join
 from wakeline.operators.sequence import with_previous, with_running
 from wakeline.plans.warehouse import Warehouse
 from wakeline.schemas import DISTRESS_STATUSES, REPORT_KEY
 from wakeline.sources.scratch import cached, materialize
 from wakeline.sources.streams import start_batches
-from wakeline.sources.table import Layout, Marks, Table
+from wakeline.sources.table import PIECES_PER_DAY, Layout, Marks, Table
 from wakeline.streaming.recent import start_with_recent
 
 APPROACH_DISTANCE_M = 300
@@ -75,14 +76,23 @@ def start_status_changes(
     """Append an event to `status_changes` whenever a vessel's status differs from that of its last accepted row.
 
     Only a row newer than all that came before it from its vessel is accepted, so late rows and corrections
-    never take an event back. `raw` must arrive in `consumed_at` order.
+    never take an event back. `raw` must arrive in `consumed_at` order. A batch shuffles and writes the state of
+    its own vessels only; superseded state is cleared out now and then.
     """
     events = warehouse.table(STATUS_CHANGES)
     state = warehouse.table(_LAST_ACCEPTED)
 
     def store(batch: DataFrame, marks: Marks) -> None:
-        # The remembered row takes part as if it had arrived before everything else.
-        rows = batch.unionByName(state.read().withColumn("consumed_at", instant(_LONG_AGO)))
+        with cached(batch) as batch:
+            vessels = batch.select("user_id").distinct()
+            remembered = lookup_join(state.read(), vessels, ["user_id"], "left_semi", spread_by=["produced_at"])
+            # The remembered row takes part as if it had arrived before everything else.
+            remembered = _last_accepted(remembered).withColumn("consumed_at", instant(_LONG_AGO))
+            store_events(batch.unionByName(remembered), marks)
+        if state.writes() > PIECES_PER_DAY // 2:
+            state.replace(_last_accepted(state.read()))
+
+    def store_events(rows: DataFrame, marks: Marks) -> None:
         first_deliveries = (
             rows.groupBy("produced_at", "user_id")
             .agg(F.min(F.struct("consumed_at", "status")).alias("first"))
@@ -90,13 +100,17 @@ def start_status_changes(
         )
         with cached(first_deliveries) as reports:
             events.append(_status_events(reports), marks)
-            newest = (F.max("produced_at").alias("produced_at"), F.max_by("status", "produced_at").alias("status"))
-            state.replace(reports.groupBy("user_id").agg(*newest), marks)
+            state.append(_last_accepted(reports), marks)
 
     statuses = raw.select(*REPORT_KEY, "consumed_at", F.col("navigational_status").alias("status"))
     return start_batches(statuses, store, [events, state], checkpoint, every)
 
 
+def _last_accepted(rows: DataFrame) -> DataFrame:
+    newest = (F.max("produced_at").alias("produced_at"), F.max_by("status", "produced_at").alias("status"))
+    return rows.groupBy("user_id").agg(*newest)
+
+
 def _status_events(reports: DataFrame) -> DataFrame:
     """A report is accepted unless one produced after it arrived before it."""
     arrival = F.col("consumed_at")

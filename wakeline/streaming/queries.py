@@ -1,6 +1,7 @@
 """Ready-made streaming queries. Each takes a session and the folder of input tables.
 
-They replay an input table to their job in arrival order, stop and resume it halfway, and return the table it kept.
+A job whose result depends on arrival order gets its input table replayed in that order, and is stopped and resumed on
+the way. The others stream the table's files as they are. Each query returns the table that its job kept.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.plans.warehouse import Warehouse
 from wakeline.sources.inputs import read_input, read_raw
-from wakeline.sources.streams import replay
+from wakeline.sources.streams import input_stream, replay, wait_for
 from wakeline.streaming import alerts, coverage, tables
 
 _TIMES = ("user_id", "produced_at", "consumed_at")
@@ -22,14 +23,21 @@ def _replayed(history: DataFrame, start: Callable[[DataFrame, Warehouse, str], S
     return warehouse
 
 
+def _streamed(stream: DataFrame, start: Callable[[DataFrame, Warehouse, str], StreamingQuery]) -> Warehouse:
+    warehouse = Warehouse.temporary(stream.sparkSession)
+    wait_for(start(stream, warehouse, warehouse.checkpoint("stream")))
+    return warehouse
+
+
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table, kept current straight from the topic."""
-    return _replayed(read_input(spark, data_dir, "topic_records"), tables.start_staging).staging.read()
+    return _streamed(input_stream(spark, data_dir, "topic_records"), tables.start_staging).staging.read()
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly activity, with corrections applied however late they come."""
-    return _replayed(read_raw(spark, data_dir), tables.start_activity).activity.read().drop("is_complete")
+    raw = input_stream(spark, data_dir, "position_reports")
+    return _streamed(raw, tables.start_activity).activity.read().drop("is_complete")
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +47,8 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's last known position and motion, for a live map."""
-    return _replayed(read_raw(spark, data_dir), tables.start_positions).table(tables.LIVE_POSITIONS).read()
+    raw = input_stream(spark, data_dir, "position_reports")
+    return _streamed(raw, tables.start_positions).table(tables.LIVE_POSITIONS).read()
 
 
 def stream_sliding_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +67,8 @@ def stream_vessel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert per hour for each vessel that the topic shows inside a protected area."""
     zones = read_input(spark, data_dir, "sea_zones")
-    warehouse = _replayed(
-        read_input(spark, data_dir, "topic_records"),
+    warehouse = _streamed(
+        input_stream(spark, data_dir, "topic_records"),
         lambda records, *rest: alerts.start_zone_alerts(records, zones, *rest),
     )
     return warehouse.table(alerts.ZONE_ALERTS).read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.clock import HOUR, MINUTE, utc_day, within
+from wakeline.functions.clock import HOUR, MINUTE, within
 from wakeline.functions.codes import not_available_code, reading
 from wakeline.ingest.topic import decode_compactly, good_rows, rejected_rows
 from wakeline.operators.versions import keep_greatest
@@ -43,7 +43,7 @@ def start_staging(
     def store(batch: DataFrame, marks: Marks) -> None:
         with cached(batch) as decoded:
             merge_versions(good_rows(decoded), staging, marks)
-            quarantine.append(rejected_rows(decoded), marks)
+            quarantine.append_batch(rejected_rows(decoded), marks)
 
     return start_batches(decode_compactly(records), store, [staging, quarantine], checkpoint, every)
 
@@ -94,12 +94,7 @@ def start_closed_hours(
 ) -> StreamingQuery:
     """Append each vessel's finished hours to `closed_hours`. Unlike `start_activity`, this never rewrites a row."""
     table = warehouse.table(CLOSED_HOURS)
-
-    def store(hours: DataFrame, marks: Marks) -> None:
-        # A stateful batch runs without adaptive execution, so nothing else would merge its many small partitions.
-        table.append(hours.repartition(utc_day("hour")), marks)
-
-    return start_batches(closed_hours(raw), store, [table], checkpoint, every)
+    return start_batches(closed_hours(raw), table.append_batch, [table], checkpoint, every)
 
 
 def live_positions(raw: DataFrame) -> DataFrame:
