@@ -6,6 +6,7 @@ from itertools import groupby, islice, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import KNOT, at, fix, metres, minutes, moved, passage, shuttle
 from tests.compare import assert_same_rows, frame, run_sql
@@ -65,6 +66,26 @@ def test_the_cleaned_table_holds_the_rest_and_has_no_outliers(spark, odd_dir, wa
     assert cleaning.judge_fixes(trusted.read()).where("trusted_at IS NOT NULL").isEmpty()
 
 
+def test_a_crowded_hour_is_judged_in_blocks_with_the_same_result(spark, tables, monkeypatch):
+    rng, start, home = Random(3), at("2025-02-28 10:00"), (41.0, 28.9)
+    # A third of all fixes are one id's within an hour. Its strays come in bursts, some of which span a cut.
+    strays = {n + step for n in rng.sample(range(1, 1200), 40) for step in range(rng.randint(1, 12))} | {300, 301}
+    rows = [fix("hot", start + timedelta(seconds=3 * n), (0.0, 0.0) if n in strays else home) for n in range(1200)]
+    rows += [fix(str(n % 24), start + minutes(n // 24), home) for n in range(2400)]
+    data_dir = tables(position_reports=rows)
+    monkeypatch.setattr(cleaning, "BLOCK_FIXES", 150)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+    judged = frame(cleaning.judge_fixes(fixes(read_raw(session, data_dir))).withColumn("task", F.spark_partition_id()))
+    assert len(judged) == len(rows) and judged.task.value_counts().max() < 0.2 * len(rows)
+    rejected = judged.dropna().itertuples()
+    assert {
+        (row.user_id, row.produced_at): (row.trusted_at, row.distance_m) for row in rejected
+    } == plain_rejects(data_dir)
+
+
 def tracks_of(rows: list[tuple]) -> list[list[tuple]]:
     tracks = []
     for before, row in pairwise([None, *rows]):
@@ -122,6 +143,23 @@ def test_thinned_tracks_are_recoverable_and_nearly_as_small_as_possible(spark, r
     assert len(kept) <= 1.5 * sum(map(fewest_fixes, tracks_of(rows)))
 
 
+@pytest.mark.parametrize("block_fixes", [1_000_000, 50])
+def test_thinning_does_not_depend_on_partitions_or_chunks(spark, noisy_dir, monkeypatch, block_fixes):
+    monkeypatch.setattr(cleaning, "BLOCK_FIXES", block_fixes)
+
+    def thinned(partitions: int, chunk_fixes: int):
+        monkeypatch.setattr(cleaning, "CHUNK_FIXES", chunk_fixes)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", chunk_fixes)
+        return queries.track_simplification(session, noisy_dir).toArrow()
+
+    whole = thinned(1, 500_000)
+    assert_same_rows(thinned(64, 500_000), whole)
+    assert_same_rows(thinned(1, 7), whole)
+
+
 def test_a_shared_id_is_split_into_the_ships_behind_it(spark, tables):
     start, truth, rows = at("2025-02-28 23:00"), {}, []
     # The first two ships meet head on, and the third crosses the 180th meridian.

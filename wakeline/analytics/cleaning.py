@@ -1,23 +1,25 @@
 """Cleaning and thinning tracks.
 
 In both, what happens to a fix depends on the decision about the one before, which no window function can
-express. Spark sorts the fixes, and each task walks through its share in chunks of bounded size.
+express. Spark sorts the fixes, and each task walks through its share in chunks of bounded size. A vessel id
+with too many fixes for one task is cut into blocks, at places that depend on its fixes alone.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from wakeline.analytics.tracks import MAX_GAP, POSITION_SLACK_M
-from wakeline.functions.batches import differs_from_previous, haversine_m, in_chunks
+from wakeline.functions.batches import haversine_m, in_whole_groups, opens_group
 from wakeline.functions.clock import DAY, slot_no, to_micros
 from wakeline.functions.geo import EARTH_RADIUS_M, KNOT_M_PER_S, TOP_SPEED_KN
+from wakeline.operators.sequence import even_blocks, with_block_no
 from wakeline.schemas import REPORT_KEY
-from wakeline.sources.scratch import cached
+from wakeline.sources.scratch import cached, materialize
 from wakeline.sources.table import Layout, Table
 
 TRUSTED_FIXES = Layout(
@@ -31,6 +33,10 @@ REJECTED_FIXES = Layout(
 )
 
 CHUNK_FIXES = 500_000
+BLOCK_FIXES = 1_000_000
+
+_DAY = ["user_id", "_day"]
+_BLOCK = [*_DAY, "block_no"]
 
 _MAX_GAP_MICROS = to_micros(MAX_GAP)
 _FIRST_LOOK_AHEAD = 16
@@ -47,31 +53,58 @@ def judge_fixes(fixes: DataFrame) -> DataFrame:
     Each vessel's day starts with a trusted fix. A later one is trusted if it lies within reach of the last
     trusted fix at top speed, or if that one is more than half an hour old.
     """
-    ordered = (
-        fixes.withColumn("_day", slot_no("produced_at", DAY))
-        .repartition("user_id", "_day")
-        .sortWithinPartitions("_day", "user_id", "produced_at")
-    )
-    schema = StructType(
-        [*ordered.schema, StructField("trusted_at", LongType()), StructField("distance_m", DoubleType())]
-    )
+    days = fixes.withColumn("_day", slot_no("produced_at", DAY))
+    blocks = even_blocks(days, _DAY, "produced_at", BLOCK_FIXES)
+    rows = with_block_no(days, _DAY, "produced_at", blocks)
+    if blocks is None:
+        return _judge_blocks(rows, None).drop("_day", "block_no")
+    cut_days = rows.join(blocks.select(_DAY).distinct(), _DAY, "left_semi")
+    entries = _entry_fixes(materialize(cut_days.select(*_BLOCK, "produced_at", "latitude", "longitude")))
+    return _judge_blocks(rows, entries).drop("_day", "block_no")
+
+
+def _entry_fixes(rows: DataFrame) -> DataFrame:
+    """For each block but a day's first, the last trusted fix before it.
+
+    All blocks are judged side by side as if they began a day. Those whose entry turns out different are judged again,
+    until none is. A track soon rejoins its first result, so that one repair usually settles it.
+    """
+    last_trusted = F.max(F.when(F.col("trusted_at").isNull(), F.struct("produced_at", "latitude", "longitude")))
+    earlier = Window.partitionBy(*_DAY).orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
+
+    def exits_of(blocks: DataFrame, entries: DataFrame | None) -> DataFrame:
+        return _judge_blocks(blocks, entries).groupBy(*_BLOCK).agg(last_trusted.alias("exit"))
+
+    exits, entries = materialize(exits_of(rows, None)), None
+    while True:
+        found = exits.select(*_BLOCK, F.max("exit").over(earlier).alias("entry")).dropna().select(*_BLOCK, "entry.*")
+        changed = materialize(found if entries is None else found.subtract(entries))
+        if changed.isEmpty():
+            return found
+        repaired = exits_of(rows.join(changed, _BLOCK, "left_semi"), changed)
+        exits, entries = materialize(exits.join(changed, _BLOCK, "left_anti").unionByName(repaired)), found
+
+
+def _judge_blocks(rows: DataFrame, entries: DataFrame | None) -> DataFrame:
+    """Judge each block on its own, starting from its entry if it has one."""
+    rows = rows.withColumn("_is_entry", F.lit(False))
+    if entries is not None:
+        rows = rows.unionByName(entries.withColumn("_is_entry", F.lit(True)), allowMissingColumns=True)
+    schema = StructType([*rows.schema, StructField("trusted_at", LongType()), StructField("distance_m", DoubleType())])
     chunk_fixes = CHUNK_FIXES
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_trusted = []
-        for chunk in in_chunks(batches, chunk_fixes):
-            rows = pa.concat_tables([*last_trusted, chunk])
-            time, latitude, longitude = _coordinates(rows)
-            opens_day = differs_from_previous(rows["user_id"]) | differs_from_previous(rows["_day"])
-            judge_of = _rejecting_fixes(time, latitude, longitude, opens_day)
+        for chunk in in_whole_groups(batches, chunk_fixes, _BLOCK):
+            time, latitude, longitude = _coordinates(chunk)
+            judge_of = _rejecting_fixes(time, latitude, longitude, opens_group(chunk, _BLOCK))
             trusted = judge_of < 0
             distance = haversine_m(latitude[judge_of], longitude[judge_of], latitude, longitude)
-            judged = rows.append_column("trusted_at", pa.array(time[judge_of], mask=trusted))
-            judged = judged.append_column("distance_m", pa.array(distance, mask=trusted))
-            yield from judged.slice(len(last_trusted)).to_batches()
-            last_trusted = [rows.slice(np.flatnonzero(trusted)[-1], 1)]
+            judged = chunk.append_column("trusted_at", pa.array(time[judge_of], mask=trusted))
+            yield from judged.append_column("distance_m", pa.array(distance, mask=trusted)).to_batches()
 
-    return ordered.mapInArrow(judge, schema).withColumn("trusted_at", F.timestamp_micros("trusted_at")).drop("_day")
+    judged = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "produced_at").mapInArrow(judge, schema)
+    own = judged.where(~F.col("_is_entry")).drop("_is_entry")
+    return own.withColumn("trusted_at", F.timestamp_micros("trusted_at"))
 
 
 def _rejecting_fixes(
@@ -104,7 +137,7 @@ def _rejecting_fixes(
 
 def clean_tracks(fixes: DataFrame, trusted: Table, rejected: Table) -> None:
     """Write the fixes that `judge_fixes` trusts to one table and those that it rejects to another."""
-    with cached(judge_fixes(fixes)) as judged:
+    with cached(fixes) as fixes, cached(judge_fixes(fixes)) as judged:
         trusted.replace(judged.where(F.col("trusted_at").isNull()))
         rejected.replace(judged.where(F.col("trusted_at").isNotNull()))
 
@@ -112,17 +145,20 @@ def clean_tracks(fixes: DataFrame, trusted: Table, rejected: Table) -> None:
 def simplify(fixes: DataFrame, tolerance_m: float = 100) -> DataFrame:
     """Keep only the fixes needed to recover each dropped one to `tolerance_m` by interpolating in time.
 
-    Tasks get equal ranges of the sorted fixes, so even one endless track is shared out. Each cut costs two fixes.
+    The result doesn't depend on partitions or chunks. A vessel id is cut only after every `BLOCK_FIXES` of its fixes,
+    so that even one endless track is shared out, and each such cut costs at most two fixes.
     """
-    chunk_fixes = CHUNK_FIXES
+    chunk_fixes, block = CHUNK_FIXES, ["user_id", "block_no"]
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_chunks(batches, chunk_fixes):
+        for rows in in_whole_groups(batches, chunk_fixes, block):
             time, latitude, longitude = _coordinates(rows)
-            opens_track = differs_from_previous(rows["user_id"]) | (np.diff(time, prepend=time[0]) > _MAX_GAP_MICROS)
+            opens_track = opens_group(rows, block) | (np.diff(time, prepend=time[0]) > _MAX_GAP_MICROS)
             yield from rows.filter(_kept_fixes(time, latitude, longitude, opens_track, tolerance_m)).to_batches()
 
-    return fixes.repartitionByRange(*REPORT_KEY).sortWithinPartitions(*REPORT_KEY).mapInArrow(thin, fixes.schema)
+    rows = with_block_no(fixes, ["user_id"], "produced_at", even_blocks(fixes, ["user_id"], "produced_at", BLOCK_FIXES))
+    ordered = rows.repartition(*block).sortWithinPartitions(*block, "produced_at")
+    return ordered.mapInArrow(thin, rows.schema).drop("block_no")
 
 
 def _kept_fixes(

@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the few steps that no built-in expression can state."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,23 @@ def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def in_whole_groups(batches: Iterator[pa.RecordBatch], rows: int, keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Like `in_chunks`, for batches sorted by `keys`. The last group of a chunk is carried over to the next."""
+    held = []
+    for chunk in in_chunks(batches, rows):
+        chunk = pa.concat_tables([*held, chunk])
+        last_group = np.flatnonzero(opens_group(chunk, keys))[-1]
+        if last_group:
+            yield chunk.slice(0, last_group)
+        held = [chunk.slice(last_group)]
+    yield from held
+
+
+def opens_group(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """True on the first row and wherever one of the `keys` changes."""
+    return np.logical_or.reduce([differs_from_previous(rows[key]) for key in keys])
+
+
 def differs_from_previous(column: pa.ChunkedArray) -> np.ndarray:
     """True on the first row and wherever the value changes."""
     codes = column.combine_chunks().dictionary_encode().indices.to_numpy()

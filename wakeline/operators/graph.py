@@ -56,7 +56,9 @@ def _merged_chunks(edges: DataFrame, round_no: int) -> DataFrame:
             yield from _merge_chunk(chunk).to_batches()
 
     draws = (F.xxhash64(end, F.lit(round_no)).alias(f"draw_{end}") for end in ("a", "b"))
-    return edges.select("a", "b", *draws).mapInArrow(merge_chunks, f"node {node_type}, component {node_type}, draw bigint")
+    return edges.select("a", "b", *draws).mapInArrow(
+        merge_chunks, f"node {node_type}, component {node_type}, draw bigint"
+    )
 
 
 def _merge_chunk(edges: pa.Table) -> pa.Table:

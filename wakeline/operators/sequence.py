@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, shifted, slot_no, to_micros, within
-from wakeline.operators.joins import with_keys
+from wakeline.operators.joins import lookup_join, with_keys
+from wakeline.sources.scratch import materialize
 
 Aggregate = Callable[[Column | str], Column]
 Block = Column | str | None
 
+_SECOND = timedelta(seconds=1)
 _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
@@ -181,6 +183,31 @@ def runs(
     return whole.select(*keys, *same, *times, *totals)
 
 
+def even_blocks(rows: DataFrame, keys: Sequence[str], time: str, block_rows: int) -> DataFrame | None:
+    """Blocks of about `block_rows` consecutive rows for the keys that have more, or None if no key has.
+
+    Returns the `block_no`, from 0, of each `second_no` in which such a key has rows. Only the data decide the cuts.
+    """
+    hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > block_rows).drop("count"))
+    if hot.isEmpty():
+        return None
+    own = lookup_join(rows.select(*keys, time), hot, keys, "left_semi", spread_by=[time])
+    seconds = own.groupBy(*keys, slot_no(time, _SECOND).alias("second_no")).count()
+    hour_no = F.floor(F.col("second_no") / 3600)
+    counted = with_running(seconds, keys, "second_no", "so_far", F.sum, F.col("count"), block=hour_no)
+    block_no = F.floor((F.col("so_far") - F.col("count")) / block_rows)
+    return materialize(counted.select(*keys, "second_no", block_no.alias("block_no")))
+
+
+def with_block_no(rows: DataFrame, keys: Sequence[str], time: str, blocks: DataFrame | None) -> DataFrame:
+    """Add each row's `block_no` among `even_blocks`; it is 0 for the keys that were not cut."""
+    if blocks is None:
+        return rows.withColumn("block_no", F.lit(0).cast("long"))
+    timed = rows.withColumn("second_no", slot_no(time, _SECOND))
+    joined = lookup_join(timed, blocks, [*keys, "second_no"], "left", spread_by=[time])
+    return joined.select(*rows.columns, F.coalesce("block_no", F.lit(0)).alias("block_no"))
+
+
 def _in_blocks(rows: DataFrame, order: str, block: Block) -> DataFrame:
     if isinstance(block, str):
         return rows.withColumnRenamed(block, "_block")
