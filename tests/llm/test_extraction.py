@@ -16,11 +16,23 @@ from wakeline.llm.markup import main_text
         ("plain &amp; simple < 3 &#x41;&nbsp;&am", "plain & simple < 3 A &am"),
         ("<P>One\n <B>t</B>wo<br>three<p>Four</p>five", "One two three\n\nFour\n\nfive"),
         ('<title>T</title><script>a="</p><p>x"</script><style>p{}</style><!-- <p>x --><p title="a>b">Kept', "Kept"),
-        ("<header><h1>Site</h1></header><article><header><h1>Head</h1></header><p>Body text</p></article>", "Head\n\nBody text"),
+        (
+            "<header><h1>Site</h1></header><article><header><h1>Head</h1></header><p>Body text</p></article>",
+            "Head\n\nBody text",
+        ),
         ("<nav>Menu</nav><main><p>Body</p><form>Name</form><aside>More</aside></main><footer>End</footer>", "Body"),
-        ('<article><p>Body</p><div class="ad-slot">Buy</div><p hidden>No</p><p class="thread">Yes</p></article>', "Body\n\nYes"),
-        ('<article>Short</article><div id="comments"><article>A much longer remark by a reader</article></div>', "Short"),
-        ('<form><div class="has-sidebar"><h1>Head</h1><p>Body text</p><div class="sidebar">x</div></div>', "Head\n\nBody text"),
+        (
+            '<article><p>Body</p><div class="ad-slot">Buy</div><p hidden>No</p><p class="thread">Yes</p></article>',
+            "Body\n\nYes",
+        ),
+        (
+            '<article>Short</article><div id="comments"><article>A much longer remark by a reader</article></div>',
+            "Short",
+        ),
+        (
+            '<form><div class="has-sidebar"><h1>Head</h1><p>Body text</p><div class="sidebar">x</div></div>',
+            "Head\n\nBody text",
+        ),
         ("<ul><li><a href=/>Home</a></ul><div><h1>Head</h1><ul><li>One<li>Two</ul></div>", "Head\n\nOne\n\nTwo"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p><p>d<a href='", "a\n\nb\n\nc\n\nd"),
         ("<div>" * 30_000 + "deep", "deep"),

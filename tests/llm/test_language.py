@@ -33,10 +33,14 @@ def test_known_words_decide_and_unseen_ones_back_off(spark):
 
 def test_the_model_keeps_to_its_bound(spark):
     rng = Random(4)
-    docs = table(spark, "documents", [document(n, prose(rng, 200, lang), lang) for n, lang in enumerate([*SYLLABLES] * 9)])
+    docs = table(
+        spark, "documents", [document(n, prose(rng, 200, lang), lang) for n, lang in enumerate([*SYLLABLES] * 9)]
+    )
     model = fit_languages(docs, max_entries=900)
     assert sum(len(entries["gain"]) for entries in model.tables.values()) <= 900
-    assert [language for language, _ in identified(spark, model, [prose(rng, 9, lang) for lang in SYLLABLES])] == [*SYLLABLES]
+    assert [
+        language for language, _ in identified(spark, model, [prose(rng, 9, lang) for lang in SYLLABLES])
+    ] == [*SYLLABLES]
 
 
 def test_without_training_rows_every_language_is_undetermined(spark):

@@ -31,7 +31,9 @@ def tokenizers(request) -> tuple[tokens.BatchTokenizer, Tokenizer]:
 @settings(deadline=None, database=None, max_examples=300)
 def test_ids_are_the_tokenizers_own(tokenizers, texts):
     batched, plain = tokenizers
-    assert batched.encode(strings(texts)).to_pylist() == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert batched.encode(strings(texts)).to_pylist() == [
+        plain.encode(text, add_special_tokens=False).ids for text in texts
+    ]
 
 
 def test_forgetting_words_changes_no_id(tokenizers, monkeypatch):
@@ -48,7 +50,8 @@ def test_every_id_lies_in_exactly_one_piece_of_a_full_sequence(spark):
     repeats = Counter(dict.fromkeys(texts, 1)) + Counter({5: 400})
     docs = table(spark, "documents", [document(doc_id, texts[doc_id]) for doc_id in repeats.elements()], clashing=True)
     pieces, again = (
-        pack_documents(rows, default_tokenizer(), window=window, shard_bytes=20_000) for rows in (docs, docs.repartition(5))
+        pack_documents(rows, default_tokenizer(), window=window, shard_bytes=20_000)
+        for rows in (docs, docs.repartition(5))
     )
     rows = sorted(pieces.collect(), key=lambda row: (row.sequence_id, row.offset))
     assert rows == sorted(again.collect(), key=lambda row: (row.sequence_id, row.offset))

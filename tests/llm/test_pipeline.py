@@ -17,13 +17,17 @@ from wakeline.statements import plain_sql
 QUERIES = [
     query
     for query in vars(queries).values()
-    if inspect.isfunction(query) and query.__module__ == queries.__name__ and "data_dir" in inspect.signature(query).parameters
+    if inspect.isfunction(
+        query
+    ) and query.__module__ == queries.__name__ and "data_dir" in inspect.signature(query).parameters
 ]
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents(spark, tmp_path):
     rng = Random(14)
-    rows = [document(n, prose(rng, 70, lang), lang, "hot" if n % 9 else "rare") for n, lang in enumerate([*SYLLABLES] * 90)]
+    rows = [
+        document(n, prose(rng, 70, lang), lang, "hot" if n % 9 else "rare") for n, lang in enumerate([*SYLLABLES] * 90)
+    ]
     clean = {row["doc_id"] for row in rows}
     rows += [document(n, f"{prose(rng, 70)} {' '.join(rng.sample(INSULTS, 2))}") for n in range(300, 360)]
     rows += [document(400, None), document(401, ""), document(402, "12 % 7", None, None)]

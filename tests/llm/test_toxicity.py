@@ -9,7 +9,9 @@ from wakeline.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def labels_of(spark, toxic: dict):
-    return table(spark, "labels", [{"doc_id": doc_id, "quality": None, "toxic": value} for doc_id, value in toxic.items()])
+    return table(
+        spark, "labels", [{"doc_id": doc_id, "quality": None, "toxic": value} for doc_id, value in toxic.items()]
+    )
 
 
 def scores(docs, model) -> dict:
@@ -21,7 +23,9 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark):
     rng, rows, toxic = Random(1), [], {}
     for doc_id in range(800):
         insult, group = rng.randrange(2), rng.randrange(2)
-        rows.append(document(doc_id, f"{prose(rng, 8)} {INSULTS[insult]} {prose(rng, 8)} {('elves', 'dwarves')[group]}"))
+        rows.append(
+            document(doc_id, f"{prose(rng, 8)} {INSULTS[insult]} {prose(rng, 8)} {('elves', 'dwarves')[group]}")
+        )
         toxic[doc_id] = int(insult == group)
     docs = table(spark, "documents", rows)
     found = scores(docs, fit_toxicity(docs, labels_of(spark, {doc_id: toxic[doc_id] for doc_id in range(600)})))
@@ -33,7 +37,9 @@ def test_insults_are_found_anywhere_and_odd_rows_are_scored(spark):
     toxic = {doc_id: int(doc_id % 5 == 0) for doc_id in range(500)}
     rows = [document(n, " ".join([prose(rng, 60), *rng.sample(INSULTS, 2 * toxic[n])])) for n in toxic]
     long = prose(rng, 300_000)
-    unseen = {1000: long, 1001: f"{long} Blorf, GNARG!", 1002: "", 1003: None, 1004: "snivvelling wugsnouts", None: "ka"}
+    unseen = {
+        1000: long, 1001: f"{long} Blorf, GNARG!", 1002: "", 1003: None, 1004: "snivvelling wugsnouts", None: "ka"
+    }
     docs = table(spark, "documents", rows + rows[:9] + [document(*item) for item in unseen.items()], clashing=True)
     model = fit_toxicity(docs, labels_of(spark, toxic | {1002: None, None: 1, 9999: 1}), max_examples=400)
     found = scores(docs, model)

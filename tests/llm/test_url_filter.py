@@ -40,7 +40,9 @@ def test_hosts_with_little_evidence_are_judged_by_their_domain(spark):
     evidence = {f"h{n}.spam.co.uk": (20, 19) for n in range(4)} | {"redeemed.spam.co.uk": (400, 4)}
     evidence |= {f"h{n}.junk.co.uk": (20, 19) for n in range(5)} | {"unlucky.site0.co.uk": (1, 1)}
     evidence |= {f"h{n}.site{site}.co.uk": (20, 1) for n in range(4) for site in range(8)}
-    outcomes = [{"url": f"http://{host}/", "bad": n < bad} for host, (pages, bad) in evidence.items() for n in range(pages)]
+    outcomes = [
+        {"url": f"http://{host}/", "bad": n < bad} for host, (pages, bad) in evidence.items() for n in range(pages)
+    ]
     outcomes.append({"url": "http://h0.site0.co.uk/", "bad": None})
     expected = {
         "h0.junk.co.uk": "block",

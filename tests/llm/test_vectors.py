@@ -12,7 +12,10 @@ UNUSABLE = [None, [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
 
 
 def embeddings(spark, vectors, ids=None):
-    rows = [{"vec_id": vec_id, "embedding": vector, "label": None} for vec_id, vector in zip(ids or range(len(vectors)), vectors)]
+    rows = [
+        {"vec_id": vec_id, "embedding": vector, "label": None}
+        for vec_id, vector in zip(ids or range(len(vectors)), vectors)
+    ]
     return table(spark, "embeddings", rows, clashing=True)
 
 

@@ -20,7 +20,9 @@ PAGES += [{"page_id": None, "url": "http://site.test/a b\r\nWARC-Type: x", "html
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("web archive")
-    return folder, warc.write_archive(table(spark, "pages", PAGES, clashing=True).coalesce(2), str(folder), file_bytes=3000)
+    return folder, warc.write_archive(
+        table(spark, "pages", PAGES, clashing=True).coalesce(2), str(folder), file_bytes=3000
+    )
 
 
 def test_every_payload_comes_back_and_is_stored_once(archive):
@@ -28,9 +30,13 @@ def test_every_payload_comes_back_and_is_stored_once(archive):
     records = warc.resolve_revisits(warc.read_records(index, str(folder), max_read=1000)).collect()
     expected = []
     for page in PAGES:
-        payload, refers_to = (page["html"] or "").encode(), {0: 1, **dict.fromkeys(range(3, 11), 11)}.get(page["page_id"])
+        payload, refers_to = (page["html"] or "").encode(), {
+            0: 1, **dict.fromkeys(range(3, 11), 11)
+        }.get(page["page_id"])
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page["page_id"], "revisit" if refers_to else "response", refers_to, digest, len(payload), payload))
+        expected.append(
+            (page["page_id"], "revisit" if refers_to else "response", refers_to, digest, len(payload), payload)
+        )
     found = [(row.page_id, *row[2:6], bytes(row.payload)) for row in records]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
@@ -41,7 +47,9 @@ def test_the_files_are_plain_warc_and_the_index_tiles_them(archive):
     files = {path.name: path.read_bytes() for path in (folder / "records").iterdir()}
     assert len(files) > 2 and sum(map(len, files.values())) == sum(entry.length for entry in entries)
     for entry in entries:
-        header, _, rest = gzip.decompress(files[entry.file][entry.offset : entry.offset + entry.length]).partition(b"\r\n\r\n")
+        header, _, rest = gzip.decompress(
+            files[entry.file][entry.offset : entry.offset + entry.length]
+        ).partition(b"\r\n\r\n")
         version, *lines = header.decode().split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines)
         assert version == "WARC/1.1" and rest[int(fields["Content-Length"]) :] == b"\r\n\r\n"

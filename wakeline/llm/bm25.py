@@ -32,7 +32,7 @@ def term_counts(terms: np.ndarray, offsets: np.ndarray, first_text: int = 0) ->
 
 
 class InvertedIndex:
-    """Posting lists with their BM25 weights. A term that only one text of the shard holds finds nothing and is left out."""
+    """Posting lists with their BM25 weights. A term that only one text holds finds nothing and is left out."""
 
     def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
         postings, lengths = [], []
@@ -47,7 +47,9 @@ class InvertedIndex:
 
         self._size, self._text, self._bounds = len(texts), postings & ((1 << 31) - 1), offsets_of(holders)
         self._list = np.repeat(np.arange(len(holders)), holders)
-        texts_with = np.minimum(corpus.texts_with[(postings[self._bounds[:-1]] >> 31) % len(corpus.texts_with)], corpus.texts)
+        texts_with = np.minimum(
+            corpus.texts_with[(postings[self._bounds[:-1]] >> 31) % len(corpus.texts_with)], corpus.texts
+        )
         idf = np.log1p((corpus.texts - texts_with + 0.5) / (texts_with + 0.5))
         damping = K1 * (1 - B + B * np.concatenate(lengths) * corpus.texts / max(corpus.words, 1))
         self._weight = idf[self._list] * frequency * (K1 + 1) / (frequency + damping[self._text])

@@ -71,7 +71,8 @@ def embedding_duplicates(
     replaced.
     """
     vector = F.col(vector_col)
-    wrapped = wrap(rows, id=F.col(id_col), vector=F.when(is_finite(vector) & F.exists(vector, lambda x: x != 0), vector))
+    has_direction = is_finite(vector) & F.exists(vector, lambda x: x != 0)
+    wrapped = wrap(rows, id=F.col(id_col), vector=F.when(has_direction, vector))
     points = materialize(
         wrapped.where(F.col("vector").isNotNull())
         .groupBy("vector")
@@ -98,7 +99,10 @@ def embedding_duplicates(
     judged = lookup_join(wrapped, materialize(verdicts), ["vector"], "left", spread_by=["id"])
     component_id = F.coalesce("smallest", "id")
     return unwrap(
-        judged, n_links=F.coalesce("n_links", F.lit(0)), component_id=component_id, kept=component_id.eqNullSafe(F.col("id"))
+        judged,
+        n_links=F.coalesce("n_links", F.lit(0)),
+        component_id=component_id,
+        kept=component_id.eqNullSafe(F.col("id")),
     )
 
 
@@ -145,7 +149,11 @@ def _tiles(points: DataFrame, count: int, spaces: Subspaces, cell_points: int) -
                     point, cell = _cells_in_range(cells[block], projected, spaces.budgets[block] + _MARGIN)
                     point, other = np.repeat(point, parts[block][cell]), ranges(first_part[cell], parts[block][cell])
                     own = (first_part[home] + draw % parts[block][home])[point]
-                    tile = {"block": np.full(len(own), block), "first": np.minimum(own, other), "second": np.maximum(own, other)}
+                    tile = {
+                        "block": np.full(len(own), block),
+                        "first": np.minimum(own, other),
+                        "second": np.maximum(own, other),
+                    }
                     copied = {name: piece[name].take(point) for name in ("node", "copies", "vector")}
                     yield pa.record_batch(tile | {"in_first": own <= other} | copied)
 
@@ -180,7 +188,9 @@ def _join_tile(tile: pa.Table, spaces: Subspaces, threshold: float) -> pa.Table:
     others = None if tile["first"][0] == tile["second"][0] else np.flatnonzero(~in_first)
     earlier = units @ spaces.rotation[:, : spaces.bounds[block]]
     links, root = np.zeros(len(node), np.int64), np.arange(len(node))
-    candidates = _range_join(spaces.project(units, block), np.flatnonzero(in_first), others, spaces.budgets[block] + _MARGIN)
+    candidates = _range_join(
+        spaces.project(units, block), np.flatnonzero(in_first), others, spaces.budgets[block] + _MARGIN
+    )
     for many_a, many_b in candidates:
         for part in slices_by_cost(np.full(len(many_a), units.shape[1]), _WORKING_VALUES):
             a, b = many_a[part], many_b[part]
@@ -213,7 +223,8 @@ def _range_join(
     columns = np.vstack([points[partners].T, -halves[partners]])
     for start, end in zip(bounds, bounds[1:]):
         box, skipped = points[left[start:end]], start if right is None else 0
-        outside = columns[:-1, skipped:] - columns[:-1, skipped:].clip(box.min(axis=0)[:, None], box.max(axis=0)[:, None])
+        ahead = columns[:-1, skipped:]
+        outside = ahead - ahead.clip(box.min(axis=0)[:, None], box.max(axis=0)[:, None])
         near = skipped + np.flatnonzero(np.einsum("dp,dp->p", outside, outside) <= budget)
         closeness = np.column_stack([box, np.ones(len(box), np.float32)]) @ columns[:, near]
         hits = np.flatnonzero(closeness >= (halves[left[start:end], None] - budget / 2).astype(np.float32))

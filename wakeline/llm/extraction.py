@@ -40,7 +40,9 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, subtrees: pa.Array, site_wide: pa.Array) -> pa.Array:
-        recurring = (dict(zip(keys or (), flags or ())) for keys, flags in zip(subtrees.to_pylist(), site_wide.to_pylist()))
+        recurring = (
+            dict(zip(keys or (), flags or ())) for keys, flags in zip(subtrees.to_pylist(), site_wide.to_pylist())
+        )
         return pa.array((markup.main_text(html.as_py(), own) for html, own in zip(htmls, recurring)), pa.string())
 
     joined = lookup_join(rows, templates, ["page"], "left", spread_by=["row"])

@@ -35,7 +35,12 @@ class LanguageModel(NamedTuple):
 
 
 def fit_languages(
-    docs: DataFrame, *, text_col: str = "text", label_col: str = "lang", max_order: int = 5, max_entries: int = 2_000_000
+    docs: DataFrame,
+    *,
+    text_col: str = "text",
+    label_col: str = "lang",
+    max_order: int = 5,
+    max_entries: int = 2_000_000,
 ) -> LanguageModel:
     """Count the words of all labelled documents, and the n-grams of those words up to `max_order` characters.
 
@@ -106,8 +111,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _features(words: pa.RecordBatch, max_order: int) -> pa.Table:
     """Counts of the words themselves and of their n-grams, by language."""
-    found = [(_WORDS, np.arange(words.num_rows), hash_strings(words["word"]).view(np.int64))]
-    found += [(order, *_ngrams(words["word"], order)) for order in range(1, max_order + 1)]
+    found = [(order, *_keys(words["word"], order)) for order in range(max_order + 1)]
     languages, n = words["language"].dictionary_encode(), words["n"].to_numpy()
     parts = [
         pa.table({"code": languages.indices.take(word), "order": np.full(len(key), order), "key": key, "n": n[word]})
@@ -118,8 +122,10 @@ def _features(words: pa.RecordBatch, max_order: int) -> pa.Table:
     return pa.table({"language": language, "order": sums["order"], "key": sums["key"], "n": sums["n_sum"]})
 
 
-def _ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's word and hash. Those of two characters or more see a space on either side of the word."""
+def _keys(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word number and hash of each word or n-gram. N-grams longer than one see a space on either side of a word."""
+    if order == _WORDS:
+        return np.arange(len(words)), hash_strings(words).view(np.int64)
     edge = " " * (order > 1)
     lengths = pc.utf8_length(words).to_numpy() + 2 * len(edge)
     joined = edge + (2 * edge).join(words.to_numpy(zero_copy_only=False)) + edge
@@ -176,7 +182,7 @@ def _word_gains(words: pa.Array, tables: dict, languages: int) -> np.ndarray:
     gains, unseen = np.zeros((len(words), languages), np.float32), np.arange(len(words))
     for order in sorted(tables, key=lambda order: (order != _WORDS, -order)):
         table, rest = tables[order], words.take(unseen)
-        word, keys = (np.arange(len(rest)), hash_strings(rest).view(np.int64)) if order == _WORDS else _ngrams(rest, order)
+        word, keys = _keys(rest, order)
         place = np.minimum(np.searchsorted(table["keys"], keys), len(table["keys"]) - 1)
         known = table["keys"][place] == keys
         word, place = word[known], place[known]

@@ -6,7 +6,10 @@ from hashlib import blake2b
 from html import unescape
 
 _TOKEN = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""", re.S
+    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | =)*+) >?  # a tag
+           | !--.*?(?:-->|\Z)                                                                 # a comment
+           | [!?/][^>]*+>? )                                                                  # a declaration""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
@@ -20,15 +23,22 @@ _BOXES = frozenset(
 )
 _BLOCKS = _PROSE | _BOXES
 _FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
-_CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CLOSES = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that mark something other than the article.
 _COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 _HEADER_WORDS = frozenset("banner header masthead topbar".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement adverts breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social sponsor "
-    "sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "footer menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social "
+    "sponsor sponsored subscribe widget".split()
 )
 
 
@@ -130,7 +140,8 @@ def _parse(html: str) -> list[Element]:
                 digest.update(item.digest)
                 size, link_size = size + item.size, link_size + item.link_size
                 element.holds_story |= item.holds_story
-        element.digest, element.size, element.link_size = digest.digest(), size, size if element.tag == "a" else link_size
+        element.digest, element.size = digest.digest(), size
+        element.link_size = size if element.tag == "a" else link_size
     return elements
 
 
@@ -139,14 +150,16 @@ def _remove_furniture(elements: list[Element]) -> None:
     in_article = {None: False}
     for element in elements:
         in_article[element] = element.tag in ("article", "main") or in_article[element.parent]
-        is_header = (element.tag == "header" or element.words & _HEADER_WORDS) and not (in_article[element] and element.holds_story)
-        if element.tag in _FURNITURE or element.words & _FURNITURE_WORDS or is_header:
+        is_header = element.tag == "header" or element.words & _HEADER_WORDS
+        heads_site = is_header and not (in_article[element] and element.holds_story)
+        if element.tag in _FURNITURE or element.words & _FURNITURE_WORDS or heads_site:
             wraps_page = element.holds_story and 2 * element.size > elements[0].size
-            element.removed |= not wraps_page or bool(element.words & _COMMENT_WORDS and element.tag not in ("article", "main"))
+            is_comments = bool(element.words & _COMMENT_WORDS) and element.tag not in ("article", "main")
+            element.removed |= is_comments or not wraps_page
 
 
 def _story(elements: list[Element]) -> Element:
-    """The largest article, else the main element, else the box around the headline that has enough text, else the root."""
+    """The largest article, else the main element, else the headline's box with enough text, else the root."""
     left = {None: 0}
     for element in elements:
         if not element.removed and element.parent in left:
@@ -155,7 +168,9 @@ def _story(elements: list[Element]) -> Element:
     for element in reversed(elements[1:]):
         if element.parent in left:
             left[element.parent] -= element.size - left.get(element, 0)
-    for is_marked in (lambda element: element.tag == "article", lambda element: element.tag == "main" or "main" in element.words):
+    for is_marked in (
+        lambda element: element.tag == "article", lambda element: element.tag == "main" or "main" in element.words
+    ):
         if marked := [element for element in left if is_marked(element) and left[element]]:
             return max(marked, key=left.get)
     headline = next((element for element in left if element.tag == "h1"), None)

@@ -53,7 +53,7 @@ class Settings(NamedTuple):
 def near_duplicate_classes(
     docs: DataFrame, settings: Settings = Settings(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Add `class_id`, the smallest id linked to the document by a chain of similar texts, and `kept`, true for that one.
+    """Add `class_id`, the smallest id that a chain of similar texts leads to, and `kept`, true for that document.
 
     Words are lower-cased runs of letters and digits; `order_minhash` defines the similarity. Whole texts are compared.
     A null text is empty, and texts without a word are linked only to identical ones. Null ids count as largest.
@@ -131,7 +131,9 @@ def _link(rows: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
         .agg(F.collect_list("bucket").alias("buckets"))
         .join(texts.select("node", "digest", "length", "parity"), "node")
     )
-    bodies = lookup_join(rows.select("id", "digest", "text"), suspects.select("digest", "node"), ["digest"], spread_by=["id"])
+    bodies = lookup_join(
+        rows.select("id", "digest", "text"), suspects.select("digest", "node"), ["digest"], spread_by=["id"]
+    )
     bodies = materialize(bodies.select("node", "text").dropDuplicates(["node"]))
 
     links = texts.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
@@ -156,7 +158,9 @@ def _link(rows: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
 def _fine_parity(bodies: DataFrame, settings: Settings) -> DataFrame:
     @F.arrow_udf("binary")
     def parity(texts: pa.Array) -> pa.Array:
-        labelled = map(order_minhash.label_occurrences, order_minhash.shingle_sequences(texts, settings.words_per_shingle))
+        labelled = map(
+            order_minhash.label_occurrences, order_minhash.shingle_sequences(texts, settings.words_per_shingle)
+        )
         return pa.array([order_minhash.parity_map(shingles, _FINE_BITS) for shingles in labelled], pa.binary())
 
     return bodies.select("node", parity("text").alias("parity"))
@@ -213,7 +217,9 @@ def _propose(tiles: DataFrame, threshold: float, enough_margin: float | None) ->
             by_node = np.argsort(node)
             place, best = np.argsort(by_node), np.full(len(node), -1)
             maps = data.copy().view(np.uint64)
-            for a, b, margin in order_minhash.plausible_pairs(class_end, tile_end, length, maps, bounds // 8, threshold):
+            for a, b, margin in order_minhash.plausible_pairs(
+                class_end, tile_end, length, maps, bounds // 8, threshold
+            ):
                 percent = (100 * np.minimum(margin, enough_margin or 1)).astype(np.int64)
                 if enough_margin:
                     np.maximum.at(best, a, percent * len(node) + place[b])

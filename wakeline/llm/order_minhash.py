@@ -73,7 +73,12 @@ def matches_needed(length_a, length_b, threshold: float):
 
 
 def plausible_pairs(
-    first_partner: np.ndarray, end: np.ndarray, lengths: np.ndarray, maps: np.ndarray, bounds: np.ndarray, threshold: float
+    first_partner: np.ndarray,
+    end: np.ndarray,
+    lengths: np.ndarray,
+    maps: np.ndarray,
+    bounds: np.ndarray,
+    threshold: float,
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Of each text `i` and the texts from `first_partner[i]` up to `end[i]`, the pairs that might reach `threshold`.
 

@@ -66,7 +66,9 @@ def pack_documents(
 
     @F.arrow_udf("long")
     def shard_of(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        route = np.concatenate([np.zeros(0, np.int64), *(_routes(*hashed_terms(texts[part])) for part in text_slices(texts))])
+        route = np.concatenate(
+            [np.zeros(0, np.int64), *(_routes(*hashed_terms(texts[part])) for part in text_slices(texts))]
+        )
         position = route_starts[route] + draws.to_numpy() % np.maximum(route_bytes[route], 1)
         return pa.array(np.minimum((position * (shards / max(route_starts[-1], 1))).astype(np.int64), shards - 1))
 
@@ -97,7 +99,8 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     """One row per sequence: `sequence_id`, `tokens` and `ids`, padded to `window` unless `tokens` is a power of two."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("tokens"), F.aggregate(in_order, F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids")
+        F.sum("length").alias("tokens"),
+        F.aggregate(in_order, F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
     )
     padded = F.rpad("ids", 4 * window, F.lit(pad_id.to_bytes(4, "little")))
     return joined.withColumn("ids", F.when(F.bit_count("tokens") == 1, F.col("ids")).otherwise(padded))
@@ -130,7 +133,8 @@ def _count_corpus(rows: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
         used = np.flatnonzero(counters)
         yield pa.record_batch({"slot": used, "n": counters[used]})
 
-    totals = rows.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counted = rows.select("text").mapInArrow(count, "slot long, n long")
+    totals = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counters = np.zeros(slots, np.int64)
     counters[totals["slot"].to_numpy()] = totals["n"].to_numpy()
     return CorpusStatistics(int(counters[-2]), int(counters[-1]), counters[:TERM_SLOTS]), counters[TERM_SLOTS:-2]
@@ -175,7 +179,8 @@ def _pack_shard(
     document_starts = offsets_of(lengths[order])
     cuts = np.union1d(document_starts, np.arange(0, document_starts[-1], window))
     place = np.searchsorted(document_starts, cuts[:-1], "right") - 1
-    document, start, length, offset = order[place], cuts[:-1] - document_starts[place], np.diff(cuts), cuts[:-1] % window
+    document, start = order[place], cuts[:-1] - document_starts[place]
+    length, offset = np.diff(cuts), cuts[:-1] % window
     first_id = offsets_of(lengths)[document] + start
     return pa.record_batch(
         {

@@ -87,13 +87,18 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language. A quarter of the documents is held out of training."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(4, 2)
     return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
-        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score")
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
     )
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product, in 256ths."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding"), 256).alias("embedding"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantize(F.col("embedding"), 256).alias("embedding")
+    )
     return top_k_search(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
 
 

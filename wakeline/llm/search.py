@@ -78,11 +78,14 @@ def top_k_search(
             ids, scores = search_tree(tree, vectors, block["id"].to_numpy(), block["floor"].to_numpy(), k)
         found = scores > _NO_SCORE
         bounds = offsets_of(found.sum(axis=1)).astype(np.int32)
-        lists = {name: pa.ListArray.from_arrays(bounds, values[found]) for name, values in (("ids", ids), ("scores", scores))}
+        lists = {
+            name: pa.ListArray.from_arrays(bounds, values[found]) for name, values in (("ids", ids), ("scores", scores))
+        }
         return pa.table({name: block[name] for name in ("number", "id", "vector", "block")} | lists)
 
     def search_tiles(asked: DataFrame, shard_copies: DataFrame) -> DataFrame:
-        return asked.groupBy("shard", "block").cogroup(shard_copies.groupBy("shard", "block")).applyInArrow(search, _RESULT)
+        tiles = asked.groupBy("shard", "block").cogroup(shard_copies.groupBy("shard", "block"))
+        return tiles.applyInArrow(search, _RESULT)
 
     dealt = items.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)))
     trees = materialize(dealt.groupBy("shard").applyInArrow(build, "shard bigint, tree binary"))
@@ -102,7 +105,9 @@ def top_k_search(
     hits = first.union(rest).select("number", "id", F.inline(F.arrays_zip("ids", "scores")))
     rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("scores"), "ids"))
     ranked = hits.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select(F.col("id").alias("query_id"), "rank", F.col("ids").alias(id_col), F.col("scores").alias("score"))
+    return ranked.select(
+        F.col("id").alias("query_id"), "rank", F.col("ids").alias(id_col), F.col("scores").alias("score")
+    )
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -30,7 +30,8 @@ class BatchTokenizer:
         self._by_word = bool(word_end)
         if self._by_word:
             self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
-            self._ends_word[[id_ for token, id_ in self._tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
+            for token, token_id in self._tokenizer.get_vocab().items():
+                self._ends_word[token_id] = token.endswith(word_end)
             self._bare = Tokenizer(self._tokenizer.model)
             self._bare.pre_tokenizer = pre_tokenizers.Sequence(
                 [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
@@ -50,7 +51,9 @@ class BatchTokenizer:
         return pa.concat_arrays(parts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        chunks = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.cast(pa.string()), _STOP_AFTER_LETTER, r"\1 \2"))
+        chunks = pc.ascii_split_whitespace(
+            pc.replace_substring_regex(texts.cast(pa.string()), _STOP_AFTER_LETTER, r"\1 \2")
+        )
         distinct = chunks.flatten().dictionary_encode()
         is_plain = pc.match_substring_regex(distinct.dictionary, _PLAIN_WORD)
         places = self._remember(pc.if_else(is_plain, pc.utf8_lower(distinct.dictionary), distinct.dictionary))
@@ -65,7 +68,9 @@ class BatchTokenizer:
         new = pc.unique(words.filter(places.is_null()))
         is_plain = pc.match_substring_regex(new, _PLAIN_WORD)
         plain, other = new.filter(is_plain), new.filter(pc.invert(is_plain))
-        new_places = pc.add(pc.index_in(words, pa.concat_arrays([plain, other])), pa.scalar(len(self._words), pa.int32()))
+        new_places = pc.add(
+            pc.index_in(words, pa.concat_arrays([plain, other])), pa.scalar(len(self._words), pa.int32())
+        )
         self._words = pa.concat_arrays([self._words, plain, other])
         self._ids = pa.concat_arrays([self._ids, self._encode_plain(plain), self._encode_whole(other)])
         return pc.coalesce(places, new_places)
@@ -74,7 +79,9 @@ class BatchTokenizer:
         """Lower-case words need no normalising, and the word-end tokens tell their ids apart afterwards."""
         words, parts = words.to_numpy(zero_copy_only=False), [np.zeros(0, np.uint32)]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            [encoding] = self._bare.encode_batch_fast([" ".join(words[first : first + _WORDS_PER_CALL])], add_special_tokens=False)
+            [encoding] = self._bare.encode_batch_fast(
+                [" ".join(words[first : first + _WORDS_PER_CALL])], add_special_tokens=False
+            )
             parts.append(np.array(encoding.ids, np.uint32))
         ids = np.concatenate(parts)
         bounds = offsets_of(np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1))

@@ -88,10 +88,13 @@ def write_archive(
         .drop("copies")
     )
     original = F.when(F.col("page_id") < F.col("original.page_id"), F.col("original")).alias("original")
-    records = lookup_join(rows, repeated, ["content"], "left", spread_by=["page_id"]).select("page_id", "url", "payload", original)
+    records = lookup_join(rows, repeated, ["content"], "left", spread_by=["page_id"])
+    records = records.select("page_id", "url", "payload", original)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = (row for batch in batches for part in text_slices(batch["payload"]) for row in batch[part].to_pylist())
+        pending = (
+            row for batch in batches for part in text_slices(batch["payload"]) for row in batch[part].to_pylist()
+        )
         for entries in _write_files(pending, records_uri, date, file_bytes):
             yield pa.RecordBatch.from_pylist(entries, INDEX_SCHEMA)
 
