@@ -191,6 +191,22 @@ def test_two_ways_between_the_same_ports_are_two_lanes(spark, tables):
     assert lanes.groupby("lane_no").waypoint_no.apply(sorted).tolist() == [list(range(17))] * 2
 
 
+def test_a_lane_may_take_days_and_lone_or_unseen_voyages_are_named_as_such(spark, tables):
+    home, abroad, rows = (40.0, -30.0), moved((40.0, -30.0), 90, 580_000), []
+    routes = [[home, abroad]] * 4 + [[home, moved(home, 60, 330_000), abroad]]
+    for number, route in enumerate(routes):
+        user_id, start = str(number), at("2025-02-23 06:00") + minutes(45 * number)
+        sailed = passage(user_id, start + minutes(20), route, 10.0, minutes(20))
+        assert sailed[-1]["produced_at"] - start > timedelta(hours=30)
+        arrival = sailed[-1]["produced_at"] + minutes(20)
+        heard = sailed[:5] + sailed[-5:] if number == 0 else sailed
+        rows += stay(user_id, start, home, 4, minutes(5)) + heard + stay(user_id, arrival, abroad, 4, minutes(5))
+
+    lanes = frame(queries.route_discovery(spark, tables(position_reports=rows, ports=[port(1, home), port(2, abroad)])))
+    assert lanes.groupby("kind").voyages.max().to_dict() == {"lane": 3, "unclustered": 1, "untracked": 1}
+    assert lanes[lanes.kind == "lane"].length_m.between(570_000, 585_000).all()
+
+
 def test_every_model_copes_with_odd_rows_and_with_none(spark, odd_dir, empty_dir):
     models = [query for query in QUERIES.values() if query.__module__ == queries.__name__]
     with ThreadPoolExecutor(5) as pool:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.tracks import with_track_start
-from wakeline.functions.clock import seconds_between
+from wakeline.functions.clock import DAY, seconds_between, slot_no
 from wakeline.functions.codes import UNDER_WAY_KN
 from wakeline.functions.geo import KNOT_M_PER_S, distance_m, point, wrap_degrees
 from wakeline.learning.training import Outcome, report, summary
@@ -78,27 +78,30 @@ def observations(fixes: DataFrame) -> DataFrame:
 
 
 def train(observed: DataFrame) -> DataFrame:
-    """The `surprise`, in nats, of each value in each context."""
+    """The `surprise`, in nats, of each value in each context, and that of a value `unseen` there."""
     # A context has at most a few hundred values, so both windows are small.
     own = observed.groupBy("user_id", *_CONTEXT, "value").agg(F.sum("fixes").alias("fixes"))
     share = F.col("fixes") / F.sum("fixes").over(Window.partitionBy("user_id", *_CONTEXT))
     weights = own.withColumn("share", share).groupBy(*_CONTEXT, "value").agg(F.sum("share").alias("weight"))
     vessels = F.sum("weight").over(Window.partitionBy(*_CONTEXT))
-    return weights.select(
-        *_CONTEXT, "value", (-F.log((F.col("weight") + 1 / _PRIOR_VALUES) / (vessels + 1))).alias("surprise")
-    )
+    surprise = -F.log((F.col("weight") + 1 / _PRIOR_VALUES) / (vessels + 1))
+    unseen = F.log(_PRIOR_VALUES * (vessels + 1))
+    return weights.select(*_CONTEXT, "value", surprise.alias("surprise"), unseen.alias("unseen"))
 
 
 def score_tracks(observed: DataFrame, model: DataFrame) -> DataFrame:
     """One row per track: its `score` in standard deviations, and the aspect, `reason`, in which it stands out most."""
-    never_seen = F.log(F.lit(_PRIOR_VALUES * 10.0))
+    keys = [name for name in model.columns if name not in ("value", "surprise", "unseen")]
+    contexts = model.groupBy(*keys).agg(F.max("unseen").alias("unseen"))
+    observed = lookup_join(observed, contexts, keys, "left", spread_by=_TRACK)
+    surprise = F.coalesce("surprise", "unseen", F.log(F.lit(float(_PRIOR_VALUES))))
     aspects = materialize(
-        lookup_join(observed, model, [*_CONTEXT, "value"], "left", spread_by=_TRACK)
+        lookup_join(observed, model.drop("unseen"), [*keys, "value"], "left", spread_by=_TRACK)
         .groupBy(*_TRACK, "aspect")
         .agg(
             F.sum("fixes").alias("fixes"),
             F.max("ended_at").alias("ended_at"),
-            (F.sum(F.coalesce("surprise", never_seen) * F.col("fixes")) / F.sum("fixes")).alias("surprise"),
+            (F.sum(surprise * F.col("fixes")) / F.sum("fixes")).alias("surprise"),
         )
     )
     quartiles = aspects.groupBy("aspect").agg(F.percentile_approx("surprise", [0.25, 0.5, 0.75]).alias("quartiles"))
@@ -121,8 +124,16 @@ def score_tracks(observed: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def learn_anomalies(fixes: DataFrame, folder: str) -> Outcome:
-    """Learn what is normal from all `fixes`, store the model in `folder`, and score every track against it."""
-    observed = materialize(observations(fixes))
+    """Learn what is normal from all `fixes`, store the model in `folder`, and score every track on other days' fixes.
+
+    Tracks that began on an even day are scored by what the odd days taught, and the other way round, so that no track
+    vouches for itself. If all began on days of one kind, they are scored by the stored model.
+    """
+    observed = materialize(observations(fixes).withColumn("fold", F.pmod(slot_no(_TRACK[1], DAY), F.lit(2))))
     train(observed).write.parquet(f"{folder}/model")
-    scored = materialize(score_tracks(observed, fixes.sparkSession.read.parquet(f"{folder}/model")))
+    model = fixes.sparkSession.read.parquet(f"{folder}/model")
+    if observed.select("fold").distinct().count() == 2:
+        even, odd = (train(observed.where(F.col("fold") != fold)).withColumn("fold", F.lit(fold)) for fold in (0, 1))
+        model = materialize(even.union(odd))
+    scored = materialize(score_tracks(observed, model))
     return report(scored, summary(scored, tracks=F.count("*"), anomalous_tracks=F.count_if("is_anomalous")), folder)

@@ -6,6 +6,7 @@ of the way. Shapes are counted on a grid, and each grid point joins the busiest
 remain are the lanes: no two voyages are ever compared, and the number of lanes needn't be known.
 """
 
+from datetime import timedelta
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.ports import calls, voyages
 from wakeline.analytics.tracks import is_jump, with_steps
-from wakeline.functions.clock import DAY
+from wakeline.functions.clock import DAY, slot_no
 from wakeline.functions.codes import IDLE_BELOW_KN
-from wakeline.functions.geo import KNOT_M_PER_S, between, displaced, offset_m, point
+from wakeline.functions.geo import KNOT_M_PER_S, between, displaced, distance_m, offset_m, point
 from wakeline.operators.graph import connected_components
 from wakeline.operators.joins import by_slot, lookup_join
 from wakeline.operators.sequence import with_running
@@ -28,25 +29,35 @@ LEGS = 16
 _WIDTH_SHARE = 0.05
 _MIN_WIDTH_M = 1000
 
+# After a longer silence under way, nobody knows which way a voyage went.
+MAX_SILENCE = timedelta(hours=12)
+
 _VOYAGE = ["user_id", "left_at"]
 _PAIR = ["from_port_id", "to_port_id"]
+_STEP = ["produced_at", "latitude", "longitude", "next_latitude", "next_longitude", "step_m"]
 _SHAPE = {"quarter": LEGS // 4, "half": LEGS // 2, "three_quarters": 3 * LEGS // 4}
 
 
-def voyage_waypoints(fixes: DataFrame, ports: DataFrame) -> DataFrame:
-    """The waypoints of each voyage of at most a day, in metres `north` and `east` of its port of departure."""
-    passages = by_slot(voyages(calls(fixes, ports), DAY), "left_at", "arrived_at").withColumnRenamed("slot", "hour_no")
+def voyage_steps(fixes: DataFrame, ports: DataFrame) -> DataFrame:
+    """The steps of every voyage, however long it takes, and each voyage's longest, `silence_seconds`."""
+    passages = materialize(by_slot(voyages(calls(fixes, ports)), "left_at", "arrived_at", DAY))
     makes_way = F.col("step_m") >= F.col("step_seconds") * IDLE_BELOW_KN * KNOT_M_PER_S
-    steps = (
-        with_steps(fixes)
-        .where(makes_way & ~is_jump())
-        .join(passages, ["user_id", "hour_no"])
+    steps = with_steps(fixes).withColumn("slot", slot_no("produced_at", DAY))
+    steps = materialize(
+        lookup_join(steps, passages, ["user_id", "slot"], spread_by=["produced_at"])
         .where((F.col("produced_at") >= F.col("left_at")) & (F.col("produced_at") < F.col("arrived_at")))
-        .select(*_VOYAGE, *_PAIR, "produced_at", "latitude", "longitude", "next_latitude", "next_longitude", "step_m")
+        .select(*_VOYAGE, *_PAIR, *_STEP, "step_seconds", (makes_way & ~is_jump()).alias("makes_way"))
     )
+    silences = steps.groupBy(*_VOYAGE).agg(F.max("step_seconds").alias("silence_seconds"))
+    return lookup_join(steps, silences, _VOYAGE, spread_by=["produced_at"])
+
+
+def voyage_waypoints(steps: DataFrame, ports: DataFrame) -> DataFrame:
+    """The waypoints of each voyage, in metres `north` and `east` of its port of departure."""
+    steps = steps.where("makes_way").select(*_VOYAGE, *_PAIR, *_STEP)
     # Whole millimetres add up exactly, so each waypoint falls on exactly one step.
     length = F.ceil(F.col("step_m") * 1000)
-    measured = with_running(materialize(steps), _VOYAGE, "produced_at", "done", F.sum, length, overall="total")
+    measured = with_running(steps, _VOYAGE, "produced_at", "done", F.sum, length, overall="total")
     start, end = (F.col("done") - length) * LEGS / F.col("total"), F.col("done") * LEGS / F.col("total")
     first, last = F.when(start == 0, 0).otherwise(F.floor(start) + 1), F.floor(end)
     place = between(point(), point("next_"), (F.col("waypoint_no") - start) / (end - start))
@@ -59,11 +70,7 @@ def voyage_waypoints(fixes: DataFrame, ports: DataFrame) -> DataFrame:
         place.longitude.alias("longitude"),
     )
 
-    for side in ("from", "to"):
-        centres = ports.select("port_id", "latitude", "longitude").toDF(
-            f"{side}_port_id", f"{side}_latitude", f"{side}_longitude"
-        )
-        waypoints = lookup_join(waypoints, centres, [f"{side}_port_id"], spread_by=_VOYAGE)
+    waypoints = _with_port_centres(waypoints, ports, _VOYAGE)
     offsets = (*offset_m(point("from_"), point()), *offset_m(point("from_"), point("to_")))
     return waypoints.withColumns(dict(zip(("north", "east", "to_north", "to_east"), offsets, strict=True)))
 
@@ -93,12 +100,16 @@ def assign_lanes(waypoints: DataFrame) -> DataFrame:
     return lookup_join(shaped.withColumn("node", node()), lanes, ["node"], spread_by=_VOYAGE).select(*_VOYAGE, "lane")
 
 
-def discover_lanes(fixes: DataFrame, ports: DataFrame) -> DataFrame:
+def discover_lanes(fixes: DataFrame, ports: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
     """One row per lane and waypoint: the median position of the lane's voyages there, and their `spread_m` round it.
 
-    Lanes are numbered for each ordered pair of ports, the busiest first.
+    Lanes are numbered for each ordered pair of ports, the busiest first. Their `kind` is `lane`, or `unclustered` for
+    the path of a voyage that no other shares. Voyages that fell silent for more than `max_silence` have no known
+    path. They are counted as lane 0, of kind `untracked`, whose only waypoints are the two ports.
     """
-    waypoints = materialize(voyage_waypoints(fixes, ports))
+    steps, is_tracked = voyage_steps(fixes, ports), F.col("silence_seconds") <= max_silence.total_seconds()
+    untracked = steps.where(~is_tracked).groupBy(*_PAIR).agg(F.count_distinct(*_VOYAGE).alias("voyages"))
+    waypoints = materialize(voyage_waypoints(steps.where(is_tracked), ports))
     paths = (
         waypoints.join(assign_lanes(waypoints), _VOYAGE)
         .groupBy(*_PAIR, "from_latitude", "from_longitude", "lane", "waypoint_no")
@@ -111,8 +122,9 @@ def discover_lanes(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     )
     lane_no = F.dense_rank().over(Window.partitionBy(*_PAIR).orderBy(F.desc("voyages"), "first_voyage"))
     typical = displaced(point("from_"), F.col("north"), F.col("east"))
-    return paths.select(
+    drawn = paths.select(
         *_PAIR,
+        F.when(F.col("voyages") > 1, "lane").otherwise("unclustered").alias("kind"),
         lane_no.alias("lane_no"),
         "voyages",
         "length_m",
@@ -121,3 +133,25 @@ def discover_lanes(fixes: DataFrame, ports: DataFrame) -> DataFrame:
         typical.longitude.alias("longitude"),
         "spread_m",
     )
+    return drawn.unionByName(_direct_lines(untracked, ports))
+
+
+def _direct_lines(pairs: DataFrame, ports: DataFrame) -> DataFrame:
+    ends = F.stack(F.lit(2), F.lit(0), "from_latitude", "from_longitude", F.lit(LEGS), "to_latitude", "to_longitude")
+    return _with_port_centres(pairs, ports, _PAIR).select(
+        *pairs.columns,
+        F.lit("untracked").alias("kind"),
+        F.lit(0).alias("lane_no"),
+        distance_m(point("from_"), point("to_")).alias("length_m"),
+        ends.alias("waypoint_no", "latitude", "longitude"),
+        F.lit(0.0).alias("spread_m"),
+    )
+
+
+def _with_port_centres(rows: DataFrame, ports: DataFrame, spread_by: list[str]) -> DataFrame:
+    for side in ("from", "to"):
+        centres = ports.select("port_id", "latitude", "longitude").toDF(
+            f"{side}_port_id", f"{side}_latitude", f"{side}_longitude"
+        )
+        rows = lookup_join(rows, centres, [f"{side}_port_id"], spread_by=spread_by)
+    return rows
