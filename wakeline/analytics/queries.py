@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.analytics import cleaning, encounters, fleet, identity, places, ports, sea_routes, tracks, zones
+from wakeline.analytics import berths, cleaning, encounters, fleet, identity, places, ports, sea_routes, tracks, zones
 from wakeline.defaults import AS_OF
 from wakeline.plans.dashboard import FRESH_FOR
 from wakeline.plans.staging import fixes, stage
@@ -143,6 +143,11 @@ def port_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ports.importance(_calls(spark, data_dir), read_input(spark, data_dir, "ports"))
 
 
+def berth_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many berths each port needs so that at most one call in twenty waits over a quarter of an hour."""
+    return berths.berths_needed(_calls(spark, data_dir))
+
+
 def anchorage_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each vessel lay at anchor before it got into port."""
     positions = _fixes(spark, data_dir, "navigational_status")
