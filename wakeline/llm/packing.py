@@ -30,7 +30,7 @@ TERM_SLOTS, ROUTES = 1 << 20, 1 << 16
 _ROW_BYTES = 64
 
 # Each task packs up to this many shards, which share one tokenizer and its memory of words.
-_SHARDS_PER_TASK = 16
+_SHARDS_PER_TASK = 5
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, relevance double, ids binary"
 
@@ -83,6 +83,9 @@ def pack_documents(
             pieces = _pack_shard(shard, tokenizer, index, next_sequence, window, end_id, query_terms)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+            # Arrow would otherwise keep the shard's working memory, which NumPy cannot use.
+            del index, pieces
+            pa.default_memory_pool().release_unused()
 
     tasks = min(shards, max(spark.sparkContext.defaultParallelism, math.ceil(shards / _SHARDS_PER_TASK)))
     return (
