@@ -34,46 +34,47 @@ def extract_main_text(
     Null or empty HTML gives empty text. Pages without a host form no site. Broken, very long or deeply nested markup is
     read to its end. Repeated rows are each returned, and a column named `text` is replaced.
     """
-    host, html = url_host(F.col(url_col)), clean_text(html_col)
-    rows = wrap(pages, host=host, html=html, page=F.xxhash64(F.col(url_col), html))
-    templates = _templates_by_page(rows.where(F.col("host") != ""), min_pages, min_share, site_wide_share)
+    host = url_host(F.col(url_col))
+    rows = wrap(pages, site=F.when(host != "", F.xxhash64(host)), html=clean_text(html_col))
+    templates = _site_templates(rows.where(F.col("site").isNotNull()), min_pages, min_share, site_wide_share)
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, subtrees: pa.Array, site_wide: pa.Array) -> pa.Array:
-        recurring = (
-            dict(zip(keys or (), flags or ())) for keys, flags in zip(subtrees.to_pylist(), site_wide.to_pylist())
-        )
-        return pa.array((markup.main_text(html.as_py(), own) for html, own in zip(htmls, recurring)), pa.string())
+    def main_text(htmls: pa.Array, sites: pa.Array, subtrees: pa.Array, site_wide: pa.Array) -> pa.Array:
+        texts, template_of = [], {}
+        for row, site in enumerate(sites.to_pylist()):
+            if site not in template_of:
+                template_of[site] = dict(zip(subtrees[row].as_py() or (), site_wide[row].as_py() or ()))
+            texts.append(markup.main_text(htmls[row].as_py(), template_of[site]))
+        return pa.array(texts, pa.string())
 
-    joined = lookup_join(rows, templates, ["page"], "left", spread_by=["row"])
+    joined = lookup_join(rows, templates, ["site"], "left", spread_by=["html"])
     # Marked as non-deterministic only so that later expressions read the column instead of computing it again.
-    return unwrap(joined, text=main_text.asNondeterministic()("html", "template.subtree", "template.site_wide"))
+    return unwrap(joined, text=main_text.asNondeterministic()("html", "site", "template.subtree", "template.site_wide"))
 
 
-def _templates_by_page(rows: DataFrame, min_pages: int, min_share: float, site_wide_share: float) -> DataFrame:
-    """For each `page` that has any, its `template`: a list of `subtree` hashes and whether they are `site_wide`."""
+def _site_templates(rows: DataFrame, min_pages: int, min_share: float, site_wide_share: float) -> DataFrame:
+    """Each `site`'s `template`: a list of `subtree` hashes and whether they are `site_wide`.
+
+    The list doesn't grow with the site: it has at most 1 / `min_share` times as many entries as a page has subtrees.
+    """
 
     def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashed = [markup.subtree_hashes(html.as_py()) for html in batch["html"]]
             stories = pa.array([story for story, _ in hashed], pa.int64())
             subtrees = pa.array([list(subtrees) for _, subtrees in hashed], pa.list_(pa.int64()))
-            yield batch.select(["site", "page"]).append_column("story", stories).append_column("subtrees", subtrees)
+            yield pa.record_batch({"site": batch["site"], "story": stories, "subtrees": subtrees})
 
-    hashed = materialize(
-        rows.select(F.xxhash64("host").alias("site"), "page", "html").mapInArrow(
-            hash_subtrees, "site long, page long, story long, subtrees array<long>"
-        )
-    )
+    hashed = rows.select("site", "html").mapInArrow(hash_subtrees, "site long, story long, subtrees array<long>")
+    hashed = materialize(hashed)
     sites = hashed.groupBy("site").agg(F.count_distinct("story").alias("site_pages"))
-    occurrences = hashed.select("site", "page", "story", F.explode("subtrees").alias("subtree"))
+    occurrences = hashed.select("site", "story", F.explode("subtrees").alias("subtree"))
     counts = occurrences.groupBy("site", "subtree").agg(F.count_distinct("story").alias("pages"))
     pages, site_pages = F.col("pages"), F.col("site_pages")
     site_wide = (pages >= 2 * min_pages) & (pages >= site_wide_share * site_pages)
-    recurring = materialize(
+    return materialize(
         lookup_join(materialize(counts.where(pages >= min_pages)), sites, ["site"], spread_by=["subtree"])
         .where(pages >= min_share * site_pages)
-        .select("site", "subtree", site_wide.alias("site_wide"))
+        .groupBy("site")
+        .agg(F.collect_list(F.struct("subtree", site_wide.alias("site_wide"))).alias("template"))
     )
-    found = lookup_join(occurrences, recurring, ["site", "subtree"], spread_by=["page"])
-    return materialize(found.groupBy("page").agg(F.collect_set(F.struct("subtree", "site_wide")).alias("template")))
