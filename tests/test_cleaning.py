@@ -182,5 +182,21 @@ def test_a_shared_id_is_split_into_the_ships_behind_it(spark, tables):
     assert set(split.ship_fixes) == {90}
 
 
+def test_sample_vessels_that_are_given_one_id_are_told_apart_again(spark, sample_dir, tables):
+    raw = run_sql(sample_dir, "SELECT * FROM position_reports").to_pylist()
+    ships = set(sorted({row["user_id"] for row in raw} - {SHARED_ID})[::3])
+    rows = [row | {"user_id": SHARED_ID} for row in raw if row["user_id"] in ships]
+    truth = {time: user_id for user_id, time, _ in all_fixes(sample_dir) if user_id in ships}
+    split = frame(queries.shared_id_track_split(spark, tables(position_reports=rows)))
+    found = {row.produced_at.to_pydatetime(): row.ship_id for row in split.itertuples()}
+
+    def links(ship_of: dict) -> set[tuple]:
+        ordered = sorted(ship_of, key=lambda time: (ship_of[time], time))
+        return {(a, b) for a, b in pairwise(ordered) if ship_of[a] == ship_of[b] and b - a <= MAX_GAP}
+
+    right = links(found) & links(truth)
+    assert len(right) > 0.95 * len(links(truth)) and len(right) > 0.95 * len(links(found))
+
+
 def test_without_shared_ids_there_is_nothing_to_split(spark, empty_dir):
     assert queries.shared_id_track_split(spark, empty_dir).isEmpty()

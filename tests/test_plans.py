@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame_of, minutes, report
+from tests.compare import assert_same_rows
 from wakeline.analytics.tracks import with_steps
 from wakeline.catalogue import QUERIES
-from wakeline.operators import joins, proximity
+from wakeline.operators import joins, proximity, sequence
 from wakeline.plans.activity import reports_in_hours, touched_hours
 from wakeline.plans.last_position import rows_after_marks
 from wakeline.plans.staging import latest_versions
@@ -98,6 +99,24 @@ def test_one_vessel_and_one_spot_are_shared_out_between_tasks(session, monkeypat
     assert largest_share(proximity.near_pairs(crowd, crowd, 100, different="user_id").where("a_message_id = 0")) < 0.25
 
 
+def test_one_vessel_in_one_hour_is_shared_out_with_the_same_results(session, tables, monkeypatch):
+    start = at("2025-02-28 10:00")
+    rows = [report("hot", start + minutes(n / 20), latitude=41 + n / 1e5) for n in range(1200)]
+    rows += [report(str(n % 30), start + minutes(n // 10)) for n in range(2400)]
+    data_dir = tables(position_reports=rows)
+    raw = read_raw(session, data_dir)
+    expected = with_steps(raw).toArrow(), QUERIES["track_segments"](session, data_dir).toArrow()
+
+    monkeypatch.setattr(sequence, "MEASURE_FROM_BYTES", 0)
+    monkeypatch.setattr(sequence, "BLOCK_ROWS", 100)
+    assert_same_rows(QUERIES["track_segments"](session, data_dir), expected[1])
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    steps = with_steps(raw)
+    assert_same_rows(steps, expected[0])
+    assert largest_share(steps.where("step_m IS NOT NULL")) < 0.2
+
+
 def shuffled_rows(rows: DataFrame) -> list[int]:
     """Run a query, and return how many rows each of its shuffles wrote. The session must not be adaptive."""
     rows.collect()

@@ -5,7 +5,8 @@ A plain window puts all rows of a key into one task. These operators cut each ke
 rows per block, carries what crosses the cuts. Results equal those of the plain window.
 
 `order` must be unique within a key, and `block` must not decrease as `order` grows. Operators that
-are given the name of the same column as their `block` share one shuffle.
+are given the name of the same column of hour numbers as their `block` share one shuffle. On a large
+input, hours are measured, and a key's crowded ones are cut further.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,11 +19,17 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, shifted, slot_no, to_micros, within
 from wakeline.operators.joins import lookup_join, with_keys
+from wakeline.sources.inputs import input_bytes
 from wakeline.sources.scratch import materialize
 
 Aggregate = Callable[[Column | str], Column]
 Block = Column | str | None
 
+# A key's hour is cut into blocks of about this many rows. Smaller inputs than this aren't worth measuring.
+BLOCK_ROWS = 2_000_000
+MEASURE_FROM_BYTES = 1024**3
+
+_MOST_PARTS = 1 << 24
 _SECOND = timedelta(seconds=1)
 _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
@@ -46,7 +53,7 @@ def _with_neighbour(
 ) -> DataFrame:
     """Each block lends the row at its edge, as a guest, to the block that looks across that edge."""
     offered = (order, *columns)
-    blocks = _in_blocks(rows, order, block)
+    blocks = _in_blocks(rows, keys, order, block)
     at_edge = F.min_by if step > 0 else F.max_by
     guests = (
         blocks.groupBy(*keys, "_block")
@@ -82,7 +89,7 @@ def with_running(
     column for the same aggregate over all rows of the key. Keys must not be null.
     """
     direction = F.desc if backwards else F.asc
-    blocks = with_keys(_in_blocks(rows, order, block), [*keys, "_block"]).withColumn(name, value)
+    blocks = with_keys(_in_blocks(rows, keys, order, block), [*keys, "_block"]).withColumn(name, value)
     by_key = Window.partitionBy(*keys)
     earlier_blocks = by_key.orderBy(direction("_block")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -163,7 +170,7 @@ def runs(
             .agg(F.max("_end").alias("_end"), *(how(name).alias(name) for name, (how, _) in totals.items()), *extra)
         )
 
-    singles = _in_blocks(rows, time, block).select(
+    singles = _in_blocks(rows, keys, time, block).select(
         *keys,
         *same,
         "_block",
@@ -208,11 +215,21 @@ def with_block_no(rows: DataFrame, keys: Sequence[str], time: str, blocks: DataF
     return joined.select(*rows.columns, F.coalesce("block_no", F.lit(0)).alias("block_no"))
 
 
-def _in_blocks(rows: DataFrame, order: str, block: Block) -> DataFrame:
-    if isinstance(block, str):
-        return rows.withColumnRenamed(block, "_block")
-    return rows.withColumn("_block", slot_no(order, HOUR) if block is None else block)
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: str, block: Block) -> DataFrame:
+    if isinstance(block, Column):
+        return rows.withColumn("_block", block)
+    hours = rows.withColumn("_block", slot_no(order, HOUR) if block is None else F.col(block))
+    if input_bytes(rows) >= MEASURE_FROM_BYTES:
+        parts = hours.groupBy(*keys, "_block").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_parts"))
+        crowded = materialize(parts.where(F.col("_parts") > 1))
+        if not crowded.isEmpty():
+            into_hour = F.pmod(F.unix_micros(order), F.lit(to_micros(HOUR))) / to_micros(HOUR)
+            part = F.floor(into_hour * F.least(F.coalesce("_parts", F.lit(1)), F.lit(_MOST_PARTS)))
+            measured = lookup_join(hours, crowded, [*keys, "_block"], "left", spread_by=[order])
+            return measured.select(*rows.columns, (F.col("_block") * _MOST_PARTS + part).alias("_block"))
+    return hours if block is None else rows.withColumnRenamed(block, "_block")
 
 
 def _out_of_blocks(rows: DataFrame, block: Block) -> DataFrame:
-    return rows.withColumnRenamed("_block", block) if isinstance(block, str) else rows.drop("_block")
+    was_renamed = isinstance(block, str) and block not in rows.columns
+    return rows.withColumnRenamed("_block", block) if was_renamed else rows.drop("_block")
