@@ -58,13 +58,14 @@ def test_every_id_lies_in_exactly_one_piece_of_a_full_sequence(spark):
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
     ids = {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in texts.items()}
-    covered, sequences = {doc_id: np.zeros(len(own), int) for doc_id, own in ids.items()}, defaultdict(bytes)
+    covered = {doc_id: np.zeros((repeats[doc_id], len(own)), int) for doc_id, own in ids.items()}
+    sequences = defaultdict(bytes)
     for row in rows:
         assert row.doc_tokens == len(ids[row.doc_id]) and row.offset == len(sequences[row.sequence_id]) // 4
         assert np.frombuffer(row.ids, "<u4").tolist() == ids[row.doc_id][row.start : row.start + row.length]
-        covered[row.doc_id][row.start : row.start + row.length] += 1
+        covered[row.doc_id][row.copy - 1, row.start : row.start + row.length] += 1
         sequences[row.sequence_id] += bytes(row.ids)
-    assert all((times == repeats[doc_id]).all() for doc_id, times in covered.items())
+    assert all((times == 1).all() for times in covered.values())
     sizes = [len(sequence) // 4 for sequence in sequences.values()]
     assert max(sizes) == window and sum(sizes) > 0.97 * window * len(sizes)
 

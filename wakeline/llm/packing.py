@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import offsets_of, run_bounds
+from wakeline.llm.arrays import offsets_of, ranges, run_bounds
 from wakeline.llm.bm25 import CorpusStatistics, InvertedIndex, hashed_terms, term_counts
 from wakeline.llm.tokens import BatchTokenizer
 from wakeline.llm.words import clean_text, text_slices
@@ -32,7 +32,9 @@ _ROW_BYTES = 64
 # Each task packs up to this many shards, which share one tokenizer and its memory of words.
 _SHARDS_PER_TASK = 5
 
-_PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, relevance double, ids binary"
+_PIECE = (
+    "copy long, start long, length long, doc_tokens long, sequence_id long, offset long, relevance double, ids binary"
+)
 
 
 def pack_documents(
@@ -48,9 +50,10 @@ def pack_documents(
 ) -> DataFrame:
     """Cut every document's token ids, followed by `end_id`, into the pieces of sequences of at most `window` tokens.
 
-    Returns one row per piece: the document's id, `start` and `length` within its `doc_tokens` ids, `sequence_id` and
-    `offset` there, `relevance` (BM25 against the sequence's seed; null for the seed) and `ids`, as little-endian
-    unsigned 32-bit integers. `tokenizer_path` names a `tokenizers` file where the job is submitted.
+    Returns one row per piece: the document's id, which `copy` of identical rows it is (from 1), `start` and `length`
+    within its `doc_tokens` ids, `sequence_id` and `offset` there, `relevance` (BM25 against the sequence's seed; null
+    for the seed) and `ids`, as little-endian unsigned 32-bit integers. `tokenizer_path` names a `tokenizers` file
+    where the job is submitted.
 
     A null or empty text is `end_id` alone, and a long one spans as many sequences as it needs. Null ids are kept.
     Repeated rows are each packed, and equal texts share a sequence only when the shard has nothing else left. Ties go
@@ -76,7 +79,7 @@ def pack_documents(
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, next_sequence = None, 0
-        for shard in _shards(batches, 2 * shard_bytes):
+        for shard in _shards(_with_copy_numbers(batches), 2 * shard_bytes):
             tokenizer = tokenizer or BatchTokenizer(definition.value)
             next_sequence = max(next_sequence, shard["shard"][0].as_py() << 32)
             index = InvertedIndex(shard["text"], CorpusStatistics(*statistics.value))
@@ -143,6 +146,19 @@ def _count_corpus(rows: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
     return CorpusStatistics(int(counters[-2]), int(counters[-1]), counters[:TERM_SLOTS]), counters[TERM_SLOTS:-2]
 
 
+def _with_copy_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Identical rows have the same `draw`, and so follow one another."""
+    last_draw, last_copy = None, 0
+    for batch in batches:
+        draws = batch["draw"].to_numpy()
+        counts = np.diff(run_bounds(draws))
+        firsts = np.ones_like(counts)
+        firsts[0] += last_copy * (draws[0] == last_draw)
+        copies = ranges(firsts, counts)
+        last_draw, last_copy = draws[-1], copies[-1]
+        yield batch.append_column("copy", pa.array(copies))
+
+
 def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows of one shard at a time. One that identical rows have swollen beyond `most_bytes` comes in parts."""
     held, held_part, shard, shard_bytes = [], None, None, 0
@@ -188,6 +204,7 @@ def _pack_shard(
     return pa.record_batch(
         {
             "id": shard["id"].take(document),
+            "copy": shard["copy"].take(document),
             "start": start,
             "length": length,
             "doc_tokens": lengths[document],

@@ -80,7 +80,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids in place of the ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "relevance")
+    place = ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, *place, "copy", "relevance")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
