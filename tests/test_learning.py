@@ -154,6 +154,21 @@ def test_clusters_are_tight_and_their_centres_stored(spark, fleet_dir, tmp_path)
     assert np.allclose(centres[measures], found.groupby("cluster_no")[measures].mean(), rtol=0.01)
 
 
+def test_the_next_port_follows_from_place_and_course(spark, tables, fleet, tmp_path):
+    # One vessel comes in from waters that nobody has sailed, far from any port. It falls silent once on the way.
+    start, far = at("2025-02-28 08:00"), moved(WEST, 270, 3_000_000)
+    places = {0: far, 31: far, 61: moved(WEST, 270, 200_000), 70: WEST}
+    stranger = [fix("stranger", start + minutes(minute), place) for minute, place in places.items()]
+    data_dir = tables(position_reports=fleet["position_reports"] + stranger, ports=[port(1, WEST), port(2, EAST)])
+    predicted = frame(queries.next_port_prediction(spark, data_dir, str(tmp_path)))
+
+    assert not predicted.duplicated(KEY).any() and predicted.produced_at.min() >= at("2025-02-28").replace(tzinfo=None)
+    assert predicted[predicted.user_id == "stranger"].iloc[:, 2:].values.tolist() == [[1, 1], [1, 1]]
+    scores = scores_in(tmp_path)
+    assert scores["error_rate"] == pytest.approx((predicted.actual_port_id != predicted.predicted_port_id).mean())
+    assert scores["error_rate"] < 0.2 * scores["baseline_error_rate"]
+
+
 def test_planted_anomalies_score_highest(spark, tables, fleet):
     rng, start, step = Random(10), at("2025-02-28 07:00"), minutes(2)
     lane = passage("zigzag", start, [WEST, EAST], 14.0, step)

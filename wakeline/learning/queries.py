@@ -6,7 +6,7 @@ Models and their scores are stored in `model_dir`, which must be new; by default
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.defaults import TRAIN_UNTIL
-from wakeline.learning import anomalies, arrivals, behaviour, forecast, lanes, statuses, vessel_types
+from wakeline.learning import anomalies, arrivals, behaviour, destinations, forecast, lanes, statuses, vessel_types
 from wakeline.plans.staging import fixes, stage
 from wakeline.sources.inputs import read_input, read_raw
 from wakeline.sources.scratch import scratch_folder
@@ -36,6 +36,13 @@ def arrival_time_model(spark: SparkSession, data_dir: str, model_dir: str | None
     return arrivals.learn_arrival_times(positions, ports, TRAIN_UNTIL, _folder(spark, model_dir)).predictions
 
 
+def next_port_prediction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The predicted and the actual next port for each fix at sea of the test period."""
+    positions = fixes(read_raw(spark, data_dir), *destinations.INPUT_COLUMNS)
+    ports = read_input(spark, data_dir, "ports")
+    return destinations.learn_destinations(positions, ports, TRAIN_UNTIL, _folder(spark, model_dir)).predictions
+
+
 def position_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Where each moving vessel of the test period will be about ten minutes later."""
     positions = fixes(read_raw(spark, data_dir), *forecast.INPUT_COLUMNS)

@@ -95,8 +95,8 @@ def with_boxes(rows: DataFrame, boxes: DataFrame) -> DataFrame:
     return matched.where(F.size("box_ids") > 0)
 
 
-def with_nearest_disc(rows: DataFrame, discs: DataFrame, disc_id: str) -> DataFrame:
-    """Add `disc_id` of the nearest disc whose `radius_m` reaches the row, the least id on ties, or null."""
+def index_discs(discs: DataFrame, disc_id: str) -> AreaIndex:
+    """Index discs by their bounds. An entry holds `disc_id`, the centre and `radius_m`."""
     centre = point()
     reach, half_width = reach_in_degrees(centre.latitude, F.col("radius_m"))
     # A disc that crosses the 180th meridian is listed on both sides of it.
@@ -113,7 +113,12 @@ def with_nearest_disc(rows: DataFrame, discs: DataFrame, disc_id: str) -> DataFr
         )
         .where((F.col("west") <= 180) & (F.col("east") >= -180))
     )
-    index = AreaIndex.build(bounds, lambda *_: F.struct(disc_id, "latitude", "longitude", "radius_m"))
+    return AreaIndex.build(bounds, lambda *_: F.struct(disc_id, "latitude", "longitude", "radius_m"))
+
+
+def with_nearest_disc(rows: DataFrame, discs: DataFrame, disc_id: str) -> DataFrame:
+    """Add `disc_id` of the nearest disc whose `radius_m` reaches the row, the least id on ties, or null."""
+    index = index_discs(discs, disc_id)
 
     def distance_to(disc: Column) -> Column:
         return distance_m(point(), Point(disc.latitude, disc.longitude))
