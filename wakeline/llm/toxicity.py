@@ -21,6 +21,9 @@ from wakeline.sources.scratch import materialize
 # A longer word is also a term by its first bytes, which lets an unseen inflection stand for the known ones.
 STEM_BYTES = 6
 
+# The fit expands this many examples to floating point at a time.
+_BLOCK_EXAMPLES = 128
+
 
 class ToxicityModel(NamedTuple):
     """Row `i` of `weights` and `factors` belongs to the hashed term `terms[i]`."""
@@ -69,7 +72,7 @@ def fit_toxicity(
     """Learn from at most `max_examples` labelled documents, up to half of them toxic, chosen by a hash of their ids.
 
     Spark counts the terms of those documents and picks `max_terms`: the ones that say most about the label, and the
-    most frequent ones, which may matter only in pairs. The fit needs `max_examples * max_terms * 4` bytes. A higher
+    most frequent ones, which may matter only in pairs. The fit needs `max_examples * max_terms * 3` bytes. A higher
     `penalty` leaves fewer terms in the model.
 
     Null labels and ids are ignored, an id that is labelled both ways counts as toxic, and repeated documents count
@@ -92,7 +95,7 @@ def fit_toxicity(
 
     rows = sorted(examples.mapInArrow(as_bits, "toxic boolean, bits binary").collect())
     packed = np.frombuffer(b"".join(row.bits for row in rows), np.uint8).reshape(len(rows), -1)
-    present = np.unpackbits(packed, axis=1, count=len(terms)).astype(np.float32)
+    present = np.unpackbits(packed, axis=1, count=len(terms))
     is_toxic = np.array([row.toxic for row in rows])
     prior = _own_evidence(present, is_toxic, candidates)
     used, bias, weights, factors = _fit_machine(present, is_toxic, prior, rank, penalty, seed)
@@ -152,7 +155,7 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 def _own_evidence(present: np.ndarray, toxic: np.ndarray, candidates: int) -> np.ndarray:
     """Each term's log odds ratio, times the probability that it is more than the luckiest of `candidates` terms."""
-    with_term = np.stack([toxic, ~toxic]).astype(np.float32) @ present
+    with_term = np.stack([present[own].sum(axis=0) for own in (toxic, ~toxic)]).astype(float)
     table = np.stack([with_term, np.array([[toxic.sum()], [(~toxic).sum()]]) - with_term])
     expected = table.sum(axis=0) * table.sum(axis=1, keepdims=True) / len(toxic)
     information = (table * np.log((table + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
@@ -175,14 +178,9 @@ def _fit_machine(
     terms[:, 0] = 0
     bias = float(np.log(toxic.mean() / (1 - toxic.mean())))
     momentum, scale = np.zeros_like(terms), np.zeros((len(used), 2), np.float32)
-    chance = penalty * np.sqrt(present.sum(axis=0) + 1)[:, None] * np.array([1, 2], np.float32)
+    chance = penalty * np.sqrt(present.sum(axis=0, dtype=np.float32) + 1)[:, None] * np.array([1, 2], np.float32)
     for step in range(1, steps + 1):
-        own = prior + terms[:, 0] - 0.5 * (terms[:, 1:] ** 2).sum(axis=1)
-        sums = present @ np.column_stack([own, terms[:, 1:]])
-        predicted = _sigmoid(bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1))
-        error, sums[:, 0] = (predicted - toxic).astype(np.float32), 1
-        gradient = ((error[:, None] * sums).T @ present).T
-        gradient[:, 1:] -= gradient[:, :1] * terms[:, 1:]
+        error, gradient = _errors_and_gradient(present, toxic, bias, prior + terms[:, 0], terms[:, 1:])
         bias -= 0.5 * float(error.sum() / (1 + np.abs(error).sum()))
 
         momentum += 0.2 * (gradient - momentum)
@@ -195,11 +193,28 @@ def _fit_machine(
 
         if step % 100 == 0:
             alive = (prior != 0) | terms.any(axis=1) | (np.abs(gradient[:, 0]) > chance[:, 0] / 2)
-            used, prior, terms, present = used[alive], prior[alive], terms[alive], present[:, alive]
+            used, prior, terms, present = used[alive], prior[alive], terms[alive], present.compress(alive, axis=1)
             momentum, scale, chance = momentum[alive], scale[alive], chance[alive]
     return used, bias, (prior + terms[:, 0]).astype(float), terms[:, 1:].astype(float)
 
 
+def _errors_and_gradient(
+    present: np.ndarray, toxic: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's predicted less its true label, and the loss's gradient for each term's weight and vector."""
+    linear = np.column_stack([weights - 0.5 * (factors**2).sum(axis=1), factors])
+    error, gradient = np.empty(len(toxic), np.float32), np.zeros_like(linear)
+    for first in range(0, len(toxic), _BLOCK_EXAMPLES):
+        rows = slice(first, first + _BLOCK_EXAMPLES)
+        block = present[rows].astype(np.float32)
+        sums = block @ linear
+        error[rows] = _sigmoid(bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1)) - toxic[rows]
+        sums[:, 0] = 1
+        gradient += ((error[rows, None] * sums).T @ block).T
+    gradient[:, 1:] -= gradient[:, :1] * factors
+    return error, gradient
+
+
 def _lengths(terms: np.ndarray) -> np.ndarray:
     """The size of each term's weight and of its vector."""
     return np.column_stack([np.abs(terms[:, 0]), np.linalg.norm(terms[:, 1:], axis=1)])
