@@ -47,11 +47,20 @@ def test_smoothing_sets_the_targets_and_partitions_play_no_part(docs):
     assert targets["hot"] / targets["plain"] == pytest.approx(math.sqrt(3))
 
 
+def test_a_source_of_identical_rows_meets_its_target_and_is_spread(spark):
+    rows = [document(n, "ka ki ku") for n in range(6000)] + [document(None, "ku ki ka", source="mirror")] * 3000
+    docs = table(spark, "documents", rows).withColumn("tags", F.create_map(F.lit("kind"), F.lit("plain")))
+    mixed, again = (mix_sources(rows, {"web": 1, "mirror": 1}).collect() for rows in (docs, docs.repartition(7)))
+    assert Counter(row.source for row in mixed) == pytest.approx({"web": 4500, "mirror": 4500}, rel=0.06)
+    keys = sorted(row.shuffle_key for row in mixed)
+    assert len(set(keys)) == len(mixed) and keys == sorted(row.shuffle_key for row in again)
+
+
 def test_odd_rows_are_mixed_like_any_other(spark):
     rows = [document(None, None, None, None), document(1, ""), document(2, "ka " * 500_000), document(1, "")]
     docs = table(spark, "documents", rows, clashing=True)
     mixed = mix_sources(docs, smoothing=1, epochs=30).drop("text").collect()
     copies = Counter(row.doc_id for row in mixed)
-    assert set(copies) == {None, 1, 2} and copies[1] % 2 == 0
+    assert copies == pytest.approx({None: 30, 1: 60, 2: 30}, rel=0.5)
     assert all(row["row"] == "own" and row.rate == pytest.approx(30) for row in mixed)
     assert mix_sources(docs, {"web": 0}).isEmpty()

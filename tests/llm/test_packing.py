@@ -107,3 +107,12 @@ def test_copies_of_a_text_go_to_different_sequences(spark):
     pieces = pack_documents(table(spark, "documents", rows * 2), default_tokenizer(), window=128).collect()
     shared = [key for key, count in Counter((row.sequence_id, row.doc_id) for row in pieces).items() if count > 1]
     assert len(shared) <= 2
+
+
+def test_a_large_group_of_identical_rows_is_packed_by_several_tasks(spark):
+    rng = Random(13)
+    rows = [document(n, prose(rng, 20)) for n in range(1200)] + [document(None, prose(rng, 20))] * 600
+    pieces = pack_documents(table(spark, "documents", rows), default_tokenizer(), window=256, shard_bytes=20_000)
+    group = pieces.selectExpr("*", "spark_partition_id() AS task").where("doc_id IS NULL AND start = 0").collect()
+    assert sorted(row.copy for row in group) == list(range(1, 601))
+    assert len({row.task for row in group}) > 1 and len({row.sequence_id >> 32 for row in group}) >= 4

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.frames import unwrap, wrap
+from wakeline.llm.repeats import replicate, separate_repeats
 from wakeline.operators.joins import lookup_join
 from wakeline.sources.scratch import materialize
 
@@ -32,24 +33,27 @@ def mix_sources(
     partitions and ordered by another hash, `shuffle_key`, which is a uniform global shuffle with no sampling pass.
     Adds `target_share`, `rate`, `copy` (from 1) and `shuffle_key`, replacing columns of those names.
 
-    Null is a source like any other, a null text is empty, and a null id is hashed like any other. Identical rows get
-    equal counts. An empty table, or weights that are all zero, give no rows.
+    Null is a source like any other, a null text is empty, and a null id is hashed like any other. Identical rows each
+    draw their own count, so a source meets its target however many there are. The copies of a document with a high
+    rate are made by several tasks. An empty table, or weights that are all zero, give no rows.
     """
     if epochs <= 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("epochs must be positive and no weight negative")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = wrap(
         docs,
+        id=F.col(id_col),
         source=F.struct(F.col(source_col).cast("string").alias("name")),
         size=F.octet_length(text) + 1,
         draw=F.xxhash64(F.lit(seed), F.col(id_col), text),
     )
-    rates = _source_rates(rows, weights, smoothing, epochs)
-    rated = lookup_join(rows, materialize(_with_poisson_table(rates)), ["source"], spread_by=["draw"])
+    rates = materialize(_with_poisson_table(_source_rates(rows, weights, smoothing, epochs)))
+    most = rates.agg(F.max(F.col("fewest") + F.size("cumulative"))).first()[0] or 0
+    rated = lookup_join(separate_repeats(rows.drop("size")), rates, ["source"], spread_by=["draw"])
 
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
     count = F.col("fewest") + F.size(F.filter("cumulative", lambda share: share <= uniform))
-    copies = rated.withColumn("copy", F.explode(F.slice(F.sequence(F.lit(0), count), 2, count)))
+    copies = replicate(rated.select("row", "target_share", "rate", "draw", count.alias("count")), "copy", most)
     copies = copies.select("row", "target_share", "rate", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
     shuffled = copies.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
     return unwrap(shuffled, **{name: F.col(name) for name in ("target_share", "rate", "copy", "shuffle_key")})
@@ -78,8 +82,8 @@ def _with_poisson_table(rates: DataFrame) -> DataFrame:
     from the ratio of neighbours, rate / count, so that no factorial or exp(-rate) leaves the range of a double.
     """
     rate, count = F.col("rate"), F.col("count")
-    fewest = F.greatest(F.floor(rate - 9 * F.sqrt(rate)), F.lit(0)).cast("int")
-    most = F.ceil(rate + 9 * F.sqrt(rate) + 15).cast("int")
+    fewest = F.greatest(F.floor(rate - 9 * F.sqrt(rate)), F.lit(0))
+    most = F.ceil(rate + 9 * F.sqrt(rate) + 15)
     source = Window.partitionBy("source")
     so_far = source.orderBy("count").rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import offsets_of, ranges, run_bounds
 from wakeline.llm.bm25 import CorpusStatistics, InvertedIndex, hashed_terms, term_counts
+from wakeline.llm.repeats import separate_repeats
 from wakeline.llm.tokens import BatchTokenizer
 from wakeline.llm.words import clean_text, text_slices
 
@@ -32,6 +33,9 @@ _ROW_BYTES = 64
 # Each task packs up to this many shards, which share one tokenizer and its memory of words.
 _SHARDS_PER_TASK = 5
 
+# Identical rows stay together in one shard unless their id occurs more often than this.
+_REPEATS_TOGETHER = 256
+
 _PIECE = (
     "copy long, start long, length long, doc_tokens long, sequence_id long, offset long, relevance double, ids binary"
 )
@@ -56,8 +60,9 @@ def pack_documents(
     where the job is submitted.
 
     A null or empty text is `end_id` alone, and a long one spans as many sequences as it needs. Null ids are kept.
-    Repeated rows are each packed, and equal texts share a sequence only when the shard has nothing else left. Ties go
-    by a hash of id and text, so the result doesn't depend on partitioning. Other columns are ignored.
+    Repeated rows are each packed, in many shards if they are many, and equal texts share a sequence only when the
+    shard has nothing else left. Ties go by a hash of id and text, so the result doesn't depend on partitioning. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), clean_text(text_col).alias("text"))
@@ -92,7 +97,7 @@ def pack_documents(
 
     tasks = min(shards, max(spark.sparkContext.defaultParallelism, math.ceil(shards / _SHARDS_PER_TASK)))
     return (
-        rows.withColumn("draw", F.xxhash64("id", "text"))
+        separate_repeats(rows.withColumn("draw", F.xxhash64("id", "text")), _REPEATS_TOGETHER)
         .withColumn("shard", shard_of("text", "draw"))
         .repartitionById(tasks, (F.col("shard") * tasks / shards).cast("int"))
         .sortWithinPartitions("shard", "draw")
@@ -147,7 +152,7 @@ def _count_corpus(rows: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
 
 
 def _with_copy_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Identical rows have the same `draw`, and so follow one another."""
+    """Identical rows are either numbered already, in `repeat`, or have the same `draw` and so follow one another."""
     last_draw, last_copy = None, 0
     for batch in batches:
         draws = batch["draw"].to_numpy()
@@ -156,7 +161,7 @@ def _with_copy_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         firsts[0] += last_copy * (draws[0] == last_draw)
         copies = ranges(firsts, counts)
         last_draw, last_copy = draws[-1], copies[-1]
-        yield batch.append_column("copy", pa.array(copies))
+        yield batch.append_column("copy", pa.array(copies + batch["repeat"].to_numpy() - 1))
 
 
 def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
