@@ -17,7 +17,7 @@ from wakeline.plans.staging import latest_versions
 from wakeline.sources.inputs import read_raw
 from wakeline.sources.scratch import materialize
 
-# These write nothing on the way, so the returned plan is the whole job.
+# With no working table written on the way, the plan that these return is the whole job.
 ONE_PLAN = (
     "activity_rollup",
     "fleet_track_extract",
@@ -45,7 +45,8 @@ def session(spark):
 
 
 @pytest.mark.parametrize("name", ONE_PLAN)
-def test_no_python_and_no_cross_join(session, odd_dir, name):
+def test_no_python_and_no_cross_join(session, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("wakeline.analytics.places.materialize", lambda rows: rows)
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan_of(QUERIES[name](session, odd_dir)))
 
 

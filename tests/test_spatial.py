@@ -85,7 +85,8 @@ def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how, rows_per_salt
 
 
 @pytest.mark.parametrize(
-    "name", ["subscription_box_filter", "port_throughput", "protected_area_fishing", "status_history"]
+    "name",
+    ["subscription_box_filter", "port_throughput", "protected_area_fishing", "status_history", "speed_anomalies"],
 )
 def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)

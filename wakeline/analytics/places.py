@@ -41,7 +41,9 @@ def unusual_speeds(fixes: DataFrame, min_peers: int = 20, max_z: float = 3, min_
 
     A vessel's peers are the cell's totals less its own, so no two fixes are ever paired.
     """
-    speeds = fixes.where(F.col("sog").isNotNull()).select("user_id", "produced_at", "sog", *grid_cell(MILE_GRID))
+    speeds = materialize(
+        fixes.where(F.col("sog").isNotNull()).select("user_id", "produced_at", "sog", *grid_cell(MILE_GRID))
+    )
     speed = F.col("sog").cast("double")
     moments = {"count": F.lit(1), "sum": speed, "squares": speed * speed}
     own = (
@@ -69,7 +71,7 @@ def unusual_speeds(fixes: DataFrame, min_peers: int = 20, max_z: float = 3, min_
         .select(*CELL, "user_id", "peers", "usual_speed", "spread")
     )
     return (
-        speeds.join(broken_norms, [*CELL, "user_id"])
+        lookup_join(speeds, materialize(broken_norms), [*CELL, "user_id"], spread_by=["produced_at"])
         .select("user_id", "produced_at", "sog", "peers", "usual_speed", "spread", z_score("sog").alias("z_score"))
         .where(F.abs("z_score") > max_z)
     )
