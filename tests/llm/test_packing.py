@@ -101,6 +101,30 @@ def test_neighbours_are_the_best_unused_documents_by_bm25(spark):
         unused.discard(row.doc_id)
 
 
+def test_neighbours_are_found_in_every_shard(spark):
+    # Each text has one partner, with which it shares one word of thirty. All texts are equally long.
+    rng, tokenizer = Random(14), Tokenizer.from_file(default_tokenizer())
+    vocabulary = sorted(token[:-4] for token in tokenizer.get_vocab() if re.fullmatch("[a-z]{4,}</w>", token))
+    single = [word for word in rng.sample(vocabulary, 8000) if len(tokenizer.encode(word, add_special_tokens=False)) == 1]
+    texts = [" ".join([single[n // 2], *single[100 + 29 * n : 129 + 29 * n]]) for n in range(200)]
+    docs = table(spark, "documents", [document(n, text) for n, text in enumerate(texts)])
+    rows = pack_documents(docs, default_tokenizer(), window=62, shard_bytes=4_000).collect()
+
+    assert sorted(row.doc_id for row in rows) == list(range(200)) and {row.length for row in rows} == {31}
+    seeds = {row.sequence_id: row.doc_id for row in rows if row.offset == 0}
+    sequence_of = {row.doc_id: row.sequence_id for row in rows}
+    found = [row for row in rows if row.offset and row.doc_id == seeds[row.sequence_id] ^ 1]
+    assert len(found) >= 40
+    assert [row.relevance for row in found] == pytest.approx([math.log(1 + 198.5 / 2.5)] * len(found))
+    # A seed goes without its partner only if that is a seed too, or was taken by an earlier sequence.
+    for sequence_id, seed in seeds.items():
+        assert sequence_of[seed ^ 1] <= sequence_id or seed ^ 1 in seeds.values()
+
+
+def test_an_empty_corpus_has_no_pieces(spark):
+    assert pack_documents(table(spark, "documents", []), default_tokenizer()).collect() == []
+
+
 def test_copies_of_a_text_go_to_different_sequences(spark):
     rng = Random(12)
     rows = [document(n, prose(rng, 20)) for n in range(100)]

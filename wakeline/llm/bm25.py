@@ -1,65 +1,83 @@
-"""One shard of a BM25 inverted index, built and searched inside a task."""
+"""BM25 with the statistics of the whole corpus, over one shard of an inverted index at a time."""
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from wakeline.llm.arrays import offsets_of, ranges, run_bounds, tally
-from wakeline.llm.words import split_words, text_slices
+from wakeline.llm.arrays import binary_array, binary_parts, offsets_of, owners, ranges, tally
+from wakeline.llm.words import split_words
 
 # The usual saturation and length normalisation.
 K1, B = 1.2, 0.75
 
+# What `CorpusStatistics.describe` says of a text. The binary values are little-endian 32-bit integers.
+TERM_COLUMNS = "words long, terms binary, frequencies binary, query binary"
+
+
+def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of a text and a word's 32-bit hash, in order, how often it occurs, and each text's words."""
+    words = split_words(texts)
+    pairs, frequency = tally(words.text_numbers() << 32 | (words.hashes() >> np.uint64(32)).view(np.int64))
+    return pairs >> 32, pairs & 0xFFFFFFFF, frequency, np.diff(words.offsets)
+
 
 class CorpusStatistics(NamedTuple):
-    """Counted over all shards. `texts_with[term % len(texts_with)]` texts hold a term, or another that hashes alike."""
+    """`texts_with[i]` texts hold the hashed term `terms[i]`. A term of only one text finds nothing and is left out."""
 
     texts: int
     words: int
+    terms: np.ndarray
     texts_with: np.ndarray
 
-
-def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 32-bit hash for each word, and where each text's words begin."""
-    words = split_words(texts)
-    return (words.hashes() >> np.uint64(32)).view(np.int64), words.offsets
-
-
-def term_counts(terms: np.ndarray, offsets: np.ndarray, first_text: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct `term << 31 | text`, in order, and how often it occurs."""
-    return tally(terms << 31 | np.repeat(np.arange(first_text, first_text + len(offsets) - 1), np.diff(offsets)))
+    def weights(self, term: np.ndarray, frequency: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """What term number `term` adds to the score of a text of so many `words`."""
+        texts_with = self.texts_with[term]
+        idf = np.log1p((self.texts - texts_with + 0.5) / (texts_with + 0.5))
+        damping = K1 * (1 - B + B * words * (self.texts / max(self.words, 1)))
+        return idf * frequency * (K1 + 1) / (frequency + damping)
+
+    def describe(self, texts: pa.Array, query_terms: int) -> dict[str, pa.Array]:
+        """Each text's `words`, the numbers of its `terms`, their `frequencies`, and the weightiest as its `query`."""
+        text, hashes, frequency, words = term_counts(texts)
+        term = np.searchsorted(self.terms, hashes)
+        shared = term < len(self.terms)
+        shared[shared] = self.terms[term[shared]] == hashes[shared]
+        text, term, frequency = text[shared], term[shared].astype("<i4"), frequency[shared].astype("<i4")
+        counts = np.bincount(text, minlength=len(texts))
+        bounds, asked = offsets_of(counts), np.minimum(counts, query_terms)
+        weightiest = np.lexsort((-self.weights(term, frequency, words[text]), text))[ranges(bounds[:-1], asked)]
+        return {
+            "words": pa.array(words),
+            "terms": binary_array(term, bounds),
+            "frequencies": binary_array(frequency, bounds),
+            "query": binary_array(term[weightiest], offsets_of(asked)),
+        }
 
 
 class InvertedIndex:
-    """Posting lists with their BM25 weights. A term that only one text holds finds nothing and is left out."""
-
-    def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
-        postings, lengths = [], []
-        for part in text_slices(texts):
-            terms, offsets = hashed_terms(texts[part])
-            postings.append(terms << 31 | np.repeat(np.arange(part.start, part.stop), np.diff(offsets)))
-            lengths.append(np.diff(offsets))
-        postings, frequency = tally(np.concatenate(postings))
-        holders = np.diff(run_bounds(postings >> 31))
-        shared, holders = np.repeat(holders > 1, holders), holders[holders > 1]
-        postings, frequency = postings[shared], frequency[shared]
-
-        self._size, self._text, self._bounds = len(texts), postings & ((1 << 31) - 1), offsets_of(holders)
-        self._list = np.repeat(np.arange(len(holders)), holders)
-        texts_with = np.minimum(
-            corpus.texts_with[(postings[self._bounds[:-1]] >> 31) % len(corpus.texts_with)], corpus.texts
-        )
-        idf = np.log1p((corpus.texts - texts_with + 0.5) / (texts_with + 0.5))
-        damping = K1 * (1 - B + B * np.concatenate(lengths) * corpus.texts / max(corpus.words, 1))
-        self._weight = idf[self._list] * frequency * (K1 + 1) / (frequency + damping[self._text])
-        self._by_text = np.argsort(self._text.astype(np.min_scalar_type(self._size)), kind="stable")
-        self._text_bounds = offsets_of(np.bincount(self._text, minlength=self._size))
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every text's BM25 score for a query made of the weightiest terms of text `seed`."""
-        own = self._by_text[self._text_bounds[seed] : self._text_bounds[seed + 1]]
-        lists = self._list[own[np.argsort(-self._weight[own], kind="stable")[:query_terms]]]
-        starts = self._bounds[lists]
-        postings = ranges(starts, self._bounds[lists + 1] - starts)
-        return np.bincount(self._text[postings], self._weight[postings], self._size).astype(float, copy=False)
+    """Posting lists with their BM25 weights, for described `rows` that each have a `number`."""
+
+    def __init__(self, rows: pa.RecordBatch, corpus: CorpusStatistics):
+        (term, offsets), (frequency, _) = binary_parts(rows["terms"]), binary_parts(rows["frequencies"])
+        term, frequency, text = term.view("<i4"), frequency.view("<i4"), owners(np.diff(offsets) // 4)
+        by_term = np.sort(term.astype(np.int64) << 32 | np.arange(len(term))) & 0xFFFFFFFF
+        self.numbers = rows["number"].to_numpy()
+        self._bounds = offsets_of(np.bincount(term, minlength=len(corpus.terms)))
+        self._text = text[by_term]
+        self._weight = corpus.weights(term, frequency, rows["words"].to_numpy()[text])[by_term]
+
+    def scores(self, query: np.ndarray) -> np.ndarray:
+        """Every text's BM25 score for the terms of `query`."""
+        lists = [slice(0), *map(slice, self._bounds[query].tolist(), self._bounds[query + 1].tolist())]
+        text, weight = (np.concatenate([values[own] for own in lists]) for values in (self._text, self._weight))
+        return np.bincount(text, weight, len(self.numbers)).astype(float, copy=False)
+
+
+def best_of(numbers: np.ndarray, scores: np.ndarray, seed: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `depth` highest scores in order. Ties go to the numbers that follow `seed`, so seeds differ in their ties."""
+    if len(scores) > 4 * depth:
+        high = np.flatnonzero(scores >= np.partition(scores, -depth)[-depth])
+        numbers, scores = numbers[high], scores[high]
+    best = np.lexsort((numbers, numbers <= seed, -scores))[:depth]
+    return numbers[best], scores[best]

@@ -1,44 +1,46 @@
 """Packing documents into training sequences by lexical retrieval (after Staniszewski et al., AAAI 2025).
 
-1. One pass over the corpus counts BM25's statistics.
-2. Documents go to shards of bounded size by their term of least hash. Two documents share that term as often as their
-   vocabularies overlap, so neighbours tend to meet. A crowded term is spread over consecutive shards.
-3. Each shard builds an inverted index. A seed document opens a sequence, and its best unused neighbours fill it. The
-   one that overflows is cut, and its remainder is the next seed, so only a shard's last sequence has room left.
+1. One pass over the corpus counts BM25's statistics, and a second stores each document's token ids and terms.
+2. A batch of seeds opens sequences. Their queries go to every shard of the inverted index, and Spark merges the lists.
+3. Each sequence takes its seed's best unused neighbours. The one that overflows is cut, and its remainder is first in
+   line to be a seed. A sequence whose list runs out asks again with the next batch, for a longer one.
+4. Once all that is unused fits one shard, that is collected and searched for one seed after the other.
+
+So every neighbour is the best that the whole corpus still has, and only the last sequence has room left. The price is
+work that grows with the square of the corpus, and some numbers per document and term held where the job is submitted.
 """
 
-import math
 import os
 from collections.abc import Iterator
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import offsets_of, ranges, run_bounds
-from wakeline.llm.bm25 import CorpusStatistics, InvertedIndex, hashed_terms, term_counts
+from wakeline.llm.arrays import binary_array, offsets_of, run_bounds, slices_by_cost, tally, whole_groups
+from wakeline.llm.bm25 import TERM_COLUMNS, CorpusStatistics, InvertedIndex, best_of, term_counts
+from wakeline.llm.filling import Filling, Sequence
 from wakeline.llm.repeats import separate_repeats
 from wakeline.llm.tokens import BatchTokenizer
-from wakeline.llm.words import clean_text, text_slices
-
-# The sizes of the two tables that are counted over the corpus and broadcast.
-TERM_SLOTS, ROUTES = 1 << 20, 1 << 16
+from wakeline.llm.words import SLICE_BYTES, clean_text, text_slices
+from wakeline.sources.scratch import materialize
 
 # What a document adds to its shard besides its text, so that short ones can't pile up without limit.
 _ROW_BYTES = 64
 
-# Each task packs up to this many shards, which share one tokenizer and its memory of words.
-_SHARDS_PER_TASK = 5
+# Each task searches this many shards as one index.
+_SHARDS_AT_ONCE = 5
 
-# Identical rows stay together in one shard unless their id occurs more often than this.
-_REPEATS_TOGETHER = 256
+# The seeds of one batch ask for about this many neighbours together. The others wait for a later batch.
+_BATCH_NEIGHBOURS = 1 << 19
 
-_PIECE = (
-    "copy long, start long, length long, doc_tokens long, sequence_id long, offset long, relevance double, ids binary"
-)
+_INDEXED = ("bytes", "words", "terms", "frequencies")
+_RANKED = pa.schema({"ask": pa.int64(), "numbers": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
 
 
 def pack_documents(
@@ -57,53 +59,27 @@ def pack_documents(
     Returns one row per piece: the document's id, which `copy` of identical rows it is (from 1), `start` and `length`
     within its `doc_tokens` ids, `sequence_id` and `offset` there, `relevance` (BM25 against the sequence's seed; null
     for the seed) and `ids`, as little-endian unsigned 32-bit integers. `tokenizer_path` names a `tokenizers` file
-    where the job is submitted.
+    where the job is submitted. `shard_bytes` bounds what is searched at a time, not where neighbours come from.
 
     A null or empty text is `end_id` alone, and a long one spans as many sequences as it needs. Null ids are kept.
-    Repeated rows are each packed, in many shards if they are many, and equal texts share a sequence only when the
-    shard has nothing else left. Ties go by a hash of id and text, so the result doesn't depend on partitioning. Other
-    columns are ignored.
+    Repeated rows are each packed, and equal texts share a sequence only when the corpus has nothing else left. Ties go
+    by a hash of id and text, so the result doesn't depend on partitioning. Other columns are ignored.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), clean_text(text_col).alias("text"))
-    corpus, route_bytes = _count_corpus(rows)
-    route_starts = offsets_of(route_bytes)
-    shards = max(1, math.ceil(route_starts[-1] / shard_bytes))
-    statistics = spark.sparkContext.broadcast(tuple(corpus))
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-
-    @F.arrow_udf("long")
-    def shard_of(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        route = np.concatenate(
-            [np.zeros(0, np.int64), *(_routes(*hashed_terms(texts[part])) for part in text_slices(texts))]
-        )
-        position = route_starts[route] + draws.to_numpy() % np.maximum(route_bytes[route], 1)
-        return pa.array(np.minimum((position * (shards / max(route_starts[-1], 1))).astype(np.int64), shards - 1))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, next_sequence = None, 0
-        for shard in _shards(_with_copy_numbers(batches), 2 * shard_bytes):
-            tokenizer = tokenizer or BatchTokenizer(definition.value)
-            next_sequence = max(next_sequence, shard["shard"][0].as_py() << 32)
-            index = InvertedIndex(shard["text"], CorpusStatistics(*statistics.value))
-            pieces = _pack_shard(shard, tokenizer, index, next_sequence, window, end_id, query_terms)
-            next_sequence = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
-            # Arrow would otherwise keep the shard's working memory, which NumPy cannot use.
-            del index, pieces
-            pa.default_memory_pool().release_unused()
-
-    tasks = min(shards, max(spark.sparkContext.defaultParallelism, math.ceil(shards / _SHARDS_PER_TASK)))
-    return (
-        separate_repeats(rows.withColumn("draw", F.xxhash64("id", "text")), _REPEATS_TOGETHER)
-        .withColumn("shard", shard_of("text", "draw"))
-        .repartitionById(tasks, (F.col("shard") * tasks / shards).cast("int"))
-        .sortWithinPartitions("shard", "draw")
-        .mapInArrow(pack, f"id {rows.schema['id'].dataType.simpleString()}, {_PIECE}")
-        .withColumnRenamed("id", id_col)
-    )
+    statistics = spark.sparkContext.broadcast(_count_corpus(rows))
+    stored = materialize(_encode(rows, tokenizer_path, statistics, end_id, query_terms))
+    filling = Filling(stored.select("draw", "digest", "tokens", "bytes").toArrow(), window)
+    search = _Search(stored, statistics, filling, shard_bytes)
+
+    placed = []
+    while filling.unused_bytes() > shard_bytes:
+        filling.open_sequences(_BATCH_NEIGHBOURS)
+        search.fill_batch()
+        placed.append(materialize(spark.createDataFrame(filling.take_pieces())))
+    search.fill_rest()
+    placed.append(materialize(spark.createDataFrame(filling.take_pieces())))
+    return _cut_pieces(stored, reduce(DataFrame.union, placed)).withColumnRenamed("id", id_col)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -117,145 +93,182 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     return joined.withColumn("ids", F.when(F.bit_count("tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _routes(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    has_words = offsets[1:] > offsets[:-1]
-    routes = np.zeros(len(has_words), np.int64)
-    routes[has_words] = np.minimum.reduceat(terms, offsets[:-1][has_words]) % ROUTES
-    return routes
+def _count_corpus(rows: DataFrame) -> CorpusStatistics:
+    """BM25's statistics. All texts and all words are counted along with the terms, as terms -2 and -1."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"], 4 * SLICE_BYTES):
+                _, hashes, _, words = term_counts(batch["text"][part])
+                terms, n = tally(hashes)
+                terms, n = np.append(terms, [-2, -1]), np.append(n, [len(words), words.sum()])
+                yield pa.record_batch({"term": terms, "n": n})
 
-def _row_bytes(texts: pa.Array) -> np.ndarray:
-    return pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
+    counted = rows.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    totals = counted.where((F.col("n") > 1) | (F.col("term") < 0)).toArrow().sort_by("term")
+    terms, n = totals["term"].to_numpy(), totals["n"].to_numpy()
+    return CorpusStatistics(int(n[:1].sum()), int(n[1:2].sum()), terms[2:], n[2:])
 
 
-def _count_corpus(rows: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
-    """BM25's statistics and the bytes per route, as one vector of counters of fixed length."""
-    slots = TERM_SLOTS + ROUTES + 2
+def _encode(rows: DataFrame, tokenizer_path: str, statistics: Broadcast, end_id: int, query_terms: int) -> DataFrame:
+    """Each row under a `draw` of its own, with its terms and its `ids`, which take as few bytes each as they need."""
+    definition = rows.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(slots, np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = None
         for batch in batches:
-            for part in text_slices(batch["text"]):
-                texts = batch["text"][part]
-                terms, offsets = hashed_terms(texts)
-                np.add.at(counters, (term_counts(terms, offsets)[0] >> 31) % TERM_SLOTS, 1)
-                np.add.at(counters, TERM_SLOTS + _routes(terms, offsets), _row_bytes(texts))
-                counters[-2:] += len(texts), len(terms)
-        used = np.flatnonzero(counters)
-        yield pa.record_batch({"slot": used, "n": counters[used]})
-
-    counted = rows.select("text").mapInArrow(count, "slot long, n long")
-    totals = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counters = np.zeros(slots, np.int64)
-    counters[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    return CorpusStatistics(int(counters[-2]), int(counters[-1]), counters[:TERM_SLOTS]), counters[TERM_SLOTS:-2]
-
-
-def _with_copy_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Identical rows are either numbered already, in `repeat`, or have the same `draw` and so follow one another."""
-    last_draw, last_copy = None, 0
+            for part in text_slices(batch["text"], 8 * SLICE_BYTES):
+                tokenizer, texts = tokenizer or BatchTokenizer(definition.value), batch["text"][part]
+                encoded = tokenizer.encode(texts)
+                tokens = pc.list_value_length(encoded).to_numpy().astype(np.int64) + 1
+                ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(tokens - 1), end_id)
+                yield pa.record_batch(
+                    {name: batch[name][part] for name in ("id", "copy", "draw", "digest")}
+                    | {
+                        "bytes": pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES,
+                        "tokens": tokens,
+                        "ids": binary_array(ids.astype("<u2" if ids.max() < 1 << 16 else "<u4"), offsets_of(tokens)),
+                    }
+                    | statistics.value.describe(texts, query_terms)
+                )
+                # Arrow would otherwise keep its working memory, which NumPy cannot use.
+                pa.default_memory_pool().release_unused()
+
+    numbered = separate_repeats(rows.withColumn("draw", F.xxhash64("id", "text"))).withColumnRenamed("repeat", "copy")
+    return numbered.withColumn("digest", F.xxhash64("text")).mapInArrow(
+        encode,
+        f"id {rows.schema['id'].dataType.simpleString()}, copy long, draw long, digest long, bytes long, tokens long, "
+        f"ids binary, {TERM_COLUMNS}",
+    )
+
+
+class _Search:
+    """Finds the neighbours that the open sequences of a `Filling` ask for, among all its unused texts."""
+
+    def __init__(self, stored: DataFrame, statistics: Broadcast, filling: Filling, shard_bytes: int):
+        self._stored, self._statistics, self._filling, self._shard_bytes = stored, statistics, filling, shard_bytes
+        self._context = stored.sparkSession.sparkContext
+        self._draws = self._context.broadcast(filling.draws)
+
+    def fill_batch(self) -> None:
+        """Ask all shards for the neighbours of as many open sequences as a batch holds, and fill those in turn."""
+        filling = self._filling
+        if not filling.open:
+            return
+        batch = filling.open[next(slices_by_cost(np.array([own.depth for own in filling.open]), _BATCH_NEIGHBOURS))]
+        queries = self._queries([sequence.seed for sequence in batch])
+        asks = self._context.broadcast([(queries[own.seed], own.seed, own.depth) for own in batch])
+        statistics, draws, most_bytes = self._statistics, self._draws, _SHARDS_AT_ONCE * self._shard_bytes
+        unused = self._context.broadcast(np.packbits(filling.is_unused()))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = [(np.zeros(0, np.int64), np.zeros(0))] * len(asks.value)
+            for shard in _shards(_numbered(batches, draws.value, unused.value), most_bytes):
+                index = InvertedIndex(shard, statistics.value)
+                for ask, (terms, seed, depth) in enumerate(asks.value):
+                    (numbers, best), scores = found[ask], index.scores(np.frombuffer(terms, "<i4"))
+                    new = np.flatnonzero(scores >= (best[-1] if len(best) == depth else 0))
+                    numbers, best = np.concatenate([numbers, index.numbers[new]]), np.concatenate([best, scores[new]])
+                    found[ask] = best_of(numbers, best, seed, depth)
+                del index
+            yield _ranked(np.arange(len(found)), found)
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lists in whole_groups(batches, "ask"):
+                bounds = run_bounds(lists["ask"].to_numpy())
+                asked, found = lists["ask"].to_numpy()[bounds[:-1]], []
+                for ask, start, end in zip(asked, bounds, bounds[1:]):
+                    own = (lists[name][start:end].flatten().to_numpy() for name in ("numbers", "scores"))
+                    found.append(best_of(*own, *asks.value[ask][1:]))
+                if found:
+                    yield _ranked(asked, found)
+
+        tasks, schema = self._context.defaultParallelism, "ask long, numbers array<long>, scores array<double>"
+        lists = self._stored.select("draw", *_INDEXED).coalesce(tasks).mapInArrow(search, schema)
+        merged = lists.repartition(tasks, "ask").sortWithinPartitions("ask").mapInArrow(merge, schema)
+        merged = merged.toArrow().sort_by("ask")
+        for sequence, numbers, scores in zip(batch, merged["numbers"], merged["scores"], strict=True):
+            filling.fill(sequence, numbers.values.to_numpy(), scores.values.to_numpy())
+        asks.destroy()
+        unused.destroy()
+
+    def fill_rest(self) -> None:
+        """Fill one sequence after the other from a single index of all that is unused."""
+        filling = self._filling
+        if not len(filling.unused()):
+            return
+        queries = self._queries([*filling.unused(), *(sequence.seed for sequence in filling.open if sequence.room)])
+        rows = self._collect(filling.is_unused(), *_INDEXED)
+        index = InvertedIndex(pa.concat_batches(rows.to_batches()), self._statistics.value)
+
+        def fill(sequence: Sequence) -> None:
+            scores = index.scores(np.frombuffer(queries[sequence.seed], "<i4"))
+            while sequence.room and (unused := filling.is_unused(index.numbers)).any():
+                filling.fill(sequence, *best_of(index.numbers[unused], scores[unused], sequence.seed, sequence.depth))
+
+        while len(filling.unused()):
+            filling.open_sequences(neighbours=0)
+            for sequence in filling.open:
+                fill(sequence)
+
+    def _queries(self, texts: list[int]) -> dict[int, bytes]:
+        wanted = np.zeros(len(self._filling.draws), dtype=bool)
+        wanted[texts] = True
+        rows = self._collect(wanted, "query")
+        return dict(zip(rows["number"].to_pylist(), rows["query"].to_pylist(), strict=True))
+
+    def _collect(self, wanted: np.ndarray, *columns: str) -> pa.Table:
+        draws, bits, rows = self._draws, np.packbits(wanted), self._stored.select("draw", *columns)
+        schema = rows.withColumn("number", F.col("draw")).schema
+        rows = rows.coalesce(self._context.defaultParallelism)
+        return rows.mapInArrow(lambda batches: _numbered(batches, draws.value, bits), schema).toArrow()
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], draws: np.ndarray, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each text whose bit is set in `wanted`, with its `number`."""
+    wanted = np.unpackbits(wanted).view(bool)
     for batch in batches:
-        draws = batch["draw"].to_numpy()
-        counts = np.diff(run_bounds(draws))
-        firsts = np.ones_like(counts)
-        firsts[0] += last_copy * (draws[0] == last_draw)
-        copies = ranges(firsts, counts)
-        last_draw, last_copy = draws[-1], copies[-1]
-        yield batch.append_column("copy", pa.array(copies + batch["repeat"].to_numpy() - 1))
+        own = batch["draw"].to_numpy()
+        number = np.minimum(np.searchsorted(draws, own), len(draws) - 1)
+        yield batch.append_column("number", pa.array(number)).filter((draws[number] == own) & wanted[number])
 
 
 def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The rows of one shard at a time. One that identical rows have swollen beyond `most_bytes` comes in parts."""
-    held, held_part, shard, shard_bytes = [], None, None, 0
+    """The rows in parts of about `most_bytes` of text."""
+    held, held_bytes = [], 0
     for batch in batches:
-        numbers, sizes = batch["shard"].to_numpy(), _row_bytes(batch["text"])
-        bounds = run_bounds(numbers)
-        for start, end in zip(bounds, bounds[1:]):
-            before = offsets_of(sizes[start:end]) + (shard_bytes if numbers[start] == shard else 0)
-            shard, shard_bytes, parts = numbers[start], before[-1], before[:-1] // most_bytes
-            cuts = run_bounds(parts)
-            for first, last in zip(cuts, cuts[1:]):
-                if held and held_part != (shard, parts[first]):
-                    yield pa.concat_batches(held)
-                    held = []
-                held.append(batch.slice(start + first, last - first))
-                held_part = shard, parts[first]
+        sizes = batch["bytes"].to_numpy()
+        for part in slices_by_cost(sizes, most_bytes // 8):
+            held.append(batch[part])
+            held_bytes += sizes[part].sum()
+            if held_bytes >= most_bytes:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
     if held:
         yield pa.concat_batches(held)
 
 
-def _pack_shard(
-    shard: pa.RecordBatch,
-    tokenizer: BatchTokenizer,
-    index: InvertedIndex,
-    first_sequence: int,
-    window: int,
-    end_id: int,
-    query_terms: int,
-) -> pa.RecordBatch:
-    encoded = tokenizer.encode(shard["text"])
-    lengths = pc.list_value_length(encoded).to_numpy().astype(np.int64) + 1
-    ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths - 1), end_id).astype("<u4", copy=False)
-    same_text = shard["text"].dictionary_encode().indices.to_numpy()
-    order, relevance = _retrieval_order(index, lengths, same_text, window, query_terms)
-
-    # In that order the documents form one stream of ids, which is cut wherever a document or a sequence ends.
-    document_starts = offsets_of(lengths[order])
-    cuts = np.union1d(document_starts, np.arange(0, document_starts[-1], window))
-    place = np.searchsorted(document_starts, cuts[:-1], "right") - 1
-    document, start = order[place], cuts[:-1] - document_starts[place]
-    length, offset = np.diff(cuts), cuts[:-1] % window
-    first_id = offsets_of(lengths)[document] + start
-    return pa.record_batch(
-        {
-            "id": shard["id"].take(document),
-            "copy": shard["copy"].take(document),
-            "start": start,
-            "length": length,
-            "doc_tokens": lengths[document],
-            "sequence_id": first_sequence + cuts[:-1] // window,
-            "offset": offset,
-            "relevance": pa.array(relevance[document], mask=offset == 0),
-            "ids": pa.array([ids[first : first + n].tobytes() for first, n in zip(first_id, length)], pa.binary()),
-        }
-    )
+def _ranked(asks: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    bounds = offsets_of([len(numbers) for numbers, _ in found]).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(bounds, np.concatenate(values)) for values in zip(*found))
+    return pa.record_batch([pa.array(asks), *lists], schema=_RANKED)
 
 
-def _retrieval_order(
-    index: InvertedIndex, lengths: np.ndarray, same_text: np.ndarray, window: int, query_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which seeds and their neighbours are used, and each document's score against its seed.
+def _cut_pieces(stored: DataFrame, placed: DataFrame) -> DataFrame:
+    """Give each placed piece its document's id and its own part of the token ids."""
 
-    Of equal texts only one is on offer at a time. The next `waits` until that one lies in an earlier sequence.
-    """
-    by_text = np.argsort(same_text, kind="stable")
-    repeats = np.flatnonzero(same_text[by_text][1:] == same_text[by_text][:-1])
-    next_copy, waits = np.full(len(lengths), len(lengths)), np.zeros(len(lengths) + 1, dtype=bool)
-    next_copy[by_text[repeats]], waits[by_text[repeats + 1]] = by_text[repeats + 1], True
-
-    is_unused, relevance = np.ones(len(lengths), dtype=bool), np.zeros(len(lengths))
-    order, filled = [], 0
-    while len(unused := np.flatnonzero(is_unused)):
-        if filled:
-            seed = order[-1][-1]
-            scores = index.scores(seed, query_terms)[unused]
-            last_resort = waits[unused] | (same_text[unused] == same_text[seed])
-            best = _highest(np.where(last_resort, -1, scores), lengths[unused], window - filled)
-            chosen = unused[best]
-            relevance[chosen] = scores[best]
-        else:
-            chosen = unused[:1]
-        order.append(chosen)
-        is_unused[chosen], waits[next_copy[chosen]] = False, False
-        filled = (filled + lengths[chosen].sum()) % window
-    return np.concatenate(order), relevance
-
-
-def _highest(scores: np.ndarray, lengths: np.ndarray, room: int) -> np.ndarray:
-    """The best candidates, in order, until their lengths fill `room`. A few usually do, which spares a full sort."""
-    few = min(16, len(scores))
-    best = np.flatnonzero(scores >= np.partition(scores, -few)[-few])
-    if lengths[best].sum() < room:
-        best = np.arange(len(scores))
-    best = best[np.argsort(-scores[best], kind="stable")]
-    return best[: np.searchsorted(np.cumsum(lengths[best]), room) + 1]
+    @F.arrow_udf("binary")
+    def widened(ids: pa.Array, widths: pa.Array) -> pa.Array:
+        pieces = (np.frombuffer(own.as_py(), f"<u{width}") for own, width in zip(ids, widths.to_pylist()))
+        return pa.array([piece.astype("<u4").tobytes() for piece in pieces], pa.binary())
+
+    # Adaptive execution would size partitions by the documents, and not by the pieces that they are cut into.
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    documents = stored.select("draw", "id", "copy", F.col("tokens").alias("doc_tokens"), "ids")
+    pieces = documents.repartition(tasks, "draw").join(placed.repartition(tasks, "draw").hint("shuffle_hash"), "draw")
+    width = (F.octet_length("ids") / F.col("doc_tokens")).cast("int")
+    own = F.substring("ids", (F.col("start") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
+    place = ("start", "length", "doc_tokens", "sequence_id", "offset", "relevance")
+    return pieces.select("id", "copy", *place, widened(own, width).alias("ids"))
