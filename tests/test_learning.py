@@ -169,6 +169,19 @@ def test_the_next_port_follows_from_place_and_course(spark, tables, fleet, tmp_p
     assert scores["error_rate"] < 0.2 * scores["baseline_error_rate"]
 
 
+def test_a_far_port_is_named_although_others_are_nearer(spark, tables, tmp_path):
+    home, far = (0.0, 10.0), (0.0, 12.0)
+    reports = [
+        row
+        for day in ("2025-02-27", "2025-02-28")
+        for n in range(8)
+        for row in passage(str(n), at(f"{day} 01:00") + minutes(n), [home, far], 20.0, minutes(2))
+    ]
+    data_dir = tables(position_reports=reports, ports=[port(1, home), port(2, far, 2000.0), port(3, (0.3, 10.3))])
+    predicted = frame(queries.next_port_prediction(spark, data_dir, str(tmp_path)))
+    assert len(predicted) > 1000 and set(predicted.actual_port_id) == set(predicted.predicted_port_id) == {2}
+
+
 def test_planted_anomalies_score_highest(spark, tables, fleet):
     rng, start, step = Random(10), at("2025-02-28 07:00"), minutes(2)
     lane = passage("zigzag", start, [WEST, EAST], 14.0, step)
