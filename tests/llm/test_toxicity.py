@@ -51,3 +51,10 @@ def test_insults_are_found_anywhere_and_odd_rows_are_scored(spark):
 def test_without_both_classes_all_texts_score_alike(spark, toxic, score):
     docs = table(spark, "documents", [document(1, "ka"), document(2, None)])
     assert scores(docs, fit_toxicity(docs, labels_of(spark, toxic))) == pytest.approx({1: score, 2: score})
+
+
+def test_scores_follow_the_share_of_toxic_labels_and_not_that_of_the_sample(spark):
+    # All texts are alike, so the best score is the share of toxic labels.
+    docs = table(spark, "documents", [document(n, "ka ki") for n in range(1000)])
+    model = fit_toxicity(docs, labels_of(spark, {n: int(n % 10 == 0) for n in range(1000)}), max_examples=100)
+    assert scores(docs, model)[1] == pytest.approx(0.1, abs=0.02)

@@ -73,12 +73,14 @@ def fit_toxicity(
 
     Spark counts the terms of those documents and picks `max_terms`: the ones that say most about the label, and the
     most frequent ones, which may matter only in pairs. The fit needs `max_examples * max_terms * 3` bytes. A higher
-    `penalty` leaves fewer terms in the model.
+    `penalty` leaves fewer terms in the model. The bias is corrected for the rate at which each class was sampled, so
+    scores are probabilities among all labelled documents, however many there are.
 
     Null labels and ids are ignored, an id that is labelled both ways counts as toxic, and repeated documents count
     once. Unless both classes occur, every text gets the same score: 0.25 if none is toxic, otherwise 0.75.
     """
-    examples = materialize(_example_terms(docs, labels, id_col, text_col, label_col, max_examples, seed))
+    known = materialize(_known_labels(docs, labels, id_col, label_col))
+    examples = materialize(_example_terms(docs, known, id_col, text_col, max_examples, seed))
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if toxic in (0, total):
         return ToxicityModel(np.zeros(0, np.int64), np.log(3 if toxic else 1 / 3), np.zeros(0), np.zeros((0, rank)))
@@ -99,20 +101,26 @@ def fit_toxicity(
     is_toxic = np.array([row.toxic for row in rows])
     prior = _own_evidence(present, is_toxic, candidates)
     used, bias, weights, factors = _fit_machine(present, is_toxic, prior, rank, penalty, seed)
-    return ToxicityModel(terms[used], bias, weights, factors)
+    all_total, all_toxic = known.agg(F.count("*"), F.count_if("toxic")).first()
+    oversampling = (toxic / all_toxic) / ((total - toxic) / (all_total - all_toxic))
+    return ToxicityModel(terms[used], bias - float(np.log(oversampling)), weights, factors)
 
 
-def _example_terms(
-    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, max_examples: int, seed: int
-) -> DataFrame:
-    """The distinct `terms` of each chosen document, and whether it is `toxic`."""
-    known = (
+def _known_labels(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """Each `id` that has both a document and a label, and whether it is `toxic`."""
+    return (
         labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") > 0).alias("toxic"))
         .dropna()
         .join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")
         .groupBy("id")
         .agg(F.max("toxic").alias("toxic"))
     )
+
+
+def _example_terms(
+    docs: DataFrame, known: DataFrame, id_col: str, text_col: str, max_examples: int, seed: int
+) -> DataFrame:
+    """The distinct `terms` of each chosen document, and whether it is `toxic`."""
     toxic, clean = (
         known.where(F.col("toxic") == value).orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_examples // 2)
         for value in (True, False)
