@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from tests.llm.corpus import SYLLABLES, document, prose, table
 from wakeline.llm.language import fit_languages, identify_languages
 
@@ -43,5 +45,16 @@ def test_the_model_keeps_to_its_bound(spark):
     ] == [*SYLLABLES]
 
 
+def test_the_bound_changes_no_result(spark):
+    rng = Random(5)
+    rows = [document(n, prose(rng, 200, lang), lang) for n, lang in enumerate([*SYLLABLES] * 9)]
+    # A rare loan word, which its n-grams would give to another language.
+    docs = table(spark, "documents", [*rows, document(99, "kakitunarikuta", "lo")])
+    texts = ["kakitunarikuta", None, "12 %", "中文", *(prose(rng, 3, lang) for lang in [*SYLLABLES] * 9), None]
+    bounded, whole = (identified(spark, fit_languages(docs, max_entries=bound), texts) for bound in (900, 2_000_000))
+    assert bounded[0][0] == "lo"
+    assert bounded == [(language, pytest.approx(score, rel=1e-5)) for language, score in whole]
+
+
 def test_without_training_rows_every_language_is_undetermined(spark):
     assert identified(spark, fit_languages(table(spark, "documents", [])), ["ka", None]) == [("und", 0), ("und", 0)]

@@ -10,11 +10,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import GOLDEN, mix, owners, ranges, run_bounds, tally
+from wakeline.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, tally
+from wakeline.llm.frames import unwrap, wrap
 from wakeline.llm.words import SLICE_BYTES, clean_text, hash_strings, split_words, text_slices
+from wakeline.operators.joins import lookup_join
 from wakeline.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -28,10 +30,13 @@ class LanguageModel(NamedTuple):
 
     A table has sorted `keys`; the entries of key `i` are `bounds[i]` up to `bounds[i + 1]` of `language` and `gain`.
     A gain is a log frequency above the floor that a language without the entry gets.
+
+    If `tables` lack any key, `stored` has the `gains` in all languages for every `order` and `key`.
     """
 
     languages: list[str]
     tables: dict[int, dict[str, np.ndarray]]
+    stored: DataFrame | None = None
 
 
 def fit_languages(
@@ -44,8 +49,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Count the words of all labelled documents, and the n-grams of those words up to `max_order` characters.
 
-    The model keeps the most frequent entries of each language and order, at most `max_entries` in all, which bounds
-    what is broadcast. Rarer words are scored by their n-grams. Rows with a null label or no word are ignored.
+    Every count is kept. The most frequent entries, at most `max_entries`, are broadcast, and the others are joined from
+    a table that lasts as long as the application. Rows with a null label or no word are ignored.
     """
     examples = docs.where(F.col(label_col).isNotNull()).select(
         F.col(label_col).cast("string").alias("language"), clean_text(text_col).alias("text")
@@ -66,13 +71,15 @@ def fit_languages(
         .groupBy("language", "order", "key")
         .agg(F.sum("n").alias("n"))
     )
-    entries = _most_frequent(features, max_entries, max_order + 1).toArrow()
-    sizes = entries.filter(pc.field("order") == 1).group_by("language").aggregate([("total", "max")])
-    languages = sizes.sort_by([("total_max", "descending"), ("language", "ascending")])["language"]
-    entries = entries.filter(pc.is_in(entries["language"], languages))
-    orders = pc.unique(entries["order"]).to_pylist()
-    tables = {order: _table(entries.filter(pc.field("order") == order), languages) for order in orders}
-    return LanguageModel(languages.to_pylist(), tables)
+    sizes = features.groupBy("language", "order").agg(F.sum("n").alias("total"), F.min("n").alias("least")).collect()
+    languages = [name for _, name in sorted((-size.total, size.language) for size in sizes if size.order == 1)]
+    if not languages:
+        return LanguageModel([], {})
+    stored = materialize(_gains(features, sizes, languages))
+    frequent = _most_frequent(stored, max_entries // (max_order + 1)).toArrow()
+    orders = pc.unique(frequent["order"]).to_pylist()
+    tables = {order: _table(frequent.filter(pc.field("order") == order)) for order in orders}
+    return LanguageModel(languages, tables, stored if frequent.num_rows < stored.count() else None)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -81,6 +88,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     A text that is null or has no letter is `und` with score 0, as is every text if the model has no language. Ties,
     as for a script never seen, go to the most common language. Every row is kept; columns of those names are replaced.
     """
+    if model.stored is not None:
+        return _identify_by_join(docs, model, text_col)
     tables = docs.sparkSession.sparkContext.broadcast(model.tables)
     names = [*model.languages, UNDETERMINED]
 
@@ -99,6 +108,83 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     return found.withColumns({"language_score": F.col("language.score"), "language": F.col("language.language")})
 
 
+def _identify_by_join(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
+    """Score the frequent words of each text in its task, and all its other words from the stored table."""
+    languages = len(model.languages)
+    tables = docs.sparkSession.sparkContext.broadcast({k: v for k, v in model.tables.items() if k == _WORDS})
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"], 4 * SLICE_BYTES):
+                yield _frequent_and_rare(batch[part], tables.value, languages)
+
+    rows = wrap(docs, digest=F.xxhash64(clean_text(text_col)), text=clean_text(text_col))
+    schema = "digest long, has_letter boolean, words long, gains array<double>, rare array<string>"
+    texts = materialize(rows.select("digest", "text").mapInArrow(split, schema).dropDuplicates(["digest"]))
+    rare = texts.select("digest", F.explode("rare").alias("word"))
+    word_gains = materialize(_stored_gains(materialize(rare.select("word").distinct()), model.stored, languages))
+    parts = lookup_join(rare, word_gains, ["word"], spread_by=["digest"]).drop("word")
+    sums = texts.drop("rare").unionByName(parts, allowMissingColumns=True).groupBy("digest").agg(
+        F.max("has_letter").alias("has_letter"), F.max("words").alias("words"), _summed(languages).alias("gains")
+    )
+    most, root = F.array_max("gains"), F.sqrt(F.greatest("words", F.lit(1)))
+    best = F.get(F.lit(model.languages), F.array_position("gains", most).cast("int") - 1)
+    score = 1 / F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp((gain - most) / root))
+    verdicts = sums.select(
+        "digest",
+        F.when(F.col("has_letter"), best).otherwise(UNDETERMINED).alias("language"),
+        F.when(F.col("has_letter"), score).otherwise(0.0).alias("score"),
+    )
+    spread = rows.withColumn("draw", F.xxhash64(F.to_json("row"))).drop("text")
+    found = lookup_join(spread, materialize(verdicts), ["digest"], "left", spread_by=["draw"])
+    return unwrap(found, language=F.col("language"), language_score=F.col("score"))
+
+
+def _frequent_and_rare(rows: pa.RecordBatch, tables: dict, languages: int) -> pa.RecordBatch:
+    """Each text's total `gains` from the words in `tables`, and its other words."""
+    words = split_words(rows["text"], digits=False)
+    distinct = words.strings().dictionary_encode()
+    gains = _word_gains(distinct.dictionary, tables, languages)
+    text, word = words.text_numbers(), distinct.indices.to_numpy()
+    totals = np.column_stack([np.bincount(text, gain[word], len(rows)) for gain in gains.T]).astype(float)
+    is_rare = ~gains.any(axis=1)[word]
+    bounds = offsets_of(np.bincount(text[is_rare], minlength=len(rows))).astype(np.int32)
+    return pa.record_batch(
+        {
+            "digest": rows["digest"],
+            "has_letter": pc.match_substring_regex(rows["text"], r"\pL"),
+            "words": np.diff(words.offsets),
+            "gains": pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * languages, totals.ravel()),
+            "rare": pa.ListArray.from_arrays(bounds, distinct.dictionary.take(word[is_rare])),
+        }
+    )
+
+
+def _stored_gains(words: DataFrame, stored: DataFrame, languages: int) -> DataFrame:
+    """The `gains` of each `word`: its own, or else the mean of its longest known n-grams."""
+
+    def matches(some: DataFrame, orders: range) -> DataFrame:
+        def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for order in orders:
+                    word, key = _keys(batch["word"], order)
+                    columns = {"word": batch["word"].take(word), "order": np.full(len(key), order), "key": key}
+                    yield pa.record_batch(columns)
+
+        keys = some.mapInArrow(with_keys, "word string, order long, key long")
+        return keys.join(stored.where(F.col("order").isin(*orders)), ["order", "key"])
+
+    known = materialize(matches(words, range(_WORDS, _WORDS + 1)).select("word", F.col("gains").cast("array<double>")))
+    grams = matches(words.join(known, "word", "left_anti"), range(1, stored.agg(F.max("order")).first()[0] + 1))
+    sums = grams.groupBy("word", "order").agg(_summed(languages).alias("gains"), F.count("*").alias("n"))
+    mean = F.transform("gains", lambda gain: (gain / F.col("n")).cast("float").cast("double"))
+    return known.union(sums.groupBy("word").agg(F.max_by(mean, "order")))
+
+
+def _summed(languages: int) -> Column:
+    return F.array(*(F.sum(F.col("gains")[language]) for language in range(languages)))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["language"]):
@@ -138,31 +224,39 @@ def _keys(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return owners(counts), mix(keys).view(np.int64)
 
 
-def _most_frequent(features: DataFrame, max_entries: int, tables_per_language: int) -> DataFrame:
-    """Cut each table at a count, read off a histogram with at most 512 levels, so that no table needs sorting."""
-    features = features.withColumn("level", F.floor(8 * F.log2("n")))
-    levels = features.groupBy("language", "order", "level").agg(F.count("*").alias("entries"), F.sum("n").alias("n"))
-    languages = features.where(F.col("order") == 1).select("language").distinct().count()
-    table = Window.partitionBy("language", "order")
-    kept = (
-        levels.withColumn("total", F.sum("n").over(table))
-        .withColumn("so_far", F.sum("entries").over(table.orderBy(F.desc("level"))))
-        .where(F.col("so_far") <= max_entries // max(languages * tables_per_language, 1))
-        .select("language", "order", "level", "total")
+def _gains(features: DataFrame, sizes: list[Row], languages: list[str]) -> DataFrame:
+    """For each `order` and `key`, the `gains` of all languages; 0 for one that lacks it."""
+    floors = {}
+    for size in sizes:
+        floors[size.order] = min(floors.get(size.order, 1), size.least / size.total)
+    units = features.sparkSession.createDataFrame(
+        [(size.language, size.order, size.total * floors[size.order] / 2) for size in sizes],
+        "language string, order long, unit double",
     )
-    # Each kept level holds an entry, so there are at most `max_entries` of them.
-    return features.join(F.broadcast(kept), ["language", "order", "level"]).drop("level")
+    gain = F.log(F.col("n") / F.col("unit")).cast("float")
+    gains = (F.max(F.when(F.col("language") == name, gain).otherwise(F.lit(0).cast("float"))) for name in languages)
+    entries = features.join(F.broadcast(units), ["language", "order"])
+    return entries.groupBy("order", "key").agg(F.array(*gains).alias("gains"))
+
+
+def _most_frequent(stored: DataFrame, entries_per_order: int) -> DataFrame:
+    """Part each order at a gain, read off a histogram, so that none needs sorting. A key keeps all its languages."""
+    stored = stored.withColumn("level", F.floor(12 * F.array_max("gains")))
+    levels = stored.groupBy("order", "level").agg(F.sum(F.size(F.filter("gains", lambda gain: gain > 0))).alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("order").orderBy(F.desc("level")))
+    kept = levels.withColumn("so_far", so_far).where(F.col("so_far") <= entries_per_order).select("order", "level")
+    return stored.join(F.broadcast(kept), ["order", "level"]).drop("level")
 
 
-def _table(entries: pa.Table, languages: pa.ChunkedArray) -> dict[str, np.ndarray]:
-    entries = entries.sort_by([("key", "ascending"), ("language", "ascending")])
-    keys, log_frequency = entries["key"].to_numpy(), np.log(entries["n"].to_numpy() / entries["total"].to_numpy())
-    bounds = run_bounds(keys)
+def _table(entries: pa.Table) -> dict[str, np.ndarray]:
+    entries = entries.sort_by("key")
+    gains = pc.list_flatten(entries["gains"]).to_numpy().reshape(entries.num_rows, -1)
+    key, language = np.nonzero(gains)
     return {
-        "keys": keys[bounds[:-1]],
-        "bounds": bounds.astype(np.int32),
-        "language": pc.index_in(entries["language"], languages).to_numpy(),
-        "gain": (log_frequency - log_frequency.min() + np.log(2)).astype(np.float32),
+        "keys": entries["key"].to_numpy(),
+        "bounds": offsets_of(np.count_nonzero(gains, axis=1)).astype(np.int32),
+        "language": language.astype(np.int32),
+        "gain": gains[key, language],
     }
 
 
