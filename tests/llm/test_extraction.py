@@ -69,3 +69,13 @@ def test_what_recurs_on_a_host_is_removed_even_if_no_markup_tells(spark):
     extracted = extract_main_text(table(spark, "pages", pages + pages[:1], clashing=True).selectExpr("*", "1 AS text"))
     rows = sorted(extracted.select("page_id", "text", "host").collect())
     assert [row.text for row in rows] == expected[:1] + expected and {row.host for row in rows} == {"own"}
+
+
+def test_a_box_on_few_pages_of_a_large_host_is_removed(spark):
+    rng = Random(9)
+    stories, box = [prose(rng, 40) for _ in range(1000)], f"<div>{prose(rng, 8)}</div>"
+    pages = [
+        {"page_id": n, "url": f"http://site.test/{n}", "html": f"<div>{box * (n < 4)}<p>{story}</p></div>"}
+        for n, story in enumerate(stories)
+    ]
+    assert [row.text for row in sorted(extract_main_text(table(spark, "pages", pages)).collect())] == stories

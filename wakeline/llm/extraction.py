@@ -26,55 +26,69 @@ def extract_main_text(
     """Add `text`: the article's blocks in page order, each with single spaces, joined by blank lines.
 
     Every block element's subtree is hashed, and Spark counts each hash over the pages of its host, where copies of one
-    story count once. A subtree on at least `min_pages` pages and `min_share` of the host is template and is deleted.
+    story count once. A subtree on at least `min_pages` pages is template and is deleted, however large the host.
     Bare paragraphs and headings, which articles do share, must be on twice `min_pages` and on `site_wide_share` of it.
     Counting cannot find reader comments, changing adverts or the template of a host with one page, so whatever tags,
-    roles and class names declare to be such is deleted as well.
+    roles and class names declare to be such is deleted as well. `min_share` changes no result: what is on that share of
+    a host is listed once for the host, and rarer boxes are joined to the pages that have them.
 
     Null or empty HTML gives empty text. Pages without a host form no site. Broken, very long or deeply nested markup is
     read to its end. Repeated rows are each returned, and a column named `text` is replaced.
     """
     host = url_host(F.col(url_col))
-    rows = wrap(pages, site=F.when(host != "", F.xxhash64(host)), html=clean_text(html_col))
-    templates = _site_templates(rows.where(F.col("site").isNotNull()), min_pages, min_share, site_wide_share)
+    rows = wrap(pages, site=F.when(host != "", F.xxhash64(host)), url=F.col(url_col), html=clean_text(html_col))
+    rows = rows.withColumn("page", F.xxhash64("site", "html"))
+    templates, boxes = _site_templates(rows.where(F.col("site").isNotNull()), min_pages, min_share, site_wide_share)
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, sites: pa.Array, subtrees: pa.Array, site_wide: pa.Array) -> pa.Array:
+    def main_text(htmls: pa.Array, sites: pa.Array, subtrees: pa.Array, site_wide: pa.Array, own: pa.Array) -> pa.Array:
         texts, template_of = [], {}
         for row, site in enumerate(sites.to_pylist()):
             if site not in template_of:
                 template_of[site] = dict(zip(subtrees[row].as_py() or (), site_wide[row].as_py() or ()))
-            texts.append(markup.main_text(htmls[row].as_py(), template_of[site]))
+            rare = dict.fromkeys(own[row].as_py() or (), False)
+            texts.append(markup.main_text(htmls[row].as_py(), rare | template_of[site] if rare else template_of[site]))
         return pa.array(texts, pa.string())
 
+    rows = lookup_join(rows, boxes, ["page"], "left", spread_by=["url"])
     joined = lookup_join(rows, templates, ["site"], "left", spread_by=["html"])
     # Marked as non-deterministic only so that later expressions read the column instead of computing it again.
-    return unwrap(joined, text=main_text.asNondeterministic()("html", "site", "template.subtree", "template.site_wide"))
+    text = main_text.asNondeterministic()("html", "site", "template.subtree", "template.site_wide", "boxes")
+    return unwrap(joined, text=text)
 
 
-def _site_templates(rows: DataFrame, min_pages: int, min_share: float, site_wide_share: float) -> DataFrame:
-    """Each `site`'s `template`: a list of `subtree` hashes and whether they are `site_wide`.
+def _site_templates(
+    rows: DataFrame, min_pages: int, min_share: float, site_wide_share: float
+) -> tuple[DataFrame, DataFrame]:
+    """Each `site`'s `template`, a list of `subtree` hashes and whether they are `site_wide`, and each `page`'s `boxes`.
 
     The list doesn't grow with the site: it has at most 1 / `min_share` times as many entries as a page has subtrees.
+    `boxes` are those of a page that recur but are too rare for the list.
     """
 
     def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashed = [markup.subtree_hashes(html.as_py()) for html in batch["html"]]
-            stories = pa.array([story for story, _ in hashed], pa.int64())
-            subtrees = pa.array([list(subtrees) for _, subtrees in hashed], pa.list_(pa.int64()))
-            yield pa.record_batch({"site": batch["site"], "story": stories, "subtrees": subtrees})
+            stories = pa.array([story for story, *_ in hashed], pa.int64())
+            subtrees, boxes = (pa.array([list(own[n]) for own in hashed], pa.list_(pa.int64())) for n in (1, 2))
+            yield pa.record_batch(
+                {"site": batch["site"], "page": batch["page"], "story": stories, "subtrees": subtrees, "boxes": boxes}
+            )
 
-    hashed = rows.select("site", "html").mapInArrow(hash_subtrees, "site long, story long, subtrees array<long>")
-    hashed = materialize(hashed)
+    schema = "site long, page long, story long, subtrees array<long>, boxes array<long>"
+    hashed = materialize(rows.select("site", "page", "html").mapInArrow(hash_subtrees, schema))
     sites = hashed.groupBy("site").agg(F.count_distinct("story").alias("site_pages"))
     occurrences = hashed.select("site", "story", F.explode("subtrees").alias("subtree"))
     counts = occurrences.groupBy("site", "subtree").agg(F.count_distinct("story").alias("pages"))
     pages, site_pages = F.col("pages"), F.col("site_pages")
     site_wide = (pages >= 2 * min_pages) & (pages >= site_wide_share * site_pages)
-    return materialize(
-        lookup_join(materialize(counts.where(pages >= min_pages)), sites, ["site"], spread_by=["subtree"])
-        .where(pages >= min_share * site_pages)
-        .groupBy("site")
-        .agg(F.collect_list(F.struct("subtree", site_wide.alias("site_wide"))).alias("template"))
+    recurring = lookup_join(materialize(counts.where(pages >= min_pages)), sites, ["site"], spread_by=["subtree"])
+    is_listed = site_wide | (pages >= min_share * site_pages)
+    template = F.collect_list(F.struct("subtree", site_wide.alias("site_wide"))).alias("template")
+    rare = materialize(recurring.where(~is_listed).select("site", "subtree"))
+    boxes = hashed.select("site", "page", F.explode("boxes").alias("subtree"))
+    boxes = lookup_join(boxes, rare, ["site", "subtree"], "left_semi", spread_by=["page"])
+    return (
+        materialize(recurring.where(is_listed).groupBy("site").agg(template)),
+        materialize(boxes.groupBy("page").agg(F.collect_set("subtree").alias("boxes"))),
     )

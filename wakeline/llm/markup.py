@@ -57,12 +57,14 @@ class Element:
                 self.removed |= name == "hidden" or (name == "style" and "display:none" in value.replace(" ", ""))
 
 
-def subtree_hashes(html: str) -> tuple[int, set[int]]:
-    """A hash of the page's story, by which copies of a page are told, and one of each block subtree that has text."""
+def subtree_hashes(html: str) -> tuple[int, set[int], set[int]]:
+    """Hashes of the page's story, by which its copies are told, of each block subtree with text, and of the boxes."""
     elements = _parse(html)
-    subtrees = {_as_long(element.digest) for element in elements if element.size and element.tag in _BLOCKS}
+    blocks = [element for element in elements if element.size and element.tag in _BLOCKS]
+    subtrees = {_as_long(element.digest) for element in blocks}
+    boxes = {_as_long(element.digest) for element in blocks if element.tag in _BOXES or element.words}
     _remove_furniture(elements)
-    return _as_long(_story(elements).digest), subtrees
+    return _as_long(_story(elements).digest), subtrees, boxes
 
 
 def main_text(html: str, recurring: Mapping[int, bool]) -> str:
