@@ -1,11 +1,14 @@
 """How many berths a port needs, found by replaying its observed calls as a queue.
 
-When a call gets its berth depends on all calls before it, so each port is replayed in order, by one task. That task
-holds the port's calls, each an id and two numbers, and not their fixes.
+When a call gets its berth depends on all calls before it, but only through the times at which the berths come free.
+So a crowded port's calls are cut into blocks that are replayed side by side, and replayed again with the times that
+the block before has left, until those settle. Any other port is one block.
 """
 
 import heapq
+import math
 from bisect import bisect_left
+from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -14,6 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import micros_between, to_micros
+from wakeline.sources.scratch import materialize
+
+# A task holds about this many calls at most.
+CALLS_PER_BLOCK = 200_000
+
+_PLAN = "port_id bigint, calls bigint, berths bigint, delayed_calls bigint, wait_seconds double"
+_ORDER = [("arrival", "ascending"), ("user_id", "ascending")]
 
 
 def berths_needed(
@@ -27,17 +37,18 @@ def berths_needed(
     patience_micros = to_micros(patience)
 
     def plan(calls: pa.Table) -> pa.Table:
-        calls = calls.sort_by([("arrival", "ascending"), ("user_id", "ascending")])
+        calls = calls.sort_by(_ORDER)
         arrivals, stays = calls["arrival"].to_numpy(), calls["stay"].to_numpy()
 
         def is_enough(berths: int) -> bool:
-            return 100 * (_waits(arrivals, stays, berths) > patience_micros).sum() <= delayed_percent * len(arrivals)
+            waits, _ = _replay(arrivals, stays, berths)
+            return 100 * (waits > patience_micros).sum() <= delayed_percent * len(arrivals)
 
         # A further berth never makes anyone wait longer, and nobody waits if the busiest moment's calls all have one.
         departed = np.searchsorted(np.sort(arrivals + stays), arrivals, "right")
         peak = int((np.arange(1, len(arrivals) + 1) - departed).max())
         berths = bisect_left(range(peak), True, lo=1, key=is_enough)
-        waits = _waits(arrivals, stays, berths)
+        waits, _ = _replay(arrivals, stays, berths)
         return pa.table(
             {
                 "port_id": calls["port_id"][:1],
@@ -49,17 +60,65 @@ def berths_needed(
         )
 
     arrival, stay = F.unix_micros("arrived_at"), micros_between("arrived_at", "departed_at")
-    return (
-        port_calls.select("port_id", "user_id", arrival.alias("arrival"), stay.alias("stay"))
-        .groupBy("port_id")
-        .applyInArrow(plan, "port_id bigint, calls bigint, berths bigint, delayed_calls bigint, wait_seconds double")
-    )
+    calls = materialize(port_calls.select("port_id", "user_id", arrival.alias("arrival"), stay.alias("stay")))
+    crowded = dict(calls.groupBy("port_id").count().where(F.col("count") > CALLS_PER_BLOCK).collect())
+    plans = calls.where(~F.col("port_id").isin(list(crowded))).groupBy("port_id").applyInArrow(plan, _PLAN)
+    rows = []
+    for port_id, count in crowded.items():
+        own = calls.where(F.col("port_id") == port_id)
+        rows.append((port_id, count, *_plan_in_blocks(own, count, patience_micros, delayed_percent * count // 100)))
+    return plans.union(calls.sparkSession.createDataFrame(rows, _PLAN)) if rows else plans
+
+
+def _plan_in_blocks(calls: DataFrame, count: int, patience: int, most_delayed: int) -> tuple[int, int, float]:
+    """One port's berths, delayed calls and seconds of waiting."""
+    in_order = calls.repartitionByRange(math.ceil(count / CALLS_PER_BLOCK), "arrival", "user_id")
+    blocks = materialize(in_order.withColumn("block", F.spark_partition_id()))
+    numbers = sorted(row.block for row in blocks.select("block").distinct().collect())
+    outcomes = {}
+
+    def is_enough(berths: int) -> bool:
+        if berths not in outcomes:
+            outcomes[berths] = _settle(blocks, numbers, berths, patience, most_delayed)
+        return outcomes[berths][0] <= most_delayed
+
+    enough = 1
+    while not is_enough(enough):
+        enough *= 2
+    berths = bisect_left(range(enough), True, lo=enough // 2 + 1, key=is_enough)
+    return berths, *outcomes[berths]
+
+
+def _settle(blocks: DataFrame, numbers: list[int], berths: int, patience: int, most_delayed: int) -> tuple[int, float]:
+    """The delayed calls and seconds of waiting. Repairs only lengthen waits, so they stop once too many are delayed."""
+    carried, results, stale = {number: [] for number in numbers}, {}, numbers
+
+    def replay(calls: pa.Table) -> pa.Table:
+        calls, block = calls.sort_by(_ORDER), calls["block"][0].as_py()
+        waits, busy = _replay(calls["arrival"].to_numpy(), calls["stay"].to_numpy(), berths, carried[block])
+        totals = {"delayed": [int((waits > patience).sum())], "seconds": [float((waits / 1e6).sum())]}
+        return pa.table({"block": [block], **totals, "busy": pa.array([busy], pa.list_(pa.int64()))})
+
+    while True:
+        groups = blocks.where(F.col("block").isin(stale)).repartition(len(stale), "block").groupBy("block")
+        replayed = groups.applyInArrow(replay, "block long, delayed long, seconds double, busy array<long>")
+        results |= {row.block: row for row in replayed.collect()}
+        left = {after: results[before].busy for before, after in zip(numbers, numbers[1:])}
+        stale = [number for number, busy in left.items() if busy != carried[number]]
+        carried |= left
+        delayed = sum(result.delayed for result in results.values())
+        if not stale or delayed > most_delayed:
+            return delayed, math.fsum(result.seconds for result in results.values())
 
 
-def _waits(arrivals: np.ndarray, stays: np.ndarray, berths: int) -> np.ndarray:
-    free_from, waits = [int(arrivals[0])] * berths, np.empty(len(arrivals), np.int64)
+def _replay(
+    arrivals: np.ndarray, stays: np.ndarray, berths: int, busy_until: Sequence[int] = ()
+) -> tuple[np.ndarray, list[int]]:
+    """Each call's wait, and when the berths come free that are still taken after the last arrival."""
+    free_from = sorted([*busy_until, *[int(arrivals[0])] * (berths - len(busy_until))])
+    waits = np.empty(len(arrivals), np.int64)
     for call, (arrival, stay) in enumerate(zip(arrivals.tolist(), stays.tolist(), strict=True)):
         start = max(arrival, free_from[0])
         heapq.heapreplace(free_from, start + stay)
         waits[call] = start - arrival
-    return waits
+    return waits, sorted(time for time in free_from if time > arrivals[-1])
