@@ -36,12 +36,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return shared / name
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into shared storage, and return them without their lineage."""
     spark = rows.sparkSession
     apply_required_settings(spark)
     path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
