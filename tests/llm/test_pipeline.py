@@ -51,7 +51,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
     with ThreadPoolExecutor(4) as pool:
         counts = list(pool.map(lambda query: query(spark, data_dir).count(), [corpus_pipeline.run, *QUERIES]))
-    assert counts == [0] * 11
+    assert counts == [0] * 12
 
 
 @pytest.mark.parametrize("query", [query for query in QUERIES if plain_sql(query)], ids=lambda query: query.__name__)

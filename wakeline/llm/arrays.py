@@ -47,6 +47,11 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[:-1]], np.diff(bounds)
 
 
+def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each run of integers between `bounds`; 0 for an empty one."""
+    return np.diff(offsets_of(values)[bounds])
+
+
 def slices_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices that each cost at most `budget`, or else hold a single element."""
     total, start = offsets_of(costs), 0
@@ -70,6 +75,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """One list for each range of `values`."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Move the borders of batches that are sorted by an integer `key`, so that none runs through a group."""
     held: list[pa.RecordBatch] = []

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import warc
+from wakeline.llm.alignment import align_tokens, describe_documents
 from wakeline.llm.embedding_duplicates import embedding_duplicates
 from wakeline.llm.extraction import extract_main_text
 from wakeline.llm.language import fit_languages, identify_languages
@@ -115,3 +116,9 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at cosine 0.9 or more, and the group that they put it in."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return embedding_duplicates(vectors, 0.9).select("vec_id", "n_links", "component_id", "kept")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens align with its SentencePiece tokens, and how usual their links are."""
+    tokenizers = default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model")
+    return describe_documents(align_tokens(read_table(spark, data_dir, "documents"), *tokenizers))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `documents`, `labels`, `pages` or `embeddings`, with whatever further columns it has."""
+    """Read `documents`, `labels`, `pages`, `embeddings` or `conversations`, with whatever further columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def default_tokenizer() -> str:
-    """The word-level BPE vocabulary in the folder that the environment variable `TOKENIZER_DIR` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that the environment variable `TOKENIZER_DIR` names; by default the word-level BPE."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
