@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -31,3 +34,29 @@ def apply_required_settings(spark: SparkSession) -> None:
     """Set the few options without which these jobs would still be right, but slow."""
     for name, value in _REQUIRED.items():
         spark.conf.set(name, value)
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Another session on the same cluster and catalog, with this one's settings and any further ones."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings or {})).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

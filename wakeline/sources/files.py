@@ -35,6 +35,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all. Return false if the name is already taken."""
+        self._fs.mkdirs(self._hadoop_path(self / name).getParent())
         draft = self.reserve(".draft")
         stream = self._fs.create(self._hadoop_path(self / draft), False)
         try:
@@ -47,6 +48,12 @@ class Folder:
             self.discard(draft)
             self._reserved.discard(draft)
 
+    def publish_folder(self, draft: str, name: str) -> None:
+        """Give a finished folder that this object reserved its lasting name, which must be free."""
+        if self.exists(name) or not self._fs.rename(self._own_path(draft), self._hadoop_path(self / name)):
+            raise OSError(f"Cannot publish {self / name}")
+        self._reserved.discard(draft)
+
     def _claim(self, draft: str, name: str) -> bool:
         """HDFS refuses to rename onto an existing file. Local and mounted disks don't, but refuse such a hard link."""
         if self.path.startswith("file:"):

@@ -38,11 +38,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into shared storage, and return them without their lineage."""
-    spark = rows.sparkSession
-    apply_required_settings(spark)
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{scratch_folder(rows.sparkSession, 'rows')}/data", compression)
+
+
+@contextmanager
+def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, but the storage is freed at the end of the block."""
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    name = shared.reserve("rows")
+    try:
+        yield _written(rows, shared / name, compression)
+    finally:
+        shared.discard(name)
 
 
 @contextmanager
@@ -56,3 +63,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str, compression: str | None) -> DataFrame:
+    apply_required_settings(rows.sparkSession)
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
