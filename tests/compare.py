@@ -56,3 +56,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not left.equals(right):
             row = next(row for row in range(len(left)) if left[row] != right[row])
             raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, before it has run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned(rows: DataFrame, metric: str) -> int:
+    """Run a query without a shuffle; return its scan's `numFiles`, or the `numOutputRows` that Parquet didn't skip."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(metric).value()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame_of, minutes, report
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from wakeline.analytics.tracks import with_steps
 from wakeline.catalogue import QUERIES
 from wakeline.operators import joins, proximity, sequence
@@ -33,10 +33,6 @@ ONE_PLAN = (
 )
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def session(spark):
     session = spark.newSession()

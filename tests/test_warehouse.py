@@ -1,6 +1,7 @@
 """Staging, the marts and their upkeep, on rows few enough to check by hand."""
 
 from datetime import date, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from tests.builders import NO_READINGS, at, frame_of, minutes, report
 from tests.compare import assert_same_rows
 from wakeline.functions.clock import instant
 from wakeline.plans import activity, dashboard, history, last_position, staging
-from wakeline.plans.refresh import refresh
+from wakeline.plans.refresh import refresh, take_in
 from wakeline.plans.warehouse import Warehouse
 from wakeline.quality import checks
 from wakeline.schemas import INPUT_SCHEMAS
@@ -217,3 +218,31 @@ def test_raw_rows_expire_by_date_and_staged_rows_by_the_instant(spark, warehouse
         assert listed(warehouse.raw.read(), "user_id") == [("5",)]
         assert listed(warehouse.staging.read(), "user_id") == [("2",), ("4",), ("5",)]
     assert not list(tmp_path.rglob("yyyymm=202401"))
+
+
+def test_taking_in_late_rows_and_corrections_keeps_last_positions_equal_to_a_full_build(spark, warehouse):
+    rng, start = Random(4), at("2025-02-27 20:00")
+    for run in range(3):
+        rows = [
+            report(
+                str(rng.randrange(40 + 10 * run)),
+                start + minutes(50 * rng.randrange(6 + 2 * run)),
+                start + minutes(rng.randrange(2000)),
+                latitude=rng.random(),
+                sog=rng.choice([102.3, rng.random()]),
+                cog=rng.choice([360.0, rng.random()]),
+            )
+            for _ in range(120)
+        ]
+        take_in(frame_of(spark, rows), warehouse, AS_OF + minutes(run))
+        assert_same_rows(warehouse.last_position.read(), last_position.last_positions(warehouse.staging.read()))
+
+
+def test_an_ordinary_intake_reads_no_old_day(spark, warehouse, tmp_path):
+    take_in(frame_of(spark, [report("1", at("2023-06-01")), report("1", AS_OF - minutes(5))]), warehouse, AS_OF)
+    # The old day's file is deliberately corrupted, so that reading it would fail.
+    [old] = tmp_path.glob("warehouse/stg_position_reports/*/yyyymm=202306/*/part-*")
+    old.write_bytes(b"?" * old.stat().st_size)
+    arrivals = [report("1", AS_OF - minutes(9)), report("1", AS_OF + minutes(5), sog=102.3, latitude=1.0)]
+    take_in(frame_of(spark, arrivals), warehouse, AS_OF + minutes(15))
+    assert listed(warehouse.last_position.read(), "latitude", "sog", "total_messages") == [(1.0, 10.0, 4)]

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import instant, one_year_later
+from wakeline.functions.codes import status_label
+from wakeline.functions.geo import has_position
 from wakeline.operators.joins import lookup_join
+from wakeline.operators.lookup import rows_with
 from wakeline.operators.periods import days_of, in_period
 from wakeline.operators.sequence import with_running
 from wakeline.plans.staging import fixes, latest_versions
@@ -30,12 +33,13 @@ def compact(raw: Table, additions: DataFrame | None = None) -> None:
     days = set(raw.days(unless_label=_COMPACTED))
     if additions is not None:
         days.update(days_of(additions, "produced_at"))
+
+    def winners(stored: DataFrame) -> DataFrame:
+        versions = stored if additions is None else stored.unionByName(additions.to(raw.layout.struct))
+        return latest_versions(versions, raw.layout.columns)
+
     if days:
-        raw.rewrite(
-            days,
-            lambda stored: latest_versions(stored if additions is None else stored.unionByName(additions)),
-            label=_COMPACTED,
-        )
+        raw.rewrite(days, winners, label=_COMPACTED)
         raw.sweep()
 
 
@@ -105,3 +109,10 @@ def fleet_tracks(
     return lookup_join(numbered, fleet, ["user_id"], spread_by=["produced_at"]).select(
         "user_id", "vessel_name", "fix_no", "produced_at", "latitude", "longitude", "sog"
     )
+
+
+def tracks_of(staging: Table, vessels: DataFrame, since: datetime | None = None) -> DataFrame:
+    """The fixes of the `vessels`, with their status in words. For a few vessels, most row groups are skipped."""
+    status = status_label(F.col("navigational_status")).alias("navigational_status")
+    reports = rows_with(staging.read(since), "user_id", vessels, spread_by=["produced_at"])
+    return reports.where(has_position()).select("user_id", "produced_at", "latitude", "longitude", "sog", "cog", status)

@@ -1,14 +1,19 @@
 """Last positions: where each vessel was last heard, and how it was moving."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, floor_to
-from wakeline.operators.joins import fits_broadcast, lookup_join, salted_join
+from wakeline.operators.joins import fits_broadcast, salted_join
+from wakeline.operators.lookup import rows_with
 from wakeline.operators.periods import in_periods, latest, periods_of
 from wakeline.operators.versions import newest_known
-from wakeline.plans.staging import stage
-from wakeline.sources.scratch import materialize
+from wakeline.plans.activity import reports_in_hours, touched_hours
+from wakeline.plans.staging import stage, unstage
+from wakeline.schemas import RAW_COLUMNS
+from wakeline.sources.scratch import materialize, materialized
 from wakeline.sources.table import Marks, Table, produced_since
 
 STATE_COLUMNS = ("latitude", "longitude", "sog", "cog", "navigational_status", "true_heading")
@@ -42,11 +47,55 @@ def update_last_positions(staging: Table | DataFrame, table: Table, marks: Marks
     table.upsert(last_positions(produced_since(staging, mark)), marks)
 
 
-def recompute_last_positions(arrivals: DataFrame, staging: Table, table: Table, marks: Marks | None = None) -> None:
-    """Rebuild, from all their staged reports, the rows of the vessels that have a row in `arrivals`."""
-    vessels = arrivals.select("user_id").distinct()
-    reports = lookup_join(staging.read(), vessels, ["user_id"], "left_semi", spread_by=["produced_at"])
-    table.upsert(last_positions(reports), marks)
+def merge_last_positions(arrivals: DataFrame, staging: Table, table: Table, marks: Marks | None = None) -> None:
+    """Make the table what a full build would give once the raw `arrivals`, however late, have been staged.
+
+    Call it before they are, on a table that equals a full build so far. It reads the hours that the arrivals fall into,
+    and the last hour of each vessel that has a late one. Only if that hour lacks one of the vessel's stored values,
+    which the late row might have corrected, is the vessel's history looked up.
+    """
+    if table.has_reached(marks):
+        return
+
+    def with_arrivals(staged: DataFrame, new: DataFrame = arrivals) -> DataFrame:
+        return stage(unstage(staged).unionByName(new.select(*RAW_COLUMNS)), *STATE_COLUMNS)
+
+    if not table.exists():
+        build_last_positions(with_arrivals(staging.read()), table, marks)
+        return
+
+    heard = arrivals.groupBy("user_id").agg(F.min("produced_at").alias("earliest"))
+    stored = heard.join(table.read().select("user_id", F.struct("*").alias("stored")), "user_id", "left")
+    is_late, last_hour = F.col("earliest") <= F.col("stored.last_seen_at"), floor_to("stored.last_seen_at", HOUR)
+    may_be_corrected = (
+        F.col("stored")[name].isNotNull() & ~F.coalesce(F.col(f"{name}_at") >= last_hour, F.lit(False))
+        for name in STATE_COLUMNS
+    )
+    time = F.col("produced_at")
+    with ExitStack() as scope:
+        hours = touched_hours(arrivals).union(stored.where(is_late).select("user_id", last_hour))
+        before = reports_in_hours(staging, scope.enter_context(materialized(hours)))
+        after = with_arrivals(before).groupBy("user_id").agg(
+            *(newest_known(name, time) for name in STATE_COLUMNS),
+            *(F.max(F.when(F.col(name).isNotNull(), time)).alias(f"{name}_at") for name in STATE_COLUMNS),
+            F.max("produced_at").alias("last_seen_at"),
+            F.count("*").alias("reports"),
+        )
+        compared = stored.join(after, "user_id").join(before.groupBy("user_id").count(), "user_id", "left")
+        merged = compared.select(
+            "user_id",
+            *(F.coalesce(name, f"stored.{name}").alias(name) for name in STATE_COLUMNS),
+            F.greatest("last_seen_at", "stored.last_seen_at").alias("last_seen_at"),
+            (F.zeroifnull("stored.total_messages") + F.col("reports") - F.zeroifnull("count")).alias("total_messages"),
+            F.coalesce(is_late & F.greatest(*may_be_corrected), F.lit(False)).alias("in_doubt"),
+        )
+        merged = scope.enter_context(materialized(merged))
+        histories = (
+            rows_with(rows, "user_id", merged.where("in_doubt"), spread_by=["produced_at"])
+            for rows in (staging.read(), arrivals)
+        )
+        settled = merged.where(~F.col("in_doubt")).drop("in_doubt")
+        table.upsert(settled.unionByName(last_positions(with_arrivals(*histories))), marks)
 
 
 def accumulate_last_positions(raw: DataFrame, table: Table) -> None:

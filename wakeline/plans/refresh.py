@@ -8,12 +8,12 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import MINUTE, instant, to_micros
 from wakeline.plans.activity import build_activity, recompute_hours, update_activity
-from wakeline.plans.last_position import build_last_positions, recompute_last_positions, update_last_positions
+from wakeline.plans.last_position import build_last_positions, merge_last_positions, update_last_positions
 from wakeline.plans.staging import build_staging, merge_versions, update_staging
 from wakeline.plans.warehouse import MAIN_TABLES, Warehouse
 from wakeline.sources.scratch import cached
@@ -68,13 +68,13 @@ def take_in(arrivals: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
     marks = {"taken_in_as_of": to_micros(as_of)}
     with cached(arrivals) as rows:
         warehouse.raw.append(rows, marks)
+        merge_last_positions(rows, warehouse.staging, warehouse.last_position, marks)
         merge_versions(rows, warehouse.staging, marks)
         recompute_hours(rows, warehouse.staging, warehouse.activity, as_of, marks)
-        recompute_last_positions(rows, warehouse.staging, warehouse.last_position, marks)
 
 
-def table_summary(reader: Warehouse, as_of: datetime) -> DataFrame:
-    """The rows, vessels and newest time of each main table, as SQL by name finds them now."""
+def table_summary(reader: SparkSession, as_of: datetime) -> DataFrame:
+    """The rows, vessels and newest time of each main table, as plain SQL in that session finds them now."""
     statement = " UNION ALL ".join(
         f"SELECT '{layout.name}' AS table_name, count(*) AS stored_rows, count(DISTINCT user_id) AS vessels, "
         f"max({layout.time or 'last_seen_at'}) AS newest_at FROM {layout.name}"

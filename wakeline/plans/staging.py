@@ -27,12 +27,13 @@ _RAW_SOURCE = {"lag_ms": "consumed_at", "utc_second": "timestamp"}
 def latest_versions(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """The winning version of each report, with its values as stored.
 
-    Tie-breakers that come after the last wanted column can't change the result, so they aren't read.
+    Tie-breakers that come after the last wanted column can't change the result, so they aren't read. Any
+    `columns` beyond those of a report settle the ties that remain.
     """
     depth = max((place for place, name in enumerate(VERSION_ORDER, 1) if name in columns), default=1)
-    order = VERSION_ORDER[:depth]
+    order = (*VERSION_ORDER[:depth], *(name for name in columns if name not in RAW_COLUMNS))
     raw = with_keys(raw, REPORT_KEY)
-    if depth == 1:
+    if len(order) == 1:
         return raw.groupBy(*REPORT_KEY).agg(F.max("consumed_at").alias("consumed_at")).select(*columns)
     return keep_greatest(raw.select(*REPORT_KEY, *order), ("produced_at", "user_id"), order).select(*columns)
 

@@ -1,13 +1,23 @@
 """The stored tables of one installation, under one folder."""
 
-import re
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.clock import utc_day, yyyymm
+from wakeline.functions.routines import define_functions
 from wakeline.schemas import COLUMN_NOTES, RAW_SCHEMA, REPORT_KEY
+from wakeline.sources.bucketed import BucketedTable
+from wakeline.sources.catalog import Database
+from wakeline.sources.files import Folder
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.table import Layout, Table
+from wakeline.sources.topics import NumberedTopic
 
 RAW = Layout(
     "position_reports",
@@ -17,6 +27,9 @@ RAW = Layout(
     clustered=True,
     descriptions=tuple((name, note.description) for name, note in COLUMN_NOTES.items()),
 )
+
+# The raw table of a warehouse whose topic is numbered also says where in the topic each row came from.
+TRACED_RAW = replace(RAW, schema=f"{RAW_SCHEMA}, topic_partition int, record_offset bigint")
 STAGING = Layout(
     "stg_position_reports",
     "produced_at timestamp, consumed_at timestamp, lag_ms bigint, user_id string, longitude double, latitude double, "
@@ -65,7 +78,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self._root = Folder(spark, self.path)
         self._tables: dict[Layout, Table] = {}
+        self._databases: dict[str, Database] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -74,10 +89,39 @@ class Warehouse:
 
     def table(self, layout: Layout) -> Table:
         """The warehouse's table with this layout, whether or not it has been written yet."""
+        if layout is RAW and self.numbered_topic.exists():
+            layout = TRACED_RAW
         if layout not in self._tables:
-            self._tables[layout] = Table(self.spark, f"{self.path}/{layout.name}", layout)
+            kind = BucketedTable if layout.buckets else Table
+            self._tables[layout] = kind(self.spark, f"{self.path}/{layout.name}", layout, self._announce)
+            # An earlier job may have stopped between changing the table and changing its view.
+            if self.declared(layout.name) in (None, layout):
+                self._announce(self._tables[layout])
         return self._tables[layout]
 
+    def holds(self, name: str) -> bool:
+        """Whether the warehouse has a table, or any other folder, of that name."""
+        return self._root.exists(name)
+
+    def declare(self, layout: Layout) -> None:
+        """Record the layout of a table of your own, so that later jobs and SQL find it."""
+        while self.declared(layout.name) != layout:
+            number = len(self._root.glob(f"_layouts/{layout.name}/*.json"))
+            self._root.publish_text(f"_layouts/{layout.name}/{number:06d}.json", json.dumps(asdict(layout), indent=1))
+
+    def declared(self, name: str) -> Layout | None:
+        """The layout last declared under that name, if any."""
+        files = self._root.glob(f"_layouts/{name}/*.json")
+        if not files:
+            return None
+        layout = Layout(**json.loads(self._root.read_text(files[-1])))
+        return replace(layout, key=tuple(layout.key), descriptions=tuple(map(tuple, layout.descriptions)))
+
+    def layouts(self, others: Sequence[Layout] = ()) -> list[Layout]:
+        """The four main tables, any `others`, and the declared ones."""
+        declared = (self.declared(folder.rpartition("/")[2]) for folder in self._root.glob("_layouts/*"))
+        return list(dict.fromkeys((*MAIN_TABLES, *others, *filter(None, declared))))
+
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job keeps its progress."""
         return f"{self.path}/checkpoints/{job}"
@@ -87,6 +131,11 @@ class Warehouse:
         """The topic folder, for installations without a broker."""
         return f"{self.path}/topic"
 
+    @cached_property
+    def numbered_topic(self) -> NumberedTopic:
+        """The same folder, for installations that number their records."""
+        return NumberedTopic(self.spark, self.topic)
+
     @property
     def raw(self) -> Table:
         return self.table(RAW)
@@ -115,22 +164,55 @@ class Warehouse:
     def topic_quarantine(self) -> Table:
         return self.table(TOPIC_QUARANTINE)
 
-    def sql(self, statement: str, tables: Sequence[Layout] = MAIN_TABLES) -> DataFrame:
-        """Run SQL on the `tables` by name, as they are at this moment, whichever session or process wrote them."""
-        for layout in tables:
-            if re.search(rf"\b{layout.name}\b", statement, re.IGNORECASE):
-                self.table(layout).read_partitioned().createOrReplaceTempView(layout.name)
+    def publish(self, database: str, others: Sequence[Layout] = ()) -> None:
+        """Put the tables and the SQL functions into a database of Spark's catalog, where plain SQL can name them.
+
+        From then on, every job that changes a table of this warehouse also moves its view, so readers need no refresh
+        and no code of this package. `DROP DATABASE <database> CASCADE` ends that, and leaves the tables as they are.
+        """
+        catalog = self._database(database)
+        for layout in self.layouts(others):
+            catalog.publish(self.table(layout))
+        define_functions(catalog.session, temporary=False)
+
+    @contextmanager
+    def published(self) -> Iterator[str]:
+        """Publish the warehouse for the length of a block, in a new database whose name the block gets."""
+        database = f"wakeline_{uuid.uuid4().hex}"
+        try:
+            self.publish(database)
+            yield database
+        finally:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+    def sql(self, statement: str, others: Sequence[Layout] = ()) -> DataFrame:
+        """Run SQL on the tables as they are at this moment, without publishing them."""
+        self.register_views(others=others)
         return self.spark.sql(statement)
 
     def register_views(self, raw: DataFrame | None = None, others: Sequence[Layout] = ()) -> None:
-        """Make the four main tables and any `others`, as they are now, available to `spark.sql` by name.
+        """Make the tables, as they are now, and the SQL functions available to `spark.sql` by name.
 
-        The views belong to this session and don't follow later changes; `sql` does. Don't read a table by its path,
-        which also holds replaced and expired files.
+        The views belong to this session and don't follow later changes; those of `publish` do. Don't read a table by
+        its path, which also holds replaced and expired files.
 
         Views of tables that are split by time include the partition columns `yyyymm` and `day`; filter on
         them to skip whole folders. Pass `raw` if the raw history is kept outside this warehouse.
         """
-        for layout in (*MAIN_TABLES, *others):
-            rows = raw if layout is RAW and raw is not None else self.table(layout).read_partitioned()
+        for layout in self.layouts(others):
+            if layout is RAW and raw is not None:
+                rows = raw.withColumns({"yyyymm": yyyymm(RAW.time), "day": utc_day(RAW.time)})
+            else:
+                rows = self.table(layout).read_partitioned()
             rows.createOrReplaceTempView(layout.name)
+        define_functions(self.spark)
+
+    def _database(self, name: str) -> Database:
+        if name not in self._databases:
+            self._databases[name] = Database(self.spark, name, self._root / f"_catalog/{name}")
+        return self._databases[name]
+
+    def _announce(self, table: Table) -> None:
+        """A database has its folder in the warehouse, which is how any job knows where the tables are published."""
+        for folder in self._root.glob("_catalog/*"):
+            self._database(folder.rpartition("/")[2]).publish(table)

@@ -19,6 +19,7 @@ from wakeline.sources.files import Folder
 from wakeline.sources.inputs import input_bytes
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.table import Marks, Table
+from wakeline.sources.topics import RECORD_SCHEMA, NumberedTopic
 
 KAFKA_SCHEME = "kafka://"
 
@@ -40,9 +41,10 @@ def input_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, topic: str, consumed_at: datetime | None = None) -> DataFrame:
-    """A topic's records as a stream. `topic` is a folder of JSON lines or a Kafka address; see `kafka_options`.
+    """A topic's records as a stream. `topic` is a folder or a Kafka address; see `kafka_options`.
 
-    Records are stamped with the time of their batch, or with `consumed_at` if it is given.
+    Plain JSON lines have no partition or offset, whereas those of a `NumberedTopic` do. Records are stamped with the
+    time of their batch, or with `consumed_at` if it is given.
     """
     return as_topic_records(_topic_lines(spark, topic), consumed_at)
 
@@ -66,6 +68,8 @@ def kafka_options(topic: str, reading: bool) -> dict[str, str]:
 def _topic_lines(spark: SparkSession, topic: str) -> DataFrame:
     if topic.startswith(KAFKA_SCHEME):
         return spark.readStream.format("kafka").options(**kafka_options(topic, reading=True)).load()
+    if (numbered := NumberedTopic(spark, topic)).exists():
+        return file_stream(spark, numbered.pattern, RECORD_SCHEMA)
     return file_stream(spark, topic, "value string", "text").withColumns(
         {"offset": F.lit(None), "partition": F.lit(None), "timestamp": F.col("_metadata.file_modification_time")}
     )
@@ -121,6 +125,11 @@ def start_batches(
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, every)
 
 
+def start_for_state(aggregate: DataFrame, checkpoint: str, every: timedelta | None) -> StreamingQuery:
+    """Run a streaming aggregate for the sake of its state alone, and write its rows nowhere."""
+    return _start(aggregate.writeStream.outputMode("update").format("noop"), checkpoint, every)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have stopped. If one fails, stop the others and raise its error."""
     try:

@@ -19,11 +19,12 @@ from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions.clock import MICROSECOND, utc_day, yyyymm
+from wakeline.operators.lookup import bloom_filter_options
 from wakeline.operators.periods import Period, in_period, in_periods, latest, periods_of
 from wakeline.session import apply_required_settings
 from wakeline.sources.files import Folder
@@ -53,7 +54,8 @@ class Layout:
     """A table's name, its columns, the key that orders its files, and the time that splits it by month and day.
 
     A `clustered` table keeps each vessel's rows of a day together. When its days are rewritten, their files also get
-    separate ranges of the key, so that reading one vessel opens few of them.
+    separate ranges of the key, so that reading one vessel opens few of them. With `buckets`, rows are dealt into that
+    many files a day by the column `bucket_by`, in a way that the planner knows; see `bucketed`.
     """
 
     name: str
@@ -62,6 +64,8 @@ class Layout:
     time: str | None = None
     clustered: bool = False
     descriptions: tuple[tuple[str, str], ...] = ()
+    buckets: int = 0
+    bucket_by: str | None = None
 
     @cached_property
     def struct(self) -> StructType:
@@ -73,7 +77,9 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """One published state of a table."""
+
     number: int = 0
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
@@ -86,15 +92,17 @@ class _Version:
 class Table:
     """A stored table. One that was never written reads as empty, and the first write creates it.
 
-    Every write takes optional `marks` and does nothing if the table has already reached them.
+    Every write takes optional `marks` and does nothing if the table has already reached them. `on_change` is called
+    with the table after each new version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, on_change: Callable | None = None):
         self.spark = spark
         self.layout = layout
+        self._on_change = on_change
         self._root = Folder(spark, path)
         self._versions = Folder(spark, self._root / "_versions")
-        self._known = _Version()
+        self._known = Version()
         self._retired: list[list[str]] = []
 
     @property
@@ -104,6 +112,12 @@ class Table:
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def version(self, number: int | None = None) -> Version:
+        """The newest version, or the one with that number, from 1."""
+        if number is None:
+            return self._current()
+        return Version(number, **json.loads(self._versions.read_text(_version_file(number))))
+
     def mark(self, name: str) -> int | None:
         """The value that the last write with a mark of this name left, if any."""
         return self._current().marks.get(name)
@@ -121,6 +135,11 @@ class Table:
         folders = self._current().folders
         return sorted({_day(folder) for folder in folders if not folder.startswith(f"write={unless_label}-")})
 
+    def days_changed_since(self, number: int | None) -> list[date]:
+        """The days that have got or lost files since the version with that number; all days if it is None."""
+        before = self.version(number).folders if number else []
+        return sorted({_day(folder) for folder in set(before) ^ set(self._current().folders)})
+
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The rows from `since` up to, but not including, `until`. Other days aren't even listed."""
         folders = self._current().folders
@@ -152,6 +171,10 @@ class Table:
         comments = {name: {"comment": text} for name, text in version.descriptions.items()}
         return rows.select(*(F.col(name).alias(name, metadata=comments.get(name, {})) for name in rows.columns))
 
+    def read_by_write(self) -> DataFrame:
+        """All rows, with every level of their folders as a column: `write`, and `yyyymm` and `day` if there are any."""
+        return self._scan(self._current().folders)
+
     def high_water_mark(self) -> datetime | None:
         """The greatest value of the time column, read from the newest day alone."""
         newest_day = self.days()[-1:]
@@ -320,12 +343,16 @@ class Table:
         order = [*partitions, *self.layout.key]
         rows = (spread or self._evenly)(rows.to(self.layout.struct).withColumns(partitions), list(partitions))
         name = self._root.reserve(f"write={label}")
-        rows.sortWithinPartitions(*order).write.partitionBy(*partitions).parquet(self._root / name)
+        writer = rows.sortWithinPartitions(*order).write.partitionBy(*partitions)
+        self._save(writer.options(**bloom_filter_options("user_id")), self._root / name)
         folders = self._root.glob(f"{name}/yyyymm=*/day=*") if time else [name]
         if not folders:
             self._root.discard(name)
         return folders
 
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.parquet(path)
+
     def _publish(
         self, old_folders: list[str], new_folders: list[str], marks: Marks | None, retired: list[str] | None = None
     ) -> None:
@@ -338,11 +365,13 @@ class Table:
             content = {"folders": folders, "marks": {**base.marks, **(marks or {})}, "descriptions": descriptions}
             if self._versions.publish_text(_version_file(base.number + 1), json.dumps(content, indent=1)):
                 self._retired.append([name for name in retired or old_folders if self._root.is_own(name)])
+                if self._on_change:
+                    self._on_change(self)
                 return
             if self._current().number == base.number:
                 raise OSError(f"Cannot publish a new version of {self.path}")
 
-    def _current(self) -> _Version:
+    def _current(self) -> Version:
         """The newest list. Numbers have no gaps, so growing strides find it without listing them all."""
         number, stride = self._known.number, 1
         while stride:
@@ -351,7 +380,7 @@ class Table:
             else:
                 stride //= 2
         if number != self._known.number:
-            self._known = _Version(number, **json.loads(self._versions.read_text(_version_file(number))))
+            self._known = self.version(number)
         return self._known
 
 
