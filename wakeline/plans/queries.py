@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from wakeline import defaults
 from wakeline.functions.clock import instant
-from wakeline.plans import activity, dashboard, history, last_position, overview, staging
+from wakeline.plans import activity, by_vessel, dashboard, history, last_position, overview, staging
+from wakeline.plans.models import Model, run_models
 from wakeline.plans.refresh import refresh, table_summary, take_in, vessel_summary
 from wakeline.plans.warehouse import Warehouse
+from wakeline.schemas import DISTRESS_STATUSES
+from wakeline.session import side_session
 from wakeline.sources.inputs import read_input, read_raw
 from wakeline.sources.scratch import materialize
 from wakeline.sources.table import Table
@@ -170,12 +173,14 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all four tables twice; return what a second, open session finds in them by name after each refresh."""
     raw, warehouse = read_raw(spark, data_dir), Warehouse.temporary(spark)
-    reader = Warehouse(spark.newSession(), warehouse.path)
+    reader = side_session(spark)
     first, last = defaults.REFRESH_TIMES[0], defaults.AS_OF
     came_first, seen = F.col("consumed_at") <= instant(first), []
-    for as_of, arrivals in ((first, raw.where(came_first)), (last, raw.where(~came_first))):
-        take_in(arrivals, warehouse, as_of)
-        seen.append(materialize(table_summary(reader, as_of)))
+    with warehouse.published() as database:
+        reader.sql(f"USE {database}")
+        for as_of, arrivals in ((first, raw.where(came_first)), (last, raw.where(~came_first))):
+            take_in(arrivals, warehouse, as_of)
+            seen.append(materialize(table_summary(reader, as_of)))
     return reduce(DataFrame.union, seen)
 
 
@@ -207,3 +212,32 @@ def vessel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh(warehouse, defaults.AS_OF, raw=raw)
     warehouse.register_views(raw)
     return overview.vessel_day(spark, defaults.OVERVIEW_DAY)
+
+
+def fleet_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the SQL model of each vessel's daily time and distance by status; return its table."""
+    model, raw = Model.load("fleet_utilisation"), read_raw(spark, data_dir)
+    [table] = run_models(Warehouse.temporary(spark), [model], defaults.AS_OF, raw=raw)
+    return table.read()
+
+
+def hourly_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the incremental SQL model of vessels per hour and status current over three runs; return its table."""
+    model, warehouse = Model.load("hourly_statuses"), Warehouse.temporary(spark)
+    for as_of, seen in _runs(read_raw(spark, data_dir)):
+        [table] = run_models(warehouse, [model], as_of, raw=seen)
+    return table.read()
+
+
+def vessel_logbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the staged reports in buckets by vessel; sum up each vessel's whole history without shuffling them."""
+    warehouse = _with_staging(spark, data_dir)
+    crowded = by_vessel.crowded_ids(by_vessel.update_history(warehouse))
+    with warehouse.published() as database:
+        return materialize(by_vessel.logbooks(spark.table(f"{database}.{by_vessel.NAME}"), crowded))
+
+
+def distress_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the whole tracks of the vessels that have ever reported distress."""
+    table = _with_staging(spark, data_dir).staging
+    return history.tracks_of(table, table.read().where(F.col("navigational_status").isin(*DISTRESS_STATUSES)))
