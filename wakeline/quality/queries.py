@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.staging import stage
 from wakeline.plans.warehouse import Warehouse
-from wakeline.quality import audits, checks, dictionary, health, sketches
+from wakeline.quality import audits, checks, dictionary, footers, health, sketches
 from wakeline.sources.inputs import read_input, read_raw
 
 
@@ -94,3 +94,10 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessel ids that flood the feed each month."""
     return sketches.heavy_senders(read_raw(spark, data_dir))
+
+
+def footer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table; return each day's rows, nulls and code ranges from the file footers alone."""
+    raw = Warehouse.temporary(spark).raw
+    raw.append(read_raw(spark, data_dir))
+    return footers.daily_inventory(raw)
