@@ -5,7 +5,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,16 +49,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return with_costly_column(decode_json(messages, "payload", _MESSAGE_FIELDS), "reason", reason)
 
 
+def in_any(areas: Sequence[Box]) -> Column:
+    """Whether a report lies in one of the `areas`."""
+    return reduce(or_, (area.contains(point()) for area in areas), F.lit(False))
+
+
 def position_reports(messages: DataFrame, areas: Sequence[Box] = (HOME_AREA,)) -> DataFrame:
     """The sound position reports inside any of `areas`, flattened.
 
     `produced_at` is each message's own arrival time. It is half of a report's key, so a stamp shared
     by a whole batch would make a vessel's reports look like copies of one another.
     """
-    subscribed = reduce(or_, (area.contains(point()) for area in areas), F.lit(False))
     return (
         decode_messages(messages)
-        .where((F.col("message_type") == POSITION_REPORT) & F.col("reason").isNull() & subscribed)
+        .where((F.col("message_type") == POSITION_REPORT) & F.col("reason").isNull() & in_any(areas))
         .select(*REPORT_COLUMNS, F.col("received_at").alias("produced_at"))
     )
 

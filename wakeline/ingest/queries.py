@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.defaults import AS_OF
-from wakeline.ingest import feed, filters, topic
+from wakeline.ingest import feed, filters, ledger, profile, topic
 from wakeline.plans import dashboard
 from wakeline.plans.chain import run_chain
 from wakeline.plans.history import with_month
@@ -12,7 +12,7 @@ from wakeline.plans.staging import latest_versions
 from wakeline.plans.warehouse import Warehouse
 from wakeline.schemas import REPORT_FIELDS
 from wakeline.sources.inputs import read_input, read_raw
-from wakeline.sources.streams import input_stream, wait_for
+from wakeline.sources.streams import input_stream, topic_stream, wait_for
 
 
 def feed_relay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,18 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     run_chain(input_stream(spark, data_dir, "feed_messages"), warehouse, AS_OF)
     return dashboard.fleet_board(warehouse.last_position.read(), warehouse.activity.read(), AS_OF)
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed through a numbered topic into the raw table; return what became of every message."""
+    warehouse = Warehouse.temporary(spark)
+    messages = input_stream(spark, data_dir, "feed_messages")
+    wait_for(ledger.start_accounted_relay(messages, warehouse, warehouse.checkpoint("accounted-relay")))
+    records = topic_stream(spark, warehouse.topic)
+    wait_for(topic.start_ingest(records, warehouse.raw, warehouse.topic_quarantine, warehouse.checkpoint("ingest")))
+    return ledger.reconcile(warehouse)
+
+
+def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every message type that the feed sends, with its JSON types and counts."""
+    return profile.schema_profile(read_input(spark, data_dir, "feed_messages"))

@@ -1,5 +1,6 @@
 """Topic records: one flat JSON object per report, and the jobs that load and export them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,9 +43,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     return judged.withColumn("field_name", field_name)
 
 
-def good_rows(decoded: DataFrame) -> DataFrame:
-    """The decoded records that can be loaded, as rows of the raw table."""
-    return decoded.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
+def good_rows(decoded: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """The decoded records that can be loaded, as rows of a raw table with these `columns`."""
+    return decoded.where(F.col("reason").isNull()).select(*columns)
 
 
 def rejected_rows(decoded: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def start_ingest(
 
     def store(batch: DataFrame, marks: Marks) -> None:
         with cached(batch) as decoded:
-            raw.append_batch(good_rows(decoded), marks)
+            raw.append_batch(good_rows(decoded, raw.layout.columns), marks)
             quarantine.append_batch(rejected_rows(decoded), marks)
 
     return start_batches(decode_compactly(records), store, [raw, quarantine], checkpoint, every)
@@ -78,7 +79,7 @@ def catch_up(backlog: DataFrame, raw: Table, quarantine: Table) -> None:
     """
     with cached(decode_compactly(backlog)) as decoded:
         quarantine.upsert(rejected_rows(decoded))
-        compact(raw, good_rows(decoded))
+        compact(raw, good_rows(decoded, raw.layout.columns))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
