@@ -15,6 +15,7 @@ from wakeline.catalogue import QUERIES
 from wakeline.ingest.topic import start_ingest
 from wakeline.plans.history import with_month
 from wakeline.plans.warehouse import Warehouse
+from wakeline.quality import monitor
 from wakeline.schemas import RAW_SCHEMA
 from wakeline.sources.inputs import read_input
 from wakeline.sources.streams import file_stream, replay, wait_for
@@ -55,6 +56,7 @@ def jobs(zones: DataFrame) -> dict[str, Job]:
         "stream_zone_alerts": Job(topic, zone_alerts, stored(alerts.ZONE_ALERTS)),
         "stream_status_changes": Job(raw, alerts.start_status_changes, stored(alerts.STATUS_CHANGES)),
         "stream_close_approaches": Job(raw, alerts.start_close_approaches, stored(alerts.CLOSE_APPROACHES)),
+        "stream_ingest_tests": Job(topic, monitor.start_tested_ingest, monitor.hourly_results),
     }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.ingest.topic import decode_records, good_rows
 from wakeline.plans.warehouse import Warehouse
-from wakeline.streaming import alerts, coverage, tables
+from wakeline.streaming import alerts, coverage, live_map, tables
 
 _ON_RAW_ROWS: dict[str, Callable[..., StreamingQuery]] = {
     "activity": tables.start_activity,
@@ -19,7 +19,7 @@ _ON_RAW_ROWS: dict[str, Callable[..., StreamingQuery]] = {
     "status-changes": alerts.start_status_changes,
     "close-approaches": alerts.start_close_approaches,
 }
-JOB_NAMES = ("staging", *_ON_RAW_ROWS, "zone-alerts")
+JOB_NAMES = ("staging", *_ON_RAW_ROWS, "zone-alerts", "live-map")
 
 # What the jobs write besides the warehouse's main tables.
 RESULT_TABLES = (
@@ -40,6 +40,8 @@ def start_job(
     checkpoint = warehouse.checkpoint(name)
     if name == "staging":
         return tables.start_staging(records, warehouse, checkpoint, every)
+    if name == "live-map":
+        return live_map.start_live_map(good_rows(decode_records(records)), checkpoint, every)
     if name == "zone-alerts":
         if zones is None:
             raise ValueError("The zone-alerts job needs the zones to watch")

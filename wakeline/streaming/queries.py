@@ -9,10 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.plans.dashboard import map_markers
 from wakeline.plans.warehouse import Warehouse
+from wakeline.quality import monitor
 from wakeline.sources.inputs import read_input, read_raw
 from wakeline.sources.streams import input_stream, replay, wait_for
-from wakeline.streaming import alerts, coverage, tables
+from wakeline.streaming import alerts, coverage, live_map, tables
 
 _TIMES = ("user_id", "produced_at", "consumed_at")
 
@@ -84,3 +86,16 @@ def stream_close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warning for each two moving vessels that report almost the same place at almost the same time."""
     history = read_raw(spark, data_dir).select(*_TIMES, "latitude", "longitude", "sog")
     return _replayed(history, alerts.start_close_approaches).table(alerts.CLOSE_APPROACHES).read()
+
+
+def stream_ingest_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18 data tests, run while the topic is loaded: for each hour, how many records failed and were stored."""
+    records = input_stream(spark, data_dir, "topic_records")
+    return monitor.hourly_results(_streamed(records, monitor.start_tested_ingest))
+
+
+def live_vessel_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map's markers, read straight from the state of the stream that follows the vessels."""
+    checkpoint = Warehouse.temporary(spark).checkpoint("live-map")
+    wait_for(live_map.start_live_map(input_stream(spark, data_dir, "position_reports"), checkpoint))
+    return map_markers(live_map.read_positions(spark, checkpoint), "last_seen_at", "rows_received")

@@ -33,6 +33,8 @@ CLOSED_HOURS = Layout(
     "hour",
 )
 
+_READINGS = [name for name in STATE_COLUMNS if name in NOT_AVAILABLE]
+
 
 def start_staging(
     records: DataFrame, warehouse: Warehouse, checkpoint: str, every: timedelta | None = None
@@ -102,16 +104,24 @@ def live_positions(raw: DataFrame) -> DataFrame:
 
     The state is a few rows per vessel. Maxima don't depend on arrival order, so a late row never moves a vessel back.
     """
+    return positions_of(newest_rows(raw))
+
+
+def newest_rows(raw: DataFrame) -> DataFrame:
+    """What a stream keeps of each vessel: its newest row, the newest one with each reading, and a count."""
     row = F.struct("produced_at", *VERSION_ORDER)
-    readings = [name for name in STATE_COLUMNS if name in NOT_AVAILABLE]
-    newest = raw.groupBy("user_id").agg(
+    return raw.groupBy("user_id").agg(
         F.max(row).alias("any"),
-        *(F.max(F.when(F.col(name) != not_available_code(name), row)).alias(f"with_{name}") for name in readings),
+        *(F.max(F.when(F.col(name) != not_available_code(name), row)).alias(f"with_{name}") for name in _READINGS),
         F.count("*").alias("rows_received"),
     )
+
+
+def positions_of(newest: DataFrame) -> DataFrame:
+    """The live positions that `newest_rows` stand for."""
     return newest.select(
         "user_id",
-        *(f"with_{name}.{name}" if name in readings else f"any.{name}" for name in STATE_COLUMNS),
+        *(f"with_{name}.{name}" if name in _READINGS else f"any.{name}" for name in STATE_COLUMNS),
         F.col("any.produced_at").alias("last_seen_at"),
         "rows_received",
     )
