@@ -106,3 +106,30 @@ def test_ready_made_queries_are_listed_and_run(sample_dir, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     assert main(["query", "ingest_health_check", sample_dir]) == 0
     assert "stored_rows" in capsys.readouterr().out
+
+
+def test_an_accounted_and_published_warehouse(spark, tmp_path):
+    feed, warehouse = tmp_path / "feed", str(tmp_path / "warehouse")
+    feed.mkdir()
+    sent = [report("1", at("2025-03-01 00:10"), message_id=18), report("2", at("2025-03-01 00:20"), latitude=50.0)]
+    lines = [json.dumps({"received_at": row["produced_at"].isoformat(), "payload": message_text(row)}) for row in sent]
+    (feed / "part.json").write_text("\n".join(lines))
+
+    def column(name: str, *command: str) -> list:
+        output = tmp_path / f"result-{len(list(tmp_path.iterdir()))}"
+        assert main([*command, "--output", str(output)]) == 0
+        return sorted(pq.read_table(output)[name].to_pylist())
+
+    assert main(["accounted-relay", str(feed), warehouse, "--feed-format", "json"]) == 0
+    for command in (["ingest", "--test"], ["refresh"], ["bucket", "--buckets", "2"], ["watch", "live-map"]):
+        assert main([*command, warehouse]) == 0
+    assert main(["model", warehouse, "hourly_statuses"]) == 0
+    assert main(["publish", warehouse, "from_the_command_line"]) == 0
+
+    assert column("outcome", "reconcile", warehouse) == ["outside_area", "stored"]
+    assert json.loads(column("payload", "record", warehouse, "0", "0")[0])["user_id"] == "1"
+    assert "MetaData" in column("key_path", "profile", str(feed), "--feed-format", "json")
+    assert column("passes_tests", "inventory", warehouse) == [False]
+    assert column("user_id", "track", warehouse, "1", "2") == column("ship_id", "map", warehouse, "--live") == ["1"]
+    names = ("hourly_statuses", "vessel_history", "ingest_tests", "feed_ledger", "zone_alerts")
+    assert [spark.table(f"from_the_command_line.{name}").count() for name in names] == [1, 1, 18, 2, 0]

@@ -10,20 +10,23 @@ from pyspark.sql import DataFrame
 
 from wakeline.catalogue import QUERIES
 from wakeline.functions.geo import Box
+from wakeline.ingest import ledger, profile
 from wakeline.ingest.feed import HOME_AREA, start_relay
 from wakeline.ingest.topic import start_ingest
-from wakeline.plans import dashboard, history
+from wakeline.plans import by_vessel, dashboard, history
 from wakeline.plans.chain import run_chain
+from wakeline.plans.models import Model, run_models
 from wakeline.plans.refresh import refresh
-from wakeline.plans.warehouse import FEED_QUARANTINE, MAIN_TABLES, RAW, TOPIC_QUARANTINE, Warehouse
-from wakeline.quality import checks, health
+from wakeline.plans.warehouse import FEED_QUARANTINE, RAW, TOPIC_QUARANTINE, Warehouse
+from wakeline.quality import checks, footers, health, monitor
 from wakeline.schemas import FEED_SCHEMA, INPUT_SCHEMAS, RAW_SCHEMA
 from wakeline.session import get_session
 from wakeline.sources.scratch import materialize
 from wakeline.sources.streams import arrival_stream, file_stream, topic_stream, wait_for
+from wakeline.streaming import live_map
 from wakeline.streaming.jobs import JOB_NAMES, RESULT_TABLES, start_job
 
-_ALL_TABLES = (*MAIN_TABLES, FEED_QUARANTINE, TOPIC_QUARANTINE, *RESULT_TABLES)
+_OTHER_TABLES = (FEED_QUARANTINE, TOPIC_QUARANTINE, ledger.FEED_LEDGER, monitor.INGEST_TESTS, *RESULT_TABLES)
 
 
 def _relay(args: Namespace) -> None:
@@ -33,11 +36,37 @@ def _relay(args: Namespace) -> None:
     wait_for(*start_relay(feed, topic, warehouse.feed_quarantine, checkpoint, _areas(args), args.every))
 
 
+def _accounted_relay(args: Namespace) -> None:
+    """Relay to a numbered topic in the warehouse, and keep a ledger of what became of every message."""
+    warehouse = _warehouse(args)
+    checkpoint = warehouse.checkpoint("accounted-relay")
+    wait_for(ledger.start_accounted_relay(_feed(args), warehouse, checkpoint, _areas(args), args.every))
+
+
+def _reconcile(args: Namespace) -> None:
+    """Show why each message in the ledger was dropped, or where in the topic its stored row came from."""
+    _emit(ledger.reconcile(_warehouse(args), args.since), args)
+
+
+def _record(args: Namespace) -> None:
+    """Show the record at a place of the numbered topic."""
+    _emit(_warehouse(args).numbered_topic.read(args.partition, args.offset), args)
+
+
+def _profile(args: Namespace) -> None:
+    """Show every field that the feed sends, and which ones ingest drops or finds mistyped."""
+    messages = get_session(args.master).read.schema(FEED_SCHEMA).format(args.feed_format).load(args.feed)
+    _emit(profile.with_findings(profile.schema_profile(messages)).orderBy("message_type", "key_path"), args)
+
+
 def _ingest(args: Namespace) -> None:
     """Append the topic's records to the raw table."""
     warehouse = _warehouse(args)
     records, checkpoint = topic_stream(warehouse.spark, args.topic or warehouse.topic), warehouse.checkpoint("ingest")
-    wait_for(start_ingest(records, warehouse.raw, warehouse.topic_quarantine, checkpoint, args.every))
+    if args.test:
+        wait_for(monitor.start_tested_ingest(records, warehouse, checkpoint, args.every))
+    else:
+        wait_for(start_ingest(records, warehouse.raw, warehouse.topic_quarantine, checkpoint, args.every))
 
 
 def _watch(args: Namespace) -> None:
@@ -59,6 +88,22 @@ def _refresh(args: Namespace) -> None:
     refresh(_warehouse(args), args.as_of, full=args.full)
 
 
+def _model(args: Namespace) -> None:
+    """Run SQL models in the order given, and store each result as a table."""
+    models = [Model.load(path) for path in args.models]
+    run_models(_warehouse(args), models, args.as_of, others=_OTHER_TABLES, full=args.full)
+
+
+def _publish(args: Namespace) -> None:
+    """Put the tables and SQL functions into a database of the catalog, where every later job keeps them current."""
+    _warehouse(args).publish(args.database, _OTHER_TABLES)
+
+
+def _bucket(args: Namespace) -> None:
+    """Bring vessel_history, the copy of staging that is bucketed by vessel, up to date."""
+    by_vessel.update_history(_warehouse(args), args.buckets)
+
+
 def _chain(args: Namespace) -> None:
     """Relay, ingest and rebuild the derived tables in one go."""
     run_chain(_feed(args), _warehouse(args), args.as_of, _areas(args))
@@ -68,7 +113,7 @@ def _compact(args: Namespace) -> None:
     """Keep only the latest version of each report in the raw table, and give every other table one folder per day."""
     warehouse = _warehouse(args)
     history.compact(warehouse.raw)
-    for layout in _ALL_TABLES:
+    for layout in warehouse.layouts(_OTHER_TABLES):
         if layout is not RAW:
             warehouse.table(layout).fold()
 
@@ -83,14 +128,14 @@ def _expire(args: Namespace) -> None:
 def _unused(args: Namespace) -> None:
     """List the folders that the tables no longer use, for removal while no job is running."""
     warehouse = _warehouse(args)
-    for layout in _ALL_TABLES:
+    for layout in warehouse.layouts(_OTHER_TABLES):
         for folder in warehouse.table(layout).unused_folders():
             print(folder)
 
 
 def _test(args: Namespace) -> int:
     """Run the data tests on the raw table; exit with status 1 if any fails."""
-    results = materialize(checks.run_source_tests(_warehouse(args).raw.read()))
+    results = materialize(footers.run_stored_tests(_warehouse(args).raw))
     _emit(results, args)
     return 0 if checks.all_passed(results) else 1
 
@@ -100,19 +145,31 @@ def _health(args: Namespace) -> None:
     _emit(health.table_health(_warehouse(args).raw.read()), args)
 
 
+def _inventory(args: Namespace) -> None:
+    """Show each day's raw rows, nulls and code ranges, from the file footers alone."""
+    _emit(footers.daily_inventory(_warehouse(args).raw).orderBy("day", ascending=False), args)
+
+
+def _track(args: Namespace) -> None:
+    """Show the fixes of some vessels."""
+    warehouse = _warehouse(args)
+    vessels = warehouse.spark.createDataFrame([(user_id,) for user_id in args.vessels], "user_id string")
+    _emit(history.tracks_of(warehouse.staging, vessels, args.since).orderBy("user_id", "produced_at"), args)
+
+
 def _map(args: Namespace) -> None:
     """Show every vessel's last known position."""
-    _emit(dashboard.map_markers(_warehouse(args).last_position.read()), args)
+    _emit(dashboard.map_markers(_positions(args)), args)
 
 
 def _status(args: Namespace) -> None:
     """Count the vessels heard in the past hour by status."""
-    _emit(dashboard.status_chart(_warehouse(args).last_position.read(), args.as_of), args)
+    _emit(dashboard.status_chart(_positions(args), args.as_of), args)
 
 
 def _sql(args: Namespace) -> None:
-    """Run SQL over the main tables, the quarantines and the tables that `watch` keeps."""
-    _emit(_warehouse(args).sql(args.statement, _ALL_TABLES), args)
+    """Run SQL over all tables of the warehouse, with its functions."""
+    _emit(_warehouse(args).sql(args.statement, _OTHER_TABLES), args)
 
 
 def _list(args: Namespace) -> None:
@@ -130,6 +187,13 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(get_session(args.master), args.warehouse)
 
 
+def _positions(args: Namespace) -> DataFrame:
+    warehouse = _warehouse(args)
+    if args.live:
+        return live_map.read_positions(warehouse.spark, warehouse.checkpoint("live-map"))
+    return warehouse.last_position.read()
+
+
 def _feed(args: Namespace) -> DataFrame:
     return file_stream(get_session(args.master), args.feed, FEED_SCHEMA, args.feed_format)
 
@@ -162,6 +226,11 @@ _ARGUMENTS = {
     "statement": {"help": "a Spark SQL query"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that `list` shows"},
     "data": {"help": "the folder of input tables"},
+    "database": {"help": "a name for the database"},
+    "models": {"nargs": "+", "help": "files of SQL, or names of the examples in wakeline/models"},
+    "vessels": {"nargs": "+", "help": "vessel ids"},
+    "partition": {"type": int},
+    "offset": {"type": int},
     "--feed-format": {"choices": ("parquet", "json"), "default": "parquet"},
     "--topic": {"help": "a folder or kafka://<servers>/<name>[?<option>=<value>]; by default the warehouse's"},
     "--area": {
@@ -174,24 +243,37 @@ _ARGUMENTS = {
     "--zones": {"help": "a Parquet table of sea zones, for zone-alerts"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running instead of stopping when caught up"},
     "--as-of": {"type": _moment, "help": "an ISO time, UTC unless it says otherwise; by default now"},
+    "--since": {"type": _moment, "help": "an ISO time from which to start; by default all history"},
+    "--buckets": {"type": int, "help": "counts only for a new table; by default it follows from the size of staging"},
+    "--test": {"action": "store_true", "help": "run the data tests on the way, and keep their counts in ingest_tests"},
+    "--live": {"action": "store_true", "help": "read the state of `watch live-map` instead of the refreshed table"},
     "--full": {"action": "store_true", "help": "rebuild the tables from all history"},
     "--output": {"help": "a new folder for the whole result as Parquet; by default its first rows are shown"},
 }
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], Sequence[str]]] = {
     "relay": (_relay, ("feed", "warehouse", "--feed-format", "--topic", "--area", "--every")),
-    "ingest": (_ingest, ("warehouse", "--topic", "--every")),
+    "accounted-relay": (_accounted_relay, ("feed", "warehouse", "--feed-format", "--area", "--every")),
+    "reconcile": (_reconcile, ("warehouse", "--since", "--output")),
+    "record": (_record, ("warehouse", "partition", "offset", "--output")),
+    "profile": (_profile, ("feed", "--feed-format", "--output")),
+    "ingest": (_ingest, ("warehouse", "--topic", "--every", "--test")),
     "watch": (_watch, ("job", "warehouse", "--topic", "--zones", "--every")),
     "load": (_load, ("source", "warehouse")),
     "refresh": (_refresh, ("warehouse", "--as-of", "--full")),
+    "model": (_model, ("warehouse", "models", "--as-of", "--full")),
+    "publish": (_publish, ("warehouse", "database")),
+    "bucket": (_bucket, ("warehouse", "--buckets")),
     "chain": (_chain, ("feed", "warehouse", "--feed-format", "--area", "--as-of")),
     "compact": (_compact, ("warehouse",)),
     "expire": (_expire, ("warehouse", "--as-of")),
     "unused": (_unused, ("warehouse",)),
     "test": (_test, ("warehouse", "--output")),
     "health": (_health, ("warehouse", "--output")),
-    "map": (_map, ("warehouse", "--output")),
-    "status": (_status, ("warehouse", "--as-of", "--output")),
+    "inventory": (_inventory, ("warehouse", "--output")),
+    "track": (_track, ("warehouse", "vessels", "--since", "--output")),
+    "map": (_map, ("warehouse", "--live", "--output")),
+    "status": (_status, ("warehouse", "--live", "--as-of", "--output")),
     "sql": (_sql, ("warehouse", "statement", "--output")),
     "list": (_list, ()),
     "query": (_query, ("name", "data", "--output")),
