@@ -1,4 +1,4 @@
-"""A crowded port's queue in blocks, against its replay in one piece."""
+"""Crowded ports' queues in blocks, against their replay in one piece."""
 
 from random import Random
 
@@ -8,11 +8,11 @@ from tests.builders import at, minutes
 from wakeline.analytics import berths
 
 
-def test_a_crowded_port_is_replayed_in_blocks_with_the_same_result(spark, monkeypatch):
+def test_crowded_ports_are_replayed_in_blocks_with_the_same_result(spark, monkeypatch):
     rng, rows = Random(15), []
-    for n in range(130):
+    for n in range(190):
         arrival = at("2025-02-28") + minutes(10 * rng.randrange(120))
-        rows.append((1 if n < 120 else 2, str(n), arrival, arrival + minutes(rng.randint(10, 30))))
+        rows.append((1 if n < 120 else 2 if n < 130 else 3, str(n), arrival, arrival + minutes(rng.randint(10, 30))))
     calls = spark.createDataFrame(rows, "port_id long, user_id string, arrived_at timestamp, departed_at timestamp")
     whole = sorted(berths.berths_needed(calls).collect())
     replay = berths._replay

@@ -8,13 +8,16 @@ the block before has left, until those settle. Any other port is one block.
 import heapq
 import math
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.functions.clock import micros_between, to_micros
 from wakeline.sources.scratch import materialize
@@ -24,6 +27,14 @@ CALLS_PER_BLOCK = 200_000
 
 _PLAN = "port_id bigint, calls bigint, berths bigint, delayed_calls bigint, wait_seconds double"
 _ORDER = [("arrival", "ascending"), ("user_id", "ascending")]
+_REPLAYED = pa.schema(
+    dict.fromkeys(("port_id", "block", "berths", "delayed"), pa.int64())
+    | {"seconds": pa.float64(), "busy": pa.list_(pa.int64())}
+)
+
+# A port and a number of berths.
+_Trial = tuple[int, int]
+_TRIALS_AT_ONCE = 6
 
 
 def berths_needed(
@@ -63,52 +74,73 @@ def berths_needed(
     calls = materialize(port_calls.select("port_id", "user_id", arrival.alias("arrival"), stay.alias("stay")))
     crowded = dict(calls.groupBy("port_id").count().where(F.col("count") > CALLS_PER_BLOCK).collect())
     plans = calls.where(~F.col("port_id").isin(list(crowded))).groupBy("port_id").applyInArrow(plan, _PLAN)
-    rows = []
-    for port_id, count in crowded.items():
-        own = calls.where(F.col("port_id") == port_id)
-        rows.append((port_id, count, *_plan_in_blocks(own, count, patience_micros, delayed_percent * count // 100)))
-    return plans.union(calls.sparkSession.createDataFrame(rows, _PLAN)) if rows else plans
-
-
-def _plan_in_blocks(calls: DataFrame, count: int, patience: int, most_delayed: int) -> tuple[int, int, float]:
-    """One port's berths, delayed calls and seconds of waiting."""
-    in_order = calls.repartitionByRange(math.ceil(count / CALLS_PER_BLOCK), "arrival", "user_id")
-    blocks = materialize(in_order.withColumn("block", F.spark_partition_id()))
-    numbers = sorted(row.block for row in blocks.select("block").distinct().collect())
-    outcomes = {}
-
-    def is_enough(berths: int) -> bool:
-        if berths not in outcomes:
-            outcomes[berths] = _settle(blocks, numbers, berths, patience, most_delayed)
-        return outcomes[berths][0] <= most_delayed
-
-    enough = 1
-    while not is_enough(enough):
-        enough *= 2
-    berths = bisect_left(range(enough), True, lo=enough // 2 + 1, key=is_enough)
-    return berths, *outcomes[berths]
-
-
-def _settle(blocks: DataFrame, numbers: list[int], berths: int, patience: int, most_delayed: int) -> tuple[int, float]:
-    """The delayed calls and seconds of waiting. Repairs only lengthen waits, so they stop once too many are delayed."""
-    carried, results, stale = {number: [] for number in numbers}, {}, numbers
+    if not crowded:
+        return plans
+    most_delayed = {port_id: delayed_percent * count // 100 for port_id, count in crowded.items()}
+    found = _plan_in_blocks(calls.where(F.col("port_id").isin(list(crowded))), crowded, patience_micros, most_delayed)
+    rows = [(port_id, crowded[port_id], *plan) for port_id, plan in found.items()]
+    return plans.union(calls.sparkSession.createDataFrame(rows, _PLAN))
+
+
+def _plan_in_blocks(
+    calls: DataFrame, counts: Mapping[int, int], patience: int, most_delayed: Mapping[int, int]
+) -> dict[int, tuple[int, int, float]]:
+    """Each port's berths, delayed calls and seconds of waiting. All ports try several numbers of berths at once."""
+    parts = math.ceil(sum(counts.values()) / CALLS_PER_BLOCK)
+    in_order = calls.repartitionByRange(parts, "port_id", "arrival", "user_id")
+    blocks, numbers = materialize(in_order.withColumn("block", F.spark_partition_id())), defaultdict(list)
+    for port_id, number in sorted(blocks.select("port_id", "block").distinct().collect()):
+        numbers[port_id].append(number)
+    too_few, plans = dict.fromkeys(counts, 0), {}
+
+    def worth_trying(port_id: int) -> Sequence[int]:
+        fewest = too_few[port_id] + 1
+        if port_id not in plans:
+            return [fewest << doublings for doublings in range(_TRIALS_AT_ONCE)]
+        return range(fewest, plans[port_id][0], 1 + (plans[port_id][0] - fewest) // _TRIALS_AT_ONCE)
+
+    while trials := [(port_id, berths) for port_id in counts for berths in worth_trying(port_id)]:
+        outcomes = _settle(blocks, numbers, trials, patience, most_delayed)
+        for (port_id, berths), (delayed, seconds) in sorted(outcomes.items(), reverse=True):
+            if delayed <= most_delayed[port_id]:
+                plans[port_id] = berths, delayed, seconds
+            else:
+                too_few[port_id] = max(too_few[port_id], berths)
+    return plans
+
+
+def _settle(
+    blocks: DataFrame, numbers: Mapping[int, list], trials: list[_Trial], patience: int, most_delayed: Mapping[int, int]
+) -> dict[_Trial, tuple[int, float]]:
+    """Each trial's delayed calls and seconds of waiting, with one job per repair for all trials together.
+
+    Repairs only lengthen waits, so a trial ends once too many are delayed.
+    """
+    carried = {(port_id, number, berths): [] for port_id, berths in trials for number in numbers[port_id]}
+    results, outcomes, stale = {}, {}, dict(carried)
 
     def replay(calls: pa.Table) -> pa.Table:
-        calls, block = calls.sort_by(_ORDER), calls["block"][0].as_py()
-        waits, busy = _replay(calls["arrival"].to_numpy(), calls["stay"].to_numpy(), berths, carried[block])
-        totals = {"delayed": [int((waits > patience).sum())], "seconds": [float((waits / 1e6).sum())]}
-        return pa.table({"block": [block], **totals, "busy": pa.array([busy], pa.list_(pa.int64()))})
-
-    while True:
-        groups = blocks.where(F.col("block").isin(stale)).repartition(len(stale), "block").groupBy("block")
-        replayed = groups.applyInArrow(replay, "block long, delayed long, seconds double, busy array<long>")
-        results |= {row.block: row for row in replayed.collect()}
-        left = {after: results[before].busy for before, after in zip(numbers, numbers[1:])}
-        stale = [number for number, busy in left.items() if busy != carried[number]]
-        carried |= left
-        delayed = sum(result.delayed for result in results.values())
-        if not stale or delayed > most_delayed:
-            return delayed, math.fsum(result.seconds for result in results.values())
+        calls, place, rows = calls.sort_by(_ORDER), (calls["port_id"][0].as_py(), calls["block"][0].as_py()), []
+        for berths in (key[2] for key in stale if key[:2] == place):
+            waits, busy = _replay(calls["arrival"].to_numpy(), calls["stay"].to_numpy(), berths, stale[*place, berths])
+            rows.append((*place, berths, int((waits > patience).sum()), float((waits / 1e6).sum()), busy))
+        return pa.Table.from_struct_array(pa.array(rows, pa.struct(_REPLAYED)))
+
+    while stale:
+        wanted = {number for _, number, _ in stale}
+        ports = blocks.where(F.col("block").isin(wanted) & F.col("port_id").isin({key[0] for key in stale}))
+        groups = ports.repartition(len(wanted), "block").groupBy("port_id", "block")
+        results |= {row[:3]: row for row in groups.applyInArrow(replay, from_arrow_schema(_REPLAYED)).collect()}
+        stale = {}
+        for port_id, berths in trials:
+            keys = [(port_id, number, berths) for number in numbers[port_id]]
+            delayed = sum(results[key].delayed for key in keys)
+            outcomes[port_id, berths] = delayed, math.fsum(results[key].seconds for key in keys)
+            if delayed <= most_delayed[port_id]:
+                left = {after: results[before].busy for before, after in pairwise(keys)}
+                stale |= {key: busy for key, busy in left.items() if busy != carried[key]}
+        carried |= stale
+    return outcomes
 
 
 def _replay(
