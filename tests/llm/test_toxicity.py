@@ -1,11 +1,15 @@
 """Held-out accuracy of the toxicity model. The insults and group names are made up."""
 
+import math
+from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
-from tests.llm.corpus import INSULTS, document, prose, table
-from wakeline.llm.toxicity import fit_toxicity, score_toxicity
+from tests.llm.corpus import INSULTS, document, prose, strings, table
+from wakeline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from wakeline.llm.words import hash_strings
 
 
 def labels_of(spark, toxic: dict):
@@ -58,3 +62,33 @@ def test_scores_follow_the_share_of_toxic_labels_and_not_that_of_the_sample(spar
     docs = table(spark, "documents", [document(n, "ka ki") for n in range(1000)])
     model = fit_toxicity(docs, labels_of(spark, {n: int(n % 10 == 0) for n in range(1000)}), max_examples=100)
     assert scores(docs, model)[1] == pytest.approx(0.1, abs=0.02)
+
+
+@pytest.mark.parametrize("prose_words, any_with_any", [(300, False), (0, True)])
+def test_many_terms_that_matter_only_in_pairs_reach_the_model(spark, prose_words, any_with_any):
+    # Each of 48 terms is as common in toxic texts as in others, and rarer than hundreds of words of the prose.
+    rng, rows, toxic = Random(7), [], {}
+    for doc_id in range(3500):
+        kind, insult, group = rng.randrange(12), rng.randrange(2), rng.randrange(2)
+        other = rng.randrange(12) if any_with_any else kind
+        rows.append(document(doc_id, f"i{kind}x{insult} {prose(rng, prose_words)} g{other}x{group}"))
+        toxic[doc_id] = int(insult == group)
+    docs = table(spark, "documents", rows)
+    found = scores(docs, fit_toxicity(docs, labels_of(spark, {doc_id: toxic[doc_id] for doc_id in range(3000)})))
+    assert sum((found[doc_id] >= 0.5) == toxic[doc_id] for doc_id in range(3000, 3500)) >= 475
+
+
+def test_scores_are_the_sums_over_all_terms_and_pairs(spark):
+    rng, vocabulary = np.random.default_rng(8), [f"w{number}" for number in range(12)]
+    terms = (hash_strings(strings(vocabulary)) >> 32).astype(np.int64)
+    model = ToxicityModel(terms, -0.3, rng.normal(size=12), rng.normal(size=(12, 3)) / 2)
+    texts = [rng.integers(15, size=size).tolist() for size in range(20)]
+    rows = [document(n, ", ".join(f"W{word}" for word in text)) for n, text in enumerate(texts)]
+
+    def plain_score(text: list[int]) -> float:
+        known = {word for word in text if word < 12}
+        pairs = sum(model.factors[a] @ model.factors[b] for a, b in combinations(known, 2))
+        return 1 / (1 + math.exp(-model.bias - sum(model.weights[word] for word in known) - pairs))
+
+    docs = table(spark, "documents", rows).selectExpr("*", "'own' AS toxicity")
+    assert scores(docs, model) == pytest.approx(dict(enumerate(map(plain_score, texts))))

@@ -11,19 +11,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import GOLDEN, offsets_of, tally
+from wakeline.llm.arrays import GOLDEN, binary_array, offsets_of, tally
+from wakeline.llm.factorization import Sample, fit_machine, sigmoid
 from wakeline.llm.words import clean_text, split_words, text_slices
 from wakeline.sources.scratch import materialize
 
 # A longer word is also a term by its first bytes, which lets an unseen inflection stand for the known ones.
 STEM_BYTES = 6
 
-# The fit expands this many examples to floating point at a time.
-_BLOCK_EXAMPLES = 128
-
 
 class ToxicityModel(NamedTuple):
     """Row `i` of `weights` and `factors` belongs to the hashed term `terms[i]`."""
@@ -39,13 +37,13 @@ class ToxicityModel(NamedTuple):
         log_odds = self.bias + np.bincount(text, own[term], len(texts))
         for factor in self.factors.T:
             log_odds += 0.5 * np.bincount(text, factor[term], len(texts)) ** 2
-        return _sigmoid(log_odds)
+        return sigmoid(log_odds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add `toxicity`, from 0 to 1, judged on the whole text. Null and empty texts get the score of no known term.
 
-    Every row is kept, and a column of that name is replaced.
+    Every row is kept, repeated ones too, an empty table stays empty, and a column of that name is replaced.
     """
 
     @F.arrow_udf("double")
@@ -64,46 +62,33 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 20_000,
-    max_terms: int = 2_048,
     rank: int = 8,
     penalty: float = 0.3,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` labelled documents, up to half of them toxic, chosen by a hash of their ids.
 
-    Spark counts the terms of those documents and picks `max_terms`: the ones that say most about the label, and the
-    most frequent ones, which may matter only in pairs. The fit needs `max_examples * max_terms * 3` bytes. A higher
-    `penalty` leaves fewer terms in the model. The bias is corrected for the rate at which each class was sampled, so
-    scores are probabilities among all labelled documents, however many there are.
+    Every term of those documents can enter the model, alone or through a pair; see `factorization`. The fit needs about
+    eight bytes for each term of each example. A higher `penalty` leaves fewer terms in the model. The bias is corrected
+    for the rate at which each class was sampled, so scores are probabilities among all labelled documents.
 
     Null labels and ids are ignored, an id that is labelled both ways counts as toxic, and repeated documents count
     once. Unless both classes occur, every text gets the same score: 0.25 if none is toxic, otherwise 0.75.
     """
     known = materialize(_known_labels(docs, labels, id_col, label_col))
-    examples = materialize(_example_terms(docs, known, id_col, text_col, max_examples, seed))
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    examples = _example_terms(docs, known, id_col, text_col, max_examples, seed)
+    # One partition at a time, in an order that partitioning doesn't change.
+    rows = sorted(materialize(examples).toLocalIterator(prefetchPartitions=True))
+    total, toxic = len(rows), sum(row.toxic for row in rows)
     if toxic in (0, total):
         return ToxicityModel(np.zeros(0, np.int64), np.log(3 if toxic else 1 / 3), np.zeros(0), np.zeros((0, rank)))
 
-    terms, candidates = _choose_terms(examples, total, toxic, max_terms)
-
-    def as_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            position = _positions(batch["terms"].flatten().to_numpy(), terms)
-            present = np.zeros((batch.num_rows, len(terms) + 1), dtype=bool)
-            present[pc.list_parent_indices(batch["terms"]).to_numpy(), position] = True
-            bits = pa.array([row.tobytes() for row in np.packbits(present, axis=1)], pa.binary())
-            yield pa.record_batch({"toxic": batch["toxic"], "bits": bits})
-
-    rows = sorted(examples.mapInArrow(as_bits, "toxic boolean, bits binary").collect())
-    packed = np.frombuffer(b"".join(row.bits for row in rows), np.uint8).reshape(len(rows), -1)
-    present = np.unpackbits(packed, axis=1, count=len(terms))
-    is_toxic = np.array([row.toxic for row in rows])
-    prior = _own_evidence(present, is_toxic, candidates)
-    used, bias, weights, factors = _fit_machine(present, is_toxic, prior, rank, penalty, seed)
+    sample = Sample([np.frombuffer(row.terms, "<u4") for row in rows], np.array([row.toxic for row in rows]))
+    del rows
+    used, bias, weights, factors = fit_machine(sample, rank, penalty, seed)
     all_total, all_toxic = known.agg(F.count("*"), F.count_if("toxic")).first()
     oversampling = (toxic / all_toxic) / ((total - toxic) / (all_total - all_toxic))
-    return ToxicityModel(terms[used], bias - float(np.log(oversampling)), weights, factors)
+    return ToxicityModel(sample.terms[used].astype(np.int64), bias - float(np.log(oversampling)), weights, factors)
 
 
 def _known_labels(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
@@ -133,116 +118,25 @@ def _example_terms(
             for part in text_slices(batch["text"]):
                 piece = batch[part]
                 text, term = _distinct_pairs(*_hashed_terms(piece["text"]))
-                bounds = offsets_of(np.bincount(text, minlength=piece.num_rows)).astype(np.int32)
-                yield piece.select(["id", "toxic"]).append_column("terms", pa.ListArray.from_arrays(bounds, term))
+                bounds = offsets_of(np.bincount(text, minlength=piece.num_rows))
+                yield piece.select(["id", "toxic"]).append_column("terms", binary_array(term.astype("<u4"), bounds))
 
     id_type = texts.schema["id"].dataType.simpleString()
-    examples = chosen.mapInArrow(with_terms, f"id {id_type}, toxic boolean, terms array<bigint>")
+    examples = chosen.mapInArrow(with_terms, f"id {id_type}, toxic boolean, terms binary")
     return examples.groupBy("id", "toxic").agg(F.max("terms").alias("terms")).drop("id")
 
 
-def _choose_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> tuple[np.ndarray, int]:
-    """The chosen terms, and among how many they were chosen."""
-    counts = materialize(
-        examples.select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic"))
-        .where(F.col("texts") > 1)
-    )
-    texts, hits = F.col("texts"), F.col("toxic")
-    information = -_log_likelihood(F.lit(toxic), F.lit(total))
-    information += _log_likelihood(hits, texts) + _log_likelihood(toxic - hits, total - texts)
-    frequent = counts.orderBy(F.desc("texts"), "term").limit(max_terms // 4)
-    telling = counts.orderBy(F.desc(information), "term").limit(max_terms - max_terms // 4)
-    return np.array(sorted({row.term for row in frequent.union(telling).collect()}), dtype=np.int64), counts.count()
-
-
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in (hits, trials - hits))
-
-
-def _own_evidence(present: np.ndarray, toxic: np.ndarray, candidates: int) -> np.ndarray:
-    """Each term's log odds ratio, times the probability that it is more than the luckiest of `candidates` terms."""
-    with_term = np.stack([present[own].sum(axis=0) for own in (toxic, ~toxic)]).astype(float)
-    table = np.stack([with_term, np.array([[toxic.sum()], [(~toxic).sum()]]) - with_term])
-    expected = table.sum(axis=0) * table.sum(axis=1, keepdims=True) / len(toxic)
-    information = (table * np.log((table + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
-    log_odds = np.log((table[:, 0] + 0.5) / (table[:, 1] + 0.5))
-    is_real = _sigmoid(information - np.log(candidates + 1))
-    return np.where(is_real > 0.5, is_real * (log_odds[0] - log_odds[1]), 0).astype(np.float32)
-
-
-def _fit_machine(
-    present: np.ndarray, toxic: np.ndarray, prior: np.ndarray, rank: int, penalty: float, seed: int, steps: int = 400
-) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
-    """Minimise the logistic loss by proximal Adam, with a lasso on weights and a group lasso on vectors.
-
-    Weights are drawn towards `prior`, so an insult keeps its weight even if it never occurs without another. Terms that
-    explain nothing leave the model, or their noise would add up in long texts. Chance associations grow with the root
-    of a term's count, and so does its penalty.
-    """
-    used = np.arange(present.shape[1])
-    terms = np.random.default_rng(seed).normal(0, 0.02, (len(used), 1 + rank)).astype(np.float32)
-    terms[:, 0] = 0
-    bias = float(np.log(toxic.mean() / (1 - toxic.mean())))
-    momentum, scale = np.zeros_like(terms), np.zeros((len(used), 2), np.float32)
-    chance = penalty * np.sqrt(present.sum(axis=0, dtype=np.float32) + 1)[:, None] * np.array([1, 2], np.float32)
-    for step in range(1, steps + 1):
-        error, gradient = _errors_and_gradient(present, toxic, bias, prior + terms[:, 0], terms[:, 1:])
-        bias -= 0.5 * float(error.sum() / (1 + np.abs(error).sum()))
-
-        momentum += 0.2 * (gradient - momentum)
-        scale += 0.1 * (_lengths(gradient) ** 2 - scale)
-        pace = np.array([0.3, 0.1], np.float32) * min(1, 2 - 2 * step / (steps + 1))
-        pace = pace / (np.sqrt(scale / (1 - 0.9**step)) + chance)
-        terms -= np.repeat(pace, [1, rank], axis=1) * momentum
-        shrinkage = pace * chance * min(1, step / 50) / (_lengths(terms) + 1e-12)
-        terms *= np.repeat(np.maximum(0, 1 - shrinkage), [1, rank], axis=1)
-
-        if step % 100 == 0:
-            alive = (prior != 0) | terms.any(axis=1) | (np.abs(gradient[:, 0]) > chance[:, 0] / 2)
-            used, prior, terms, present = used[alive], prior[alive], terms[alive], present.compress(alive, axis=1)
-            momentum, scale, chance = momentum[alive], scale[alive], chance[alive]
-    return used, bias, (prior + terms[:, 0]).astype(float), terms[:, 1:].astype(float)
-
-
-def _errors_and_gradient(
-    present: np.ndarray, toxic: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's predicted less its true label, and the loss's gradient for each term's weight and vector."""
-    linear = np.column_stack([weights - 0.5 * (factors**2).sum(axis=1), factors])
-    error, gradient = np.empty(len(toxic), np.float32), np.zeros_like(linear)
-    for first in range(0, len(toxic), _BLOCK_EXAMPLES):
-        rows = slice(first, first + _BLOCK_EXAMPLES)
-        block = present[rows].astype(np.float32)
-        sums = block @ linear
-        error[rows] = _sigmoid(bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1)) - toxic[rows]
-        sums[:, 0] = 1
-        gradient += ((error[rows, None] * sums).T @ block).T
-    gradient[:, 1:] -= gradient[:, :1] * factors
-    return error, gradient
-
-
-def _lengths(terms: np.ndarray) -> np.ndarray:
-    """The size of each term's weight and of its vector."""
-    return np.column_stack([np.abs(terms[:, 0]), np.linalg.norm(terms[:, 1:], axis=1)])
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each occurrence of a word or stem: the number of its text, and a 40-bit hash."""
+    """Each occurrence of a word or stem: the number of its text, and a 32-bit hash."""
     words = split_words(texts)
     text, has_stem = words.text_numbers(), words.lengths > STEM_BYTES
     hashes = np.concatenate([words.hashes(), words.hashes(STEM_BYTES)[has_stem] * GOLDEN])
-    return np.concatenate([text, text[has_stem]]), (hashes >> np.uint64(24)).view(np.int64)
+    return np.concatenate([text, text[has_stem]]), (hashes >> np.uint64(32)).view(np.int64)
 
 
 def _distinct_pairs(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs, _ = tally(text << 40 | term)
-    return pairs >> 40, pairs & ((1 << 40) - 1)
+    pairs, _ = tally(text << 32 | term)
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _positions(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
