@@ -1,5 +1,6 @@
 """Main text and site templates. The pages are made up."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -37,8 +38,16 @@ from wakeline.llm.markup import main_text
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p><p>d<a href='", "a\n\nb\n\nc\n\nd"),
         ("<div>" * 30_000 + "deep", "deep"),
         ("<p>a" + '<a b="' * 30_000, "a"),
+        (
+            '<article><p id="related-work">A</p><div id="market-share">B</div><p id="social-history">C</p></article>',
+            "A\n\nB\n\nC",
+        ),
+        ('<div class="post has-comments"><p>Body</p></div><div class="comment-list">Remark</div>', "Body"),
+        ('<article><p>Body text</p><div class="share-this"><a href=/>Tell</a></div></article>', "Body text"),
+        ("<main><h1>Head</h1><p>By us</p><div><article><p>Body</p></article></div></main>", "Head\n\nBody"),
+        ("<header><h1>Site</h1></header><article><p>Body text</p></article>", "Body text"),
     ],
-    ids=range(13),
+    ids=range(18),
 )
 def test_markup_alone(html, text):
     assert main_text(html, {}) == text
@@ -79,3 +88,35 @@ def test_a_box_on_few_pages_of_a_large_host_is_removed(spark):
         for n, story in enumerate(stories)
     ]
     assert [row.text for row in sorted(extract_main_text(table(spark, "pages", pages)).collect())] == stories
+
+
+def test_revisions_of_a_story_keep_its_body(spark):
+    rng, pages, expected = Random(10), [], []
+    promotion = f'<div class="x1">{prose(rng, 8)}</div>'
+    for number in range(300):
+        revisions, opening = [(3, '<p class="body">'), (3, "<div>")][number] if number < 2 else (1, "<p>")
+        paragraphs = [prose(rng, 10) for _ in range(10)]
+        for revision in range(revisions):
+            body = "".join(f"{opening}{paragraph}</{opening[1:].split()[0].strip('>')}>" for paragraph in paragraphs)
+            html = f"<article><h1>Story {number}.{revision}</h1>{body}{promotion * (number % 50 < 2)}</article>"
+            pages.append({"page_id": len(pages), "url": f"http://site.test/{len(pages)}", "html": html})
+            expected.append("\n\n".join([f"Story {number}.{revision}", *paragraphs]))
+    assert [row.text for row in sorted(extract_main_text(table(spark, "pages", pages)).collect())] == expected
+
+
+def test_recurrence_alone_removes_what_plain_counting_says(spark):
+    rng = Random(11)
+    boxes = [(rng.choice(["nav", "footer", "div", "aside"]), prose(rng, 4)) for _ in range(60)]
+    pages = [(f"site{rng.randrange(3)}.test", rng.sample(boxes, 4), prose(rng, 60)) for _ in range(100)]
+    counts = Counter((host, box) for host, own, _ in pages for box in own)
+    rows = [
+        {
+            "page_id": number,
+            "url": f"http://{host}/{number}",
+            "html": "".join(f"<{tag}>{text}</{tag}>" for tag, text in [*own, ("p", story)]),
+        }
+        for number, (host, own, story) in enumerate(pages)
+    ]
+    found = sorted(extract_main_text(table(spark, "pages", rows), trust_markup=False).collect())
+    left = [[*(box[1] for box in own if counts[host, box] < 3), story] for host, own, story in pages]
+    assert [row.text for row in found] == ["\n\n".join(blocks) for blocks in left]

@@ -22,23 +22,27 @@ def extract_main_text(
     min_pages: int = 3,
     min_share: float = 0.005,
     site_wide_share: float = 0.8,
+    trust_markup: bool = True,
 ) -> DataFrame:
     """Add `text`: the article's blocks in page order, each with single spaces, joined by blank lines.
 
     Every block element's subtree is hashed, and Spark counts each hash over the pages of its host, where copies of one
-    story count once. A subtree on at least `min_pages` pages is template and is deleted, however large the host.
-    Bare paragraphs and headings, which articles do share, must be on twice `min_pages` and on `site_wide_share` of it.
-    Counting cannot find reader comments, changing adverts or the template of a host with one page, so whatever tags,
-    roles and class names declare to be such is deleted as well. `min_share` changes no result: what is on that share of
-    a host is listed once for the host, and rarer boxes are joined to the pages that have them.
+    story count once. A subtree on at least `min_pages` pages is template and is deleted, however large the host. Bare
+    paragraphs and headings, which articles do share, must be on twice `min_pages` and on `site_wide_share` of it. So
+    must boxes inside the story that look like its own paragraphs or are most of it, as with revisions of one story.
+
+    Counting cannot find reader comments, changing adverts or the template of a host with one page. With `trust_markup`,
+    whatever tags, roles and whole class names declare to be such is deleted as well. `min_share` changes no result:
+    what is on that share of a host is listed once for the host, and rarer boxes are joined to the pages that have them.
 
     Null or empty HTML gives empty text. Pages without a host form no site. Broken, very long or deeply nested markup is
-    read to its end. Repeated rows are each returned, and a column named `text` is replaced.
+    read to its end. Repeated rows are each returned, an empty table stays empty, and a column named `text` is replaced.
     """
     host = url_host(F.col(url_col))
     rows = wrap(pages, site=F.when(host != "", F.xxhash64(host)), url=F.col(url_col), html=clean_text(html_col))
     rows = rows.withColumn("page", F.xxhash64("site", "html"))
-    templates, boxes = _site_templates(rows.where(F.col("site").isNotNull()), min_pages, min_share, site_wide_share)
+    on_sites = rows.where(F.col("site").isNotNull())
+    templates, boxes = _site_templates(on_sites, min_pages, min_share, site_wide_share, trust_markup)
 
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, sites: pa.Array, subtrees: pa.Array, site_wide: pa.Array, own: pa.Array) -> pa.Array:
@@ -47,18 +51,19 @@ def extract_main_text(
             if site not in template_of:
                 template_of[site] = dict(zip(subtrees[row].as_py() or (), site_wide[row].as_py() or ()))
             rare = dict.fromkeys(own[row].as_py() or (), False)
-            texts.append(markup.main_text(htmls[row].as_py(), rare | template_of[site] if rare else template_of[site]))
+            recurring = rare | template_of[site] if rare else template_of[site]
+            texts.append(markup.main_text(htmls[row].as_py(), recurring, trust_markup))
         return pa.array(texts, pa.string())
 
     rows = lookup_join(rows, boxes, ["page"], "left", spread_by=["url"])
-    joined = lookup_join(rows, templates, ["site"], "left", spread_by=["html"])
+    joined = lookup_join(rows, templates, ["site"], "left", spread_by=["url", "page"])
     # Marked as non-deterministic only so that later expressions read the column instead of computing it again.
     text = main_text.asNondeterministic()("html", "site", "template.subtree", "template.site_wide", "boxes")
     return unwrap(joined, text=text)
 
 
 def _site_templates(
-    rows: DataFrame, min_pages: int, min_share: float, site_wide_share: float
+    rows: DataFrame, min_pages: int, min_share: float, site_wide_share: float, trust_markup: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Each `site`'s `template`, a list of `subtree` hashes and whether they are `site_wide`, and each `page`'s `boxes`.
 
@@ -68,7 +73,7 @@ def _site_templates(
 
     def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashed = [markup.subtree_hashes(html.as_py()) for html in batch["html"]]
+            hashed = [markup.subtree_hashes(html.as_py(), trust_markup) for html in batch["html"]]
             stories = pa.array([story for story, *_ in hashed], pa.int64())
             subtrees, boxes = (pa.array([list(own[n]) for own in hashed], pa.list_(pa.int64())) for n in (1, 2))
             yield pa.record_batch(

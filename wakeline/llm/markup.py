@@ -1,6 +1,7 @@
 """Reading one HTML page into hashed subtrees and blocks of text, inside a task. Broken markup never raises."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from hashlib import blake2b
 from html import unescape
@@ -41,53 +42,127 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     "sponsor sponsored subscribe widget".split()
 )
 
+# Words that may stand beside those in one name, as in `ad-slot` or `relatedPosts`, without changing its meaning.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons col column container content form global icons inner item items "
+    "left link links list main media outer page panel post posts primary reader right section secondary signup site "
+    "slot stories tools top unit user wrap wrapper".split()
+)
+_KNOWN_WORDS = _FURNITURE_WORDS | _HEADER_WORDS | _LAYOUT_WORDS
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+
 
 class Element:
-    """`content` holds text and child elements. `digest` and `size`, the characters of text, cover the whole subtree."""
+    """`content` holds text and child elements. `digest` and `size`, the characters of text, cover the whole subtree.
+
+    `own_size` leaves out the blocks inside. `words` come from those of its class names, id and role that have no other
+    words than known ones. From names such as `market-share`, which may mean anything, come only `hints`.
+    """
 
-    __slots__ = ("tag", "words", "parent", "content", "digest", "size", "link_size", "holds_story", "removed")
+    __slots__ = ("tag", "kind", "words", "hints", "parent", "content", "removed")
+    __slots__ += ("digest", "size", "own_size", "link_size", "holds_story")
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
-        self.tag, self.parent, self.content, self.words, self.removed = tag, parent, [], set(), False
+        self.tag, self.kind, self.parent, self.content, self.removed = tag, tag, parent, [], False
+        self.words = self.hints = frozenset()
         if attributes and tag != "a":
             for name, *values in _ATTRIBUTE.findall(attributes):
                 name, value = name.lower(), "".join(values)
                 if name in ("class", "id", "role", "itemprop"):
-                    self.words.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", value))
+                    self._read_names(value)
+                if name == "class":
+                    self.kind = f"{tag} {value}"
                 self.removed |= name == "hidden" or (name == "style" and "display:none" in value.replace(" ", ""))
 
+    def _read_names(self, names: str) -> None:
+        for name in names.split():
+            words = frozenset(word.lower() for word in _WORD.findall(name))
+            if words <= _KNOWN_WORDS:
+                self.words |= words
+            else:
+                self.hints |= words - _LAYOUT_WORDS & _KNOWN_WORDS
+
 
-def subtree_hashes(html: str) -> tuple[int, set[int], set[int]]:
+def subtree_hashes(html: str, trust_markup: bool = True) -> tuple[int, set[int], set[int]]:
     """Hashes of the page's story, by which its copies are told, of each block subtree with text, and of the boxes."""
     elements = _parse(html)
     blocks = [element for element in elements if element.size and element.tag in _BLOCKS]
-    subtrees = {_as_long(element.digest) for element in blocks}
-    boxes = {_as_long(element.digest) for element in blocks if element.tag in _BOXES or element.words}
-    _remove_furniture(elements)
+    if trust_markup:
+        _remove_furniture(elements)
+    subtrees, boxes = ({_as_long(element.digest) for element in own} for own in (blocks, filter(_is_box, blocks)))
     return _as_long(_story(elements).digest), subtrees, boxes
 
 
-def main_text(html: str, recurring: Mapping[int, bool]) -> str:
+def main_text(html: str, recurring: Mapping[int, bool], trust_markup: bool = True) -> str:
     """The page's story without its site's template: `recurring` subtrees, and whether each is on nearly every page.
 
-    Articles repeat each other's paragraphs too. So bare prose, and a subtree that is most of the story, go only if
-    they are on nearly every page.
+    Without `trust_markup`, no tag or name removes anything, and all that doesn't recur is kept.
     """
     elements = _parse(html)
-    template = [element for element in elements if element.tag in _BLOCKS and _as_long(element.digest) in recurring]
-    _remove_furniture(elements)
+    template = {element for element in elements if element.tag in _BLOCKS and _as_long(element.digest) in recurring}
     for element in template:
         element.removed |= recurring[_as_long(element.digest)]
+    if trust_markup:
+        _remove_furniture(elements)
     story = _story(elements)
-    for element in template:
-        element.removed |= bool(element.tag in _BOXES or element.words) and 2 * element.size <= story.size
-    if story.tag != "article":
+    _remove_recurring_boxes(elements, story, template)
+    if trust_markup and story.tag != "article":
         for element in elements:
             element.removed |= element.tag in _BLOCKS and element.tag != "h1" and element.link_size > 0.9 * element.size
-    blocks = (" ".join(block.split()) for block in _blocks(story))
+    parts = [*_headline_before(story, elements), story] if trust_markup else elements[:1]
+    blocks = (" ".join(block.split()) for part in parts for block in _blocks(part))
     return "\n\n".join(block for block in blocks if block)
 
 
+def _is_box(element: Element) -> bool:
+    return element.tag in _BOXES or element.kind != element.tag or bool(element.words or element.hints)
+
+
+def _remove_recurring_boxes(elements: list[Element], story: Element, template: set[Element]) -> None:
+    """Articles repeat each other's paragraphs too, and revisions of a story repeat most of it.
+
+    So a box stays if it is most of the story. Within the story, so do all paragraphs of the kind that holds most of its
+    own text, and all boxes of a kind that together are most of it.
+    """
+    is_open, sizes, own_sizes = {story: True}, Counter(), Counter()
+    boxes = {element for element in template if _is_box(element) and 2 * element.size <= story.size}
+    for element in elements:
+        if element.parent in is_open:
+            is_left = is_open[element.parent] and not element.removed
+            is_open[element] = is_left and element not in boxes
+            if is_left and element in boxes:
+                sizes[element.kind] += element.size - element.link_size
+            elif is_left and element.own_size and element not in template:
+                own_sizes[element.kind] += element.own_size * (element.tag in _BLOCKS)
+    is_kept, own_size = {None: False}, own_sizes.total()
+    for element in elements:
+        is_kept[element] = is_kept[element.parent]
+        if element in boxes and is_open.get(element.parent):
+            is_paragraph = element.own_size and 2 * own_sizes[element.kind] > own_size
+            is_kept[element] = is_paragraph or 2 * sizes[element.kind] > story.size
+        element.removed |= element in boxes and not is_kept[element]
+
+
+def _headline_before(story: Element, elements: list[Element]) -> list[Element]:
+    """For an article without a headline, the last one before it in the main element, or else in its own box."""
+    if story.tag != "article":
+        return []
+    around = [story]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    scope = next((element for element in around if element.tag == "main"), story.parent)
+    in_story, headlines, has_begun = {scope: False}, [], False
+    for element in elements:
+        has_begun |= element is story
+        if element.parent in in_story and not element.removed and (element is story or element.tag != "article"):
+            in_story[element] = element is story or in_story[element.parent]
+            if element.tag == "h1" and in_story[element]:
+                return []
+            if element.tag == "h1" and not has_begun and element not in around:
+                headlines.append(element)
+    return headlines[-1:]
+
+
 def _as_long(digest: bytes) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
@@ -133,30 +208,36 @@ def _parse(html: str) -> list[Element]:
 
     for element in reversed(elements):
         digest, size, link_size = blake2b(element.tag.encode(), digest_size=8), 0, 0
-        element.holds_story = element.tag in ("article", "h1", "main")
+        element.holds_story, element.own_size = element.tag in ("article", "h1", "main"), 0
         for item in element.content:
             if isinstance(item, str):
                 digest.update((item := item.strip()).encode())
                 size += len(item)
+                element.own_size += len(item)
             elif item.size:
                 digest.update(item.digest)
                 size, link_size = size + item.size, link_size + item.link_size
                 element.holds_story |= item.holds_story
+                element.own_size += 0 if item.tag in _BLOCKS else item.own_size
         element.digest, element.size = digest.digest(), size
         element.link_size = size if element.tag == "a" else link_size
     return elements
 
 
 def _remove_furniture(elements: list[Element]) -> None:
-    """Remove what the markup itself declares not to be the article, unless it merely wraps most of the page."""
+    """Remove what the markup itself declares not to be the article, unless it merely wraps most of the page.
+
+    A mere hint counts only for an element that is mostly links.
+    """
     in_article = {None: False}
     for element in elements:
         in_article[element] = element.tag in ("article", "main") or in_article[element.parent]
-        is_header = element.tag == "header" or element.words & _HEADER_WORDS
+        words = element.words | element.hints if 2 * element.link_size > element.size else element.words
+        is_header = element.tag == "header" or words & _HEADER_WORDS
         heads_site = is_header and not (in_article[element] and element.holds_story)
-        if element.tag in _FURNITURE or element.words & _FURNITURE_WORDS or heads_site:
+        if element.tag in _FURNITURE or words & _FURNITURE_WORDS or heads_site:
             wraps_page = element.holds_story and 2 * element.size > elements[0].size
-            is_comments = bool(element.words & _COMMENT_WORDS) and element.tag not in ("article", "main")
+            is_comments = bool(words & _COMMENT_WORDS) and element.tag not in ("article", "main")
             element.removed |= is_comments or not wraps_page
 
 
