@@ -1,11 +1,14 @@
 """Rules come first, and reputation is shrunk from host to domain to suffix. The hosts are made up."""
 
+from collections import defaultdict
+from random import Random
+
 import pytest
 
 from tests.builders import frame_of
 from tests.llm.corpus import plan_of, table
 from wakeline.llm.queries import URL_RULES
-from wakeline.llm.url_filter import filter_urls
+from wakeline.llm.url_filter import Rule, filter_urls
 
 OUTCOMES = "url string, bad boolean"
 
@@ -57,3 +60,30 @@ def test_hosts_with_little_evidence_are_judged_by_their_domain(spark):
     assert {host: row.verdict for host, row in rows.items()} == expected
     assert all(0 < row.bad_rate_low < row.bad_rate < 1 for row in rows.values())
     assert rows["redeemed.spam.co.uk"].bad_rate == pytest.approx(0.01, abs=0.01)
+
+
+def test_reputations_equal_those_of_plain_loops_and_the_first_of_two_rules_as_long_wins(spark):
+    rng, outcomes = Random(1), []
+    for suffix, domain, host in ((s, d, h) for s in range(3) for d in range(4) for h in range(3)):
+        rate = 0.1 + 0.15 * suffix + 0.1 * domain + 0.25 * rng.random()
+        name = f"h{host}", f"d{domain}", f"s{suffix}"
+        outcomes += [(name, rng.random() < rate) for _ in range(rng.randint(1, 200))]
+
+    rates = {(): (sum(bad for _, bad in outcomes) + 0.5) / (len(outcomes) + 1)}
+    for labels in (1, 2, 3):
+        groups = defaultdict(list)
+        for name, bad in outcomes:
+            groups[name[-labels:]].append(bad)
+        evidence = {name: (len(own), sum(own), rates[name[1:]]) for name, own in groups.items()}
+        spread = [((k - n * p) ** 2 / (n * p * (1 - p)) - 1, n - 1) for n, k, p in evidence.values() if n > 1]
+        strength = sum(pages for _, pages in spread) / sum(excess for excess, _ in spread) - 1
+        rates |= {name: (k + strength * p) / (n + strength) for name, (n, k, p) in evidence.items()}
+
+    urls = {f"http://{'.'.join(name)}/": rate for name, rate in rates.items() if len(name) == 3}
+    long = "http://a.b.c/x/" + "y" * 1_000_000
+    labelled = frame_of(spark, [{"url": f"http://{'.'.join(name)}/", "bad": bad} for name, bad in outcomes], OUTCOMES)
+    rules = [Rule("block", "b.c", "/x/"), Rule("allow", "a.b.c", "/")]
+    pages = table(spark, "pages", pages_of([*urls, long]))
+    rows = {row.url: row for row in filter_urls(pages, labelled, rules).collect()}
+    assert {url: rows[url].bad_rate for url in urls} == pytest.approx(urls)
+    assert (rows[long].rule, rows[long].verdict, len(rows[long].path)) == ("b.c/x/", "block", 1_000_003)

@@ -57,7 +57,8 @@ def near_duplicate_classes(
 
     Words are lower-cased runs of letters and digits; `order_minhash` defines the similarity. Whole texts are compared.
     A null text is empty, and texts without a word are linked only to identical ones. Null ids count as largest.
-    Identical rows are each returned, with the same verdict. Columns named like the added ones are replaced.
+    Identical rows are each returned, with the same verdict. Columns named like the added ones are replaced, and an
+    empty table stays empty.
     """
     classified = _classify(docs, settings, id_col, text_col)
     return unwrap(classified, class_id=F.col("class_id"), kept=F.col("kept"))

@@ -57,12 +57,14 @@ def filter_urls(
     with the given `confidence`, more than `max_bad_rate` of its host's pages are bad. `outcomes` holds the evidence:
     a `url` and a boolean `bad` for each labelled page. See `host_reputation`.
 
-    A null URL, or one without `://`, has the empty host, which is judged like any other. Repeated pages are each
-    returned. With no outcomes only rules block. Columns named like the added ones are replaced.
+    A null URL, or one without `://`, has the empty host, which is judged like any other. URLs may have any length.
+    Repeated pages are each returned, and an empty table stays empty. With no outcomes only rules block. Columns named
+    like the added ones are replaced.
     """
     urls = wrap(pages, host=url_host(F.col(url_col)), path=url_path(F.col(url_col)))
+    urls = urls.withColumn("draw", F.xxhash64(F.to_json("row")))
     hosts = host_reputation(urls.select("host"), outcomes, confidence, compound_suffixes)
-    judged = lookup_join(urls, hosts.select("host", "bad_rate", "bad_rate_low"), ["host"], spread_by=["path"])
+    judged = lookup_join(urls, hosts.select("host", "bad_rate", "bad_rate_low"), ["host"], spread_by=["draw"])
     rule = _deciding_rule(F.col("host"), F.col("path"), rules)
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
     return unwrap(
