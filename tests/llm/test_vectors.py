@@ -26,7 +26,7 @@ def test_search_finds_what_comparing_all_rows_finds(spark, count, shard_values):
     points[::3], points[1, 3:] = points[0], 0
     vectors = points.tolist()
     vectors[1] = vectors[1][:3]
-    items = embeddings(spark, [*vectors, *UNUSABLE, [3e38] * 6, vectors[0]], [*range(count + 5), None])
+    items = embeddings(spark, [*vectors, *UNUSABLE, vectors[0]], [*range(count + 4), None])
     items = items.withColumn("embedding", search.quantize(F.col("embedding"), 256))
     found = search.top_k_search(items, items.where("vec_id % 20 <= 1"), 5, shard_values=shard_values, leaf_points=4)
 
@@ -42,6 +42,17 @@ def test_search_finds_what_comparing_all_rows_finds(spark, count, shard_values):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_a_huge_vector_is_scored_exactly_or_refused_and_repeated_rows_each_count(spark):
+    def best(vectors: list, ids: list) -> list[tuple]:
+        items = embeddings(spark, vectors, ids).withColumn("embedding", search.quantize(F.col("embedding"), 256))
+        return sorted(map(tuple, search.top_k_search(items, items, 2).collect()))
+
+    vectors, score = [[2.0**40, 1.0], [1.0, 3.0], [1.0, 3.0]], 2**56 + 3 * 2**16
+    assert best(vectors, [1, 2, 2]) == [(1, 1, 2, score), (1, 2, 2, score), (2, 1, 1, score), (2, 1, 1, score)]
+    with pytest.raises(OverflowError):
+        best([[3e38, 0.0], [2.0, 0.0]], [1, 2])
+
+
 def test_boxes_and_a_floor_spare_most_leaves():
     class Counting(np.ndarray):
         leaves = 0
@@ -60,7 +71,7 @@ def test_boxes_and_a_floor_spare_most_leaves():
     assert Counting.leaves <= 1
 
 
-@pytest.mark.parametrize("cell_values", [1200, 1 << 20])
+@pytest.mark.parametrize("cell_values", [200, 1200, 1 << 20])
 def test_links_and_components_are_those_of_all_pairs(spark, cell_values):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 20))

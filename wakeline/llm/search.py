@@ -8,6 +8,7 @@ there to all the others, which then prune from their first step and return only
 
 import io
 import math
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -55,13 +56,15 @@ def top_k_search(
     id are left out, and fewer than `k` rows are returned if there are no more. A shard, like a block of queries, holds
     about `shard_values` components, dealt by hash so that equal vectors don't gather.
 
-    Shorter vectors are padded with zeros. Rows take no part if their id, vector or a component is null, or if the
-    vector's product with itself overflows 64 bits. Repeated items each rank, and repeated queries are each answered.
+    Shorter vectors are padded with zeros. Rows take no part if their id, vector or a component is null. Repeated items
+    each rank, and repeated queries are each answered. Without items or queries the result is empty, and other columns
+    are ignored. If a query and an item are so long that their score might not fit 64 bits, `OverflowError` is raised.
     """
     items, queries = (_usable(rows, id_col, vector_col) for rows in (items, queries))
     (item_count, item_width), (query_count, query_width) = (
         rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (items, queries)
     )
+    _check_lengths(items, queries)
     dimensions = max(item_width or 1, query_width or 1)
     shards, blocks = (max(1, math.ceil(count * dimensions / shard_values)) for count in (item_count, query_count))
 
@@ -112,8 +115,19 @@ def top_k_search(
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("id").isNotNull() & (square < 9.2e18))
+    return rows.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
+
+
+def _check_lengths(items: DataFrame, queries: DataFrame) -> None:
+    """No score exceeds the product of the two lengths. The longest may be on both sides, but never meets itself."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    longest = (
+        rows.groupBy("id").agg(F.max(length).alias("length")).orderBy(F.desc("length")).take(2)
+        for rows in (items, queries)
+    )
+    for item, query in product(*longest):
+        if item.id != query.id and item.length * query.length >= 9.2e18:
+            raise OverflowError(f"The score of item {item.id} for query {query.id} may not fit 64 bits")
 
 
 def build_tree(ids: np.ndarray, points: np.ndarray, leaf_points: int) -> KdTree:
