@@ -15,10 +15,10 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm.files import filesystem_of
 from wakeline.llm.words import clean_text, text_slices
 from wakeline.operators.joins import lookup_join
 from wakeline.sources.files import Folder
@@ -68,7 +68,8 @@ def write_archive(
     largest id is a response, and the others are revisits of it. Only digests are shuffled to find them.
 
     Null HTML is an empty payload. A null URL is stored as `about:blank`; spaces and control characters in URLs are
-    percent-encoded. A page without an id is always a response, and so is every repeat of a response's row.
+    percent-encoded. A page without an id is always a response, and so is every repeat of a response's row. A page of
+    any length is one record. An empty table gives an empty index and no record files, and other columns are ignored.
     """
     target = Folder(pages.sparkSession, folder)
     records_uri = target / "records"
@@ -117,7 +118,7 @@ def read_records(selection: DataFrame, folder: str, *, max_gap: int = 1 << 16, m
     records_uri = Folder(selection.sparkSession, folder) / "records"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _filesystem(records_uri)
+        filesystem, root = filesystem_of(records_uri)
         for batch in batches:
             offsets, lengths = batch["offset"].to_numpy(), batch["length"].to_numpy()
             for name, part in coalesce_ranges(batch["file"].to_pylist(), offsets, lengths, max_gap, max_read):
@@ -172,16 +173,9 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{field.name} {'bigint' if field.type == pa.int64() else field.type}" for field in schema)
 
 
-def _filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Hadoop writes local URIs with one slash and without escapes, and calls S3 `s3a`."""
-    if uri.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _write_files(rows: Iterator[dict], records_uri: str, date: str, file_bytes: int) -> Iterator[list[dict]]:
     """Write the rows to files of about `file_bytes`, and yield their index entries in lists."""
-    filesystem, root = _filesystem(records_uri)
+    filesystem, root = filesystem_of(records_uri)
     row = next(rows, None)
     while row:
         filesystem.create_dir(root)
