@@ -21,6 +21,8 @@ _REQUIRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Otherwise a small cached batch keeps as many partitions as the largest shuffle has.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch on its way to Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
