@@ -1,8 +1,12 @@
 """Held-out accuracy and the back-off of language identification, on made-up languages."""
 
+import math
+from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
+import regex
 
 from tests.llm.corpus import SYLLABLES, document, prose, table
 from wakeline.llm.language import fit_languages, identify_languages
@@ -58,3 +62,50 @@ def test_the_bound_changes_no_result(spark):
 
 def test_without_training_rows_every_language_is_undetermined(spark):
     assert identified(spark, fit_languages(table(spark, "documents", [])), ["ka", None]) == [("und", 0), ("und", 0)]
+
+
+def plain_identifier(rows: list[dict], languages: list[str]):
+    """The method with dictionaries. Order 0 holds whole words."""
+
+    def split(text: str | None) -> list[str]:
+        return regex.findall(r"[\p{L}\p{M}]+", (text or "").lower())
+
+    def features(word: str, order: int) -> list[str]:
+        padded = f" {word} " if order > 1 else word
+        return [padded[at : at + order] for at in range(len(padded) - order + 1)] if order else [word]
+
+    counts = [{language: Counter() for language in languages} for _ in range(6)]
+    for row in rows:
+        for order, own in enumerate(counts):
+            own[row["lang"]].update(key for word in split(row["text"]) for key in features(word, order))
+    totals = [{language: own.total() for language, own in table.items()} for table in counts]
+    floors = [min(min(own.values()) / own.total() for own in table.values()) / 2 for table in counts]
+
+    def gains(word: str) -> np.ndarray:
+        for order in (0, 5, 4, 3, 2, 1):
+            keys = features(word, order)
+            found = [[counts[order][own][key] / totals[order][own] for own in languages] for key in keys]
+            if known := [shares for shares in found if any(shares)]:
+                return np.log(np.maximum(np.array(known) / floors[order], 1)).mean(axis=0)
+        return np.zeros(len(languages))
+
+    def identify(text: str | None) -> tuple:
+        words = Counter(split(text))
+        if not words:
+            return "und", 0
+        sums = sum(n * gains(word) for word, n in words.items())
+        score = 1 / np.exp((sums - sums.max()) / math.sqrt(words.total())).sum()
+        return languages[sums.argmax()], pytest.approx(score, rel=1e-4)
+
+    return identify
+
+
+@pytest.mark.parametrize("max_entries", [0, 900, 2_000_000])
+def test_predictions_equal_those_of_plain_dictionaries(spark, max_entries):
+    rng = Random(6)
+    rows = [document(n, prose(rng, 200, lang), lang) for n, lang in enumerate([*SYLLABLES] * 9)]
+    rows += rows[:4]
+    texts = [None, "", "12 %", "中文", *(prose(rng, count, lang) for lang in SYLLABLES for count in (1, 2, 3, 9))]
+    texts += [f"{prose(rng, 2)} {prose(rng, 2, 'lo')} kalo kalo xka" for _ in range(9)] * 2 + [prose(rng, 90) * 2_000]
+    model = fit_languages(table(spark, "documents", rows), max_entries=max_entries)
+    assert identified(spark, model, texts) == list(map(plain_identifier(rows, model.languages), texts))

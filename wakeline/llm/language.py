@@ -2,22 +2,28 @@
 
 A word that any language knows scores its log frequency in each language. An unseen word scores the mean of its
 longest n-grams that some language knows. A text is in the language whose words score highest in total.
+
+Every count is kept. Tasks hold the frequent entries, and only what those lack is joined: a text's rare words, each once
+with its count, and the rare n-grams of the words that turn out to be unseen.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, tally
+from wakeline.llm.arrays import GOLDEN, list_array, mix, offsets_of, owners, ranges, tally
 from wakeline.llm.frames import unwrap, wrap
 from wakeline.llm.words import SLICE_BYTES, clean_text, hash_strings, split_words, text_slices
-from wakeline.operators.joins import lookup_join
-from wakeline.sources.scratch import materialize
+from wakeline.operators.joins import lookup_join, salted_join
+from wakeline.operators.versions import keep_greatest
+from wakeline.sources.scratch import materialize, materialized
 
 UNDETERMINED = "und"
 
@@ -26,17 +32,16 @@ _WORDS = 0
 
 
 class LanguageModel(NamedTuple):
-    """`languages`, most common first, and a sparse table for words and for each order of n-grams.
+    """`languages`, most common first, and a sparse table of the frequent words and of each order of frequent n-grams.
 
     A table has sorted `keys`; the entries of key `i` are `bounds[i]` up to `bounds[i + 1]` of `language` and `gain`.
-    A gain is a log frequency above the floor that a language without the entry gets.
-
-    If `tables` lack any key, `stored` has the `gains` in all languages for every `order` and `key`.
+    A gain is a log frequency above the floor that a language without the entry gets. For each order whose table lacks
+    any key, `rare` has the other keys with their `gains` in all languages.
     """
 
     languages: list[str]
     tables: dict[int, dict[str, np.ndarray]]
-    stored: DataFrame | None = None
+    rare: dict[int, DataFrame]
 
 
 def fit_languages(
@@ -49,163 +54,202 @@ def fit_languages(
 ) -> LanguageModel:
     """Count the words of all labelled documents, and the n-grams of those words up to `max_order` characters.
 
-    Every count is kept. The most frequent entries, at most `max_entries`, are broadcast, and the others are joined from
-    a table that lasts as long as the application. Rows with a null label or no word are ignored.
+    The most frequent entries, at most `max_entries`, are collected, and the others stay in a table that lasts as long
+    as the application. The bound changes no result. Rows with a null label or no word are ignored, and repeated rows
+    count each time.
     """
     examples = docs.where(F.col(label_col).isNotNull()).select(
         F.col(label_col).cast("string").alias("language"), clean_text(text_col).alias("text")
     )
-    words = (
-        examples.mapInArrow(_count_words, "language string, word string, n bigint")
-        .groupBy("language", "word")
-        .agg(F.sum("n").alias("n"))
-    )
-
-    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["word"]):
-                yield from _features(batch[part], max_order).to_batches()
+    labels = sorted(name for (name,) in examples.select("language").distinct().collect())
+    if not labels:
+        return LanguageModel([], {}, {})
+    counts = _count_features(examples, labels, max_order)
+    cells = counts.select("order", F.posexplode("n").alias("label", "n")).where(F.col("n") > 0)
+    sizes = cells.groupBy("order", "label").agg(F.sum("n").alias("total"), F.min("n").alias("least")).collect()
+    by_size = [label for _, label in sorted((-size.total, size.label) for size in sizes if size.order == 1)]
+    if not by_size:
+        return LanguageModel([], {}, {})
+
+    units = np.ones((max_order + 1, len(labels)))
+    for size in sizes:
+        floor = min(other.least / other.total for other in sizes if other.order == size.order)
+        units[size.order, size.label] = size.total * floor / 2
+    gains = (F.log(F.col("n")[label] / F.lit(units[:, label].tolist())[F.col("order")]) for label in by_size)
+    entries = counts.select("order", "key", F.array(*map(F.zeroifnull, gains)).cast("array<float>").alias("gains"))
 
-    features = materialize(
-        words.mapInArrow(count_features, "language string, order bigint, key bigint, n bigint")
-        .groupBy("language", "order", "key")
-        .agg(F.sum("n").alias("n"))
-    )
-    sizes = features.groupBy("language", "order").agg(F.sum("n").alias("total"), F.min("n").alias("least")).collect()
-    languages = [name for _, name in sorted((-size.total, size.language) for size in sizes if size.order == 1)]
-    if not languages:
-        return LanguageModel([], {})
-    stored = materialize(_gains(features, sizes, languages))
-    frequent = _most_frequent(stored, max_entries // (max_order + 1)).toArrow()
-    orders = pc.unique(frequent["order"]).to_pylist()
-    tables = {order: _table(frequent.filter(pc.field("order") == order)) for order in orders}
-    return LanguageModel(languages, tables, stored if frequent.num_rows < stored.count() else None)
+    orders, level = range(max_order + 1), F.floor(12 * F.array_max("gains"))
+    lines = _highest_rare_levels(entries, level, max_entries // len(orders))
+    is_rare = level <= F.lit([lines.get(order, -1) for order in orders])[F.col("order")]
+    frequent = entries.where(~is_rare).toArrow()
+    tables = {order: _table(frequent.filter(pc.field("order") == order), len(by_size)) for order in orders}
+    rare = {order: entries.where(is_rare & (F.col("order") == order)) for order in lines}
+    return LanguageModel([labels[label] for label in by_size], tables, rare)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add `language` and `language_score`, the confidence from 0 to 1, judged on the whole text.
+    """Add `language` and `language_score`, the confidence from 0 to 1, judged on the whole text, however long.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model has no language. Ties,
-    as for a script never seen, go to the most common language. Every row is kept; columns of those names are replaced.
+    A text that is null or has no letter is `und` with score 0, as is every text if the model has no language. Ties, as
+    for a script never seen, go to the most common language. Every row is kept, repeated ones too, an empty table stays
+    empty, and columns of those names are replaced.
     """
-    if model.stored is not None:
-        return _identify_by_join(docs, model, text_col)
-    tables = docs.sparkSession.sparkContext.broadcast(model.tables)
-    names = [*model.languages, UNDETERMINED]
-
-    @F.arrow_udf("language string, score double")
-    def identify(texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-        if len(names) > 1:
-            for part in text_slices(texts, 4 * SLICE_BYTES):
-                best[part], score[part] = _best_languages(texts[part], tables.value, len(names) - 1)
-        no_letter = ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best[no_letter], score[no_letter] = len(names) - 1, 0
-        return pa.StructArray.from_arrays([pa.array(names).take(best), pa.array(score)], ["language", "score"])
-
-    # Marked as non-deterministic only so that both fields, and later filters, read one result.
-    found = docs.withColumn("language", identify.asNondeterministic()(clean_text(text_col)))
-    return found.withColumns({"language_score": F.col("language.score"), "language": F.col("language.language")})
-
-
-def _identify_by_join(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
-    """Score the frequent words of each text in its task, and all its other words from the stored table."""
-    languages = len(model.languages)
-    tables = docs.sparkSession.sparkContext.broadcast({k: v for k, v in model.tables.items() if k == _WORDS})
+    if not model.languages:
+        return unwrap(wrap(docs), language=F.lit(UNDETERMINED), language_score=F.lit(0.0))
+    languages, tables = len(model.languages), docs.sparkSession.sparkContext.broadcast(model.tables)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], 4 * SLICE_BYTES):
-                yield _frequent_and_rare(batch[part], tables.value, languages)
-
-    rows = wrap(docs, digest=F.xxhash64(clean_text(text_col)), text=clean_text(text_col))
-    schema = "digest long, has_letter boolean, words long, gains array<double>, rare array<string>"
-    texts = materialize(rows.select("digest", "text").mapInArrow(split, schema).dropDuplicates(["digest"]))
-    rare = texts.select("digest", F.explode("rare").alias("word"))
-    word_gains = materialize(_stored_gains(materialize(rare.select("word").distinct()), model.stored, languages))
-    parts = lookup_join(rare, word_gains, ["word"], spread_by=["digest"]).drop("word")
-    sums = texts.drop("rare").unionByName(parts, allowMissingColumns=True).groupBy("digest").agg(
-        F.max("has_letter").alias("has_letter"), F.max("words").alias("words"), _summed(languages).alias("gains")
+            for part in text_slices(batch["text"], 2 * SLICE_BYTES):
+                yield _frequent_and_rare(batch[part], tables.value[_WORDS], languages)
+
+    rows = wrap(docs, digest=F.unhex(F.md5(clean_text(text_col))), text=clean_text(text_col))
+    scanned = rows.select("digest", "text").mapInArrow(
+        split,
+        "digest binary, has_letter boolean, words long, gains array<double>, "
+        "rare array<struct<word: string, key: long, n: long>>",
+    )
+    with materialized(scanned.withColumn("number", F.monotonically_increasing_id()), "zstd") as texts:
+        rare = _rare_gains(texts.select("number", F.inline("rare")), model, tables)
+        sums = texts.select(rare.columns).union(rare).groupBy("number").agg(_summed("gains", languages).alias("gains"))
+        most, root = F.array_max("gains"), F.sqrt(F.greatest("words", F.lit(1)))
+        best = F.get(F.lit(model.languages), F.array_position("gains", most).cast("int") - 1)
+        score = 1 / F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp((gain - most) / root))
+        judged = texts.where("has_letter").select("number", "digest", "words").join(sums, "number")
+        verdicts = judged.select("digest", best.alias("best"), score.alias("score"))
+        verdicts = materialize(verdicts.dropDuplicates(["digest"]))
+
+    spread = rows.drop("text").withColumn("draw", F.xxhash64(F.to_json("row")))
+    found = lookup_join(spread, verdicts, ["digest"], "left", spread_by=["draw"])
+    return unwrap(found, language=F.coalesce("best", F.lit(UNDETERMINED)), language_score=F.zeroifnull("score"))
+
+
+def _count_features(examples: DataFrame, labels: list[str], max_order: int) -> DataFrame:
+    """For each `order` and `key`, how often each of the `labels` has it, in `n`."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language in pc.unique(batch["language"]):
+                texts = batch["text"].filter(pc.equal(batch["language"], language))
+                for part in text_slices(texts, 2 * SLICE_BYTES):
+                    word, n = pc.value_counts(split_words(texts[part], digits=False).strings()).flatten()
+                    label = np.full(len(n), labels.index(language.as_py()))
+                    yield pa.record_batch({"label": label, "word": word, "n": n})
+
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["word"]):
+                n = _as_matrix(batch["n"][part], len(labels))
+                for order in range(max_order + 1):
+                    word, keys = _keys(batch["word"][part], order)
+                    keys, place = np.unique(keys, return_inverse=True)
+                    sums = np.column_stack([np.bincount(place, own[word], len(keys)) for own in n.T]).astype(np.int64)
+                    orders = np.full(len(keys), order, np.int32)
+                    yield pa.record_batch({"order": orders, "key": keys, "n": _as_lists(sums)})
+
+    by_label = F.array(*(F.sum(F.when(F.col("label") == own, F.col("n")).otherwise(0)) for own in range(len(labels))))
+    words = examples.mapInArrow(count_words, "label long, word string, n long").groupBy("word").agg(by_label.alias("n"))
+    keyed = words.mapInArrow(with_keys, "order int, key long, n array<long>")
+    return materialize(keyed.groupBy("order", "key").agg(_summed("n", len(labels)).alias("n")), "zstd")
+
+
+def _highest_rare_levels(entries: DataFrame, level: Column, per_order: int) -> dict[int, int]:
+    """For each order that has too many entries, the level of gain up to which its keys are left out of the table."""
+    levels = entries.groupBy("order", level.alias("level")).agg(
+        F.sum(F.size(F.array_remove("gains", F.lit(0).cast("float")))).alias("n")
     )
-    most, root = F.array_max("gains"), F.sqrt(F.greatest("words", F.lit(1)))
-    best = F.get(F.lit(model.languages), F.array_position("gains", most).cast("int") - 1)
-    score = 1 / F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp((gain - most) / root))
-    verdicts = sums.select(
-        "digest",
-        F.when(F.col("has_letter"), best).otherwise(UNDETERMINED).alias("language"),
-        F.when(F.col("has_letter"), score).otherwise(0.0).alias("score"),
+    so_far = F.sum("n").over(Window.partitionBy("order").orderBy(F.desc("level")))
+    left_out = levels.withColumn("so_far", so_far).where(F.col("so_far") > per_order)
+    return dict(left_out.groupBy("order").max("level").collect())
+
+
+def _rare_gains(words: DataFrame, model: LanguageModel, tables: Broadcast) -> DataFrame:
+    """The `gains` that the `n` occurrences of each rare or unseen word add to the text with that `number`."""
+    languages, open_orders = len(model.languages), sorted(set(model.rare) - {_WORDS})
+
+    def back_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["word"]):
+                yield from _known_grams(batch[part], tables.value, languages, open_orders)
+
+    def times_n(rows: DataFrame, divisor: Column | int) -> DataFrame:
+        gains = (F.col("gains")[language].cast("double") * F.col("n") / divisor for language in range(languages))
+        return rows.select("number", F.array(*gains).alias("gains"))
+
+    found, unseen = [], words
+    if _WORDS in model.rare:
+        joined = salted_join(words, model.rare[_WORDS].drop("order"), ["key"], "left", spread_by=["number"])
+        joined = materialize(joined.drop("key").withColumn("word", F.when(F.isnull("gains"), F.col("word"))))
+        found, unseen = [times_n(joined.where(F.isnull("word")), 1)], joined.where(F.isnotnull("word"))
+    grams = unseen.select("number", "word", "n").mapInArrow(
+        back_off, "number long, word string, n long, order int, gains array<double>, matches long, missing array<long>"
     )
-    spread = rows.withColumn("draw", F.xxhash64(F.to_json("row"))).drop("text")
-    found = lookup_join(spread, materialize(verdicts), ["digest"], "left", spread_by=["draw"])
-    return unwrap(found, language=F.col("language"), language_score=F.col("score"))
+    if open_orders:
+        stored = reduce(DataFrame.union, (model.rare[order] for order in open_orders))
+        missing = grams.select("number", "word", "n", "order", F.explode("missing").alias("key"))
+        matched = salted_join(missing, stored, ["order", "key"], spread_by=["number", "word"])
+        parts = grams.drop("missing").unionByName(matched.drop("key").withColumn("matches", F.lit(1)))
+        orders = parts.where(F.col("matches") > 0).groupBy("number", "word", "n", "order")
+        sums = orders.agg(_summed("gains", languages).alias("gains"), F.sum("matches").alias("matches"))
+        grams = keep_greatest(sums, ["number", "word"], ["order"])
+    return reduce(DataFrame.union, found, times_n(grams.where(F.col("matches") > 0), F.col("matches")))
 
 
-def _frequent_and_rare(rows: pa.RecordBatch, tables: dict, languages: int) -> pa.RecordBatch:
-    """Each text's total `gains` from the words in `tables`, and its other words."""
+def _summed(name: str, size: int) -> Column:
+    return F.array(*(F.sum(F.col(name)[place]) for place in range(size)))
+
+
+def _frequent_and_rare(rows: pa.RecordBatch, table: dict, languages: int) -> pa.RecordBatch:
+    """Each text's total `gains` from the words in the `table`, and its other words with their counts."""
     words = split_words(rows["text"], digits=False)
     distinct = words.strings().dictionary_encode()
-    gains = _word_gains(distinct.dictionary, tables, languages)
+    number, keys = _keys(distinct.dictionary, _WORDS)
+    gains, is_known = _look_up(table, number, keys, (len(keys), languages))
     text, word = words.text_numbers(), distinct.indices.to_numpy()
     totals = np.column_stack([np.bincount(text, gain[word], len(rows)) for gain in gains.T]).astype(float)
-    is_rare = ~gains.any(axis=1)[word]
-    bounds = offsets_of(np.bincount(text[is_rare], minlength=len(rows))).astype(np.int32)
+    pairs, n = tally((text << 32 | word)[~is_known[word]])
+    text, word = pairs >> 32, pairs & 0xFFFFFFFF
+    rare = pa.StructArray.from_arrays([distinct.dictionary.take(word), keys[word], n], ["word", "key", "n"])
     return pa.record_batch(
         {
             "digest": rows["digest"],
             "has_letter": pc.match_substring_regex(rows["text"], r"\pL"),
             "words": np.diff(words.offsets),
-            "gains": pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * languages, totals.ravel()),
-            "rare": pa.ListArray.from_arrays(bounds, distinct.dictionary.take(word[is_rare])),
+            "gains": _as_lists(totals),
+            "rare": list_array(rare, offsets_of(np.bincount(text, minlength=len(rows)))),
         }
     )
 
 
-def _stored_gains(words: DataFrame, stored: DataFrame, languages: int) -> DataFrame:
-    """The `gains` of each `word`: its own, or else the mean of its longest known n-grams."""
-
-    def matches(some: DataFrame, orders: range) -> DataFrame:
-        def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for order in orders:
-                    word, key = _keys(batch["word"], order)
-                    columns = {"word": batch["word"].take(word), "order": np.full(len(key), order), "key": key}
-                    yield pa.record_batch(columns)
-
-        keys = some.mapInArrow(with_keys, "word string, order long, key long")
-        return keys.join(stored.where(F.col("order").isin(*orders)), ["order", "key"])
-
-    known = materialize(matches(words, range(_WORDS, _WORDS + 1)).select("word", F.col("gains").cast("array<double>")))
-    grams = matches(words.join(known, "word", "left_anti"), range(1, stored.agg(F.max("order")).first()[0] + 1))
-    sums = grams.groupBy("word", "order").agg(_summed(languages).alias("gains"), F.count("*").alias("n"))
-    mean = F.transform("gains", lambda gain: (gain / F.col("n")).cast("float").cast("double"))
-    return known.union(sums.groupBy("word").agg(F.max_by(mean, "order")))
-
+def _known_grams(words: pa.RecordBatch, tables: dict, languages: int, open_orders: list) -> Iterator[pa.RecordBatch]:
+    """For each order, down to the first at which the tables know an n-gram of a word: its `gains` and `matches`.
 
-def _summed(languages: int) -> Column:
-    return F.array(*(F.sum(F.col("gains")[language]) for language in range(languages)))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in pc.unique(batch["language"]):
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for part in text_slices(texts, 4 * SLICE_BYTES):
-                counts = pc.value_counts(split_words(texts[part], digits=False).strings())
-                word, n = counts.field("values"), counts.field("counts")
-                yield pa.record_batch({"language": pa.repeat(language, len(counts)), "word": word, "n": n})
+    For the `open_orders`, whose tables are incomplete, `missing` has the n-grams that are still to be looked up.
+    """
+    for order in range(max(tables), _WORDS, -1):
+        word, keys = _keys(words["word"], order)
+        gains, is_known = _look_up(tables[order], word, keys, (len(words), languages))
+        matches, is_missing = np.bincount(word[is_known], minlength=len(words)), ~is_known & (order in open_orders)
+        missing = np.bincount(word[is_missing], minlength=len(words))
+        found = {
+            "order": np.full(len(words), order, np.int32),
+            "gains": _as_lists(gains),
+            "matches": matches,
+            "missing": list_array(keys[is_missing], offsets_of(missing)),
+        }
+        yield pa.record_batch(dict(zip(words.column_names, words.columns)) | found).filter(matches + missing > 0)
+        words = words.filter(matches == 0)
 
 
-def _features(words: pa.RecordBatch, max_order: int) -> pa.Table:
-    """Counts of the words themselves and of their n-grams, by language."""
-    found = [(order, *_keys(words["word"], order)) for order in range(max_order + 1)]
-    languages, n = words["language"].dictionary_encode(), words["n"].to_numpy()
-    parts = [
-        pa.table({"code": languages.indices.take(word), "order": np.full(len(key), order), "key": key, "n": n[word]})
-        for order, word, key in found
-    ]
-    sums = pa.concat_tables(parts).group_by(["code", "order", "key"], use_threads=False).aggregate([("n", "sum")])
-    language = languages.dictionary.take(sums["code"])
-    return pa.table({"language": language, "order": sums["order"], "key": sums["key"], "n": sums["n_sum"]})
+def _look_up(table: dict, word: np.ndarray, keys: np.ndarray, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The gains of each word's `keys` added up, with one column per language, and which keys the table has."""
+    place = np.searchsorted(table["keys"], keys)
+    is_known = place < len(table["keys"])
+    is_known[is_known] = table["keys"][place[is_known]] == keys[is_known]
+    first, end = table["bounds"][place[is_known]], table["bounds"][place[is_known] + 1]
+    entries = ranges(first, end - first)
+    cells = np.repeat(word[is_known], end - first) * shape[1] + table["language"][entries]
+    return np.bincount(cells, table["gain"][entries], shape[0] * shape[1]).astype(float).reshape(shape), is_known
 
 
 def _keys(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -224,33 +268,9 @@ def _keys(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return owners(counts), mix(keys).view(np.int64)
 
 
-def _gains(features: DataFrame, sizes: list[Row], languages: list[str]) -> DataFrame:
-    """For each `order` and `key`, the `gains` of all languages; 0 for one that lacks it."""
-    floors = {}
-    for size in sizes:
-        floors[size.order] = min(floors.get(size.order, 1), size.least / size.total)
-    units = features.sparkSession.createDataFrame(
-        [(size.language, size.order, size.total * floors[size.order] / 2) for size in sizes],
-        "language string, order long, unit double",
-    )
-    gain = F.log(F.col("n") / F.col("unit")).cast("float")
-    gains = (F.max(F.when(F.col("language") == name, gain).otherwise(F.lit(0).cast("float"))) for name in languages)
-    entries = features.join(F.broadcast(units), ["language", "order"])
-    return entries.groupBy("order", "key").agg(F.array(*gains).alias("gains"))
-
-
-def _most_frequent(stored: DataFrame, entries_per_order: int) -> DataFrame:
-    """Part each order at a gain, read off a histogram, so that none needs sorting. A key keeps all its languages."""
-    stored = stored.withColumn("level", F.floor(12 * F.array_max("gains")))
-    levels = stored.groupBy("order", "level").agg(F.sum(F.size(F.filter("gains", lambda gain: gain > 0))).alias("n"))
-    so_far = F.sum("n").over(Window.partitionBy("order").orderBy(F.desc("level")))
-    kept = levels.withColumn("so_far", so_far).where(F.col("so_far") <= entries_per_order).select("order", "level")
-    return stored.join(F.broadcast(kept), ["order", "level"]).drop("level")
-
-
-def _table(entries: pa.Table) -> dict[str, np.ndarray]:
+def _table(entries: pa.Table, languages: int) -> dict[str, np.ndarray]:
     entries = entries.sort_by("key")
-    gains = pc.list_flatten(entries["gains"]).to_numpy().reshape(entries.num_rows, -1)
+    gains = _as_matrix(entries["gains"], languages)
     key, language = np.nonzero(gains)
     return {
         "keys": entries["key"].to_numpy(),
@@ -260,31 +280,9 @@ def _table(entries: pa.Table) -> dict[str, np.ndarray]:
     }
 
 
-def _best_languages(texts: pa.Array, tables: dict, languages: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words are far from independent, so confidence grows only with the square root of their number."""
-    words = split_words(texts, digits=False)
-    distinct = words.strings().dictionary_encode()
-    gains = _word_gains(distinct.dictionary, tables, languages)
-    text, word = words.text_numbers(), distinct.indices.to_numpy()
-    totals = np.column_stack([np.bincount(text, gain[word], len(texts)) for gain in gains.T])
-    lead = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(np.diff(words.offsets), 1))[:, None]
-    return totals.argmax(axis=1), 1 / np.exp(lead).sum(axis=1)
-
-
-def _word_gains(words: pa.Array, tables: dict, languages: int) -> np.ndarray:
-    """One row per word and one column per language."""
-    gains, unseen = np.zeros((len(words), languages), np.float32), np.arange(len(words))
-    for order in sorted(tables, key=lambda order: (order != _WORDS, -order)):
-        table, rest = tables[order], words.take(unseen)
-        word, keys = _keys(rest, order)
-        place = np.minimum(np.searchsorted(table["keys"], keys), len(table["keys"]) - 1)
-        known = table["keys"][place] == keys
-        word, place = word[known], place[known]
-        counts = table["bounds"][place + 1] - table["bounds"][place]
-        entries = ranges(table["bounds"][place], counts)
-        cells = np.repeat(word, counts) * languages + table["language"][entries]
-        sums = np.bincount(cells, table["gain"][entries], len(rest) * languages).reshape(-1, languages)
-        scored, matches = tally(word)
-        gains[unseen[scored]] = sums[scored] / matches[:, None]
-        unseen = np.delete(unseen, scored)
-    return gains
+def _as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
