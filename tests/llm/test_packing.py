@@ -4,17 +4,20 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import document, prose, strings, table, words
-from wakeline.llm import tokens
+from wakeline.llm import bm25, claims, tokens
+from wakeline.llm.filling import Filling
 from wakeline.llm.packing import assemble_sequences, pack_documents
 from wakeline.llm.tables import default_tokenizer
 
@@ -73,52 +76,91 @@ def test_every_id_lies_in_exactly_one_piece_of_a_full_sequence(spark):
         assert padded == sequences[sequence_id].ljust(4 * (size if size.bit_count() == 1 else window), b"\0")
 
 
-def test_neighbours_are_the_best_unused_documents_by_bm25(spark):
+def topical_texts(count: int) -> list[str]:
     rng = Random(11)
-    topics = [words(rng, 25, "lo") for _ in range(6)]
-    texts = [" ".join(rng.choices(topics[n % 6], k=rng.randint(8, 20)) + words(rng, 5)) for n in range(90)]
-    docs = table(spark, "documents", [document(n, text) for n, text in enumerate(texts)])
-    rows = pack_documents(docs, default_tokenizer(), window=400).orderBy("sequence_id", "offset").collect()
+    topics = [words(rng, 120, "lo") for _ in range(6)]
+    return [" ".join(rng.choices(topics[n % 6], k=rng.randint(8, 150)) + words(rng, 5)) for n in range(count)]
 
-    counts = [Counter(re.findall(r"\w+", text)) for text in texts]
-    holders, mean_length = Counter(word for own in counts for word in own), np.mean([own.total() for own in counts])
 
-    def bm25(seed: int, other: int) -> float:
-        damping = 1.2 * (0.25 + 0.75 * counts[other].total() / mean_length)
-        return sum(
-            math.log(1 + (90.5 - holders[word]) / (holders[word] + 0.5)) * n * 2.2 / (n + damping)
-            for word, n in counts[other].items()
-            if word in counts[seed]
-        )
+def plain_weights(texts: list[str]) -> tuple[list[dict[str, float]], Counter]:
+    """What each word of each text adds to its BM25 score, and how many texts hold each word."""
+    counts = [Counter(text.split()) for text in texts]
+    holders, mean_length = Counter(word for own in counts for word in own), np.mean([own.total() for own in counts])
 
-    unused = set(range(90))
-    for row in rows:
-        if row.offset == 0:
-            seed = row.doc_id
+    def weight(word: str, own: Counter) -> float:
+        idf = math.log(1 + (len(texts) - holders[word] + 0.5) / (holders[word] + 0.5))
+        return idf * own[word] * 2.2 / (own[word] + 1.2 * (0.25 + 0.75 * own.total() / mean_length))
+
+    return [{word: weight(word, own) for word in own} for own in counts], holders
+
+
+def test_claims_over_many_shards_and_blocks_equal_those_of_plain_loops(spark, monkeypatch):
+    monkeypatch.setattr(claims, "_SEEDS_PER_BLOCK", 25)
+    monkeypatch.setattr(claims, "_TEXTS_PER_INDEX", 30)
+    texts, room = topical_texts(300) * 2, 1500
+    (weights, holders), seeds = plain_weights(texts), range(0, 600, 5)
+    sizes = {"draw": range(600), "bytes": [len(text) for text in texts], "room": [room] * 600}
+    rows = spark.createDataFrame(pa.table(bm25.describe(strings(texts)).to_pydict() | sizes)).repartition(3)
+    corpus = bm25.CorpusStatistics(600, sum(len(text.split()) for text in texts), bm25.count_holders(rows))
+    sides = rows.where("draw % 5 = 0"), rows.where("draw % 5 != 0")
+    found = claims.claim_neighbours(*sides, spark.sparkContext.broadcast(corpus), 50_000, 100)
+
+    def score(seed: int, other: int) -> float:
+        return sum(round(256 * weight) for word, weight in weights[other].items() if word in weights[seed]) / 256
+
+    usual = {word: n / 600 * math.log(601 / (n + 0.5)) for word, n in holders.items()}
+    expected = {seed: sum(map(usual.get, weights[seed])) + math.log(601) for seed in seeds}
+    choices = {n: sorted(seeds, key=lambda seed: -score(seed, n) / expected[seed]) for n in range(600) if n % 5}
+    accepted, taken = {}, Counter()
+    for choice in range(claims.CHOICES):
+        offers = [(own[choice], n) for n, own in choices.items() if n not in accepted]
+        for seed, n in sorted(offers, key=lambda offer: -score(*offer)):
+            if taken[seed] < room:
+                accepted[n], taken[seed] = seed, taken[seed] + len(texts[n])
+    assert dict(found.collect()) == accepted and len(accepted) > 2 * len(seeds)
+
+
+def test_a_seed_takes_its_claimed_neighbours_and_then_spare_ones_best_first(spark):
+    texts = topical_texts(200)
+    docs = table(spark, "documents", [document(n, text) for n, text in enumerate(texts)])
+    rows = pack_documents(docs, default_tokenizer(), window=1500).orderBy("sequence_id", "offset").collect()
+    (weights, _), on_topic = plain_weights(texts), []
+    for _, (seed, *neighbours) in groupby(rows, lambda row: row.sequence_id):
+        scores = [sum(weights[row.doc_id].get(word, 0) for word in weights[seed.doc_id]) for row in neighbours]
+        assert [row.relevance for row in neighbours] == pytest.approx(scores) and seed.relevance is None
+        assert neighbours == sorted(neighbours, key=lambda row: (not row.claimed, -row.relevance))
+        on_topic += [row.doc_id % 6 == seed.doc_id % 6 for row in neighbours if row.claimed]
+    assert len(on_topic) > 100 and np.mean(on_topic) > 0.8
+
+
+def test_without_claims_each_neighbour_is_the_best_unused_document():
+    rng = np.random.default_rng(5)
+    lengths, scores = rng.integers(1, 40, 80), rng.random((80, 80))
+    left, pieces = lengths.copy(), Filling(lengths, np.arange(80), scores.__getitem__, 100).fill(np.full(80, -1))
+    for row, _, length, _, offset, score in pieces:
+        if offset == 0:
+            seed = row
         else:
-            assert row.relevance == pytest.approx(bm25(seed, row.doc_id))
-            assert row.relevance == pytest.approx(max(bm25(seed, other) for other in unused))
-        unused.discard(row.doc_id)
+            assert score == scores[seed, row] == scores[seed, left > 0].max()
+        left[row] -= length
+    assert not left.any()
 
 
 def test_neighbours_are_found_in_every_shard(spark):
     # Each text has one partner, with which it shares one word of thirty. All texts are equally long.
     rng, tokenizer = Random(14), Tokenizer.from_file(default_tokenizer())
     vocabulary = sorted(token[:-4] for token in tokenizer.get_vocab() if re.fullmatch("[a-z]{4,}</w>", token))
-    single = [word for word in rng.sample(vocabulary, 8000) if len(tokenizer.encode(word, add_special_tokens=False)) == 1]
+    single = [word for word in rng.sample(vocabulary, 8000) if len(tokenizer.encode(word)) == 1]
     texts = [" ".join([single[n // 2], *single[100 + 29 * n : 129 + 29 * n]]) for n in range(200)]
     docs = table(spark, "documents", [document(n, text) for n, text in enumerate(texts)])
-    rows = pack_documents(docs, default_tokenizer(), window=62, shard_bytes=4_000).collect()
+    rows = pack_documents(docs, default_tokenizer(), window=62, token_bytes=10, shard_bytes=4_000).collect()
 
     assert sorted(row.doc_id for row in rows) == list(range(200)) and {row.length for row in rows} == {31}
     seeds = {row.sequence_id: row.doc_id for row in rows if row.offset == 0}
-    sequence_of = {row.doc_id: row.sequence_id for row in rows}
     found = [row for row in rows if row.offset and row.doc_id == seeds[row.sequence_id] ^ 1]
     assert len(found) >= 40
     assert [row.relevance for row in found] == pytest.approx([math.log(1 + 198.5 / 2.5)] * len(found))
-    # A seed goes without its partner only if that is a seed too, or was taken by an earlier sequence.
-    for sequence_id, seed in seeds.items():
-        assert sequence_of[seed ^ 1] <= sequence_id or seed ^ 1 in seeds.values()
+    assert all(row in found for row in rows if row.claimed)
 
 
 def test_an_empty_corpus_has_no_pieces(spark):

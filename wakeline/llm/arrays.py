@@ -1,6 +1,7 @@
 """NumPy and Arrow steps that several operators run inside their tasks."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -93,3 +94,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch.slice(last_group))
     if held:
         yield pa.concat_batches(held)
+
+
+def single_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each value of an integer `key` by which the batches are sorted."""
+    for groups in whole_groups(batches, key):
+        for start, end in pairwise(run_bounds(groups[key].to_numpy())):
+            yield groups[start:end]

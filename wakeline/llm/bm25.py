@@ -1,83 +1,168 @@
-"""BM25 with the statistics of the whole corpus, over one shard of an inverted index at a time."""
+"""BM25 with the statistics of the whole corpus, over one shard of an inverted index at a time.
 
+A query is a whole text: each of its distinct words counts once.
+"""
+
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-
-from wakeline.llm.arrays import binary_array, binary_parts, offsets_of, owners, ranges, tally
-from wakeline.llm.words import split_words
+from pyspark.sql import DataFrame
+
+from wakeline.llm.arrays import (
+    binary_array,
+    binary_parts,
+    offsets_of,
+    owners,
+    ranges,
+    run_bounds,
+    slices_by_cost,
+    tally,
+)
+from wakeline.llm.words import split_words, text_slices
 
 # The usual saturation and length normalisation.
 K1, B = 1.2, 0.75
 
-# What `CorpusStatistics.describe` says of a text. The binary values are little-endian 32-bit integers.
-TERM_COLUMNS = "words long, terms binary, frequencies binary, query binary"
+# What `describe` says of a text. The binary values are little-endian unsigned 32-bit integers.
+TERM_COLUMNS = "words long, commonest long, terms binary, frequencies binary"
+
+# Terms are 32-bit hashes of words. The texts that hold each are counted in a table of this many slots.
+SLOTS = 1 << 22
+_SLOTS_PER_ROW = 1 << 16
+
+# Following one posting costs about as much as so many cells of a matrix product.
+_CELLS_PER_POSTING = 300
+_POSTINGS_AT_ONCE = 1 << 17
+_DENSE_TERMS_AT_ONCE = 2048
+
+
+def describe(texts: pa.Array) -> pa.RecordBatch:
+    """Each text's number of `words`, its `commonest` term, and its distinct `terms` with their `frequencies`."""
+    parts = []
+    for part in text_slices(texts):
+        words = split_words(texts[part])
+        pairs, frequency = tally(words.text_numbers() << 32 | (words.hashes() >> np.uint64(32)).view(np.int64))
+        text, term, commonest = pairs >> 32, pairs.astype("<u4"), np.zeros(len(words.offsets) - 1, np.int64)
+        np.maximum.at(commonest, text, frequency << 32 | term)
+        bounds = offsets_of(np.bincount(text, minlength=len(commonest)))
+        lists = {"terms": binary_array(term, bounds), "frequencies": binary_array(frequency.astype("<u4"), bounds)}
+        parts.append(pa.record_batch({"words": np.diff(words.offsets), "commonest": commonest & 0xFFFFFFFF} | lists))
+    return pa.concat_batches(parts)
 
 
-def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct pair of a text and a word's 32-bit hash, in order, how often it occurs, and each text's words."""
-    words = split_words(texts)
-    pairs, frequency = tally(words.text_numbers() << 32 | (words.hashes() >> np.uint64(32)).view(np.int64))
-    return pairs >> 32, pairs & 0xFFFFFFFF, frequency, np.diff(words.offsets)
+def unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The terms or frequencies of several texts, and where those of each text begin."""
+    data, offsets = binary_parts(values)
+    return data.view("<u4"), offsets // 4
 
 
 class CorpusStatistics(NamedTuple):
-    """`texts_with[i]` texts hold the hashed term `terms[i]`. A term of only one text finds nothing and is left out."""
+    """The corpus's `texts` and `words`, and for each slot the `texts_with` a term that falls into it."""
 
     texts: int
     words: int
-    terms: np.ndarray
     texts_with: np.ndarray
 
-    def weights(self, term: np.ndarray, frequency: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """What term number `term` adds to the score of a text of so many `words`."""
-        texts_with = self.texts_with[term]
-        idf = np.log1p((self.texts - texts_with + 0.5) / (texts_with + 0.5))
-        damping = K1 * (1 - B + B * words * (self.texts / max(self.words, 1)))
-        return idf * frequency * (K1 + 1) / (frequency + damping)
-
-    def describe(self, texts: pa.Array, query_terms: int) -> dict[str, pa.Array]:
-        """Each text's `words`, the numbers of its `terms`, their `frequencies`, and the weightiest as its `query`."""
-        text, hashes, frequency, words = term_counts(texts)
-        term = np.searchsorted(self.terms, hashes)
-        shared = term < len(self.terms)
-        shared[shared] = self.terms[term[shared]] == hashes[shared]
-        text, term, frequency = text[shared], term[shared].astype("<i4"), frequency[shared].astype("<i4")
-        counts = np.bincount(text, minlength=len(texts))
-        bounds, asked = offsets_of(counts), np.minimum(counts, query_terms)
-        weightiest = np.lexsort((-self.weights(term, frequency, words[text]), text))[ranges(bounds[:-1], asked)]
-        return {
-            "words": pa.array(words),
-            "terms": binary_array(term, bounds),
-            "frequencies": binary_array(frequency, bounds),
-            "query": binary_array(term[weightiest], offsets_of(asked)),
-        }
+    def holders(self, term: np.ndarray) -> np.ndarray:
+        return np.minimum(self.texts_with[term % SLOTS], self.texts, dtype=np.int64)
+
+    def idf(self, term: np.ndarray) -> np.ndarray:
+        return np.log((self.texts + 1) / (self.holders(term) + 0.5))
+
+    def saturation(self, frequency: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * words * (self.texts / max(self.words, 1))))
+
+
+def count_holders(described: DataFrame) -> np.ndarray:
+    """For each slot, the texts that hold a term of it. Every text counts, and the result has a fixed size."""
+
+    def rows_of(counts: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(counts.any(axis=1))
+        packed = binary_array(counts[used].ravel(), np.arange(len(used) + 1) * _SLOTS_PER_ROW)
+        return pa.record_batch({"row": used, "counts": packed})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            np.add.at(counts, unpacked(batch["terms"])[0] % SLOTS, 1)
+        yield rows_of(counts.reshape(-1, _SLOTS_PER_ROW))
+
+    def added(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros((SLOTS // _SLOTS_PER_ROW, _SLOTS_PER_ROW), np.int64)
+        for batch in batches:
+            for row, own in zip(batch["row"].to_pylist(), batch["counts"], strict=True):
+                counts[row] += np.frombuffer(own.as_buffer(), np.int64)
+        return counts
+
+    schema = "row long, counts binary"
+    partial = described.select("terms").mapInArrow(count, schema).repartition("row")
+    counts = added(partial.mapInArrow(lambda batches: [rows_of(added(batches))], schema).toArrow().to_batches())
+    return counts.ravel().astype(np.min_scalar_type(-int(counts.max()) - 1))
 
 
 class InvertedIndex:
-    """Posting lists with their BM25 weights, for described `rows` that each have a `number`."""
+    """Posting lists with their BM25 weights, for described `rows`."""
 
     def __init__(self, rows: pa.RecordBatch, corpus: CorpusStatistics):
-        (term, offsets), (frequency, _) = binary_parts(rows["terms"]), binary_parts(rows["frequencies"])
-        term, frequency, text = term.view("<i4"), frequency.view("<i4"), owners(np.diff(offsets) // 4)
-        by_term = np.sort(term.astype(np.int64) << 32 | np.arange(len(term))) & 0xFFFFFFFF
-        self.numbers = rows["number"].to_numpy()
-        self._bounds = offsets_of(np.bincount(term, minlength=len(corpus.terms)))
-        self._text = text[by_term]
-        self._weight = corpus.weights(term, frequency, rows["words"].to_numpy()[text])[by_term]
+        (term, bounds), (frequency, _) = unpacked(rows["terms"]), unpacked(rows["frequencies"])
+        by_term = np.sort(term.astype(np.uint64) << 32 | np.arange(len(term), dtype=np.uint64)).astype(np.uint32)
+        self.size, self._bounds = rows.num_rows, run_bounds(term[by_term])
+        self._terms, self._text = term[by_term[self._bounds[:-1]]], owners(np.diff(bounds))[by_term]
+        idf = np.repeat(corpus.idf(self._terms), np.diff(self._bounds))
+        self._weight = idf * corpus.saturation(frequency[by_term], rows["words"].to_numpy()[self._text])
 
     def scores(self, query: np.ndarray) -> np.ndarray:
-        """Every text's BM25 score for the terms of `query`."""
-        lists = [slice(0), *map(slice, self._bounds[query].tolist(), self._bounds[query + 1].tolist())]
-        text, weight = (np.concatenate([values[own] for own in lists]) for values in (self._text, self._weight))
-        return np.bincount(text, weight, len(self.numbers)).astype(float, copy=False)
-
-
-def best_of(numbers: np.ndarray, scores: np.ndarray, seed: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `depth` highest scores in order. Ties go to the numbers that follow `seed`, so seeds differ in their ties."""
-    if len(scores) > 4 * depth:
-        high = np.flatnonzero(scores >= np.partition(scores, -depth)[-depth])
-        numbers, scores = numbers[high], scores[high]
-    best = np.lexsort((numbers, numbers <= seed, -scores))[:depth]
-    return numbers[best], scores[best]
+        """Every text's score for the distinct terms of `query`."""
+        postings = ranges(*self._lists(query))
+        return np.bincount(self._text[postings], self._weight[postings], self.size).astype(float, copy=False)
+
+    def _lists(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the postings of each term begin, and how many they are."""
+        place = np.searchsorted(self._terms, terms)
+        is_known = self._terms.take(place, mode="clip") == terms if len(self._terms) else 0
+        return self._bounds[place], self._bounds[place + is_known] - self._bounds[place]
+
+
+class Queries:
+    """The terms of a block of texts. Entry `i` says that text `text[i]` has the term `terms[term[i]]`."""
+
+    def __init__(self, terms: pa.Array):
+        entries, bounds = unpacked(terms)
+        self.size, self.text = len(terms), owners(np.diff(bounds))
+        self.terms, self.term, self.askers = np.unique(entries, return_inverse=True, return_counts=True)
+
+
+class BlockIndex(InvertedIndex):
+    """An index that answers a block of queries at once.
+
+    Weights are rounded to 256ths. Their sums are then exact in single precision, in whatever order they are added.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, corpus: CorpusStatistics):
+        super().__init__(rows, corpus)
+        self._text, self._weight = self._text.astype(np.int32), (np.rint(self._weight * 256) / 256).astype(np.float32)
+
+    def block_scores(self, queries: Queries) -> np.ndarray:
+        """One row per query and one column per text. Terms that many of both have are multiplied as dense matrices."""
+        starts, counts = self._lists(queries.terms)
+        scores = np.zeros((queries.size, self.size), np.float32)
+        common = np.flatnonzero(counts * queries.askers * _CELLS_PER_POSTING > scores.size + 50 * self.size)
+        for first in range(0, len(common), _DENSE_TERMS_AT_ONCE):
+            own, column = common[first : first + _DENSE_TERMS_AT_ONCE], np.full(len(counts), -1)
+            column[own] = np.arange(len(own))
+            asked = np.zeros((queries.size, len(own) + 1), np.float32)
+            asked[queries.text, column[queries.term]] = 1
+            held, postings = np.zeros((len(own), self.size), np.float32), ranges(starts[own], counts[own])
+            held[owners(counts[own]), self._text[postings]] = self._weight[postings]
+            scores += asked[:, :-1] @ held
+
+        counts[common] = 0
+        entries = np.flatnonzero(counts[queries.term])
+        row, term = queries.text[entries] * self.size, queries.term[entries]
+        for part in slices_by_cost(counts[term], _POSTINGS_AT_ONCE):
+            postings = ranges(starts[term[part]], counts[term[part]])
+            cells = np.repeat(row[part], counts[term[part]]) + self._text[postings]
+            np.add.at(scores.ravel(), cells, self._weight[postings])
+        return scores

@@ -1,112 +1,63 @@
-"""Deciding which piece of which document goes where, from lengths and ranked neighbours alone."""
+"""Cutting the documents of one task into the pieces of full sequences, from lengths and scores alone."""
 
-from dataclasses import dataclass, field
+from collections import defaultdict, deque
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 
-# A seed first asks for this many neighbours. If they don't fill its sequence, it asks for four times as many, and so on.
-FIRST_DEPTH = 32
-
-_PIECES = pa.schema(
-    [*((name, pa.int64()) for name in ("draw", "start", "length", "sequence_id", "offset")), ("relevance", pa.float64())]
-)
-
-
-@dataclass
-class Sequence:
-    """A sequence that has `room` left, and the `texts` that are in it."""
-
-    id: int
-    seed: int
-    room: int
-    depth: int = FIRST_DEPTH
-    texts: set[int] = field(default_factory=set)
+PIECE = np.dtype([*((name, np.int64) for name in ("row", "start", "length", "sequence", "offset")), ("score", float)])
 
 
 class Filling:
-    """The unused part of a corpus and the `open` sequences, from each document's `draw`, `digest`, `tokens` and `bytes`.
-
-    Equal texts have one number and are on offer one at a time. Text `i` is indexed as the document `draws[i]`.
-    """
-
-    def __init__(self, documents: pa.Table, window: int):
-        draw, digest, tokens, size = (documents[name].to_numpy() for name in ("draw", "digest", "tokens", "bytes"))
-        if len(np.unique(draw)) < len(draw):
-            raise ValueError("Two different documents have the same 64-bit hash of id and text; change one's id")
-        order = np.lexsort((draw, tokens, digest))
-        is_first = np.ones(len(order), dtype=bool)
-        is_first[1:] = (np.diff(digest[order]) != 0) | (np.diff(tokens[order]) != 0)
-        bounds = np.append(np.flatnonzero(is_first), len(order))
-        by_draw = np.argsort(draw[order[bounds[:-1]]])
-        self._copies, self._next, self._end = draw[order], bounds[:-1][by_draw], bounds[1:][by_draw]
-        self.draws, self._tokens, self._bytes = (values[order[self._next]] for values in (draw, tokens, size))
-        self._start, self._unused = np.zeros(len(by_draw), np.int64), np.arange(len(by_draw))
-        self._window, self._tokens_left, self._batch, self._pieces = window, int(tokens.sum()), 0, []
-        self.open: list[Sequence] = []
+    """Places documents of so many `tokens`. Equal `digests` mean equal texts; `scores_for(seed)` scores all of them."""
 
-    def is_unused(self, texts: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """Whether any part of any copy of each text is left."""
-        return self._next[texts] < self._end[texts]
+    def __init__(self, tokens: np.ndarray, digests: np.ndarray, scores_for: Callable[[int], np.ndarray], window: int):
+        self._tokens, self._digests, self._scores_for, self._window = tokens, digests, scores_for, window
+        self._left, self._is_spare = tokens.copy(), np.ones(len(tokens), dtype=bool)
+        self._waiting: deque[list[int]] = deque()
+        self._pieces: list[tuple] = []
+        self._sequence, self._room = -1, 0
 
-    def unused(self) -> np.ndarray:
-        self._unused = self._unused[self.is_unused(self._unused)]
-        return self._unused
+    def fill(self, seed_of: np.ndarray) -> np.ndarray:
+        """All pieces, given the row of each document's seed: its own if it is one, and -1 if it is spare.
 
-    def unused_bytes(self) -> int:
-        """The size of the distinct texts that are left."""
-        return int(self._bytes[self.unused()].sum())
-
-    def open_sequences(self, neighbours: int) -> None:
-        """Seed a batch of sequences, until the open ones ask for so many `neighbours`. Remainders are the first seeds.
-
-        A batch claims at most half of the unclaimed tokens, so every sequence but the very last can be filled.
+        Seeds take the neighbours that they claimed, best first, and then the best spare ones. The document that
+        overflows is cut, and its remainder is spare. Only the last sequence has room left.
         """
-        self.open = [sequence for sequence in self.open if sequence.room]
-        spare = (self._tokens_left - sum(sequence.room for sequence in self.open)) // 2
-        neighbours -= sum(sequence.depth for sequence in self.open)
-        unused, sequence_id = self.unused(), self._batch << 32
-        self._batch += 1
-        for text in map(int, unused[np.argsort(self._start[unused] == 0, kind="stable")]):
-            while True:
-                if self.open and (neighbours < FIRST_DEPTH or spare < self._window):
-                    return
-                sequence = Sequence(sequence_id, text, self._window)
-                self._place(sequence, text, None)
-                sequence_id, spare = sequence_id + 1, spare - self._window
-                if sequence.room:
-                    self.open.append(sequence)
-                    neighbours -= FIRST_DEPTH
-                if not self._start[text]:
-                    break
-
-    def fill(self, sequence: Sequence, texts: np.ndarray, scores: np.ndarray) -> None:
-        """Add the seed's best neighbours, of the `depth` that it asked for, unless another sequence has taken them."""
-        ranked = list(zip(texts.tolist(), scores.tolist(), strict=True))
-        for text, score in ranked:
-            if not sequence.room:
+        claims = defaultdict(list)
+        for row in np.flatnonzero(seed_of >= 0).tolist():
+            claims[seed_of[row]].append(row)
+            self._is_spare[row] = False
+        groups = (sorted(rows, key=lambda row: row != seed_of[row]) for rows in claims.values())
+        self._waiting.extend(sorted(groups, key=lambda rows: -self._tokens[rows].sum()))
+        while self._waiting or self._is_spare.any():
+            seed, *claimed = self._waiting.popleft() if self._waiting else [int(self._is_spare.argmax())]
+            self._fill_window(seed, claimed)
+        return np.array(self._pieces, PIECE)
+
+    def _fill_window(self, seed: int, claimed: list[int]) -> None:
+        while self._left[seed]:
+            self._sequence, self._room = self._sequence + 1, self._window
+            self._place(seed, np.nan)
+        self._is_spare[claimed] = True
+        scores = self._scores_for(seed)
+        # Claimed documents rank above all others, and further copies of a text in the sequence below them.
+        ranks = scores.copy()
+        ranks[claimed] += scores.max() + 1
+        row = seed
+        while self._room:
+            ranks[self._digests == self._digests[row]] = -1
+            while self._waiting and not (self._is_spare & (ranks >= 0)).any():
+                # There are more seeds than windows, so the one with the least gives up its own.
+                self._is_spare[self._waiting.pop()] = True
+            if not self._is_spare.any():
                 return
-            if text not in sequence.texts and self.is_unused(text):
-                self._place(sequence, text, score)
-        if len(ranked) == sequence.depth:
-            sequence.depth *= 4
-            return
-        # The list held every unused text, so only further copies are left.
-        for text, score in ranked:
-            while sequence.room and self.is_unused(text):
-                self._place(sequence, text, score)
-
-    def take_pieces(self) -> pa.Table:
-        """The pieces that were placed since the last call."""
-        columns, self._pieces = list(zip(*self._pieces)) or [()] * len(_PIECES), []
-        return pa.table([pa.array(values, kind) for values, kind in zip(columns, _PIECES.types)], schema=_PIECES)
-
-    def _place(self, sequence: Sequence, text: int, relevance: float | None) -> None:
-        start, tokens = int(self._start[text]), int(self._tokens[text])
-        length, draw = min(sequence.room, tokens - start), int(self._copies[self._next[text]])
-        self._pieces.append((draw, start, length, sequence.id, self._window - sequence.room, relevance))
-        self._start[text] = (start + length) % tokens
-        self._next[text] += start + length == tokens
-        self._tokens_left -= length
-        sequence.room -= length
-        sequence.texts.add(text)
+            row = int(np.where(self._is_spare, ranks, -2).argmax())
+            self._place(row, scores[row])
+
+    def _place(self, row: int, score: float) -> None:
+        length, start = min(self._room, self._left[row]), self._tokens[row] - self._left[row]
+        self._pieces.append((row, start, length, self._sequence, self._window - self._room, score))
+        self._room -= length
+        self._left[row] -= length
+        self._is_spare[row] = self._left[row] > 0

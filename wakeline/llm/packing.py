@@ -1,46 +1,40 @@
 """Packing documents into training sequences by lexical retrieval (after Staniszewski et al., AAAI 2025).
 
-1. One pass over the corpus counts BM25's statistics, and a second stores each document's token ids and terms.
-2. A batch of seeds opens sequences. Their queries go to every shard of the inverted index, and Spark merges the lists.
-3. Each sequence takes its seed's best unused neighbours. The one that overflows is cut, and its remainder is first in
-   line to be a seed. A sequence whose list runs out asks again with the next batch, for a longer one.
-4. Once all that is unused fits one shard, that is collected and searched for one seed after the other.
+1. One pass describes every text and counts BM25's statistics. A hash picks about one seed for each sequence.
+2. Every seed's whole text is scored against all shards of the index, and the seeds claim neighbours; see `claims`.
+3. Each seed goes to a task with the neighbours that it won, and the unclaimed documents are dealt out evenly. The task
+   tokenizes them and fills each seed's window greedily; see `filling`.
 
-So every neighbour is the best that the whole corpus still has, and only the last sequence has room left. The price is
-work that grows with the square of the corpus, and some numbers per document and term held where the job is submitted.
+Nothing that grows with the corpus is collected. The search, being exact, takes time in the square of the corpus, so
+pack a very large one in the parts that are meant to share sequences, such as one source and language at a time.
 """
 
+import math
 import os
 from collections.abc import Iterator
-from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import binary_array, offsets_of, run_bounds, slices_by_cost, tally, whole_groups
-from wakeline.llm.bm25 import TERM_COLUMNS, CorpusStatistics, InvertedIndex, best_of, term_counts
-from wakeline.llm.filling import Filling, Sequence
+from wakeline.llm.arrays import binary_array, offsets_of, ranges, single_groups
+from wakeline.llm.bm25 import TERM_COLUMNS, CorpusStatistics, InvertedIndex, count_holders, describe, unpacked
+from wakeline.llm.claims import claim_neighbours
+from wakeline.llm.filling import Filling
 from wakeline.llm.repeats import separate_repeats
 from wakeline.llm.tokens import BatchTokenizer
 from wakeline.llm.words import SLICE_BYTES, clean_text, text_slices
-from wakeline.sources.scratch import materialize
+from wakeline.operators.joins import lookup_join
+from wakeline.sources.scratch import materialized
 
 # What a document adds to its shard besides its text, so that short ones can't pile up without limit.
 _ROW_BYTES = 64
 
-# Each task searches this many shards as one index.
-_SHARDS_AT_ONCE = 5
-
-# The seeds of one batch ask for about this many neighbours together. The others wait for a later batch.
-_BATCH_NEIGHBOURS = 1 << 19
-
-_INDEXED = ("bytes", "words", "terms", "frequencies")
-_RANKED = pa.schema({"ask": pa.int64(), "numbers": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
+# Sequences are filled in batches of about this much text, and the last one of each batch has room left.
+_BATCH_BYTES = 4 << 20
 
 
 def pack_documents(
@@ -49,8 +43,8 @@ def pack_documents(
     *,
     window: int = 4096,
     end_id: int = 2,
-    query_terms: int = 32,
-    shard_bytes: int = 8 << 20,
+    token_bytes: float = 3.0,
+    shard_bytes: int = 32 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -58,28 +52,56 @@ def pack_documents(
 
     Returns one row per piece: the document's id, which `copy` of identical rows it is (from 1), `start` and `length`
     within its `doc_tokens` ids, `sequence_id` and `offset` there, `relevance` (BM25 against the sequence's seed; null
-    for the seed) and `ids`, as little-endian unsigned 32-bit integers. `tokenizer_path` names a `tokenizers` file
-    where the job is submitted. `shard_bytes` bounds what is searched at a time, not where neighbours come from.
+    for the seed), whether the seed `claimed` it in the search of the whole corpus or took it from its task's spare
+    documents, and `ids`, as little-endian unsigned 32-bit integers. `tokenizer_path` names a `tokenizers` file where
+    the job is submitted. `token_bytes`, the expected bytes per token, only sets how many seeds there are and how much
+    they claim. `shard_bytes` bounds what a task holds at a time.
 
     A null or empty text is `end_id` alone, and a long one spans as many sequences as it needs. Null ids are kept.
-    Repeated rows are each packed, and equal texts share a sequence only when the corpus has nothing else left. Ties go
-    by a hash of id and text, so the result doesn't depend on partitioning. Other columns are ignored.
+    Repeated rows are each packed, and equal texts share a sequence only when their task has nothing else left. Ties go
+    by a hash of id and text, so the result doesn't depend on partitioning; should two documents have the same hash,
+    both are still packed. An empty table gives no pieces, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), clean_text(text_col).alias("text"))
-    statistics = spark.sparkContext.broadcast(_count_corpus(rows))
-    stored = materialize(_encode(rows, tokenizer_path, statistics, end_id, query_terms))
-    filling = Filling(stored.select("draw", "digest", "tokens", "bytes").toArrow(), window)
-    search = _Search(stored, statistics, filling, shard_bytes)
-
-    placed = []
-    while filling.unused_bytes() > shard_bytes:
-        filling.open_sequences(_BATCH_NEIGHBOURS)
-        search.fill_batch()
-        placed.append(materialize(spark.createDataFrame(filling.take_pieces())))
-    search.fill_rest()
-    placed.append(materialize(spark.createDataFrame(filling.take_pieces())))
-    return _cut_pieces(stored, reduce(DataFrame.union, placed)).withColumnRenamed("id", id_col)
+    context, window_bytes = docs.sparkSession.sparkContext, math.ceil(window * token_bytes)
+    texts = docs.select(F.col(id_col).alias("id"), clean_text(text_col).alias("text"))
+    rows = separate_repeats(texts.withColumn("draw", F.xxhash64("id", "text"))).withColumnRenamed("repeat", "copy")
+    rows = rows.withColumns({"digest": F.xxhash64("text"), "bytes": F.octet_length("text").cast("long") + _ROW_BYTES})
+
+    with materialized(_described(rows), "zstd") as described:
+        is_long = F.col("bytes") >= window_bytes
+        own_windows = F.when(is_long, F.ceil(F.col("bytes") / window_bytes))
+        sums = (F.zeroifnull(F.sum(value)) for value in ("words", "bytes", own_windows))
+        count, short, words, size, taken = described.agg(F.count("*"), F.count_if(~is_long), *sums).first()
+        statistics = context.broadcast(CorpusStatistics(count, words, count_holders(described)))
+        is_seed = is_long | _in_share("digest", (size / window_bytes - taken) / max(short, 1))
+        seeds = described.where(is_seed).withColumn("room", window_bytes - F.col("bytes") % window_bytes)
+        most_per_seed = window_bytes // _ROW_BYTES + 1
+        claims = claim_neighbours(seeds, described.where(~is_seed), statistics, shard_bytes, most_per_seed)
+
+    definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = None
+        for batch in single_groups(batches, "batch"):
+            tokenizer = tokenizer or BatchTokenizer(definition.value)
+            yield _pieces(batch, tokenizer, statistics.value, window, end_id)
+            # Arrow would otherwise keep its working memory, which NumPy cannot use.
+            pa.default_memory_pool().release_unused()
+
+    batch_count = max(1, math.ceil(size / min(shard_bytes, _BATCH_BYTES)))
+    seed = F.when(is_seed, F.col("draw")).otherwise(F.col("seed"))
+    dealt = lookup_join(rows, claims, ["draw"], "left", spread_by=["id"]).withColumns(
+        {"seed": seed, "batch": F.pmod(F.xxhash64(F.coalesce(seed, "draw")), F.lit(batch_count))}
+    )
+    tasks = max(math.ceil(size / shard_bytes), min(batch_count, context.defaultParallelism))
+    pieces = dealt.repartition(tasks, "batch").sortWithinPartitions("batch", "draw").mapInArrow(
+        pack,
+        f"id {texts.schema['id'].dataType.simpleString()}, copy long, start long, length long, doc_tokens long, "
+        "sequence_id long, offset long, relevance double, claimed boolean, ids binary",
+    )
+    return pieces.withColumnRenamed("id", id_col)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -93,182 +115,47 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     return joined.withColumn("ids", F.when(F.bit_count("tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _count_corpus(rows: DataFrame) -> CorpusStatistics:
-    """BM25's statistics. All texts and all words are counted along with the terms, as terms -2 and -1."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], 4 * SLICE_BYTES):
-                _, hashes, _, words = term_counts(batch["text"][part])
-                terms, n = tally(hashes)
-                terms, n = np.append(terms, [-2, -1]), np.append(n, [len(words), words.sum()])
-                yield pa.record_batch({"term": terms, "n": n})
-
-    counted = rows.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    totals = counted.where((F.col("n") > 1) | (F.col("term") < 0)).toArrow().sort_by("term")
-    terms, n = totals["term"].to_numpy(), totals["n"].to_numpy()
-    return CorpusStatistics(int(n[:1].sum()), int(n[1:2].sum()), terms[2:], n[2:])
-
+def _in_share(hashed: str, share: float) -> Column:
+    return F.pmod(hashed, F.lit(1 << 32)) < share * (1 << 32)
 
-def _encode(rows: DataFrame, tokenizer_path: str, statistics: Broadcast, end_id: int, query_terms: int) -> DataFrame:
-    """Each row under a `draw` of its own, with its terms and its `ids`, which take as few bytes each as they need."""
-    definition = rows.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = None
+def _described(rows: DataFrame) -> DataFrame:
+    def with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], 8 * SLICE_BYTES):
-                tokenizer, texts = tokenizer or BatchTokenizer(definition.value), batch["text"][part]
-                encoded = tokenizer.encode(texts)
-                tokens = pc.list_value_length(encoded).to_numpy().astype(np.int64) + 1
-                ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(tokens - 1), end_id)
-                yield pa.record_batch(
-                    {name: batch[name][part] for name in ("id", "copy", "draw", "digest")}
-                    | {
-                        "bytes": pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES,
-                        "tokens": tokens,
-                        "ids": binary_array(ids.astype("<u2" if ids.max() < 1 << 16 else "<u4"), offsets_of(tokens)),
-                    }
-                    | statistics.value.describe(texts, query_terms)
-                )
-                # Arrow would otherwise keep its working memory, which NumPy cannot use.
-                pa.default_memory_pool().release_unused()
-
-    numbered = separate_repeats(rows.withColumn("draw", F.xxhash64("id", "text"))).withColumnRenamed("repeat", "copy")
-    return numbered.withColumn("digest", F.xxhash64("text")).mapInArrow(
-        encode,
-        f"id {rows.schema['id'].dataType.simpleString()}, copy long, draw long, digest long, bytes long, tokens long, "
-        f"ids binary, {TERM_COLUMNS}",
+            for part in text_slices(batch["text"], 4 * SLICE_BYTES):
+                kept, found = batch[part].drop_columns("text"), describe(batch["text"][part])
+                yield pa.record_batch(kept.columns + found.columns, kept.column_names + found.column_names)
+
+    schema = f"draw long, digest long, bytes long, {TERM_COLUMNS}"
+    return rows.select("draw", "digest", "bytes", "text").mapInArrow(with_terms, schema)
+
+
+def _pieces(
+    rows: pa.RecordBatch, tokenizer: BatchTokenizer, corpus: CorpusStatistics, window: int, end_id: int
+) -> pa.RecordBatch:
+    """Pack one batch of documents."""
+    encoded, described = tokenizer.encode(rows["text"]), describe(rows["text"])
+    tokens = pc.list_value_length(encoded).to_numpy().astype(np.int64) + 1
+    ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(tokens - 1), end_id).astype("<u4", copy=False)
+    index, (terms, bounds) = InvertedIndex(described, corpus), unpacked(described["terms"])
+
+    def scores_for(seed: int) -> np.ndarray:
+        return index.scores(terms[bounds[seed] : bounds[seed + 1]])
+
+    seed_of = pc.index_in(rows["seed"], rows["draw"]).fill_null(-1).to_numpy()
+    pieces = Filling(tokens, rows["digest"].to_numpy(), scores_for, window).fill(seed_of)
+    row, length, opens = pieces["row"], pieces["length"], pieces["offset"] == 0
+    return pa.record_batch(
+        {
+            "id": rows["id"].take(row),
+            "copy": rows["copy"].take(row),
+            "start": pieces["start"],
+            "length": length,
+            "doc_tokens": tokens[row],
+            "sequence_id": rows["batch"][0].as_py() << 32 | pieces["sequence"],
+            "offset": pieces["offset"],
+            "relevance": pa.array(pieces["score"], mask=opens),
+            "claimed": ~opens & (seed_of[row] == row[opens][pieces["sequence"]]),
+            "ids": binary_array(ids[ranges(offsets_of(tokens)[row] + pieces["start"], length)], offsets_of(length)),
+        }
     )
-
-
-class _Search:
-    """Finds the neighbours that the open sequences of a `Filling` ask for, among all its unused texts."""
-
-    def __init__(self, stored: DataFrame, statistics: Broadcast, filling: Filling, shard_bytes: int):
-        self._stored, self._statistics, self._filling, self._shard_bytes = stored, statistics, filling, shard_bytes
-        self._context = stored.sparkSession.sparkContext
-        self._draws = self._context.broadcast(filling.draws)
-
-    def fill_batch(self) -> None:
-        """Ask all shards for the neighbours of as many open sequences as a batch holds, and fill those in turn."""
-        filling = self._filling
-        if not filling.open:
-            return
-        batch = filling.open[next(slices_by_cost(np.array([own.depth for own in filling.open]), _BATCH_NEIGHBOURS))]
-        queries = self._queries([sequence.seed for sequence in batch])
-        asks = self._context.broadcast([(queries[own.seed], own.seed, own.depth) for own in batch])
-        statistics, draws, most_bytes = self._statistics, self._draws, _SHARDS_AT_ONCE * self._shard_bytes
-        unused = self._context.broadcast(np.packbits(filling.is_unused()))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = [(np.zeros(0, np.int64), np.zeros(0))] * len(asks.value)
-            for shard in _shards(_numbered(batches, draws.value, unused.value), most_bytes):
-                index = InvertedIndex(shard, statistics.value)
-                for ask, (terms, seed, depth) in enumerate(asks.value):
-                    (numbers, best), scores = found[ask], index.scores(np.frombuffer(terms, "<i4"))
-                    new = np.flatnonzero(scores >= (best[-1] if len(best) == depth else 0))
-                    numbers, best = np.concatenate([numbers, index.numbers[new]]), np.concatenate([best, scores[new]])
-                    found[ask] = best_of(numbers, best, seed, depth)
-                del index
-            yield _ranked(np.arange(len(found)), found)
-
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lists in whole_groups(batches, "ask"):
-                bounds = run_bounds(lists["ask"].to_numpy())
-                asked, found = lists["ask"].to_numpy()[bounds[:-1]], []
-                for ask, start, end in zip(asked, bounds, bounds[1:]):
-                    own = (lists[name][start:end].flatten().to_numpy() for name in ("numbers", "scores"))
-                    found.append(best_of(*own, *asks.value[ask][1:]))
-                if found:
-                    yield _ranked(asked, found)
-
-        tasks, schema = self._context.defaultParallelism, "ask long, numbers array<long>, scores array<double>"
-        lists = self._stored.select("draw", *_INDEXED).coalesce(tasks).mapInArrow(search, schema)
-        merged = lists.repartition(tasks, "ask").sortWithinPartitions("ask").mapInArrow(merge, schema)
-        merged = merged.toArrow().sort_by("ask")
-        for sequence, numbers, scores in zip(batch, merged["numbers"], merged["scores"], strict=True):
-            filling.fill(sequence, numbers.values.to_numpy(), scores.values.to_numpy())
-        asks.destroy()
-        unused.destroy()
-
-    def fill_rest(self) -> None:
-        """Fill one sequence after the other from a single index of all that is unused."""
-        filling = self._filling
-        if not len(filling.unused()):
-            return
-        queries = self._queries([*filling.unused(), *(sequence.seed for sequence in filling.open if sequence.room)])
-        rows = self._collect(filling.is_unused(), *_INDEXED)
-        index = InvertedIndex(pa.concat_batches(rows.to_batches()), self._statistics.value)
-
-        def fill(sequence: Sequence) -> None:
-            scores = index.scores(np.frombuffer(queries[sequence.seed], "<i4"))
-            while sequence.room and (unused := filling.is_unused(index.numbers)).any():
-                filling.fill(sequence, *best_of(index.numbers[unused], scores[unused], sequence.seed, sequence.depth))
-
-        while len(filling.unused()):
-            filling.open_sequences(neighbours=0)
-            for sequence in filling.open:
-                fill(sequence)
-
-    def _queries(self, texts: list[int]) -> dict[int, bytes]:
-        wanted = np.zeros(len(self._filling.draws), dtype=bool)
-        wanted[texts] = True
-        rows = self._collect(wanted, "query")
-        return dict(zip(rows["number"].to_pylist(), rows["query"].to_pylist(), strict=True))
-
-    def _collect(self, wanted: np.ndarray, *columns: str) -> pa.Table:
-        draws, bits, rows = self._draws, np.packbits(wanted), self._stored.select("draw", *columns)
-        schema = rows.withColumn("number", F.col("draw")).schema
-        rows = rows.coalesce(self._context.defaultParallelism)
-        return rows.mapInArrow(lambda batches: _numbered(batches, draws.value, bits), schema).toArrow()
-
-
-def _numbered(batches: Iterator[pa.RecordBatch], draws: np.ndarray, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each text whose bit is set in `wanted`, with its `number`."""
-    wanted = np.unpackbits(wanted).view(bool)
-    for batch in batches:
-        own = batch["draw"].to_numpy()
-        number = np.minimum(np.searchsorted(draws, own), len(draws) - 1)
-        yield batch.append_column("number", pa.array(number)).filter((draws[number] == own) & wanted[number])
-
-
-def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The rows in parts of about `most_bytes` of text."""
-    held, held_bytes = [], 0
-    for batch in batches:
-        sizes = batch["bytes"].to_numpy()
-        for part in slices_by_cost(sizes, most_bytes // 8):
-            held.append(batch[part])
-            held_bytes += sizes[part].sum()
-            if held_bytes >= most_bytes:
-                yield pa.concat_batches(held)
-                held, held_bytes = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _ranked(asks: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    bounds = offsets_of([len(numbers) for numbers, _ in found]).astype(np.int32)
-    lists = (pa.ListArray.from_arrays(bounds, np.concatenate(values)) for values in zip(*found))
-    return pa.record_batch([pa.array(asks), *lists], schema=_RANKED)
-
-
-def _cut_pieces(stored: DataFrame, placed: DataFrame) -> DataFrame:
-    """Give each placed piece its document's id and its own part of the token ids."""
-
-    @F.arrow_udf("binary")
-    def widened(ids: pa.Array, widths: pa.Array) -> pa.Array:
-        pieces = (np.frombuffer(own.as_py(), f"<u{width}") for own, width in zip(ids, widths.to_pylist()))
-        return pa.array([piece.astype("<u4").tobytes() for piece in pieces], pa.binary())
-
-    # Adaptive execution would size partitions by the documents, and not by the pieces that they are cut into.
-    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    documents = stored.select("draw", "id", "copy", F.col("tokens").alias("doc_tokens"), "ids")
-    pieces = documents.repartition(tasks, "draw").join(placed.repartition(tasks, "draw").hint("shuffle_hash"), "draw")
-    width = (F.octet_length("ids") / F.col("doc_tokens")).cast("int")
-    own = F.substring("ids", (F.col("start") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
-    place = ("start", "length", "doc_tokens", "sequence_id", "offset", "relevance")
-    return pieces.select("id", "copy", *place, widened(own, width).alias("ids"))
