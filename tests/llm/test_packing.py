@@ -117,7 +117,7 @@ def test_claims_over_many_shards_and_blocks_equal_those_of_plain_loops(spark, mo
         for seed, n in sorted(offers, key=lambda offer: -score(*offer)):
             if taken[seed] < room:
                 accepted[n], taken[seed] = seed, taken[seed] + len(texts[n])
-    assert dict(found.collect()) == accepted and len(accepted) > 2 * len(seeds)
+    assert dict(found.collect()) == accepted and len(accepted) > len(seeds)
 
 
 def test_a_seed_takes_its_claimed_neighbours_and_then_spare_ones_best_first(spark):

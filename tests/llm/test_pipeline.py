@@ -1,16 +1,21 @@
 """The pipeline stage by stage, and every query on empty tables and on the sample."""
 
+import base64
+import hashlib
 import inspect
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import duckdb
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.llm.corpus import INSULTS, SYLLABLES, document, prose, table, write_corpus
 from wakeline.llm import queries
+from wakeline.llm.tables import default_tokenizer
 from wakeline.sources.scratch import materialize
 from wakeline.statements import plain_sql
 
@@ -59,3 +64,47 @@ def test_queries_agree_with_their_plain_sql(spark, sample_dir, query):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW embeddings AS SELECT * FROM '{sample_dir}/embeddings.parquet'")
         assert_same_rows(query(spark, sample_dir), connection.sql(plain_sql(query)).to_arrow_table())
+
+
+def test_a_very_long_text_passes_whole_through_every_stage(spark, tmp_path):
+    rng = Random(15)
+    rows = [document(n, prose(rng, 60_000)) for n in range(6)]
+    data_dir, docs = write_corpus(tmp_path, documents=rows), table(spark, "documents", rows)
+    with ThreadPoolExecutor(5) as pool:
+        *filtered, mixed, pieces = pool.map(lambda own: own[1](spark, docs, data_dir).collect(), corpus_pipeline.STAGES)
+    assert all([row.asDict() for row in sorted(kept)] == rows for kept in filtered)
+    assert mixed and all(row.asDict() in rows for row in mixed)
+    assert sum(row.length for row in pieces) == sum({row.doc_id: row.doc_tokens for row in pieces}.values()) > 360_000
+
+
+def test_the_queries_keep_their_folds_and_derive_their_columns(spark, tmp_path):
+    def remainder(doc_id: int, folds: int) -> int:
+        return zlib.crc32(str(doc_id).encode()) % folds
+
+    # Only held-out documents have the language xx, and only held-out labels say that the second insult is toxic.
+    rng, ids = Random(16), range(300)
+    texts = [f"{prose(rng, 30)} {INSULTS[remainder(n, 5) == 0] * (n % 3 == 0)}" for n in ids]
+    docs = [document(n, texts[n], "xx" if remainder(n, 4) == 2 else "ka") for n in ids]
+    labels = [{"doc_id": n, "quality": 1, "toxic": int(n % 3 == 0)} for n in ids]
+    pages = [{"page_id": n, "url": f"http://a.net/{'es' if n else 'en'}/{n}", "html": "<p>é &lt;"} for n in range(2)]
+    data_dir = write_corpus(tmp_path, documents=docs, labels=labels, pages=pages)
+    names = "toxicity_scores language_predictions duplicate_classes source_mixture packed_pieces url_verdicts"
+    with ThreadPoolExecutor(4) as pool:
+        toxicity, language, classes, mixture, pieces, verdicts, extracted, records = pool.map(
+            lambda name: getattr(queries, name)(spark, data_dir).collect(),
+            [*names.split(), "page_texts", "archive_round_trip"],
+        )
+
+    expected = [(n, remainder(n, 5) == 0, int(n % 3 == 0 and remainder(n, 5) != 0)) for n in ids]
+    assert sorted((row.doc_id, row.held_out, row.predicted) for row in toxicity) == expected
+    assert sorted(row[:3] for row in language) == [(n, remainder(n, 4) == 2, "ka") for n in ids]
+    assert sorted(classes) == [(n, n, True) for n in ids]
+    assert 200 < len(mixture) < 400 and all(row.text == texts[row.doc_id] for row in mixture)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    for row in pieces:
+        own = [*tokenizer.encode(texts[row.doc_id]).ids, 2][row.start : row.start + row.length]
+        assert row.ids_crc32 == zlib.crc32(b"".join(token.to_bytes(4, "little") for token in own))
+    assert [row[3:5] for row in sorted(verdicts)] == [(None, "allow"), ("net/es/", "block")]
+    assert [row[2:] for row in extracted] == [("é <", 3)] * 2
+    digest = base64.b32encode(hashlib.sha1("<p>é &lt;".encode()).digest()).decode()
+    assert sorted(records) == [(0, 10, digest, "revisit", 1), (1, 10, digest, "response", None)]
