@@ -7,6 +7,9 @@ every block, so a range join in each low-dimensional block finds them at least o
 Each block's space is cut into cells, and a task joins two cells, getting from each only the vectors within range of
 the other. It verifies candidates on the whole vectors and counts a pair in the first block that finds it. Only counts
 and a spanning forest leave the task, never the pairs.
+
+Where vectors are spread so evenly that cells rule out little, they are dealt into tiles only once, and each tile runs
+the range joins of all blocks. The result is the same either way.
 """
 
 from collections.abc import Iterator
@@ -27,6 +30,8 @@ from wakeline.sources.scratch import materialize
 # Cell borders come from a sample of at most this many components. They balance the work and never change the result.
 SAMPLE_VALUES = 1 << 21
 
+_ALL_BLOCKS = -1
+_FOUND = "a long, b long, links long"
 _LEAF_POINTS = 128
 _WORKING_VALUES = 1 << 21
 
@@ -68,7 +73,7 @@ def embedding_duplicates(
 
     Vectors that are null, zero or have a null or non-finite component link with nothing. Shorter ones are padded with
     zeros. Repeated rows link with each other, and null ids count as largest. Columns named like the added ones are
-    replaced.
+    replaced, and an empty table stays empty.
     """
     vector = F.col(vector_col)
     has_direction = is_finite(vector) & F.exists(vector, lambda x: x != 0)
@@ -84,9 +89,13 @@ def embedding_duplicates(
     tiles = _tiles(points.drop("id"), count, spaces, max(2, cell_values // len(spaces.rotation)))
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, spaces, threshold)
+        block, units = tile["block"][0].as_py(), spaces.units(tile["vector"])
+        blocks = range(len(spaces.budgets)) if block == _ALL_BLOCKS else [block]
+        return pa.concat_tables(_join_tile(tile, units, own, spaces, threshold) for own in blocks)
 
-    found = materialize(tiles.groupBy("block", "first", "second").applyInArrow(join_tile, "a long, b long, links long"))
+    # Adaptive execution would size partitions by the vectors, and not by the pairs that they stand for.
+    tasks, tile = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("block", "first", "second")
+    found = materialize(tiles.repartition(tasks, *tile).groupBy(*tile).applyInArrow(join_tile, _FOUND))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked = materialize(
         points.join(links.join(connected_components(found), "node"), "node", "left")
@@ -124,6 +133,10 @@ def _tiles(points: DataFrame, count: int, spaces: Subspaces, cell_points: int) -
         sample = spaces.units(drawn.select("vector").toArrow()["vector"])
     depth = min(depth_for(count, cell_points), depth_for(len(sample), 16))
     cells = [median_splits(spaces.project(sample, block), depth)._replace(order=None) for block in blocks]
+    probe, even_parts = sample[:256], -(-count // cell_points)
+    reach = (_cells_in_range(cells[block], spaces.project(probe, block), spaces.budgets[block]) for block in blocks)
+    if even_parts * len(probe) <= sum(len(point) for point, _ in reach):
+        return _even_tiles(points, max(even_parts, 1))
 
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,6 +175,17 @@ def _tiles(points: DataFrame, count: int, spaces: Subspaces, cell_points: int) -
     return points.withColumn("draw", F.xxhash64("node")).mapInArrow(deal, schema)
 
 
+def _even_tiles(points: DataFrame, parts: int) -> DataFrame:
+    own, other = F.pmod(F.xxhash64("node"), F.lit(parts)), F.col("other")
+    return points.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).select(
+        F.lit(_ALL_BLOCKS).alias("block"),
+        F.least(own, other).alias("first"),
+        F.greatest(own, other).alias("second"),
+        (own <= other).alias("in_first"),
+        *points.columns,
+    )
+
+
 def _own_cells(cells: Splits, points: np.ndarray) -> np.ndarray:
     node = np.zeros(len(points), np.int64)
     for _ in range(len(cells.cut).bit_length()):
@@ -181,9 +205,8 @@ def _cells_in_range(cells: Splits, points: np.ndarray, budget: float) -> tuple[n
     return point, node - len(cells.cut)
 
 
-def _join_tile(tile: pa.Table, spaces: Subspaces, threshold: float) -> pa.Table:
+def _join_tile(tile: pa.Table, units: np.ndarray, block: int, spaces: Subspaces, threshold: float) -> pa.Table:
     """For each point with a link that this tile counts: the point, `a`; one that it reaches, `b`; its `links`."""
-    block, units = tile["block"][0].as_py(), spaces.units(tile["vector"])
     node, copies, in_first = (tile[name].to_numpy() for name in ("node", "copies", "in_first"))
     others = None if tile["first"][0] == tile["second"][0] else np.flatnonzero(~in_first)
     earlier = units @ spaces.rotation[:, : spaces.bounds[block]]
