@@ -120,3 +120,23 @@ def test_recurrence_alone_removes_what_plain_counting_says(spark):
     found = sorted(extract_main_text(table(spark, "pages", rows), trust_markup=False).collect())
     left = [[*(box[1] for box in own if counts[host, box] < 3), story] for host, own, story in pages]
     assert [row.text for row in found] == ["\n\n".join(blocks) for blocks in left]
+
+
+@pytest.mark.parametrize(("trust_markup", "min_share"), [(False, 0.005), (True, 0.9)])
+def test_slots_go_although_their_text_changes_and_no_name_tells(spark, trust_markup, min_share):
+    rng, htmls, expected = Random(12), [], []
+    for number in range(40):
+        # The first two stories are so short that a page by itself would not tell them from the remarks.
+        sizes = (2, 1, 1, 80) if number < 2 else (4, 20, 90, 30)
+        headline, lead, body, remarks = (prose(rng, size) for size in sizes)
+        story = f'<h1>{headline}</h1><div class="x4">{lead}</div><div class="x5"><p>{body}</p></div>'
+        beside = f'<div class="x3"><p>{remarks}</p></div>' * (number < 20)
+        # The last page has its story where the others have an advert.
+        boxes = f'<div class="x1">{prose(rng, 8)}</div><div class="x2">' if number < 39 else '<div class="x1">'
+        htmls.append(f"{boxes}{story}</div>{beside}")
+        expected.append("\n\n".join([headline, lead, body]))
+    assert main_text(htmls[0], {}) != expected[0]
+
+    pages = [{"page_id": n, "url": f"http://site.test/{n}", "html": html} for n, html in enumerate(htmls)]
+    found = extract_main_text(table(spark, "pages", pages), trust_markup=trust_markup, min_share=min_share)
+    assert [row.text for row in sorted(found.collect())] == expected

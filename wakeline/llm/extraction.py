@@ -31,9 +31,14 @@ def extract_main_text(
     paragraphs and headings, which articles do share, must be on twice `min_pages` and on `site_wide_share` of it. So
     must boxes inside the story that look like its own paragraphs or are most of it, as with revisions of one story.
 
-    Counting cannot find reader comments, changing adverts or the template of a host with one page. With `trust_markup`,
-    whatever tags, roles and whole class names declare to be such is deleted as well. `min_share` changes no result:
-    what is on that share of a host is listed once for the host, and rarer boxes are joined to the pages that have them.
+    Adverts, teasers and reader comments change from page to page, but the box that they fill does not. So boxes are
+    also hashed and counted without their text, as slots. A slot on twice `min_pages` is deleted if it lies beside the
+    story on `site_wide_share` of them, even from a page on which it outweighs the story.
+
+    Counting cannot find the template of a host with few pages, or a changing advert within the story. With
+    `trust_markup`, whatever is left that tags, roles and whole class names declare to be such is deleted as well.
+    `min_share` changes no result: what is on that share of a host is listed once for the host, and rarer boxes are
+    joined to the pages that have them.
 
     Null or empty HTML gives empty text. Pages without a host form no site. Broken, very long or deeply nested markup is
     read to its end. Repeated rows are each returned, an empty table stays empty, and a column named `text` is replaced.
@@ -74,26 +79,35 @@ def _site_templates(
     def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashed = [markup.subtree_hashes(html.as_py(), trust_markup) for html in batch["html"]]
-            stories = pa.array([story for story, *_ in hashed], pa.int64())
-            subtrees, boxes = (pa.array([list(own[n]) for own in hashed], pa.list_(pa.int64())) for n in (1, 2))
-            yield pa.record_batch(
-                {"site": batch["site"], "page": batch["page"], "story": stories, "subtrees": subtrees, "boxes": boxes}
-            )
+            hashes = pa.array(hashed, pa.struct({"story": pa.int64()} | dict.fromkeys(lists, pa.list_(pa.int64()))))
+            yield pa.record_batch([batch["site"], batch["page"], *hashes.flatten()], ["site", "page", "story", *lists])
 
-    schema = "site long, page long, story long, subtrees array<long>, boxes array<long>"
+    lists = markup.PageHashes._fields[1:]
+    schema = ", ".join(["site long, page long, story long", *(f"{name} array<long>" for name in lists)])
     hashed = materialize(rows.select("site", "page", "html").mapInArrow(hash_subtrees, schema))
     sites = hashed.groupBy("site").agg(F.count_distinct("story").alias("site_pages"))
     occurrences = hashed.select("site", "story", F.explode("subtrees").alias("subtree"))
     counts = occurrences.groupBy("site", "subtree").agg(F.count_distinct("story").alias("pages"))
     pages, site_pages = F.col("pages"), F.col("site_pages")
     site_wide = (pages >= 2 * min_pages) & (pages >= site_wide_share * site_pages)
-    recurring = lookup_join(materialize(counts.where(pages >= min_pages)), sites, ["site"], spread_by=["subtree"])
+    counts = counts.where(pages >= min_pages).union(_template_slots(hashed, 2 * min_pages, site_wide_share))
+    recurring = lookup_join(materialize(counts), sites, ["site"], spread_by=["subtree"])
     is_listed = site_wide | (pages >= min_share * site_pages)
     template = F.collect_list(F.struct("subtree", site_wide.alias("site_wide"))).alias("template")
     rare = materialize(recurring.where(~is_listed).select("site", "subtree"))
-    boxes = hashed.select("site", "page", F.explode("boxes").alias("subtree"))
+    boxes = hashed.select("site", "page", F.explode(F.concat("boxes", "slots")).alias("subtree"))
     boxes = lookup_join(boxes, rare, ["site", "subtree"], "left_semi", spread_by=["page"])
     return (
         materialize(recurring.where(is_listed).groupBy("site").agg(template)),
         materialize(boxes.groupBy("page").agg(F.collect_set("subtree").alias("boxes"))),
     )
+
+
+def _template_slots(hashed: DataFrame, min_pages: int, beside_share: float) -> DataFrame:
+    """Each `site`'s slots, as `subtree`, that are on enough `pages` and lie beside the story on that share of them."""
+    slots = hashed.select("site", "story", "story_slots", F.explode("slots").alias("subtree"))
+    is_beside = F.bool_and(~F.array_contains("story_slots", F.col("subtree"))).alias("is_beside")
+    votes = slots.groupBy("site", "subtree", "story").agg(is_beside)
+    counts = votes.groupBy("site", "subtree").agg(F.count("*").alias("pages"), F.count_if("is_beside").alias("beside"))
+    pages = F.col("pages")
+    return counts.where((pages >= min_pages) & (F.col("beside") >= beside_share * pages)).drop("beside")

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | =)*+) >?  # a tag
@@ -23,6 +24,7 @@ _BOXES = frozenset(
     "nav section summary".split()
 )
 _BLOCKS = _PROSE | _BOXES
+_STORY_MARKS = frozenset("article h1 main".split())
 _FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
 _CLOSES = {
     "li": {"li"},
@@ -83,18 +85,34 @@ class Element:
                 self.hints |= words - _LAYOUT_WORDS & _KNOWN_WORDS
 
 
-def subtree_hashes(html: str, trust_markup: bool = True) -> tuple[int, set[int], set[int]]:
-    """Hashes of the page's story, by which its copies are told, of each block subtree with text, and of the boxes."""
+class PageHashes(NamedTuple):
+    """What a page adds to the counts of its site.
+
+    The `story` tells copies of the page. Block `subtrees`, and the `boxes` among them, are hashed with their text.
+    `slots` are the boxes hashed without it, and `story_slots` those that hold, or lie in, this page's story.
+    """
+
+    story: int
+    subtrees: list[int]
+    boxes: list[int]
+    slots: list[int]
+    story_slots: list[int]
+
+
+def subtree_hashes(html: str, trust_markup: bool = True) -> PageHashes:
+    """The distinct hashes of one page."""
     elements = _parse(html)
     blocks = [element for element in elements if element.size and element.tag in _BLOCKS]
     if trust_markup:
         _remove_furniture(elements)
     subtrees, boxes = ({_as_long(element.digest) for element in own} for own in (blocks, filter(_is_box, blocks)))
-    return _as_long(_story(elements).digest), subtrees, boxes
+    story, slots = _story(elements), _slots(elements)
+    story_slots = {slots[element] for element in _story_parts(story, elements) if element in slots}
+    return PageHashes(_as_long(story.digest), *map(list, (subtrees, boxes, set(slots.values()), story_slots)))
 
 
 def main_text(html: str, recurring: Mapping[int, bool], trust_markup: bool = True) -> str:
-    """The page's story without its site's template: `recurring` subtrees, and whether each is on nearly every page.
+    """The page's story without its site's template: `recurring` hashes, and whether each is on nearly every page.
 
     Without `trust_markup`, no tag or name removes anything, and all that doesn't recur is kept.
     """
@@ -102,6 +120,7 @@ def main_text(html: str, recurring: Mapping[int, bool], trust_markup: bool = Tru
     template = {element for element in elements if element.tag in _BLOCKS and _as_long(element.digest) in recurring}
     for element in template:
         element.removed |= recurring[_as_long(element.digest)]
+    _remove_slots(elements, {element for element, slot in _slots(elements).items() if slot in recurring})
     if trust_markup:
         _remove_furniture(elements)
     story = _story(elements)
@@ -118,6 +137,43 @@ def _is_box(element: Element) -> bool:
     return element.tag in _BOXES or element.kind != element.tag or bool(element.words or element.hints)
 
 
+def _slots(elements: list[Element]) -> dict[Element, int]:
+    """Each box with text, hashed by its tag and class and those of the boxes around it, whatever it says."""
+    paths, slots = {None: b""}, {}
+    for element in elements:
+        paths[element] = paths[element.parent]
+        if element.size and element.tag in _BLOCKS and _is_box(element):
+            paths[element] = blake2b(paths[element] + element.kind.encode(), digest_size=8).digest()
+            slots[element] = _as_long(paths[element])
+    return slots
+
+
+def _story_parts(story: Element, elements: list[Element]) -> set[Element]:
+    """The story and its headline, all that is in or around them, and whatever else is most of the page's prose."""
+    parts = {story, *_headline_before(story, elements)}
+    for element in elements:
+        if element.parent in parts:
+            parts.add(element)
+    for element in reversed(elements[1:]):
+        if element in parts or 2 * (element.size - element.link_size) > elements[0].size:
+            parts.update((element, element.parent))
+    return parts
+
+
+def _remove_slots(elements: list[Element], slots: set[Element]) -> None:
+    """An unusual page may have its story where others have a sidebar. That slot stays if no story is left outside."""
+    in_slot = {None: False}
+    for element in elements:
+        if not element.removed and element.parent in in_slot:
+            in_slot[element] = element in slots or in_slot[element.parent]
+    marks = [element for element in elements if element.tag in _STORY_MARKS and element in in_slot]
+    headlines = [element for element in marks if element.tag == "h1"]
+    has_story_outside = not all(in_slot[element] for element in headlines or marks)
+    for element in slots:
+        is_most = 2 * (element.size - element.link_size) > elements[0].size
+        element.removed |= has_story_outside or not (element.holds_story or is_most)
+
+
 def _remove_recurring_boxes(elements: list[Element], story: Element, template: set[Element]) -> None:
     """Articles repeat each other's paragraphs too, and revisions of a story repeat most of it.
 
@@ -208,7 +264,7 @@ def _parse(html: str) -> list[Element]:
 
     for element in reversed(elements):
         digest, size, link_size = blake2b(element.tag.encode(), digest_size=8), 0, 0
-        element.holds_story, element.own_size = element.tag in ("article", "h1", "main"), 0
+        element.holds_story, element.own_size = element.tag in _STORY_MARKS, 0
         for item in element.content:
             if isinstance(item, str):
                 digest.update((item := item.strip()).encode())
