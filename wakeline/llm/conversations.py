@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from wakeline.llm.arrays import list_array, run_bounds
-from wakeline.llm.turn_order import OTHER, REMOVED, START, Costs, Move, Planner, cheapest_paths, resulting_turns
+from wakeline.llm.turn_order import OTHER, REMOVED, START, Costs, Move, Planner, Step, cheapest_paths, resulting_turns
 from wakeline.llm.words import clean_text
 from wakeline.sources.scratch import materialize
 
@@ -101,29 +101,34 @@ def repair_report(stretches: DataFrame) -> DataFrame:
     facts = stretches.select(
         "conv_id",
         "stretch",
-        "initials",
         "audit",
         "cost",
+        (F.length("initials") - 1 - _legal_pairs(F.col("initials"))).alias("illegal"),
+        F.left("initials", F.lit(1)).alias("first_initial"),
+        F.right("initials", F.lit(1)).alias("last_initial"),
         F.size(numbers).alias("turns"),
         F.array_min(numbers).alias("least"),
         F.array_max(numbers).alias("greatest"),
         *(F.size(F.filter("faults", F.lit(fault).eqNullSafe)).alias(fault) for fault in FAULTS),
         F.when(F.col("whole"), F.sha2(_transcript(), 256)).alias("repaired_sha256"),
     )
-    shares_a_turn = F.lag("greatest").over(Window.partitionBy("conv_id").orderBy("stretch")) == F.col("least")
-    facts = facts.withColumn("turns", F.col("turns") - F.when(shares_a_turn, 1).otherwise(0))
-
-    def joined(name: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("stretch", name)))[name], "")
+    in_order = Window.partitionBy("conv_id").orderBy("stretch")
+    shares_a_turn = F.lag("greatest").over(in_order) == F.col("least")
+    border = F.concat(F.lag("last_initial").over(in_order), "first_initial")
+    facts = facts.withColumns(
+        {
+            "turns": F.col("turns") - F.when(shares_a_turn, 1).otherwise(0),
+            "illegal": F.col("illegal") + F.zeroifnull(1 - _legal_pairs(border)),
+        }
+    )
 
     span = F.max("greatest").cast("decimal(21, 0)") - F.min("least") + 1
-    legal = F.regexp_count(joined("initials"), F.lit("[sa](?=u)|u(?=a)"))
     report = facts.groupBy("conv_id").agg(
         F.coalesce(span - F.sum("turns"), F.lit(0)).try_cast("long").alias("gaps"),
         *(F.sum(fault).alias(fault) for fault in FAULTS),
-        (F.sum(F.length("initials")) - 1 - legal).alias("illegal"),
+        F.sum("illegal").alias("illegal"),
         F.sum("cost").alias("cost"),
-        joined("audit").alias("audit"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("stretch", "audit")))["audit"], "").alias("audit"),
         F.max("repaired_sha256").alias("repaired_sha256"),
     )
     streamed = _streamed_digests(stretches.where(~F.col("whole")))
@@ -131,6 +136,10 @@ def repair_report(stretches: DataFrame) -> DataFrame:
     return completed.withColumn("repaired_sha256", F.coalesce("repaired_sha256", "digest")).select(report.columns)
 
 
+def _legal_pairs(initials: Column) -> Column:
+    return F.regexp_count(initials, F.lit("[sa](?=u)|u(?=a)"))
+
+
 def _cut_stretches(rows: DataFrame, stretch_rows: int) -> DataFrame:
     """Consecutive `rows` of one conversation, with their `initials` and `faults`. `stretch` numbers follow row order.
 
@@ -207,13 +216,14 @@ def _borders(parts: DataFrame, costs: Costs) -> DataFrame:
 
     @F.arrow_udf(step_type)
     def summarize(codes: pa.Array) -> pa.Array:
-        return pa.array(map(Planner(costs).summarize, codes.to_pylist()), to_arrow_type(step_type))
+        planner = Planner(costs)
+        return pa.array([planner.summarize(own).moves for own in codes.to_pylist()], to_arrow_type(step_type))
 
     @F.arrow_udf("array<int>")
     def states_after(conversations: pa.Array) -> pa.Array:
         final, states = Planner(costs).final, []
         for summaries in conversations:
-            steps = [[[Move(**move) for move in moves] for moves in step] for step in summaries.as_py()]
+            steps = [Step([[Move(**move) for move in moves] for moves in step]) for step in summaries.as_py()]
             states.append([move.state for move in cheapest_paths(steps, final, [START])[START][:-1]])
         return pa.array(states, pa.list_(pa.int32()))
 

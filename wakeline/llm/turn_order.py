@@ -34,8 +34,31 @@ class Move(NamedTuple):
     state: int
 
 
-# For each state, its moves in alphabetical order of their edits.
-Step = Sequence[Sequence[Move]]
+# The cost to go from each state. Only the differences matter, so a step makes the least of them zero.
+ToGo = tuple[float, ...]
+
+
+class Step:
+    """For each state, its `moves` in alphabetical order of their edits.
+
+    A few insertions turn one state into another, so the costs to go take few values, and each is worked out once.
+    """
+
+    def __init__(self, moves: Sequence[Sequence[Move]]):
+        self.moves = moves
+        self._known: dict[ToGo, tuple[ToGo, list[Move]]] = {}
+
+    def back(self, after: ToGo) -> tuple[ToGo, list[Move]]:
+        """The costs to go before this step, given those `after` it, and each state's first move that is tight."""
+        if after not in self._known:
+
+            def total(move: Move) -> float:
+                return move.cost + after[move.state]
+
+            tight = [min(moves, key=total, default=Move("", inf, START)) for moves in self.moves]
+            least = min(map(total, tight))
+            self._known[after] = tuple(total(move) - least if least < inf else inf for move in tight), tight
+        return self._known[after]
 
 
 def cheapest_paths(steps: Sequence[Step], final: Sequence[float], entries: Sequence[int]) -> dict[int, list[Move]]:
@@ -45,35 +68,32 @@ def cheapest_paths(steps: Sequence[Step], final: Sequence[float], entries: Seque
     walk forward recomputes one block of them at a time, and takes the first move that is tight.
     """
     block = isqrt(len(steps)) + 1
-    costs, checkpoints = final, {len(steps): final}
+    costs = tuple(final)
+    checkpoints = {len(steps): costs}
     for place in reversed(range(len(steps))):
-        costs = _costs_before(steps[place], costs)
+        costs, _ = steps[place].back(costs)
         if place % block == 0:
             checkpoints[place] = costs
 
     paths: dict[int, list[Move]] = {entry: [] for entry in entries if costs[entry] < inf}
     for first in range(0, len(steps), block):
         own = steps[first : first + block]
-        to_go = [checkpoints[first + len(own)]]
+        costs, choices = checkpoints[first + len(own)], []
         for step in reversed(own):
-            to_go.append(_costs_before(step, to_go[-1]))
-        to_go.reverse()
+            costs, tight = step.back(costs)
+            choices.append(tight)
         for entry, path in paths.items():
-            for step, before, after in zip(own, to_go, to_go[1:]):
-                state = path[-1].state if path else entry
-                path.append(next(move for move in step[state] if move.cost + after[move.state] == before[state]))
+            for tight in reversed(choices):
+                path.append(tight[path[-1].state if path else entry])
     return paths
 
 
-def _costs_before(step: Step, after: Sequence[float]) -> list[float]:
-    return [min([cost + after[state] for _, cost, state in moves], default=inf) for moves in step]
-
-
 class Planner:
     """Plans the edits for a stretch of a conversation, given as a string with one code per row."""
 
     def __init__(self, costs: Costs):
-        self._steps = {code: [_moves(code, state, costs) for state in STATES] for code in f"suaSUA{OTHER}O{REMOVED}"}
+        codes = f"suaSUA{OTHER}O{REMOVED}"
+        self._steps = {code: Step([_moves(code, state, costs) for state in STATES]) for code in codes}
         self._endings = [INSERT * count for count in (0, 2, 1, 0)]
         self.final = [costs.insert * len(ending) for ending in self._endings]
 
@@ -88,7 +108,7 @@ class Planner:
         """The stretch as a single step: its best crossing between every two states, in order but without the edits."""
         crossings = [self._crossings(codes, _only(state), STATES) for state in STATES]
         ordered = (sorted(moves[entry] for moves in crossings if entry in moves) for entry in STATES)
-        return [[move._replace(edits="") for move in moves] for moves in ordered]
+        return Step([[move._replace(edits="") for move in moves] for moves in ordered])
 
     def _crossings(self, codes: str, final: Sequence[float], entries: Sequence[int]) -> dict[int, Move]:
         paths = cheapest_paths([self._steps[code] for code in codes], final, entries)
