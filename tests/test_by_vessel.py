@@ -52,6 +52,14 @@ def test_only_the_partial_results_of_crowded_ids_are_shuffled(history, stored):
     assert_same_rows(logbooks, by_vessel.logbooks(stored.staging.read().withColumn("lane", F.lit("")), []))
 
 
+def test_odometers_shuffle_only_the_hours_of_crowded_ids(history):
+    assert "Exchange" not in plan_of(by_vessel.odometers(history.where(F.col("user_id") != SHARED), []))
+    odometers = by_vessel.odometers(history, [SHARED])
+    assert plan_of(odometers).count("Exchange") == 1
+    days = odometers.toPandas().groupby("user_id")[["fixes", "tracked_seconds", "silences"]].sum()
+    assert days.loc[SHARED].tolist() == [600, 599 * 7 * 60, 0] and days.loc["17"].tolist() == [20, 0, 19]
+
+
 def test_an_id_with_a_third_of_the_rows_is_spread_over_the_tasks(history):
     tasks = history.groupBy("lane", "user_id").count().withColumn("task", F.spark_partition_id()).toPandas()
     shared = tasks[tasks.user_id == SHARED].groupby("task")["count"].sum()

@@ -14,6 +14,7 @@ from wakeline.defaults import AS_OF
 from wakeline.functions import clock
 from wakeline.functions.codes import reading, status_label
 from wakeline.functions.geo import Point, distance_m, has_position, point
+from wakeline.functions.routines import Routine
 from wakeline.plans import dashboard, staging
 from wakeline.plans.models import Model, run_models
 from wakeline.plans.refresh import refresh
@@ -115,6 +116,48 @@ def test_models_build_on_each_other_go_on_from_their_mark_and_keep_their_table_i
     assert run(models=[wider, totals], full=True) == [9]
 
 
+@pytest.mark.parametrize(
+    ("text", "fault"),
+    [
+        ("-- key: a\nSELECT id % 2 AS a, id FROM range(3)", "repeats a key"),
+        ("-- key: a\n-- update: incremental\nSELECT nullif(id, 1) AS a FROM range(3)", "has no a"),
+        ("-- key: id\n-- time: at\nSELECT id, timestamp_seconds(nullif(id, 1)) AS at FROM range(3)", "has no at"),
+    ],
+)
+def test_rows_that_a_table_could_not_keep_apart_fail_the_run(warehouse, text, fault):
+    with pytest.raises(PySparkException, match=fault):
+        run_models(warehouse, [Model.of("faulty", text)], AS_OF)
+    assert not warehouse.table(warehouse.declared("faulty")).exists()
+
+
+def test_own_functions_reach_later_jobs_and_the_catalog(spark, warehouse):
+    def km_per_hour(factor: float) -> Routine:
+        return Routine.of("km_per_hour", f"-- Converts knots.\n-- takes: kn FLOAT\n-- returns: DOUBLE\nkn * {factor}D")
+
+    warehouse.raw.append(frame_of(spark, [report("1", NOON, sog=10.0)]))
+    warehouse.define(km_per_hour(2))
+    speeds = Routine.of("speeds", "-- returns: TABLE\nSELECT km_per_hour(sog) AS speed FROM latest_reports()")
+    with warehouse.published() as database:
+        session = spark.newSession()
+        session.sql(f"USE {database}")
+        assert session.sql("SELECT km_per_hour(3)").first()[0] == 6
+        Warehouse(spark, warehouse.path).define(speeds)
+        assert session.sql("SELECT * FROM speeds()").first().speed == 20
+        Warehouse(spark, warehouse.path).define(km_per_hour(1.852))
+        session = spark.newSession()
+        session.sql(f"USE {database}")
+        assert session.sql("SELECT * FROM speeds()").first().speed == pytest.approx(18.52)
+
+    warehouse.define(km_per_hour(1.852))
+    with pytest.raises(PySparkException, match="no_such_column"):
+        warehouse.define(Routine.of("broken", "-- returns: INT\nno_such_column"))
+    for name in ("abs", "status_label", "latest_reports"):
+        with pytest.raises(ValueError, match="built-in"):
+            warehouse.define(Routine.of(name, "-- returns: INT\n1"))
+    later = Warehouse(spark.newSession(), warehouse.path)
+    assert len(later.functions()) == 3 and later.sql("SELECT * FROM speeds()").first().speed == pytest.approx(18.52)
+
+
 @pytest.mark.parametrize(
     ("name", "text"),
     [
@@ -122,6 +165,7 @@ def test_models_build_on_each_other_go_on_from_their_mark_and_keep_their_table_i
         ("vessel_activity", "-- key: a\nSELECT 1 AS a"),
         ("../up", "-- key: a\nSELECT 1 AS a"),
         ("how", "-- key: a\n-- update: sometimes\nSELECT 1 AS a"),
+        ("dated", "-- key: a\n-- time: b\n-- update: history\nSELECT 1 AS a, now() AS b"),
         ("moving", "-- key: a\n-- time: b\n-- update: incremental\nSELECT 1 AS a, now() AS b"),
     ],
 )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from wakeline.catalogue import QUERIES
 from wakeline.functions.geo import Box
+from wakeline.functions.routines import Routine
 from wakeline.ingest import ledger, profile
 from wakeline.ingest.feed import HOME_AREA, start_relay
 from wakeline.ingest.topic import start_ingest
@@ -94,6 +95,13 @@ def _model(args: Namespace) -> None:
     run_models(_warehouse(args), models, args.as_of, others=_OTHER_TABLES, full=args.full)
 
 
+def _define(args: Namespace) -> None:
+    """Add or change SQL functions of your own, in the order given, for models and published databases."""
+    warehouse = _warehouse(args)
+    for path in args.functions:
+        warehouse.define(Routine.load(path))
+
+
 def _publish(args: Namespace) -> None:
     """Put the tables and SQL functions into a database of the catalog, where every later job keeps them current."""
     _warehouse(args).publish(args.database, _OTHER_TABLES)
@@ -228,6 +236,7 @@ _ARGUMENTS = {
     "data": {"help": "the folder of input tables"},
     "database": {"help": "a name for the database"},
     "models": {"nargs": "+", "help": "files of SQL, or names of the examples in wakeline/models"},
+    "functions": {"nargs": "+", "help": "files of SQL, or names of the examples in wakeline/models/functions"},
     "vessels": {"nargs": "+", "help": "vessel ids"},
     "partition": {"type": int},
     "offset": {"type": int},
@@ -262,6 +271,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], Sequence[str]]] =
     "load": (_load, ("source", "warehouse")),
     "refresh": (_refresh, ("warehouse", "--as-of", "--full")),
     "model": (_model, ("warehouse", "models", "--as-of", "--full")),
+    "define": (_define, ("warehouse", "functions")),
     "publish": (_publish, ("warehouse", "database")),
     "bucket": (_bucket, ("warehouse", "--buckets")),
     "chain": (_chain, ("feed", "warehouse", "--feed-format", "--area", "--as-of")),

@@ -2,8 +2,18 @@
 
 They are written in SQL from the same codes and constants as the column expressions. Spark inlines them, so they cost
 nothing and filters pass through them to the scan. `DESCRIBE FUNCTION EXTENDED <name>` shows what one is for.
+
+A function of your own is a file with an expression or a query, named like the file. Its comments say what it is for,
+except for two of the form `-- <setting>: <value>`:
+
+    takes    its parameters with their types and any defaults; none if left out
+    returns  a type, or TABLE; required
 """
 
+import re
+from collections.abc import Sequence
+from importlib.resources import files
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -13,6 +23,8 @@ from wakeline.functions.geo import EARTH_RADIUS_M
 from wakeline.schemas import NOT_AVAILABLE, RAW_COLUMNS, REPORT_FIELDS, REPORT_KEY, STATUS_LABELS, UNDEFINED_STATUS
 from wakeline.sources.catalog import literal
 
+_COMMENT = re.compile(r"^--[ \t]*(?:(takes|returns):)?(.*)$", re.MULTILINE)
+
 
 class Routine(NamedTuple):
     """A SQL function. It `returns` a type, or TABLE."""
@@ -22,6 +34,32 @@ class Routine(NamedTuple):
     purpose: str
     body: str
 
+    @property
+    def name(self) -> str:
+        return self.signature.partition("(")[0]
+
+    @classmethod
+    def of(cls, name: str, text: str) -> "Routine":
+        """The function that a file's text defines."""
+        comments = [(setting, value.strip()) for setting, value in _COMMENT.findall(text)]
+        settings, purpose = dict(comments), " ".join(value for setting, value in comments if not setting)
+        if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+            raise ValueError(f"{name!r} can't be the name of a function")
+        if not settings.get("returns"):
+            raise ValueError(f"{name} needs a line `-- returns: <type or TABLE>`")
+        return cls(f"{name}({settings.get('takes', '')})", settings["returns"], purpose, _COMMENT.sub("", text).strip())
+
+    @classmethod
+    def load(cls, path: str) -> "Routine":
+        """The function in a `.sql` file where the job is submitted, or the example of that name."""
+        source = Path(path) if path.endswith(".sql") else files("wakeline") / "models" / "functions" / f"{path}.sql"
+        return cls.of(Path(path).stem, source.read_text(encoding="utf-8"))
+
+    def create(self, spark: SparkSession, temporary: bool = True) -> None:
+        """Define it for a session, or else in its current database."""
+        head = f"CREATE OR REPLACE {'TEMPORARY ' * temporary}FUNCTION {self.signature} RETURNS {self.returns}"
+        spark.sql(f"{head} COMMENT {literal(self.purpose)} RETURN {self.body}")
+
 
 def _slot_start(width_micros: int) -> str:
     return f"(unix_micros(moment) - pmod(unix_micros(moment), {width_micros}))"
@@ -148,8 +186,7 @@ TABLE_FUNCTIONS = (
 )
 
 
-def define_functions(spark: SparkSession, temporary: bool = True) -> None:
-    """Define the functions for a session, or else in its current database. The main tables must be known by name."""
-    for signature, returns, purpose, body in (*SCALAR_FUNCTIONS, *TABLE_FUNCTIONS):
-        kind = "TEMPORARY FUNCTION" if temporary else "FUNCTION"
-        spark.sql(f"CREATE OR REPLACE {kind} {signature} RETURNS {returns} COMMENT {literal(purpose)} RETURN {body}")
+def define_functions(spark: SparkSession, own: Sequence[Routine] = (), temporary: bool = True) -> None:
+    """Define these and your `own` functions for a session, or else in its database. It must know the main tables."""
+    for routine in (*SCALAR_FUNCTIONS, *TABLE_FUNCTIONS, *own):
+        routine.create(spark, temporary)

@@ -6,12 +6,13 @@ Grouping by `lane` and `user_id` is free, and only the few partial results of cr
 """
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR, floor_to, hour_start, instant, slot_no
+from wakeline.functions.clock import HOUR, floor_to, hour_start, instant, seconds_between, slot_no, utc_day, within
+from wakeline.functions.geo import Point, distance_m, has_position
 from wakeline.plans.activity import activity_measures
 from wakeline.plans.warehouse import STAGING, Warehouse
 from wakeline.sources.inputs import input_bytes
@@ -100,6 +101,48 @@ def logbooks(history: DataFrame, crowded: list[str]) -> DataFrame:
     return vessels.withColumn("avg_speed", F.try_divide("speed_sum", "speeds")).drop("speed_sum", "speeds")
 
 
+def odometers(history: DataFrame, crowded: list[str], max_gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each vessel's fixes, tracked time and distance per day, and its `odometer_m`, the distance of all days so far.
+
+    A step to the next fix belongs to the day that it starts in. One of over `max_gap` counts only among the `silences`.
+
+    No hour spans lanes, so the steps within an hour are measured where its fixes lie. The step out of it needs only the
+    first fix of the vessel's next hour, and so a crowded id sends one row an hour through a shuffle, and no fix.
+    """
+    totals = ("fixes", "tracked_seconds", "distance_m", "silences")
+
+    def step(start: Column, end: Column) -> dict[str, Column]:
+        times = start["produced_at"], end["produced_at"]
+        metres = distance_m(*(Point(fix["latitude"], fix["longitude"]) for fix in (start, end)))
+        return {
+            "tracked_seconds": F.when(within(*times, max_gap), seconds_between(*times)).otherwise(0),
+            "distance_m": F.when(within(*times, max_gap), metres).otherwise(0),
+            "silences": F.when(~within(*times, max_gap), 1).otherwise(0),
+        }
+
+    def days(reports: DataFrame, *vessel: str) -> DataFrame:
+        fix, hour = F.struct("produced_at", "latitude", "longitude"), floor_to("produced_at", HOUR)
+        fixes = reports.where(has_position()).select("lane", "user_id", hour.alias("hour"), fix.alias("fix"))
+        in_hour = Window.partitionBy("lane", "user_id", "hour").orderBy("fix.produced_at")
+        hours = fixes.withColumn("next", F.lead("fix").over(in_hour)).groupBy("lane", "user_id", "hour").agg(
+            F.min("fix").alias("first"),
+            F.max("fix").alias("last"),
+            F.count("*").alias("fixes"),
+            *(F.sum(value).alias(name) for name, value in step(F.col("fix"), F.col("next")).items()),
+        )
+        followed = hours.withColumn("next", F.lead("first").over(Window.partitionBy(*vessel).orderBy("hour")))
+        out = step(F.col("last"), F.col("next"))
+        daily = followed.groupBy(*vessel, utc_day("hour").alias("day")).agg(
+            *(F.sum(F.col(name) + out.get(name, 0)).alias(name) for name in totals)
+        )
+        so_far = F.sum("distance_m").over(Window.partitionBy(*vessel).orderBy("day"))
+        return daily.select("user_id", "day", *totals, so_far.alias("odometer_m"))
+
+    is_crowded = F.col("user_id").isin(crowded)
+    ordinary = days(history.where(~is_crowded), "lane", "user_id")
+    return ordinary.union(days(history.where(is_crowded), "user_id")) if crowded else ordinary
+
+
 def vessel_reports(history: DataFrame, crowded: list[str], user_id: str, first_day: date | None = None) -> DataFrame:
     """One vessel's reports. Of an ordinary vessel's days, only one bucket is opened."""
     rows = (history.where(F.col("day") >= first_day) if first_day else history).where(F.col("user_id") == user_id)

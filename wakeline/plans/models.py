@@ -2,9 +2,10 @@
 
 The file's name is the table's. Comment lines of the form `-- <setting>: <value>` say how it is kept:
 
-    key     the columns that name a row; required
-    time    a timestamp column by which the table is split into days
-    update  `replace`, the default, or `incremental`, which upserts the result by key
+    key     the columns that name a row; required. A run fails if two rows have the same key
+    time    a timestamp column, never null, by which the table is split into days
+    update  `replace`, the default; `incremental`, which upserts the result by its key, and that can't be null; or
+            `history`, which keeps every state of each key with `valid_from` and `valid_to`; see `snapshots`
     check   a condition that every row must meet, or the run fails and the table stays as it was; may be repeated
 
 The statement may use `:as_of`, the time of the run, and `:high_water_mark`, the greatest time that an incremental table
@@ -21,9 +22,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.plans.snapshots import history_layout, is_history, record_snapshot
 from wakeline.plans.warehouse import MAIN_TABLES, Warehouse
 from wakeline.sources.table import Layout, Table
 
+UPDATES = REPLACE, INCREMENTAL, HISTORY = "replace", "incremental", "history"
+
 _SETTING = re.compile(r"^--\s*(key|time|update|check):\s*(.*?)\s*$", re.MULTILINE)
 _BEFORE_ALL = datetime(1, 1, 1, tzinfo=UTC)
 
@@ -36,7 +40,7 @@ class Model:
     statement: str
     key: tuple[str, ...]
     time: str | None = None
-    incremental: bool = False
+    update: str = REPLACE
     checks: tuple[str, ...] = ()
 
     def __post_init__(self):
@@ -44,7 +48,11 @@ class Model:
             raise ValueError(f"{self.name!r} can't be the name of a model")
         if not self.key:
             raise ValueError(f"{self.name} needs a line `-- key: <columns>`")
-        if self.incremental and self.time and self.time not in self.key:
+        if self.update not in UPDATES:
+            raise ValueError(f"{self.name} has the unknown update {self.update!r}")
+        if self.update == HISTORY and self.time:
+            raise ValueError(f"{self.name} can't have a time, since a history is split by valid_to")
+        if self.update == INCREMENTAL and self.time and self.time not in self.key:
             raise ValueError(f"The key of {self.name} must include its time, or a row could move to another day")
 
     @classmethod
@@ -52,10 +60,8 @@ class Model:
         """The model that a file's text defines."""
         found = _SETTING.findall(text)
         settings, checks = dict(found), tuple(value for setting, value in found if setting == "check")
-        if (update := settings.get("update", "replace")) not in ("replace", "incremental"):
-            raise ValueError(f"{name} has the unknown update {update!r}")
         key = tuple(re.findall(r"\w+", settings.get("key", "")))
-        return cls(name, text, key, settings.get("time"), update == "incremental", checks)
+        return cls(name, text, key, settings.get("time"), settings.get("update", REPLACE), checks)
 
     @classmethod
     def load(cls, path: str) -> "Model":
@@ -75,8 +81,8 @@ def run_models(
 ) -> list[Table]:
     """Run models in the order given, and return their tables. Each can read the main tables, `others` and other models.
 
-    `full` rebuilds incremental tables too, which is needed after their columns have changed. Pass `raw` if the raw
-    history is kept outside the warehouse.
+    `full` rebuilds incremental tables too, which is needed after their columns have changed. It leaves the past of a
+    history alone, since that can't be computed again. Pass `raw` if the raw history is kept outside the warehouse.
     """
     warehouse.register_views(raw, others)
     tables = []
@@ -90,25 +96,49 @@ def _run(warehouse: Warehouse, model: Model, as_of: datetime, full: bool) -> Tab
     earlier = warehouse.declared(model.name)
     if not earlier and warehouse.holds(model.name):
         raise ValueError(f"The warehouse already uses the name {model.name}")
-    goes_on = model.incremental and earlier and not full
+    goes_on = model.update == INCREMENTAL and earlier and not full
     mark = warehouse.table(earlier).high_water_mark() if goes_on and earlier.time else None
     rows = warehouse.spark.sql(model.statement, args={"as_of": as_of, "high_water_mark": mark or _BEFORE_ALL})
 
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
-    layout = Layout(model.name, schema, model.key, model.time)
-    if goes_on and layout != earlier:
-        raise ValueError(f"The columns of {model.name} have changed; it needs a full run")
-    if missing := {*model.key, model.time} - {None, *rows.columns}:
-        raise ValueError(f"{model.name} lacks the columns {sorted(missing)}")
-    if taken := set(rows.columns) & ({"write", "yyyymm", "day"} if model.time else {"write"}):
-        raise ValueError(f"{model.name} can't have the columns {sorted(taken)}, which name its folders")
+    layout = _layout(model, rows)
+    if earlier and layout != earlier and warehouse.table(earlier).exists():
+        if model.update == HISTORY or is_history(warehouse.table(earlier)):
+            raise ValueError(f"{model.name} no longer fits its table, and a history isn't rebuilt; give it a new name")
+        if goes_on:
+            raise ValueError(f"The columns of {model.name} have changed; it needs a full run")
 
-    for check in model.checks:
-        rows = rows.where(F.assert_true(F.expr(check), f"A row of {model.name} fails the check: {check}").isNull())
     if not earlier:
         warehouse.declare(layout)
-    table = warehouse.table(layout)
-    (table.upsert if goes_on else table.replace)(rows)
+    table, rows = warehouse.table(layout), _checked(model, rows)
+    if model.update == HISTORY:
+        record_snapshot(table, rows, as_of)
+    else:
+        (table.upsert if goes_on else table.replace)(rows)
     warehouse.declare(layout)
     table.tidy()
     return table
+
+
+def _layout(model: Model, rows: DataFrame) -> Layout:
+    if missing := {*model.key, model.time} - {None, *rows.columns}:
+        raise ValueError(f"{model.name} lacks the columns {sorted(missing)}")
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+    if model.update == HISTORY:
+        layout = history_layout(model.name, schema, model.key)
+    else:
+        layout = Layout(model.name, schema, model.key, model.time)
+    added = {*layout.columns[len(rows.columns) :], "write", *(("yyyymm", "day") if layout.time else ())}
+    if taken := added.intersection(rows.columns):
+        raise ValueError(f"{model.name} can't have the columns {sorted(taken)}, which its table adds")
+    return layout
+
+
+def _checked(model: Model, rows: DataFrame) -> DataFrame:
+    """The same rows, checked while they are written. A statement that groups by its key needs no further shuffle."""
+    values = (F.first(name).alias(name) for name in rows.columns if name not in model.key)
+    keyed = rows.groupBy(*model.key).agg(F.count("*").alias("_rows_with_key"), *values)
+    required = filter(None, (model.time, *(model.key if model.update == INCREMENTAL else ())))
+    faults = {"_rows_with_key = 1": "repeats a key"} | {f"`{name}` IS NOT NULL": f"has no {name}" for name in required}
+    for check, fault in (faults | {check: f"fails the check: {check}" for check in model.checks}).items():
+        keyed = keyed.where(F.assert_true(F.expr(check), f"A row of {model.name} {fault}").isNull())
+    return keyed.select(rows.columns)

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from wakeline import defaults
 from wakeline.functions.clock import instant
+from wakeline.functions.routines import Routine
 from wakeline.plans import activity, by_vessel, dashboard, history, last_position, overview, staging
 from wakeline.plans.models import Model, run_models
 from wakeline.plans.refresh import refresh, table_summary, take_in, vessel_summary
+from wakeline.plans.snapshots import STILL_VALID
 from wakeline.plans.warehouse import Warehouse
 from wakeline.schemas import DISTRESS_STATUSES
 from wakeline.session import side_session
 from wakeline.sources.inputs import read_input, read_raw
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import cached, materialize
 from wakeline.sources.table import Table
 
 
@@ -48,6 +50,13 @@ def _stored_last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _from_buckets(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    warehouse = _with_staging(spark, data_dir)
+    crowded = by_vessel.crowded_ids(by_vessel.update_history(warehouse))
+    with warehouse.published() as database:
+        return materialize(job(spark.table(f"{database}.{by_vessel.NAME}"), crowded))
+
+
 def _expire(table: Table, job: Callable[[Table, datetime], None], as_of: datetime) -> DataFrame:
     before = materialize(history.month_sizes(table))
     job(table, as_of)
@@ -229,12 +238,28 @@ def hourly_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def vessel_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the history of what the map said of each vessel over three runs; a state that still holds has no end."""
+    raw, warehouse = read_raw(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.define(Routine.load("motion_class"))
+    is_new = F.lit(True)
+    for as_of, seen in _runs(raw):
+        with cached(seen.where(is_new)) as arrivals:
+            last_position.merge_last_positions(arrivals, warehouse.staging, warehouse.last_position)
+            staging.merge_versions(arrivals, warehouse.staging)
+        [table] = run_models(warehouse, [Model.load("vessel_states")], as_of, raw=seen)
+        is_new = F.col("consumed_at") > instant(as_of)
+    return table.read().withColumn("valid_to", F.nullif("valid_to", instant(STILL_VALID)))
+
+
 def vessel_logbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged reports in buckets by vessel; sum up each vessel's whole history without shuffling them."""
-    warehouse = _with_staging(spark, data_dir)
-    crowded = by_vessel.crowded_ids(by_vessel.update_history(warehouse))
-    with warehouse.published() as database:
-        return materialize(by_vessel.logbooks(spark.table(f"{database}.{by_vessel.NAME}"), crowded))
+    return _from_buckets(spark, data_dir, by_vessel.logbooks)
+
+
+def vessel_odometers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each vessel through the bucketed history, shuffling no fix; return its daily and its running distance."""
+    return _from_buckets(spark, data_dir, by_vessel.odometers)
 
 
 def distress_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

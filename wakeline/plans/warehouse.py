@@ -10,8 +10,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.clock import utc_day, yyyymm
-from wakeline.functions.routines import define_functions
+from wakeline.functions.routines import Routine, define_functions
 from wakeline.schemas import COLUMN_NOTES, RAW_SCHEMA, REPORT_KEY
+from wakeline.session import side_session
 from wakeline.sources.bucketed import BucketedTable
 from wakeline.sources.catalog import Database
 from wakeline.sources.files import Folder
@@ -122,6 +123,33 @@ class Warehouse:
         declared = (self.declared(folder.rpartition("/")[2]) for folder in self._root.glob("_layouts/*"))
         return list(dict.fromkeys((*MAIN_TABLES, *others, *filter(None, declared))))
 
+    def define(self, routine: Routine) -> None:
+        """Add or change a SQL function of your own, for later models and in every database that is published.
+
+        It may use the main tables and the functions defined before it. It is tried in a session of its own first, so
+        one that Spark can't resolve, or that would hide a built-in function, changes nothing.
+
+        Open sessions find a new function at once. Spark keeps a function for the session that has called it, though, so
+        only other sessions see a change.
+        """
+        while {own.name: own for own in self.functions()}.get(routine.name) != routine:
+            log, trial = self.functions(), side_session(self.spark)
+            for layout in MAIN_TABLES:
+                table = self.table(layout)
+                Table(trial, table.path, table.layout).read_partitioned().createOrReplaceTempView(layout.name)
+            define_functions(trial)
+            if (routine.name,) in trial.sql("SHOW FUNCTIONS").collect():
+                raise ValueError(f"{routine.name} is the name of a built-in function")
+            for own in (*log, routine):
+                own.create(trial)
+            self._root.publish_text(f"_functions/{len(log):06d}.json", json.dumps(routine._asdict(), indent=1))
+        for database in self._published_in():
+            self.publish(database.name)
+
+    def functions(self) -> list[Routine]:
+        """Every definition of your own, oldest first. In this order each finds what it calls, and the newest wins."""
+        return [Routine(**json.loads(self._root.read_text(file))) for file in self._root.glob("_functions/*.json")]
+
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job keeps its progress."""
         return f"{self.path}/checkpoints/{job}"
@@ -173,7 +201,7 @@ class Warehouse:
         catalog = self._database(database)
         for layout in self.layouts(others):
             catalog.publish(self.table(layout))
-        define_functions(catalog.session, temporary=False)
+        define_functions(catalog.session, self.functions(), temporary=False)
 
     @contextmanager
     def published(self) -> Iterator[str]:
@@ -205,14 +233,17 @@ class Warehouse:
             else:
                 rows = self.table(layout).read_partitioned()
             rows.createOrReplaceTempView(layout.name)
-        define_functions(self.spark)
+        define_functions(self.spark, self.functions())
 
     def _database(self, name: str) -> Database:
         if name not in self._databases:
             self._databases[name] = Database(self.spark, name, self._root / f"_catalog/{name}")
         return self._databases[name]
 
-    def _announce(self, table: Table) -> None:
+    def _published_in(self) -> list[Database]:
         """A database has its folder in the warehouse, which is how any job knows where the tables are published."""
-        for folder in self._root.glob("_catalog/*"):
-            self._database(folder.rpartition("/")[2]).publish(table)
+        return [self._database(folder.rpartition("/")[2]) for folder in self._root.glob("_catalog/*")]
+
+    def _announce(self, table: Table) -> None:
+        for database in self._published_in():
+            database.publish(table)
