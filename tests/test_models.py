@@ -130,6 +130,13 @@ def test_rows_that_a_table_could_not_keep_apart_fail_the_run(warehouse, text, fa
     assert not warehouse.table(warehouse.declared("faulty")).exists()
 
 
+def test_checks_see_only_the_rows_that_a_statement_returns(warehouse):
+    text = """-- key: a\n-- check: a != 1
+    SELECT every.id AS a FROM range(3) every JOIN range(0, 3, 2) even ON every.id = even.id"""
+    [table] = run_models(warehouse, [Model.of("even", text)], AS_OF)
+    assert sorted(row.a for row in table.read().collect()) == [0, 2]
+
+
 def test_own_functions_reach_later_jobs_and_the_catalog(spark, warehouse):
     def km_per_hour(factor: float) -> Routine:
         return Routine.of("km_per_hour", f"-- Converts knots.\n-- takes: kn FLOAT\n-- returns: DOUBLE\nkn * {factor}D")
@@ -151,6 +158,8 @@ def test_own_functions_reach_later_jobs_and_the_catalog(spark, warehouse):
     warehouse.define(km_per_hour(1.852))
     with pytest.raises(PySparkException, match="no_such_column"):
         warehouse.define(Routine.of("broken", "-- returns: INT\nno_such_column"))
+    with pytest.raises(PySparkException, match="km_per_hour"):
+        warehouse.define(Routine.of("km_per_hour", "-- returns: DOUBLE\n1D"))
     for name in ("abs", "status_label", "latest_reports"):
         with pytest.raises(ValueError, match="built-in"):
             warehouse.define(Routine.of(name, "-- returns: INT\n1"))

@@ -140,5 +140,7 @@ def _checked(model: Model, rows: DataFrame) -> DataFrame:
     required = filter(None, (model.time, *(model.key if model.update == INCREMENTAL else ())))
     faults = {"_rows_with_key = 1": "repeats a key"} | {f"`{name}` IS NOT NULL": f"has no {name}" for name in required}
     for check, fault in (faults | {check: f"fails the check: {check}" for check in model.checks}).items():
-        keyed = keyed.where(F.assert_true(F.expr(check), f"A row of {model.name} {fault}").isNull())
+        # Naming the count keeps Spark from pushing a check down to rows that the statement goes on to drop.
+        holds = F.expr(check) & (F.col("_rows_with_key") > 0)
+        keyed = keyed.where(F.assert_true(holds, f"A row of {model.name} {fault}").isNull())
     return keyed.select(rows.columns)

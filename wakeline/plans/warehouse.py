@@ -127,12 +127,12 @@ class Warehouse:
         """Add or change a SQL function of your own, for later models and in every database that is published.
 
         It may use the main tables and the functions defined before it. It is tried in a session of its own first, so
-        one that Spark can't resolve, or that would hide a built-in function, changes nothing.
+        one that Spark can't resolve, or that would break another or hide a built-in one, changes nothing.
 
         Open sessions find a new function at once. Spark keeps a function for the session that has called it, though, so
         only other sessions see a change.
         """
-        while {own.name: own for own in self.functions()}.get(routine.name) != routine:
+        while _newest(self.functions()).get(routine.name) != routine:
             log, trial = self.functions(), side_session(self.spark)
             for layout in MAIN_TABLES:
                 table = self.table(layout)
@@ -140,7 +140,7 @@ class Warehouse:
             define_functions(trial)
             if (routine.name,) in trial.sql("SHOW FUNCTIONS").collect():
                 raise ValueError(f"{routine.name} is the name of a built-in function")
-            for own in (*log, routine):
+            for own in (*log, routine, *_newest([*log, routine]).values()):
                 own.create(trial)
             self._root.publish_text(f"_functions/{len(log):06d}.json", json.dumps(routine._asdict(), indent=1))
         for database in self._published_in():
@@ -247,3 +247,7 @@ class Warehouse:
     def _announce(self, table: Table) -> None:
         for database in self._published_in():
             database.publish(table)
+
+
+def _newest(definitions: Sequence[Routine]) -> dict[str, Routine]:
+    return {routine.name: routine for routine in definitions}
