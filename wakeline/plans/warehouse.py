@@ -198,7 +198,7 @@ class Warehouse:
         From then on, every job that changes a table of this warehouse also moves its view, so readers need no refresh
         and no code of this package. `DROP DATABASE <database> CASCADE` ends that, and leaves the tables as they are.
         """
-        catalog = self._database(database)
+        catalog = self.database(database)
         for layout in self.layouts(others):
             catalog.publish(self.table(layout))
         define_functions(catalog.session, self.functions(), temporary=False)
@@ -235,14 +235,15 @@ class Warehouse:
             rows.createOrReplaceTempView(layout.name)
         define_functions(self.spark, self.functions())
 
-    def _database(self, name: str) -> Database:
+    def database(self, name: str) -> Database:
+        """The catalog's database of that name for this warehouse, whether or not anything is published in it yet."""
         if name not in self._databases:
             self._databases[name] = Database(self.spark, name, self._root / f"_catalog/{name}")
         return self._databases[name]
 
     def _published_in(self) -> list[Database]:
         """A database has its folder in the warehouse, which is how any job knows where the tables are published."""
-        return [self._database(folder.rpartition("/")[2]) for folder in self._root.glob("_catalog/*")]
+        return [self.database(folder.rpartition("/")[2]) for folder in self._root.glob("_catalog/*")]
 
     def _announce(self, table: Table) -> None:
         for database in self._published_in():

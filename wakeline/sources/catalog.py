@@ -4,7 +4,8 @@ Beneath each view lies an external table whose partitions are the folders that w
 those of one version, so a single `ALTER VIEW` takes every reader from one whole version to the next. Spark looks up a
 view and its partitions anew for each query, and written folders never change, so an open session needs no `REFRESH`.
 
-Sessions share Spark's built-in catalog only within one application. Use a metastore to reach others.
+Sessions share Spark's built-in catalog only within one application. Others need a shared metastore, or else follow the
+warehouse themselves; see `plans.following`.
 """
 
 import re
