@@ -16,7 +16,7 @@ from wakeline.ingest.feed import HOME_AREA, start_relay
 from wakeline.ingest.topic import start_ingest
 from wakeline.plans import by_vessel, dashboard, history
 from wakeline.plans.chain import run_chain
-from wakeline.plans.models import Model, run_models
+from wakeline.plans.models import load_models, run_models
 from wakeline.plans.refresh import refresh
 from wakeline.plans.warehouse import FEED_QUARANTINE, RAW, TOPIC_QUARANTINE, Warehouse
 from wakeline.quality import checks, footers, health, monitor
@@ -90,9 +90,8 @@ def _refresh(args: Namespace) -> None:
 
 
 def _model(args: Namespace) -> None:
-    """Run SQL models in the order given, and store each result as a table."""
-    models = [Model.load(path) for path in args.models]
-    run_models(_warehouse(args), models, args.as_of, others=_OTHER_TABLES, full=args.full)
+    """Run SQL models, each after those that it reads, and store each result as a table."""
+    run_models(_warehouse(args), load_models(args.models), args.as_of, others=_OTHER_TABLES, full=args.full)
 
 
 def _define(args: Namespace) -> None:
@@ -235,7 +234,7 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that `list` shows"},
     "data": {"help": "the folder of input tables"},
     "database": {"help": "a name for the database"},
-    "models": {"nargs": "+", "help": "files of SQL, or names of the examples in wakeline/models"},
+    "models": {"nargs": "+", "help": "files or folders of SQL, or names of the examples in wakeline/models"},
     "functions": {"nargs": "+", "help": "files of SQL, or names of the examples in wakeline/models/functions"},
     "vessels": {"nargs": "+", "help": "vessel ids"},
     "partition": {"type": int},

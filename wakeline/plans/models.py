@@ -2,33 +2,40 @@
 
 The file's name is the table's. Comment lines of the form `-- <setting>: <value>` say how it is kept:
 
-    key     the columns that name a row; required. A run fails if two rows have the same key
-    time    a timestamp column, never null, by which the table is split into days
-    update  `replace`, the default; `incremental`, which upserts the result by its key, and that can't be null; or
-            `history`, which keeps every state of each key with `valid_from` and `valid_to`; see `snapshots`
-    check   a condition that every row must meet, or the run fails and the table stays as it was; may be repeated
+    key      the columns that name a row; required. A run fails if two rows have the same key
+    time     a timestamp column, never null, by which the table is split into days
+    update   `replace`, the default; `incremental`, which upserts the result by its key, and that can't be null;
+             `daily`, which computes the days again that have changed in the tables it follows; see `changed_days`; or
+             `history`, which keeps every state of each key with `valid_from` and `valid_to`; see `snapshots`
+    follows  for `daily`: the tables, split into days, of which the statement is shown only the days concerned
+    overlap  for `daily`: on how many days before and after it a day's rows depend; 0 by default
+    check    a condition that every row must meet, or the run fails and the table stays as it was; may be repeated
 
 The statement may use `:as_of`, the time of the run, and `:high_water_mark`, the greatest time that an incremental table
 holds. On a first or full run, the mark lies before all times. `wakeline/models` has examples.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from importlib.resources import files
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.plans.changed_days import ChangedDays
 from wakeline.plans.snapshots import history_layout, is_history, record_snapshot
-from wakeline.plans.warehouse import MAIN_TABLES, Warehouse
+from wakeline.plans.warehouse import MAIN_TABLES, RAW, Warehouse
+from wakeline.session import side_session
 from wakeline.sources.table import Layout, Table
 
-UPDATES = REPLACE, INCREMENTAL, HISTORY = "replace", "incremental", "history"
+UPDATES = REPLACE, INCREMENTAL, DAILY, HISTORY = "replace", "incremental", "daily", "history"
 
-_SETTING = re.compile(r"^--\s*(key|time|update|check):\s*(.*?)\s*$", re.MULTILINE)
+_SETTING = re.compile(r"^--\s*(key|time|update|follows|overlap|check):\s*(.*?)\s*$", re.MULTILINE)
 _BEFORE_ALL = datetime(1, 1, 1, tzinfo=UTC)
 
 
@@ -42,6 +49,8 @@ class Model:
     time: str | None = None
     update: str = REPLACE
     checks: tuple[str, ...] = ()
+    follows: tuple[str, ...] = ()
+    overlap: int = 0
 
     def __post_init__(self):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", self.name) or self.name in {layout.name for layout in MAIN_TABLES}:
@@ -52,7 +61,11 @@ class Model:
             raise ValueError(f"{self.name} has the unknown update {self.update!r}")
         if self.update == HISTORY and self.time:
             raise ValueError(f"{self.name} can't have a time, since a history is split by valid_to")
-        if self.update == INCREMENTAL and self.time and self.time not in self.key:
+        if self.update == DAILY and not (self.time and self.follows and self.overlap >= 0):
+            raise ValueError(f"{self.name} needs a time, the tables that it follows, and an overlap of at least 0")
+        if self.update != DAILY and (self.follows or self.overlap):
+            raise ValueError(f"{self.name} can follow other tables only with `-- update: daily`")
+        if self.update in (INCREMENTAL, DAILY) and self.time and self.time not in self.key:
             raise ValueError(f"The key of {self.name} must include its time, or a row could move to another day")
 
     @classmethod
@@ -60,8 +73,9 @@ class Model:
         """The model that a file's text defines."""
         found = _SETTING.findall(text)
         settings, checks = dict(found), tuple(value for setting, value in found if setting == "check")
-        key = tuple(re.findall(r"\w+", settings.get("key", "")))
-        return cls(name, text, key, settings.get("time"), settings.get("update", REPLACE), checks)
+        key, follows = (tuple(re.findall(r"\w+", settings.get(setting, ""))) for setting in ("key", "follows"))
+        update, overlap = settings.get("update", REPLACE), int(settings.get("overlap", 0))
+        return cls(name, text, key, settings.get("time"), update, checks, follows, overlap)
 
     @classmethod
     def load(cls, path: str) -> "Model":
@@ -69,6 +83,16 @@ class Model:
         source = Path(path) if path.endswith(".sql") else files("wakeline") / "models" / f"{path}.sql"
         return cls.of(Path(path).stem, source.read_text(encoding="utf-8"))
 
+    def rows(self, spark: SparkSession, as_of: datetime, mark: datetime | None = None) -> DataFrame:
+        """What the statement returns, over the views that the session has at this moment."""
+        return spark.sql(self.statement, args={"as_of": as_of, "high_water_mark": mark or _BEFORE_ALL})
+
+
+def load_models(paths: Sequence[str]) -> list[Model]:
+    """The models in some files or folders of files, or the examples of these names."""
+    found = (sorted(Path(path).glob("*.sql")) if Path(path).is_dir() else [path] for path in paths)
+    return [Model.load(str(file)) for own in found for file in own]
+
 
 def run_models(
     warehouse: Warehouse,
@@ -79,41 +103,97 @@ def run_models(
     others: Sequence[Layout] = (),
     full: bool = False,
 ) -> list[Table]:
-    """Run models in the order given, and return their tables. Each can read the main tables, `others` and other models.
+    """Run each model after those that it reads, and return their tables in the order given.
 
-    `full` rebuilds incremental tables too, which is needed after their columns have changed. It leaves the past of a
-    history alone, since that can't be computed again. Pass `raw` if the raw history is kept outside the warehouse.
+    A model can read the main tables, `others` and other models. Nothing is written unless all statements resolve.
+
+    `full` rebuilds incremental and daily tables too, which is needed after their statements have changed. It leaves the
+    past of a history alone, since that can't be computed again. Pass `raw` if the raw history is kept outside the
+    warehouse; no model can then follow it.
     """
+    ordered = _in_order(warehouse, models, others) if len(models) > 1 else models
     warehouse.register_views(raw, others)
-    tables = []
+    tables = {}
+    for model in ordered:
+        stored = [layout for layout in warehouse.layouts(others) if raw is None or layout is not RAW]
+        sources = [warehouse.table(layout) for layout in _followed(model, stored)]
+        tables[model.name] = _run(warehouse, model, sources, as_of, full)
+        tables[model.name].read_partitioned().createOrReplaceTempView(model.name)
+    return [tables[model.name] for model in models]
+
+
+def _in_order(warehouse: Warehouse, models: Sequence[Model], others: Sequence[Layout]) -> list[Model]:
+    """Spark itself says what a statement reads: it is resolved in a session that knows only the models placed so far."""
+    waiting, ordered = {model.name: model for model in models}, []
+    if len(waiting) < len(models):
+        raise ValueError("Two models have the same name")
+    trial = Warehouse(side_session(warehouse.spark), warehouse.path)
+    trial.register_views(others=others)
+    for name in waiting:
+        trial.spark.catalog.dropTempView(name)
+
+    def place(model: Model, readers: tuple[str, ...]) -> None:
+        while model.name in waiting:
+            try:
+                rows = model.rows(trial.spark, _BEFORE_ALL)
+            except AnalysisException as error:
+                missing = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
+                if missing == model.name and (earlier := trial.declared(missing)):
+                    _show_columns(trial.spark, earlier)
+                elif missing in (*readers, model.name):
+                    raise ValueError(f"Models read each other: {', '.join((*readers, model.name, missing))}") from None
+                elif missing in waiting:
+                    place(waiting[missing], (*readers, model.name))
+                else:
+                    raise
+            else:
+                _show_columns(trial.spark, _layout(model, rows))
+                ordered.append(waiting.pop(model.name))
+
     for model in models:
-        tables.append(_run(warehouse, model, as_of, full))
-        tables[-1].read_partitioned().createOrReplaceTempView(model.name)
-    return tables
+        place(model, ())
+    return ordered
 
 
-def _run(warehouse: Warehouse, model: Model, as_of: datetime, full: bool) -> Table:
+def _show_columns(spark: SparkSession, layout: Layout) -> None:
+    schema = layout.schema + (", yyyymm int, day date" if layout.time else "")
+    spark.createDataFrame([], schema).createOrReplaceTempView(layout.name)
+
+
+def _followed(model: Model, stored: Sequence[Layout]) -> list[Layout]:
+    by_day = {layout.name: layout for layout in stored if layout.time and layout.name != model.name}
+    if unknown := set(model.follows) - set(by_day):
+        raise ValueError(f"{model.name} can follow only other stored tables that have a time, unlike {sorted(unknown)}")
+    return [by_day[name] for name in dict.fromkeys(model.follows)]
+
+
+def _run(warehouse: Warehouse, model: Model, sources: Sequence[Table], as_of: datetime, full: bool) -> Table:
     earlier = warehouse.declared(model.name)
     if not earlier and warehouse.holds(model.name):
         raise ValueError(f"The warehouse already uses the name {model.name}")
-    goes_on = model.update == INCREMENTAL and earlier and not full
-    mark = warehouse.table(earlier).high_water_mark() if goes_on and earlier.time else None
-    rows = warehouse.spark.sql(model.statement, args={"as_of": as_of, "high_water_mark": mark or _BEFORE_ALL})
+    continued = warehouse.table(earlier) if model.update in (INCREMENTAL, DAILY) and earlier and not full else None
+    mark = continued.high_water_mark() if continued and model.update == INCREMENTAL and earlier.time else None
+    days = ChangedDays(continued, sources, model.overlap) if model.update == DAILY else None
+    with days.shown(warehouse.spark) if days else nullcontext():
+        rows = model.rows(warehouse.spark, as_of, mark)
 
     layout = _layout(model, rows)
     if earlier and layout != earlier and warehouse.table(earlier).exists():
         if model.update == HISTORY or is_history(warehouse.table(earlier)):
             raise ValueError(f"{model.name} no longer fits its table, and a history isn't rebuilt; give it a new name")
-        if goes_on:
+        if continued:
             raise ValueError(f"The columns of {model.name} have changed; it needs a full run")
 
     if not earlier:
         warehouse.declare(layout)
-    table, rows = warehouse.table(layout), _checked(model, rows)
-    if model.update == HISTORY:
-        record_snapshot(table, rows, as_of)
+    table = warehouse.table(layout)
+    if days:
+        stays = {"lies further from the days that it was made from than the overlap": days.is_due(model.time)}
+        days.store(table, _checked(model, days.without_margins(rows, model.time), stays))
+    elif model.update == HISTORY:
+        record_snapshot(table, _checked(model, rows), as_of)
     else:
-        (table.upsert if goes_on else table.replace)(rows)
+        (table.upsert if continued else table.replace)(_checked(model, rows))
     warehouse.declare(layout)
     table.tidy()
     return table
@@ -133,14 +213,19 @@ def _layout(model: Model, rows: DataFrame) -> Layout:
     return layout
 
 
-def _checked(model: Model, rows: DataFrame) -> DataFrame:
+def _checked(model: Model, rows: DataFrame, further: Mapping[str, Column] | None = None) -> DataFrame:
     """The same rows, checked while they are written. A statement that groups by its key needs no further shuffle."""
     values = (F.first(name).alias(name) for name in rows.columns if name not in model.key)
     keyed = rows.groupBy(*model.key).agg(F.count("*").alias("_rows_with_key"), *values)
     required = filter(None, (model.time, *(model.key if model.update == INCREMENTAL else ())))
-    faults = {"_rows_with_key = 1": "repeats a key"} | {f"`{name}` IS NOT NULL": f"has no {name}" for name in required}
-    for check, fault in (faults | {check: f"fails the check: {check}" for check in model.checks}).items():
+    checks = {
+        "repeats a key": F.col("_rows_with_key") == 1,
+        **{f"has no {name}": F.col(name).isNotNull() for name in required},
+        **{f"fails the check: {check}": F.expr(check) for check in model.checks},
+        **(further or {}),
+    }
+    for fault, check in checks.items():
         # Naming the count keeps Spark from pushing a check down to rows that the statement goes on to drop.
-        holds = F.expr(check) & (F.col("_rows_with_key") > 0)
+        holds = check & (F.col("_rows_with_key") > 0)
         keyed = keyed.where(F.assert_true(holds, f"A row of {model.name} {fault}").isNull())
     return keyed.select(rows.columns)

@@ -238,6 +238,16 @@ def hourly_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the SQL model of hourly traffic per sea area exact over three runs, computing only changed days again."""
+    model, warehouse, is_new = Model.load("area_traffic"), Warehouse.temporary(spark), F.lit(True)
+    for as_of, seen in _runs(read_raw(spark, data_dir)):
+        warehouse.raw.append(seen.where(is_new))
+        [table] = run_models(warehouse, [model], as_of)
+        is_new = F.col("consumed_at") > instant(as_of)
+    return table.read()
+
+
 def vessel_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of what the map said of each vessel over three runs; a state that still holds has no end."""
     raw, warehouse = read_raw(spark, data_dir), Warehouse.temporary(spark)
