@@ -64,5 +64,14 @@ def test_reports_and_turns_equal_those_of_the_search(spark, stretch_rows):
     assert sorted(found, key=str) == sorted(wanted, key=str)
 
 
+def test_long_texts_that_share_a_turn_and_their_start_are_told_apart_however_rows_are_partitioned(spark):
+    rows = [(1, 0, "user", f"{'The same start. ' * 9}End {number % 12}.") for number in range(30)]
+    forwards, backwards = (
+        repair_report(repair_conversations(spark.createDataFrame(own, SCHEMA).repartition(parts))).collect()
+        for own, parts in ((rows, 1), (rows[::-1], 5))
+    )
+    assert forwards == backwards and forwards[0].duplicate == 18
+
+
 def test_an_empty_table_has_an_empty_report(spark):
     assert repair_report(repair_conversations(spark.createDataFrame([], SCHEMA))).isEmpty()

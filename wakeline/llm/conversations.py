@@ -30,6 +30,9 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = (".", "!", "?")
 _REMEMBERED_PLANS = 256
 
+# Spark samples the keys of a range sort on the driver, so only so much of a text is part of them.
+_SORTED_CHARACTERS = 64
+
 
 def repair_conversations(
     turns: DataFrame,
@@ -48,9 +51,9 @@ def repair_conversations(
     Of equally cheap repairs, the one whose edits come first alphabetically is made.
 
     Returns one row per stretch of at most `stretch_rows` rows, for `repaired_turns` and `repair_report`; neither
-    depends on where stretches were cut. Rows go by turn, nulls first, then by role and text. A null role or text is
-    empty, and rows with a null id form one conversation. Repeated rows are duplicates. An empty table gives an empty
-    result, and other columns are ignored.
+    depends on where stretches were cut. Rows go by turn, nulls first, then by role, the text's first 64 characters and
+    its hash. Texts of any length are judged whole. A null role or text is empty, and rows with a null id form one
+    conversation. Repeated rows are duplicates. An empty table gives an empty result, and other columns are ignored.
     """
     rows = turns.select(
         F.col(id_col).alias("conv_id"),
@@ -145,7 +148,8 @@ def _cut_stretches(rows: DataFrame, stretch_rows: int) -> DataFrame:
 
     A stretch is known to be a `whole` conversation if others lie on both sides of it.
     """
-    order, initial = rows.columns, F.substring("role", 1, 1)
+    order = ("conv_id", "turn", "role", F.substring("text", 1, _SORTED_CHARACTERS), F.xxhash64("text"))
+    initial = F.substring("role", 1, 1)
     last = F.substring(F.rtrim("text", F.lit(_WHITE_SPACE)), -1, 1)
     # The source partition splits a range even where all its rows are the same.
     ordered = rows.withColumn("source", F.spark_partition_id()).repartitionByRange(*order, "source")
