@@ -14,6 +14,7 @@ from wakeline.plans.activity import hourly_activity
 from wakeline.plans.staging import build_staging, merge_versions
 from wakeline.plans.warehouse import STAGING, Warehouse
 from wakeline.session import changed_settings
+from wakeline.sources.inputs import input_bytes
 
 START, SHARED, BUCKETS = at("2025-02-27 00:00"), "100000000", 6
 ROWS = [report(str(vessel), START + minutes(200 * n + vessel), sog=n / 2) for vessel in range(60) for n in range(20)]
@@ -76,6 +77,12 @@ def test_one_vessel_is_read_from_one_bucket(history):
     assert by_vessel.vessel_reports(history, [SHARED], SHARED).count() == 600
 
 
+def test_a_day_has_the_same_size_through_the_catalog_as_by_its_files(history, stored):
+    day = date(2025, 2, 28)
+    by_files = input_bytes(by_vessel.update_history(stored).read_days([day]).groupBy("lane").count())
+    assert input_bytes(history.where(F.col("day") == day)) == by_files > 0
+
+
 def test_updates_follow_corrections_expiry_and_an_id_that_becomes_crowded(spark):
     warehouse = Warehouse(spark, built(spark).path)
     untouched = by_vessel.update_history(warehouse).read_days([date(2025, 2, 28)]).inputFiles()

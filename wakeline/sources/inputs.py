@@ -20,6 +20,14 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and cached data that `rows` are computed from, as far as it is known without a job."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    execution = rows._jdf.queryExecution()
+    sizes = _leaf_sizes(execution.withCachedData())
+    if max(sizes) >= _UNKNOWN_SIZE:
+        # A catalog table has a size only once its partitions are chosen. Other plans are spared the optimizer.
+        sizes = _leaf_sizes(execution.optimizedPlan())
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def _leaf_sizes(plan) -> list[int]:
+    leaves = plan.collectLeaves()
+    return [int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size())]
