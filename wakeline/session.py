@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -43,8 +44,13 @@ def side_session(spark: SparkSession, settings: Mapping[str, str] | None = None)
     session = spark.newSession()
     inherited = session.conf.getAll
     for name, value in (spark.conf.getAll | dict(settings or {})).items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
+        try:
+            if inherited.get(name) != value:
+                session.conf.set(name, value)
+        except AnalysisException as error:
+            # A later `getOrCreate` leaves its options in the session, even those that a running application ignores.
+            if error.getCondition() != "CANNOT_MODIFY_CONFIG" or name in (settings or {}):
+                raise
     return session
 
 
