@@ -10,7 +10,9 @@ from wakeline.sources.table import Table
 class BucketedTable(Table):
     """A table that keeps its layout's buckets through every append, merge and rewrite."""
 
-    def _write(self, rows: DataFrame, label: str, spread=None) -> list[str]:
+    def _write(self, rows: DataFrame, label: str, spread=None, in_place: DataFrame | None = None) -> list[str]:
+        if in_place is not None:
+            rows = rows.unionByName(in_place)
         return super()._write(rows, label, self._by_bucket)
 
     def _by_bucket(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
