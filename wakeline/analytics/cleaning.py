@@ -174,9 +174,7 @@ def _kept_fixes(
     # Measuring longitude at a track's widest parallel can only overstate a distance.
     east_scale = np.cos(np.radians(np.maximum(np.abs(latitude) - tolerance, 0)))
 
-    def farthest_reach(anchors: np.ndarray, width: int) -> np.ndarray:
-        if len(anchors) > 1 and len(anchors) * width > _FIXES_IN_VIEW:
-            return np.concatenate([farthest_reach(half, width) for half in np.array_split(anchors, 2)])
+    def look_ahead(anchors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         here = anchors[:, None]
         ahead = np.minimum(here + np.arange(1, width + 1), last_of_track[here])
         elapsed = (time[ahead] - time[here])[:, :, None]
@@ -189,8 +187,17 @@ def _kept_fixes(
         farthest = np.where(reachable, ahead[:, 1:], here + 1).max(axis=1)
 
         leaves_room = (limits[:, -1, : _SIDES // 2] + limits[:, -1, _SIDES // 2 :] >= 0).all(axis=1)
-        if (goes_on := leaves_room & (ahead[:, -1] < last_of_track[anchors])).any():
-            farthest[goes_on] = farthest_reach(anchors[goes_on], 4 * width)
+        return farthest, leaves_room & (ahead[:, -1] < last_of_track[anchors])
+
+    # A closure that called itself would be a reference cycle, and keep every chunk's arrays until a full collection.
+    def farthest_reach(anchors: np.ndarray, width: int) -> np.ndarray:
+        farthest, goes_on = np.empty_like(anchors), np.ones(len(anchors), dtype=bool)
+        while len(searching := np.flatnonzero(goes_on)):
+            at_once = max(1, _FIXES_IN_VIEW // width)
+            for first in range(0, len(searching), at_once):
+                part = searching[first : first + at_once]
+                farthest[part], goes_on[part] = look_ahead(anchors[part], width)
+            width *= 4
         return farthest
 
     # A fix whose next two successors already contradict each other in latitude needs no search.
