@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, HOUR, floor_div, floor_to, seconds_between, slot_no, utc_day, within
+from wakeline.operators.joins import lookup_join
 from wakeline.operators.quantiles import distribution, percentile
 from wakeline.operators.sequence import with_previous
 from wakeline.schemas import REPORT_COLUMNS, REPORT_KEY
+from wakeline.sources.scratch import materialize
 
 # Reports are meant to be stored within a second.
 LAG_GOAL_MS = 1000
@@ -46,15 +48,31 @@ def hourly_lag(staged: DataFrame) -> DataFrame:
 
 
 def daily_redeliveries(raw: DataFrame) -> DataFrame:
-    """Per day, how many reports were stored more than once, and how many of those have versions that disagree."""
+    """Per day, how many reports were stored more than once, and how many of those have versions that disagree.
+
+    Versions are counted by key alone. Comparing them holds two values a column, so only repeated reports are compared.
+    """
+    day, versions = utc_day("produced_at").alias("day"), F.col("versions")
+    # The hash only picks the rows to compare, null keys included. Reports are told apart by their whole key.
+    key_hash = F.xxhash64(*REPORT_KEY)
+    counted = materialize(
+        raw.groupBy(*REPORT_KEY)
+        .agg(F.count("*").alias("versions"))
+        .groupBy(day, "versions", F.when(versions > 1, key_hash).alias("_key_hash"))
+        .agg(F.count("*").alias("reports"))
+    )
+    hashes = counted.where(versions > 1).select("_key_hash")
+    hashed = raw.withColumn("_key_hash", key_hash)
+    repeated = lookup_join(hashed, hashes, ["_key_hash"], "left_semi", spread_by=["consumed_at"])
     differs = reduce(or_, (F.min(name) != F.max(name) for name in REPORT_COLUMNS if name not in REPORT_KEY))
-    reports = raw.groupBy(*REPORT_KEY).agg(F.count("*").alias("versions"), differs.alias("conflicts"))
+    conflicts = repeated.groupBy(*REPORT_KEY).agg(differs.alias("conflicts")).select(day, "conflicts")
     return (
-        reports.groupBy(utc_day("produced_at").alias("day"))
+        counted.unionByName(conflicts, allowMissingColumns=True)
+        .groupBy("day")
         .agg(
-            F.sum("versions").alias("stored_rows"),
-            F.count("*").alias("reports"),
-            F.count_if(F.col("versions") > 1).alias("repeated_reports"),
+            F.sum(versions * F.col("reports")).alias("stored_rows"),
+            F.zeroifnull(F.sum("reports")).alias("reports"),
+            F.zeroifnull(F.sum(F.when(versions > 1, F.col("reports")))).alias("repeated_reports"),
             F.count_if("conflicts").alias("conflicting_reports"),
             F.max("versions").alias("max_versions"),
         )
