@@ -121,7 +121,11 @@ _PERIOD = (
     "since TIMESTAMP DEFAULT TIMESTAMP '0001-01-01 00:00:00Z', "
     "until TIMESTAMP DEFAULT TIMESTAMP '+10000-01-01 00:00:00Z'"
 )
-_VERSION_ORDER = ", ".join(f"`{name}` DESC" for name in RAW_COLUMNS if name not in REPORT_KEY)
+_VERSION_COLUMNS = [f"`{name}`" for name in RAW_COLUMNS if name not in REPORT_KEY]
+_VERSION_ORDER = ", ".join(f"{name} DESC" for name in _VERSION_COLUMNS)
+
+# Tie-breakers that come after the coordinates can't change a report's position.
+_POSITION_ORDER = ", ".join(f"{name} DESC" for name in _VERSION_COLUMNS[: _VERSION_COLUMNS.index("`latitude`") + 1])
 
 TABLE_FUNCTIONS = (
     Routine(
@@ -135,34 +139,50 @@ TABLE_FUNCTIONS = (
             WHERE day >= utc_day(since) AND day <= utc_day(until) AND produced_at >= since AND produced_at < until
         ) WHERE version_no = 1""",
     ),
-    # The window runs per vessel and hour, since one id may have a third of all fixes. Each hour's first fix is also a
-    # guest in the hour before it.
+    # The windows run per vessel and hour, since one id may have a third of all fixes. One shuffle serves the choice among
+    # versions, the steps and the join that gives each hour's last fix the first one of the next. Its keys are never
+    # null, or the join would filter one of its sides, and the two could not share that shuffle. A statement that reads
+    # nothing of `winner` leaves those columns out of it.
     Routine(
         f"fix_steps({_PERIOD})",
         "TABLE",
         "Each fix of a period, with when and where its vessel was next heard, if that was within an hour",
-        """WITH fixes AS (
-            SELECT user_id, utc_hour(produced_at) AS hour, produced_at, latitude, longitude,
-                   sog, cog, navigational_status
-            FROM latest_reports(since, until + INTERVAL 1 HOUR) WHERE has_position(latitude, longitude)
+        f"""WITH versions AS (
+            SELECT coalesce(concat('#', user_id), '') AS vessel, produced_at, {", ".join(_VERSION_COLUMNS)},
+                   coalesce(unix_micros(utc_hour(produced_at)) div {to_micros(HOUR)}, 0) AS hour_no
+            FROM position_reports
+            WHERE day >= utc_day(since) AND day <= utc_day(until + INTERVAL 1 HOUR)
+              AND produced_at >= since AND produced_at < until + INTERVAL 1 HOUR
+        ),
+        fixes AS (
+            SELECT * FROM (
+                SELECT vessel, hour_no, produced_at, latitude, longitude,
+                       lag(produced_at) OVER (PARTITION BY vessel, hour_no ORDER BY produced_at, {_POSITION_ORDER})
+                           AS previous_at,
+                       max(struct({", ".join(_VERSION_COLUMNS)})) OVER (
+                           PARTITION BY vessel, hour_no ORDER BY produced_at RANGE BETWEEN CURRENT ROW AND CURRENT ROW
+                       ) AS winner
+                FROM versions
+            ) WHERE previous_at IS DISTINCT FROM produced_at AND has_position(latitude, longitude)
         ),
-        with_guests AS (
-            SELECT *, false AS is_guest FROM fixes
-            UNION ALL
-            SELECT user_id, hour - INTERVAL 1 HOUR, min(produced_at), min_by(latitude, produced_at),
-                   min_by(longitude, produced_at), NULL, NULL, NULL, true
-            FROM fixes GROUP BY user_id, hour
+        openings AS (
+            SELECT vessel, hour_no - 1 AS hour_no, min(produced_at) AS first_at,
+                   min_by(latitude, produced_at) AS first_latitude, min_by(longitude, produced_at) AS first_longitude
+            FROM fixes GROUP BY vessel, fixes.hour_no
         ),
         followed AS (
-            SELECT *, lead(struct(produced_at, latitude, longitude))
-                      OVER (PARTITION BY user_id, hour ORDER BY produced_at) AS successor
-            FROM with_guests
+            SELECT *, coalesce(
+                lead(struct(produced_at, latitude, longitude)) OVER (PARTITION BY vessel, hour_no ORDER BY produced_at),
+                struct(first_at AS produced_at, first_latitude AS latitude, first_longitude AS longitude)
+            ) AS successor
+            FROM fixes LEFT JOIN openings USING (vessel, hour_no)
         )
-        SELECT user_id, produced_at, latitude, longitude, sog, cog, navigational_status,
+        SELECT CASE WHEN vessel != '' THEN substr(vessel, 2) END AS user_id, produced_at, latitude, longitude,
+               winner.sog AS sog, winner.cog AS cog, winner.navigational_status AS navigational_status,
                soon.produced_at AS next_at, soon.latitude AS next_latitude, soon.longitude AS next_longitude
         FROM (
             SELECT *, CASE WHEN seconds_between(produced_at, successor.produced_at) <= 3600 THEN successor END AS soon
-            FROM followed WHERE NOT is_guest AND produced_at < until
+            FROM followed WHERE produced_at < until
         )""",
     ),
     Routine(
