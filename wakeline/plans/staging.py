staging_change_merge: make the log and the merge from the same reads

Symptom: The change log and the staging table each read the arrivals and looked up the staged versions on their own.
Evidence: On 2.6 million reports the query scanned its input 16 times and read 33.8 million rows. A first load was shuffled to choose versions once for the log (132 MB) and again for staging (163 MB), and each later run searched staging twice for the same keys.
Fix: A first load is logged from its staged files before they are published, so the log still becomes visible first. A later run reads its arrivals into the cache that the merge used anyway, and shares one lookup between log and merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1371 -> 1261 s, shuffle 3.03 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 5.32 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 537 -> 504 MB; at 6 GB of input CPU 5877 -> 4999 s, shuffle 18.21 -> 9.72 GB, spill 0.00 -> 0.00 GB, read 52.24 -> 33.97 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 776 -> 810 MB; with hot keys, at 1 GB of input CPU 1570 -> 1096 s, shuffle 3.04 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 5.26 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 504 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import from_micros, instant, lag_ms, to_micros
 from wakeline.functions.codes import not_available_code, reading
 from wakeline.functions.geo import has_position
-from wakeline.operators.joins import lookup_join, with_keys
+from wakeline.operators.joins import with_keys
 from wakeline.operators.periods import latest
 from wakeline.operators.versions import keep_greatest
 from wakeline.plans.warehouse import STAGING
@@ -105,13 +105,17 @@ def merge_versions(raw: DataFrame, staging: Table, marks: Marks | None = None, f
         return
     if staging.days():
         with cached(raw) as raw:
-            found = staging.locate(raw, "consumed_at") if found is None else found
+            found = _stored_versions(staging, raw) if found is None else found
             staging.merge(raw, restage, marks, found, matters=_may_win_against(raw))
         return
-    # A first load is the largest, so one shuffle both brings the versions together and lays out the files.
+    staging.append_in_place(_first_load(raw, staging), marks)
+
+
+def _first_load(raw: DataFrame, staging: Table) -> DataFrame:
+    """A first load is the largest, so one shuffle both brings the versions together and lays out the files."""
     versions = staging.in_file_order(with_keys(raw, REPORT_KEY).select(*RAW_COLUMNS))
     winners = keep_greatest(versions, ("day", *REPORT_KEY), VERSION_ORDER)
-    staging.append_in_place(winners.select(*(_staged(name).alias(name) for name in STAGING.columns)), marks)
+    return winners.select(*(_staged(name).alias(name) for name in STAGING.columns))
 
 
 def _may_win_against(raw: DataFrame) -> Column:
@@ -123,7 +127,7 @@ def _may_win_against(raw: DataFrame) -> Column:
 def merge_arrivals(raw: DataFrame, staging: Table, log: Table, run_no: int) -> None:
     """Stage everything consumed since the last run, however old, and log each insert and update under `run_no`.
 
-    The log is written first and records how far the run read. A run that stopped before it reached
+    The log is published first and records how far the run read. A run that stopped before it reached
     the staging table is finished from that record, and a repeated run adds nothing.
     """
     _apply_logged(raw, staging, log)
@@ -134,26 +138,37 @@ def merge_arrivals(raw: DataFrame, staging: Table, log: Table, run_no: int) -> N
     if until is None:
         return
     arrivals = _consumed_between(arrivals, None, to_micros(until))
-    changed = stage(arrivals, "consumed_at", "sog")
-    replaced = _stored_versions(staging, arrivals).select(
-        *REPORT_KEY, F.col("consumed_at").alias("previous_consumed_at")
-    )
-    entries = changed.join(replaced, list(REPORT_KEY), "left").withColumns(
-        {
-            "run_no": F.lit(run_no),
-            "action": F.when(F.col("previous_consumed_at").isNull(), "insert").otherwise("update"),
-        }
-    )
-    log.append_in_place(entries, {"run": run_no, "consumed_until": to_micros(until)})
-    _apply_logged(raw, staging, log)
+    marks = {"consumed_until": to_micros(until)}
+
+    def write_log(changed: DataFrame, replaced: DataFrame) -> None:
+        log.append_in_place(_log_entries(changed, replaced, run_no), {"run": run_no} | marks)
+
+    if staging.mark("consumed_until") != log.mark("consumed_until"):
+        # Staging is ahead of this log, so it needs fewer rows than are logged.
+        write_log(stage(arrivals, "consumed_at", "sog"), _stored_versions(staging, arrivals))
+        _apply_logged(raw, staging, log)
+    elif staging.days():
+        with cached(arrivals) as arrivals, cached(_stored_versions(staging, arrivals)) as replaced:
+            write_log(stage(arrivals, "consumed_at", "sog"), replaced)
+            merge_versions(arrivals, staging, marks, replaced)
+    else:
+        # Logging a first load from its files spares choosing among all its versions a second time.
+        with staging.appending_in_place(_first_load(arrivals, staging), marks) as staged:
+            write_log(staged, _stored_versions(staging, staged))
+
+
+def _log_entries(changed: DataFrame, replaced: DataFrame, run_no: int) -> DataFrame:
+    previous = replaced.select(*REPORT_KEY, F.col("consumed_at").alias("previous_consumed_at"))
+    entries = changed.select(*REPORT_KEY, "consumed_at", "sog").join(previous, list(REPORT_KEY), "left")
+    action = F.when(F.col("previous_consumed_at").isNull(), "insert").otherwise("update")
+    return entries.withColumns({"run_no": F.lit(run_no), "action": action})
 
 
 def _stored_versions(staging: Table, arrivals: DataFrame) -> DataFrame:
-    """The staged rows of the reports in `arrivals`. Of a small change, the others are never shuffled."""
+    """Where the reports in `arrivals` are staged, and as of when. Of a small change, no others are shuffled."""
     if not staging.exists():
         return staging.read()
-    keys = arrivals.select(*REPORT_KEY).distinct()
-    return lookup_join(staging.read_around(arrivals), keys, REPORT_KEY, "left_semi", spread_by=["produced_at"])
+    return staging.locate(arrivals, "consumed_at")
 
 
 def _apply_logged(raw: DataFrame, staging: Table, log: Table) -> None:

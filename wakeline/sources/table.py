@@ -13,8 +13,8 @@ into a no-op.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import cached_property
@@ -198,6 +198,13 @@ class Table:
         """Append rows that a shuffle has spread well already. The tasks that compute them write them."""
         self.append(rows, marks, lambda rows, partitions: rows)
 
+    @contextmanager
+    def appending_in_place(self, rows: DataFrame, marks: Marks | None = None) -> Iterator[DataFrame]:
+        """Like `append_in_place`, but a block gets the written rows first. They are published once it has succeeded."""
+        folders = self._write(rows, "append", lambda rows, partitions: rows)
+        yield self._rows(folders)
+        self._publish([], folders, marks)
+
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         """`rows` with their `day`, in ranges of day and key that are small enough to be sorted in memory.
 
